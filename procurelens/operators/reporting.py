@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from procurelens.errors import TooManyValuesError
 from procurelens.functions.exact import Ties, percent, rounded, total_or_zero
 from procurelens.functions.predicates import is_high_or_critical
 from procurelens.functions.sorting import ascending
@@ -14,6 +15,7 @@ from procurelens.operators import evaluation, profiles, scoring
 from procurelens.operators.disruptions import loss_by_type
 from procurelens.operators.joins import attach, union_all
 from procurelens.operators.ordering import with_position
+from procurelens.sources.scratch import materialize
 
 # The captions of the KPI cards, in display order, and the figures that they show.
 KPI_CARDS = {
@@ -81,16 +83,13 @@ def kpi_measures(metrics: DataFrame, policy: DataFrame) -> DataFrame:
     return attach(metrics, policy.select("recommended_threshold")).select(F.inline(_kpi_cards()))
 
 
-def _series(points: DataFrame, name: str, *order: Column | str) -> Column:
-    """The rows of a summary as one ordered array. Fails, rather than cutting it short, if it outgrows a document."""
-    entries = F.sort_array(F.collect_list("entry"))
-    too_long = F.raise_error(F.lit(f"dashboard series {name} has more than {MAX_SERIES_POINTS} points"))
+def _series(points: DataFrame, *order: Column | str) -> Column:
+    """The rows of a summary as one ordered array, of at most one point more than a document may hold."""
     return (
         points.select(F.struct(F.struct(*order).alias("rank"), F.struct(*points.columns).alias("point")).alias("entry"))
         .limit(MAX_SERIES_POINTS + 1)
-        .agg(F.when(F.count("*") > MAX_SERIES_POINTS, too_long).otherwise(entries["point"]))
+        .agg(F.sort_array(F.collect_list("entry"))["point"])
         .scalar()
-        .alias(name)
     )
 
 
@@ -104,7 +103,10 @@ def dashboard_document(
     policy: DataFrame,
     top_suppliers: int = 12,
 ) -> DataFrame:
-    """Every figure and series of the executive dashboard as one nested row."""
+    """Every figure and series of the executive dashboard as one nested row.
+
+    No series is ever cut short: one with more than `MAX_SERIES_POINTS` points is an error.
+    """
     optimum = policy.select("recommended_threshold", "at_recommended.recall", "at_recommended.interventions", "saving_pct")
     riskiest = (
         supplier_ranking.orderBy(*scoring.riskiest_suppliers_first())
@@ -113,17 +115,25 @@ def dashboard_document(
     )
     cost_curve = sweep.where(F.col("threshold") * 100 % 2 == 1).select("threshold", "expected_cost")
     losses = loss_by_type(disruptions, keep_exact=True).drop("loss_usd")
-    document = attach(metrics, optimum).select(
-        _kpi_cards().alias("kpi"),
-        F.struct(*metrics.columns).alias("metrics"),
-        _series(profiles.late_by_category(scored, suppliers), "category", "category"),
-        _series(scoring.risk_level_distribution(scored), "risk", "risk_order"),
-        _series(losses, "loss", -F.col("exact_loss"), "disruption_type"),
-        _series(profiles.late_by_year(scored), "year", "fiscal_year"),
-        _series(riskiest, "supplier", -F.col("avg_risk"), "supplier_id"),
-        _series(cost_curve, "cost", "threshold"),
-        F.struct(*optimum.columns).alias("optimum"),
+    series = {
+        "category": _series(profiles.late_by_category(scored, suppliers), "category"),
+        "risk": _series(scoring.risk_level_distribution(scored), "risk_order"),
+        "loss": _series(losses, -F.col("exact_loss"), "disruption_type"),
+        "year": _series(profiles.late_by_year(scored), "fiscal_year"),
+        "supplier": _series(riskiest, -F.col("avg_risk"), "supplier_id"),
+        "cost": _series(cost_curve, "threshold"),
+    }
+    document = materialize(
+        attach(metrics, optimum).select(
+            _kpi_cards().alias("kpi"),
+            F.struct(*metrics.columns).alias("metrics"),
+            *[points.alias(name) for name, points in series.items()],
+            F.struct(*optimum.columns).alias("optimum"),
+        )
     )
+    for name, size in zip(series, document.select(*map(F.size, series)).first()):
+        if size > MAX_SERIES_POINTS:
+            raise TooManyValuesError(f"dashboard series {name} has more than {MAX_SERIES_POINTS} points")
     return document.withColumn(
         "supplier",
         F.transform("supplier", lambda entry: entry.withField("avg_risk", rounded(entry["avg_risk"], 1, Ties.EVEN))),

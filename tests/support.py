@@ -9,6 +9,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,9 @@ from procurelens.schema import ORDER_UPDATES, STAR_TABLES, UPLOAD_LINES, Field,
 
 ALL_TABLES = (*STAR_TABLES, ORDER_UPDATES, UPLOAD_LINES)
 
+# Plans small tables like large ones: no automatic broadcasts, and shuffles keep all their partitions.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def _typed(column: Field, value: object) -> object:
     if isinstance(column.data_type, DecimalType) and value is not None:
@@ -64,7 +68,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         for table in ALL_TABLES:
             path = Path(data_dir, f"{table.name}.parquet")
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table.name)
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def _in_order(rows: Iterable[Sequence]) -> list[Sequence]:
@@ -106,3 +110,10 @@ def final_plan(frame: DataFrame) -> str:
     """The physical plan that Spark really ran for a frame."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def roc_area(labels: Sequence[int], scores: Sequence[float]) -> float:
+    """The ROC area by comparing every positive with every negative."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    margins = scores[labels == 1, None] - scores[None, labels == 0]
+    return float(np.mean(margins > 0) + np.mean(margins == 0) / 2)

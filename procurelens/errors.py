@@ -14,7 +14,7 @@ class SchemaMismatchError(ProcurelensError):
 
 
 class ConfigurationError(ProcurelensError):
-    """The Spark session lacks a setting that the job cannot run without."""
+    """The Spark session or its catalog is not set up in a way that the job can safely run in."""
 
 
 class TooManyValuesError(ProcurelensError):

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType
 
 # One field, quoted with doubled inner quotes or bare. Possessive matching keeps long fields linear.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_NAME_SEPARATORS = "[^a-z0-9]+"
 
 # The accepted spelling of each non-text type.
 _SPELLINGS = {
@@ -20,18 +23,25 @@ _SPELLINGS = {
 def split_record(line: Column) -> Column:
     """The fields of a comma-separated line, still quoted; null if its quoting is broken."""
     terminated = F.concat(line, F.lit(","))
-    return F.when(terminated.rlike(rf"\A(?:{_FIELD},)*+\z"), F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),")))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
+        terminated.rlike(rf"\A(?:{_FIELD},)*+\z"), F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"))
+    )
 
 
 def field_text(field: Column) -> Column:
-    """A field of `split_record` without its quotes and edge spaces; null if nothing is left."""
+    """A field of `split_record` without its quotes and edge spaces."""
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.nullif(F.trim(F.when(field.startswith('"'), inner).otherwise(field)), F.lit(""))
+    return F.trim(F.when(field.startswith('"'), inner).otherwise(field))
+
+
+def snake_case(name: str) -> str:
+    """A column name in its standard form: `Unit Price (USD)` becomes `unit_price_usd`."""
+    return re.sub(_NAME_SEPARATORS, "_", name.lower()).strip("_")
 
 
 def standard_name(name: Column) -> Column:
-    """A column name in snake case: `Unit Price (USD)` becomes `unit_price_usd`."""
-    return F.btrim(F.regexp_replace(F.lower(name), "[^a-z0-9]+", "_"), F.lit("_"))
+    """`snake_case` for names that are data."""
+    return F.btrim(F.regexp_replace(F.lower(name), _NAME_SEPARATORS, "_"), F.lit("_"))
 
 
 def plain_amount(money: Column) -> Column:
@@ -40,8 +50,8 @@ def plain_amount(money: Column) -> Column:
 
 
 def parse_strictly(text: Column, data_type: DataType) -> Column:
-    """Text as a value of `data_type`; null unless it is spelt plainly and fits, so nothing is rounded or guessed."""
+    """Text as a value of `data_type`; null if it is empty, oddly spelt or too large. Nothing is rounded."""
     spelling = _SPELLINGS.get(type(data_type))
     if spelling is None:
-        return text.try_cast(data_type)
+        return F.when(text != "", text.try_cast(data_type))
     return F.when(text.rlike(rf"\A{spelling}\z"), text.try_cast(data_type))

@@ -43,4 +43,5 @@ def orphan_references(spark: SparkSession, data_dir: str, output_dir: str | None
     raw = read_checked_star(spark, data_dir)
     unknown = materialize(quality.unknown_ids({table: raw[table] for table in STAR_TABLES}))
     orphans = union_all(quality.orphan_rows(raw[table], table, unknown) for table in FACTS)
-    return quality.orphan_report(files.publish_parquet(orphans, output_dir or new_folder(spark, "audit"), "orphan_rows"))
+    written = files.publish_parquet(orphans, output_dir or new_folder(spark, "audit"), "orphan_rows")
+    return quality.orphan_report(written)

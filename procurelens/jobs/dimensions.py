@@ -9,19 +9,19 @@ from procurelens.operators import dimensions
 from procurelens.schema import DISRUPTIONS, ORDERS
 from procurelens.sources import files
 from procurelens.sources.scratch import new_folder
-from procurelens.sources.star import read_as_delivered, read_table
+from procurelens.sources.star import read_raw, read_table
 
 
 def date_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return `dim_date`, the calendar that covers all order dates."""
-    days = dimensions.date_dimension(read_as_delivered(spark, data_dir, ORDERS))
+    days = dimensions.date_dimension(read_raw(spark, data_dir, ORDERS))
     return files.publish_parquet(days, output_dir or new_folder(spark, "dimensions"), "dim_date")
 
 
 def disruption_type_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write `dim_disruption_type` and the disruptions with their type id; return each type with its events."""
     output_dir = output_dir or new_folder(spark, "dimensions")
-    types = dimensions.disruption_type_dimension(read_as_delivered(spark, data_dir, DISRUPTIONS))
+    types = dimensions.disruption_type_dimension(read_raw(spark, data_dir, DISRUPTIONS))
     types = files.publish_parquet(types, output_dir, "dim_disruption_type")
     keyed = dimensions.with_type_id(read_table(spark, data_dir, DISRUPTIONS), types)
     keyed = files.publish_parquet(keyed, output_dir, "fact_disruptions_keyed")

@@ -23,7 +23,7 @@ from procurelens.sources.star import read_as_delivered, store_table
 QUARANTINE = "quarantine"
 
 
-def _open_sources(spark: SparkSession, data_dir: str, output_dir: str) -> dict[Table, DataFrame]:
+def open_sources(spark: SparkSession, data_dir: str, output_dir: str) -> dict[Table, DataFrame]:
     """Open and check all eight inputs before any stored table is replaced."""
     if files.qualified(spark, data_dir) == files.qualified(spark, output_dir):
         raise ValueError("a load cannot write to the folder that it reads")
@@ -42,7 +42,7 @@ def load_star_schema(
     Returns one row per table and column: rows read and loaded, and the stored column's null and distinct values.
     """
     output_dir = output_dir or new_folder(spark, "star")
-    sources = _open_sources(spark, data_dir, output_dir)
+    sources = open_sources(spark, data_dir, output_dir)
 
     def load(table: Table) -> tuple[DataFrame, int]:
         tally = Observation()
@@ -51,14 +51,12 @@ def load_star_schema(
 
     loaded = dict(zip(STAR_TABLES, concurrently(spark, *[partial(load, table) for table in STAR_TABLES])))
     register_tables(spark, output_dir, database)
-    columns = literal_table(
-        spark,
-        [(table.name, column, rows_read) for table, (_, rows_read) in loaded.items() for column in table.columns],
-        "table_name string, column_name string, rows_read bigint",
+    rows_read = literal_table(
+        spark, [(table.name, count) for table, (_, count) in loaded.items()], "table_name string, rows_read bigint"
     )
     profile = quality.value_profile({table: stored for table, (stored, _) in loaded.items()})
-    return (
-        columns.join(profile, ["table_name", "column_name"], "left").withColumnRenamed("row_count", "rows_loaded").fillna(0)
+    return profile.join(rows_read, "table_name").selectExpr(
+        "table_name", "column_name", "rows_read", "row_count AS rows_loaded", "null_values", "distinct_values"
     )
 
 
@@ -70,7 +68,8 @@ def validated_star_load(
     Dimensions go first, since facts may only refer to accepted rows. Returns the rows written per table and outcome.
     """
     output_dir = output_dir or new_folder(spark, "validated-star")
-    sources = _open_sources(spark, data_dir, output_dir)
+    sources = open_sources(spark, data_dir, output_dir)
+    quarantine = files.child(output_dir, QUARANTINE)
     accepted: dict[Table, DataFrame] = {}
     rejected: dict[Table, DataFrame] = {}
 
@@ -78,7 +77,7 @@ def validated_star_load(
         judged = materialize(quality.with_outcome(sources[table].distinct(), table, accepted))
         is_accepted = F.col("outcome") == quality.ACCEPTED
         accepted[table] = store_table(judged.where(is_accepted).drop("outcome"), output_dir, table)
-        rejected[table] = files.publish_parquet(judged.where(~is_accepted), files.child(output_dir, QUARANTINE), table.name)
+        rejected[table] = files.publish_parquet(judged.where(~is_accepted), quarantine, table.name)
 
     for tables in (DIMENSIONS, FACTS):
         concurrently(spark, *[partial(load, table) for table in tables])

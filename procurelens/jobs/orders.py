@@ -11,7 +11,7 @@ from procurelens.schema import ORDER_UPDATES, ORDERS, UPLOAD_LINES
 from procurelens.sources import files
 from procurelens.sources.keyed_table import KeyedTable
 from procurelens.sources.scratch import materialize, new_folder
-from procurelens.sources.star import read_as_delivered, read_table
+from procurelens.sources.star import read_raw, read_table
 
 
 def ingest_order_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -20,8 +20,9 @@ def ingest_order_uploads(spark: SparkSession, data_dir: str, output_dir: str | N
     Unreadable lines go to `rejected_lines` with their file, line number, text and reason.
     """
     output_dir = output_dir or new_folder(spark, "uploads")
-    parsed = materialize(parse_lines(read_as_delivered(spark, data_dir, UPLOAD_LINES)))
+    lines = read_raw(spark, data_dir, UPLOAD_LINES)
     is_accepted = F.col("reject_reason").isNull()
+    parsed = materialize(parse_lines(lines).withColumn("line_text", F.when(~is_accepted, F.col("line_text"))))
     rejected = parsed.where(~is_accepted).select(*UPLOAD_LINES.columns, "reject_reason")
     files.publish_parquet(rejected, output_dir, "rejected_lines")
     accepted = parsed.where(is_accepted).select("line_id", *ORDERS.columns)
@@ -42,5 +43,5 @@ def merge_order_updates(spark: SparkSession, data_dir: str, output_dir: str | No
     store = order_store(spark, output_dir or new_folder(spark, "orders"))
     if store.version < 0:
         store.replace(versions.as_unchanged(read_table(spark, data_dir, ORDERS)))
-    store.upsert(versions.pending_changes(store.read(), read_as_delivered(spark, data_dir, ORDER_UPDATES)))
+    store.upsert(versions.pending_changes(store.read(), read_raw(spark, data_dir, ORDER_UPDATES)))
     return store.read().select(*ORDERS.columns, "update_id", "change_kind")

@@ -114,10 +114,19 @@ def publish_bi_dataset(spark: SparkSession, data_dir: str, output_dir: str | Non
     star = read_star(spark, data_dir)
     scored = materialize(scoring.baseline_scores(star.orders, star.scorecards))
     policy = thresholds.alert_policy(thresholds.threshold_sweep(scored))
-    tables = write_bi_tables(star, scored, baseline_metrics(scored, star), policy, output_dir or new_folder(spark, "bi"))
+    metrics = baseline_metrics(scored, star)
+    tables = write_bi_tables(star, scored, metrics, policy, output_dir or new_folder(spark, "bi"))
     fact = lookup(tables[SCORED_FACT], tables["dim_risk_level"], "risk_level")
     return lookup(fact, tables["dim_suppliers"], "supplier_id").select(
-        "po_key", "po_id", "supplier_id", "total_value_usd", "risk_score", "risk_level", "sla_hours", "avg_risk", "late_rate"
+        "po_key",
+        "po_id",
+        "supplier_id",
+        "total_value_usd",
+        "risk_score",
+        "risk_level",
+        "sla_hours",
+        "avg_risk",
+        "late_rate",
     )
 
 
@@ -133,7 +142,8 @@ def publish_dashboard_document(spark: SparkSession, data_dir: str, output_dir: s
 
 def write_report_tables(spark: SparkSession, star: Star, output_dir: str) -> dict[str, DataFrame]:
     """Replace the six CSV tables of the analysis report under `report/`, from the training job's output."""
-    scored, metrics = training.read_scores(spark, output_dir), training.read_metrics(spark, output_dir).drop("model_auc")
+    scored = training.read_scores(spark, output_dir)
+    metrics = training.read_metrics(spark, output_dir).drop("model_auc")
     importance = files.require_complete(spark, files.child(output_dir, training.FEATURE_IMPORTANCE), "the training job")
     ranking = scoring.supplier_risk_ranking(scored, star.suppliers, star.scorecards, star.disruptions)
     tables = {

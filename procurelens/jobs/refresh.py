@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from procurelens.jobs import exports, publishing, training
+from procurelens.jobs import exports, loading, publishing, training
 from procurelens.ml.risk_model import TrainingSettings
 from procurelens.operators.joins import attach
 from procurelens.operators.thresholds import Costs, policy_figures
@@ -54,9 +54,10 @@ class Refresh:
         return pending
 
     def clean(self) -> None:
-        """Drop whole-row repeats once, so that later stages read only the columns they use."""
-        source = read_star(self.spark, self.data_dir)
-        concurrently(self.spark, *[partial(store_table, source[table], self._clean_dir, table) for table in STAR_TABLES])
+        """Check the layouts and drop whole-row repeats once, so that later stages read only the columns they use."""
+        sources = loading.open_sources(self.spark, self.data_dir, self._clean_dir)
+        writes = [partial(store_table, rows.distinct(), self._clean_dir, table) for table, rows in sources.items()]
+        concurrently(self.spark, *writes)
 
     def train(self) -> None:
         """Train the models, score all orders, and save models, scores and metrics."""

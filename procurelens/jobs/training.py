@@ -51,7 +51,8 @@ def _held_out(examples: DataFrame) -> DataFrame:
 
 def _majority_vote(held_out: DataFrame) -> DataFrame:
     """The confusion matrix of the classifier's own verdict, which is late only above a probability of 0.5."""
-    return evaluation.confusion_matrix(held_out.withColumn("verdict", indicator(F.col("late_probability") > 0.5)), "verdict")
+    verdict = indicator(F.col("late_probability") > 0.5)
+    return evaluation.confusion_matrix(held_out.withColumn("verdict", verdict), "verdict")
 
 
 def _model_figures(confusion: DataFrame, cuts: DataFrame) -> DataFrame:
@@ -128,11 +129,11 @@ def late_model_evaluation(
     examples, model = _train(read_star(spark, data_dir), settings)
     held_out = materialize(model.predict(_held_out(examples)).select(*_SIGNALS, "is_late"))
     confusion, cuts = _majority_vote(held_out), materialize(evaluation.score_cuts(held_out, _SIGNALS))
-    of_classifier = cuts.where(F.col("score_name") == "late_probability")
+    precision_recall = evaluation.precision_recall_curve(cuts.where(F.col("score_name") == "late_probability"))
     concurrently(
         spark,
         lambda: files.write_csv(evaluation.roc_curve(cuts), output_dir, "roc_points"),
-        lambda: files.write_csv(evaluation.precision_recall_curve(of_classifier), output_dir, "precision_recall_points"),
+        lambda: files.write_csv(precision_recall, output_dir, "precision_recall_points"),
         lambda: files.write_csv(evaluation.classification_report(confusion), output_dir, "class_report"),
     )
     counts = examples.selectExpr("count(*) AS total_orders", "count_if(is_late = 1) AS late_orders")

@@ -23,7 +23,7 @@ from procurelens.ml import trees
 from procurelens.ml.forest import TREE_SCHEMA, Forest
 from procurelens.sources.files import child
 from procurelens.sources.literals import literal_table
-from procurelens.sources.scratch import materialize, new_folder
+from procurelens.sources.scratch import materialize, write_intermediate
 
 
 @dataclass(frozen=True)
@@ -43,9 +43,10 @@ class LateClassifier:
     def fit(self, training: DataFrame) -> Forest:
         """Learn `is_late` from `features`. Rows are ordered by `row_hash`, so equal input gives an equal forest."""
         examples = training.select("row_hash", "is_late", "features")
-        size, late, width = examples.selectExpr("count(*)", "sum(is_late)", "max(size(features))").first()
+        size, late = examples.selectExpr("count(*)", "sum(is_late)").first()
         if not size:
             return Forest(literal_table(training.sparkSession, [], TREE_SCHEMA))
+        width = len(examples.first().features)
         class_weights = tuple(size / (2 * max(members, 1)) for members in (size - late, late))
         shards = min(self.trees, 2 ** math.ceil(math.log2(max(1.0, size / self.rows_per_shard))))
         if size * width <= shards * self.max_shard_values:
@@ -93,8 +94,7 @@ class LateClassifier:
         trainer = RandomForestClassifier(
             numTrees=self.trees, maxDepth=self.depth, featureSubsetStrategy="sqrt", weightCol="weight", seed=self.seed
         )
-        folder = new_folder(spark, "forest")
-        trainer.fit(weighted).save(folder)
+        folder = write_intermediate(spark, trainer.fit(weighted).save)
         nodes = (
             spark.read.parquet(child(folder, "data"))
             .select("treeID", "nodeData.*")

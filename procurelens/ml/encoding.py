@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelens.errors import TooManyValuesError
@@ -45,6 +45,11 @@ CATEGORICAL_FEATURES = ("status", "risk_band", "category", "criticality")
 MAX_INDICATORS = 10_000
 
 
+def _indicators(column: str, levels: Sequence[str]) -> Column:
+    """A loop over the levels. One expression per level would generate a method too long for the JVM to compile."""
+    return F.transform(F.lit(list(levels)), lambda level: level.eqNullSafe(F.col(column)).cast("double"))
+
+
 @dataclass(frozen=True)
 class Encoder:
     """Numeric columns with nulls as 0, then one 0/1 indicator per level. Null and unseen values give all zeros."""
@@ -82,11 +87,9 @@ class Encoder:
         return literal_table(spark, enumerate(self.names, start=1), "feature_position int, feature_name string")
 
     def transform(self, frame: DataFrame) -> DataFrame:
-        numbers = [F.expr(f"coalesce(double({column}), 0)") for column in self.numeric]
-        indicators = [
-            F.col(column).eqNullSafe(value).cast("double") for column, values in self.levels.items() for value in values
-        ]
-        return frame.withColumn("features", F.array(*numbers, *indicators))
+        numbers = F.expr(f"array({', '.join(f'coalesce(double({column}), 0)' for column in self.numeric)})")
+        indicators = [_indicators(column, values) for column, values in self.levels.items() if values]
+        return frame.withColumn("features", F.concat(numbers, *indicators))
 
 
 @dataclass(frozen=True)
@@ -117,11 +120,11 @@ class Scaler:
         return Scaler(means, deviations)
 
     def transform(self, frame: DataFrame) -> DataFrame:
-        scaled = (
-            f"(features[{index}] - ({mean!r}D)) / {deviation!r}D"
-            for index, (mean, deviation) in enumerate(zip(self.means, self.deviations, strict=True))
+        means, deviations = (
+            f"array({', '.join(f'{x!r}D' for x in statistic)})" for statistic in (self.means, self.deviations)
         )
-        return frame.withColumn("features", F.expr(f"array({', '.join(scaled)})"))
+        scaled = F.expr(f"transform(features, (x, i) -> (x - {means}[i]) / {deviations}[i])")
+        return frame.withColumn("features", scaled)
 
 
 def summarize_features(vectors: DataFrame, names: DataFrame, label: str = "is_late") -> DataFrame:

@@ -19,6 +19,7 @@ from procurelens.schema import ORDERS
 from procurelens.session import concurrently
 from procurelens.sources import files
 from procurelens.sources.literals import literal_table
+from procurelens.sources.scratch import materialize
 from procurelens.sources.star import Star
 
 _MANIFEST, _CLASSIFIER, _DETECTOR = "manifest", "late_classifier", "isolation_forest"
@@ -48,7 +49,7 @@ class TrainingSettings:
 
 def enrich(star: Star, orders: DataFrame | None = None) -> DataFrame:
     """The star's orders, or other `orders`, with their label and their supplier's, product's and plant's features."""
-    profile = supplier_profile(star.suppliers, star.scorecards, star.disruptions, star.network)
+    profile = materialize(supplier_profile(star.suppliers, star.scorecards, star.disruptions, star.network))
     return enrich_orders(star.orders if orders is None else orders, profile, star.products, star.plants)
 
 
@@ -75,9 +76,10 @@ def prepare(enriched: DataFrame, settings: TrainingSettings = TrainingSettings()
     sees the training rows only.
     """
     orders = stratified_split(enriched, ORDERS.columns, test_share=settings.test_share, seed=settings.seed)
+    lead_times = orders.select("supplier_id", "lead_time_days").distinct()
     statistics, encoder = concurrently(
         enriched.sparkSession,
-        lambda: OrderStatistics.fit(orders),
+        lambda: OrderStatistics.fit(orders, lead_times),
         lambda: Encoder.fit(orders, settings.numeric, settings.categorical),
     )
     encoded = encoder.transform(statistics.transform(orders))
@@ -147,7 +149,7 @@ class RiskModel:
         saved = files.read_json(spark, part(_MANIFEST), _MANIFEST_SCHEMA).first()
         forests = [Forest(spark.read.schema(TREE_SCHEMA).parquet(part(name))) for name in (_CLASSIFIER, _DETECTOR)]
         if [forest.checksum for forest in forests] != saved.forest_checksums:
-            raise MissingInputError(f"the forests in {folder} do not belong to its manifest; run the training job again")
+            raise MissingInputError(f"the forests in {folder} do not belong to its manifest; train the model again")
         preprocessing = Preprocessing(
             OrderStatistics(saved.high_value_cut, saved.median_lead_time),
             Encoder(saved.numeric, dict(saved.levels)),

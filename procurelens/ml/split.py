@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from procurelens.operators.ordering import with_position
+from procurelens.operators.quantiles import values_at_ranks
+from procurelens.sources.scratch import materialize
 
 TRAIN, TEST = "train", "test"
 
@@ -16,17 +17,25 @@ TRAIN, TEST = "train", "test"
 def stratified_split(
     frame: DataFrame, identity: Sequence[str], label: str = "is_late", test_share: float = 0.25, seed: int = 42
 ) -> DataFrame:
-    """Add `split` and `row_hash`, a seeded hash of the `identity` columns. The result is stored.
+    """Add `split` and `row_hash`, a seeded hash of the `identity` columns, which tell rows apart. The result is stored.
 
     In each class of the 0/1 label, the `test_share` of rows with the lowest hash is held out, to the nearest row.
     So the split depends on the rows alone, not on their order or files, and few rows change sides when new ones
-    arrive. Rows without a label get a null split.
+    arrive. Only each class's limit is searched for; no row is sorted or shuffled. Rows without a label get a null
+    split.
     """
-    hashed = frame.withColumn("row_hash", F.xxhash64(F.lit(seed), *identity))
-    numbered = with_position(hashed, [label, "row_hash", *identity])
-    classes = numbered.where(F.col(label).isin(0, 1)).groupBy(label).agg(F.min("position"), F.count("*")).collect()
-    split = F.lit(None).cast("string")
-    for value, start, size in classes:
-        held_out = F.col("position") < start + math.floor(size * test_share + 0.5)
-        split = F.when(F.col(label) == value, F.when(held_out, TEST).otherwise(TRAIN)).otherwise(split)
-    return numbered.withColumn("split", split).drop("position")
+    # The hash skips nulls, so it is also told where they are.
+    parts = ", ".join(f"{column}, {column} IS NULL" for column in identity)
+    hashed = materialize(frame.withColumn("row_hash", F.expr(f"xxhash64({seed}, {parts})")))
+    labelled = F.col(label).isin(0, 1)
+
+    def last_held_out(_: int, size: int) -> list[int]:
+        held_out = math.floor(size * test_share + 0.5)
+        return [held_out - 1] if held_out else []
+
+    hashes = hashed.where(labelled).selectExpr(f"{label} AS series", "row_hash AS value", "1 AS weight")
+    held_out = [
+        F.when((F.col(label) == value) & (F.col("row_hash") <= limit), TEST)
+        for (value, _), limit in values_at_ranks(hashes, last_held_out).items()
+    ]
+    return hashed.withColumn("split", F.coalesce(*held_out, F.when(labelled, TRAIN)))

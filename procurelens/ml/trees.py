@@ -14,6 +14,11 @@ _TAG_BITS, _RANK_BITS = 8, 32
 _BLOCK_ROWS, _BLOCK_TREES = 512, 24
 
 
+def _pick(array, indices):
+    """Flat indexing. The indices are always in range, and wrapping is twice as fast as checking that."""
+    return array.take(indices, mode="wrap")
+
+
 def rank_values(features):
     """Replace each value by its index in a list of every feature's sorted distinct values; return both."""
     ranks, values, offset = np.empty(features.shape, dtype=np.int32), [], 0
@@ -28,13 +33,16 @@ def rank_values(features):
 def _best_splits(tried_ranks, node, tags, counts, class_weights):
     """Search all nodes of one level for their best Gini split with a single sort.
 
-    `tried_ranks` holds each row's ranks in the features tried at its node, `counts` each node's draws per class.
-    Returns the nodes that can be split and, for each, the tried feature's slot, the ranks on both sides of the cut
-    and the decrease in weighted impurity.
+    `tried_ranks` holds, per slot, each row's rank in the feature tried at its node; `counts` holds each node's draws
+    per class. Returns the nodes that can be split and, for each, the tried feature's slot, the ranks on both sides
+    of the cut and the decrease in weighted impurity.
     """
-    slots = tried_ranks.shape[1]
-    keys = (node[:, None] * slots + np.arange(slots)) << _RANK_BITS | tried_ranks
-    keys = np.sort((keys << _TAG_BITS | tags[:, None]).ravel())
+    slots, run_shift = len(tried_ranks), _RANK_BITS + _TAG_BITS
+    keys = np.left_shift(tried_ranks, _TAG_BITS, dtype=np.int64)
+    keys += node * slots << run_shift | tags
+    keys += np.arange(slots)[:, None] << run_shift
+    keys = keys.ravel()
+    keys.sort()
     tags, places = keys.astype(np.uint8), keys >> _TAG_BITS
     step = places[1:] ^ places[:-1]
     cuts = np.flatnonzero((step > 0) & (step < 1 << _RANK_BITS))
@@ -76,7 +84,7 @@ def grow_classification_tree(ranks, values, labels, class_weights, max_depth, rn
 
         rows, node = _rows_of(mixed, breadth, rows, node)
         tried = rng.random((len(mixed), width)).argsort(axis=1)[:, : max(1, int(width**0.5))]
-        tried_ranks = ranks.take(rows[:, None] * width + tried[node])
+        tried_ranks = _pick(ranks, tried.T.take(node, axis=1) + rows * width)
         tags = draws[rows] << 1 | labels[rows]
         split, slot, low, high, gain = _best_splits(tried_ranks, node, tags, counts[:, mixed], class_weights)
         feature, parents, middle = tried[split, slot], mixed[split], (values[low] + values[high]) / 2
@@ -87,7 +95,7 @@ def grow_classification_tree(ranks, values, labels, class_weights, max_depth, rn
         level["right"][parents] = first + np.arange(1, breadth, 2)
 
         rows, node = _rows_of(split, len(mixed), rows, node)
-        node = 2 * node + (ranks.take(rows * width + feature[node]) > low[node])
+        node = 2 * node + (_pick(ranks, rows * width + feature[node]) > low[node])
     return {name: np.concatenate([level[name] for level in levels]) for name in NODE_FIELDS}
 
 
@@ -130,7 +138,8 @@ def grow_isolation_tree(sample, rng):
 def mean_leaf_value(features, forest):
     """Walk every row down every tree, in blocks that fit the processor's cache, and average the leaves' values.
 
-    `forest` holds all trees' nodes end to end: `roots`, `feature`, `threshold`, `value`, and `children` in pairs.
+    `forest` holds the nodes of all trees: `roots`, `depth`, and per node `feature`, `threshold`, `value` and `left`.
+    The right child follows the left one, and a leaf keeps its rows through an infinite threshold.
     """
     roots, totals = forest["roots"], np.zeros(len(features))
     for first_tree in range(0, len(roots), _BLOCK_TREES):
@@ -139,7 +148,12 @@ def mean_leaf_value(features, forest):
             offsets = np.arange(len(block)) * block.shape[1]
             node = np.repeat(roots[first_tree : first_tree + _BLOCK_TREES, None], len(block), axis=1)
             for _ in range(forest["depth"]):
-                above = block.take(forest["feature"].take(node) + offsets) > forest["threshold"].take(node)
-                node = forest["children"].take(2 * node + above)
-            totals[start : start + _BLOCK_ROWS] += forest["value"].take(node).cumsum(axis=0)[-1]
+                cells = _pick(forest["feature"], node)
+                cells += offsets
+                above = _pick(block, cells) > _pick(forest["threshold"], node)
+                node = _pick(forest["left"], node)
+                node += above
+            # Adding tree by tree keeps a row's sum the same in a block of any size.
+            for values in _pick(forest["value"], node):
+                totals[start : start + _BLOCK_ROWS] += values
     return totals / len(roots)

@@ -13,6 +13,8 @@ from procurelens.functions.predicates import indicator, is_high_or_critical, is_
 from procurelens.operators.joins import lookup
 from procurelens.operators.network import degrees
 from procurelens.operators.quantiles import exact_quantiles
+from procurelens.session import concurrently
+from procurelens.sources.scratch import materialize
 
 # Profile columns and the scorecard columns that they average.
 SCORE_MEANS = {
@@ -35,14 +37,13 @@ HISTORY_COUNTS = (
 PROFILE_FIGURES = (*SCORE_MEANS, *HISTORY_COUNTS, "is_sole_source_b", "tier_num", "supplier_age")
 PROFILE_ATTRIBUTES = ("risk_band", "category", "continent", "lead_time_days")
 PRODUCT_ATTRIBUTES = ("criticality", "unit_cost_usd", "bom_components")
+ORDER_MEASURES = ("quantity_ordered", "unit_price_usd", "total_value_usd", "defect_rate_pct")
+ORDER_INPUTS = ("po_id", "supplier_id", "product_id", "plant_id", "status", *ORDER_MEASURES, "on_time_delivery")
 FEATURE_TABLE_COLUMNS = (
     "po_id",
     "supplier_id",
     "status",
-    "quantity_ordered",
-    "unit_price_usd",
-    "total_value_usd",
-    "defect_rate_pct",
+    *ORDER_MEASURES,
     *PROFILE_FIGURES,
     *PROFILE_ATTRIBUTES,
     *PRODUCT_ATTRIBUTES,
@@ -133,6 +134,13 @@ def enrich_orders(orders: DataFrame, profile: DataFrame, products: DataFrame, pl
     )
 
 
+def median_lead_time(orders: DataFrame, suppliers: DataFrame) -> Decimal | None:
+    """The exact median of the suppliers' lead times over orders, so a supplier weighs as much as it is used."""
+    used = orders.groupBy("supplier_id").count().join(suppliers, "supplier_id")
+    per_lead_time = materialize(used.groupBy("lead_time_days").agg(F.sum("count").alias("orders")))
+    return exact_quantiles(per_lead_time, {"lead_time_days": 0.5}, weight="orders")["lead_time_days"]
+
+
 @dataclass(frozen=True)
 class OrderStatistics:
     """The two features that depend on the whole order history. Learnt once, they apply unchanged to new orders."""
@@ -141,10 +149,14 @@ class OrderStatistics:
     median_lead_time: Decimal | None
 
     @classmethod
-    def fit(cls, enriched: DataFrame, high_value_quantile: float = 0.9) -> OrderStatistics:
-        """Take the exact value quantile and the exact median lead time over orders, not over suppliers."""
-        found = exact_quantiles(enriched, {"total_value_usd": high_value_quantile, "lead_time_days": 0.5})
-        return cls(found["total_value_usd"], found["lead_time_days"])
+    def fit(cls, orders: DataFrame, suppliers: DataFrame, high_value_quantile: float = 0.9) -> OrderStatistics:
+        """Take both exactly. `orders` is read several times, so pass a stored table."""
+        cut, median = concurrently(
+            orders.sparkSession,
+            lambda: exact_quantiles(orders, {"total_value_usd": high_value_quantile})["total_value_usd"],
+            lambda: median_lead_time(orders, suppliers),
+        )
+        return cls(cut, median)
 
     def transform(self, enriched: DataFrame) -> DataFrame:
         """Flag values strictly above the cut and fill missing lead times with the median."""

@@ -6,11 +6,13 @@ stored in the shared folder, so a lost executor never restarts an algorithm from
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procurelens.functions.exact import or_zero
-from procurelens.operators.joins import lookup, union_all
+from procurelens.operators.joins import attach, fits_broadcast, lookup, union_all
 from procurelens.sources.scratch import materialize
 
 
@@ -21,37 +23,39 @@ def between(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return edges
 
 
-def _send(edges: DataFrame, senders: DataFrame) -> DataFrame:
-    """One row per edge that leaves a sender, with the sender's columns; `node` is the receiver."""
-    return lookup(edges, senders.withColumnRenamed("node", "source"), "source", "inner").withColumnRenamed(
-        "target", "node"
-    )
+def _sender(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Store the edges and return the function that gives each `node` of a frame one row per edge that leaves it.
+
+    A graph within the broadcast limit is sent to the nodes once, which saves a stage in every step.
+    """
+    leaving = materialize(edges).withColumnRenamed("source", "node")
+    if fits_broadcast(leaving):
+        return lambda nodes: nodes.join(F.broadcast(leaving), "node")
+    return lambda nodes: lookup(leaving, nodes, "node", "inner")
 
 
-def nearest_origins(edges: DataFrame, origins: DataFrame, hops_per_pass: int = 4) -> DataFrame:
+def nearest_origins(edges: DataFrame, origins: DataFrame, hops_per_pass: int = 6) -> DataFrame:
     """Breadth-first search from all origins at once, until nothing new is reached.
 
     Returns `node`, the fewest `hops` to it, and the lowest `origin` at that distance. A pass advances several hops
-    before its finds are compared with the nodes already reached and stored.
+    before its finds are compared with the nodes already reached and stored. Within a pass, a loop of length 0 at
+    every node carries the earlier finds along.
     """
-    edges = materialize(edges.distinct())
-    frontier = materialize(origins.distinct().select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")))
+    with_loops = edges.selectExpr("stack(2, source, target, 1, target, target, 0) AS (source, target, length)")
+    send = _sender(with_loops.distinct())
+    frontier = materialize(origins.distinct().selectExpr("node", "struct(0 AS hops, node AS origin) AS best"))
     reached, depth = [frontier], 0
     while not frontier.isEmpty():
-        waves = []
         for _ in range(hops_per_pass):
-            depth += 1
-            frontier = _send(edges, frontier).groupBy("node").agg(F.min("origin").alias("origin"))
-            waves.append(frontier.withColumn("hops", F.lit(depth)))
-        found = materialize(
-            union_all(waves)
-            .groupBy("node")
-            .agg(F.min("hops").alias("hops"), F.min_by("origin", "hops").alias("origin"))
-            .join(union_all(reached), "node", "left_anti")
-        )
-        reached.append(found)
-        frontier = found.where(F.col("hops") == depth)
-    return union_all(reached)
+            frontier = (
+                send(frontier)
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.expr("min(struct(best.hops + length AS hops, best.origin AS origin)) AS best"))
+            )
+        depth += hops_per_pass
+        reached.append(materialize(frontier.join(union_all(reached), "node", "left_anti")))
+        frontier = reached[-1].where(F.col("best.hops") == depth)
+    return union_all(reached).select("node", "best.*")
 
 
 def _to_lowest_neighbour(edges: DataFrame) -> DataFrame:
@@ -103,35 +107,46 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return lookup(labelled, sizes, "component").select("node", "component", (or_zero("others") + 1).alias("size"))
 
 
+def _shares_with_pool(edges: DataFrame, nodes: DataFrame, size: int, damping: float) -> DataFrame:
+    """The `share` of a source's mass that one iteration gives to a target, with the pool as one more node.
+
+    The pool's id is null. All ids are wrapped in a struct, so that it matches in joins too.
+    """
+    merged = materialize(edges.groupBy("source", "target").agg(F.sum("weight").cast("double").alias("weight")))
+    outflow = merged.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    along_edges = lookup(merged, outflow, "source", "inner").select(
+        "source", "target", (damping * F.col("weight") / F.col("outflow")).alias("share")
+    )
+    kept_back = F.when(F.col("outflow").isNull(), 1.0).otherwise(1 - damping)
+    into_pool = nodes.toDF("source").join(outflow, "source", "left").select("source", (kept_back / size).alias("share"))
+    return (
+        union_all([along_edges, into_pool])
+        .selectExpr("explode(array(source, NULL)) AS itself_or_pool", "target", "share")
+        .groupBy(F.expr("struct(itself_or_pool AS id) AS source"), F.expr("struct(target AS id) AS target"))
+        .agg(F.sum("share").alias("share"))
+    )
+
+
 def page_rank(
-    edges: DataFrame, nodes: DataFrame, iterations: int = 20, damping: float = 0.85, steps_per_pass: int = 5
+    edges: DataFrame, nodes: DataFrame, iterations: int = 20, damping: float = 0.85, steps_per_pass: int = 7
 ) -> DataFrame:
     """Each `node` with its `rank` after a fixed number of iterations over edges with a positive `weight`.
 
-    Nodes without out-edges spread their rank evenly. Done directly, that takes a global sum in every iteration.
-    But an iteration is linear: it pushes the ranks along the edges and adds the same amount to every node. So it is
-    enough to push an even wave of 1 per node through the graph; the final rank is a weighted sum of its successive
-    waves, and the weights follow from the waves' total sizes, because ranks always add up to 1.
+    What a node does not pass along its edges is spread evenly over all nodes. Done directly, that takes a global
+    sum in every iteration. Here one extra node, the pool, collects it and holds the even share that every node is
+    owed; it passes on what all nodes together would pass on of that share. An iteration is then one join and one
+    aggregate, and a node's rank is its own mass plus the pool's.
     """
     nodes = materialize(nodes)
-    merged = edges.groupBy("source", "target").agg(F.sum("weight").cast("double").alias("weight"))
-    outflow = merged.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
-    shares = materialize(lookup(merged, outflow, "source", "inner").select("source", "target", share))
-
-    wave = nodes.withColumn("mass", F.lit(1.0))
-    stored, pending = [wave.withColumn("step", F.lit(0))], []
+    size = max(nodes.count(), 1)
+    send = _sender(_shares_with_pool(edges, nodes, size, damping))
+    pool_id = F.struct(F.lit(None).cast(nodes.schema["node"].dataType).alias("id"))
+    masses = nodes.sparkSession.range(1, numPartitions=1).select(pool_id.alias("node"), F.lit(1 / size).alias("mass"))
     for step in range(1, iterations + 1):
-        wave = _send(shares, wave).groupBy("node").agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))
-        pending.append(wave.withColumn("step", F.lit(step)))
-        if len(pending) == steps_per_pass or step == iterations:
-            stored.append(materialize(union_all(pending)))
-            wave, pending = stored[-1].where(F.col("step") == step), []
-    waves = union_all(stored)
-
-    sizes = dict(waves.groupBy("step").agg(F.sum("mass")).collect())
-    weights: list[float] = []
-    for _ in range(iterations + 1):
-        carried = sum(weight * sizes.get(age, 0.0) for age, weight in enumerate(weights, start=1))
-        weights.insert(0, (1.0 - carried) / sizes.get(0, 1.0))
-    return waves.groupBy("node").agg(F.sum(F.col("mass") * F.lit(weights)[F.col("step")]).alias("rank"))
+        masses = send(masses).groupBy(F.col("target").alias("node")).agg(F.expr("sum(mass * share) AS mass"))
+        if step % steps_per_pass == 0 or step == iterations:
+            masses = materialize(masses)
+    masses = masses.selectExpr("node.id AS node", "mass")
+    pool = masses.where("node IS NULL").agg(F.sum("mass").alias("pool"))
+    rank = or_zero("mass") + F.col("pool")
+    return attach(nodes.join(masses, "node", "left"), pool).select("node", rank.alias("rank"))

@@ -113,7 +113,7 @@ def replenishment_list(
     lines = _described_lines(inventory.where(is_below_reorder()), plants, products)
     unsourced = lookup(lines, sources.select("product_id").distinct(), "product_id", "left_anti")
     stock, safety = F.col("current_stock"), F.col("safety_stock")
-    return union_all([expanding_join(lines, sources, "product_id"), unsourced]).select(
+    return union_all([expanding_join(sources, "product_id")(lines), unsourced]).select(
         *(("inventory_id", "supplier_id") if count_once else ()),
         "plant_name",
         "product_name",

@@ -2,66 +2,93 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from procurelens.sources.scratch import materialize
+
 _MAX_SALTS = 65_536
+_SALTED_COPIES_BYTES = 512 * 2**20
 
 
-def _as_list(keys: str | Sequence[str]) -> list[str]:
-    return [keys] if isinstance(keys, str) else list(keys)
+def _estimated_bytes(table: DataFrame) -> int:
+    """Spark's size estimate: the file size for a stored table, and far too much for the result of a join."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows`, which may have hot keys, to a `table` with one row per key.
+def _broadcast_limit(table: DataFrame) -> int:
+    return table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is within the session's size limit for broadcasts."""
+    return _estimated_bytes(table) <= _broadcast_limit(table)
 
-    Spark broadcasts the table only if its size allows. Otherwise adaptive execution splits hot keys over many
-    tasks, but only where both sides come straight from a shuffle and no later step relies on the join's
-    partitioning. Neither holds next to an aggregate on the same key. A hash of the key as a further join column
-    changes no match and gives the join a partitioning of its own, so it can always be split.
-    """
-    keys = _as_list(on)
-    route = F.xxhash64(*keys)
-    return rows.withColumn("_route", route).join(table.withColumn("_route", route), [*keys, "_route"], how).drop("_route")
 
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", min_salts: int = 1
+) -> DataFrame:
+    """Join `rows`, which may have hot keys, to a `table` with one row per key. The table's size decides how.
 
-def salted_lookup(rows: DataFrame, table: DataFrame, on: str, salts: int = 16) -> DataFrame:
-    """Left join with every key spread over `salts` tasks, for streams, where adaptive execution is off."""
-    spread = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return spread.join(copies, [on, "_salt"], "left").drop("_salt")
+    A table within the broadcast limit is broadcast, and the rows stay where they are.
+
+    A larger one is copied into as many salts as fit in half a gigabyte, and each key's rows are spread over them.
+
+    Beyond that, adaptive execution splits hot keys. It does so only where both sides come straight from a shuffle
+    and no later step relies on the join's partitioning, and neither holds next to an aggregate on the same key. The
+    hashed route, as a further join column, gives the join a partitioning of its own. Streams have no adaptive
+    execution and ask for `min_salts` instead.
+    """
+    keys, size = [on] if isinstance(on, str) else list(on), max(_estimated_bytes(table), 1)
+    if size <= _broadcast_limit(table):
+        return rows.join(F.broadcast(table), keys, how)
+    salts = max(min_salts, min(table.sparkSession._jconf.numShufflePartitions(), _SALTED_COPIES_BYTES // size))
+    salt = F.lit(0)
+    copies = table.withColumn("_route", salt)
+    if salts > 1:
+        # A row's partition, unlike a random number, is the same when a lost task is repeated.
+        salt = F.spark_partition_id() % salts
+        copies = table.withColumn("_route", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))).hint("shuffle_hash")
+    return (
+        rows.withColumn("_route", F.xxhash64(salt, *keys))
+        .join(copies.withColumn("_route", F.xxhash64("_route", *keys)), [*keys, "_route"], how)
+        .drop("_route")
+    )
 
 
-def expanding_join(left: DataFrame, right: DataFrame, on: str, rows_per_salt: int = 1_000) -> DataFrame:
-    """Inner many-to-many join whose output is spread evenly, however large it is for one key.
+def expanding_join(right: DataFrame, on: str, rows_per_salt: int = 1_000) -> Callable[[DataFrame], DataFrame]:
+    """Prepare inner many-to-many joins to `right` whose output is spread evenly, however large it is for one key.
 
     Adaptive execution judges skew by input size and cannot see that a small input multiplies. So the right rows of
-    each key are divided into salts of about `rows_per_salt`, and a left row is sent to each salt of its key. Keys
-    with few right rows have one salt and cost nothing extra. Every matching pair is produced once.
+    a hot key are divided into salts of about `rows_per_salt`, and a left row is sent to each salt of its key. Every
+    match is produced once. Returns the function that joins a left frame.
     """
-    hot_keys = (
+    hot_keys = materialize(
         right.groupBy(on)
         .agg(F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(_MAX_SALTS)).cast("int").alias("_salts"))
         .where(F.col("_salts") > 1)
     )
+    if hot_keys.isEmpty():
+        return lambda left: left.join(right, on)
     salts = F.coalesce("_salts", F.lit(1))
-    divided = lookup(right, hot_keys, on).withColumn("_salt", F.pmod(F.hash(*right.columns), salts))
-    repeated = lookup(left, hot_keys, on).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return repeated.drop("_salts").join(divided.drop("_salts"), [on, "_salt"]).drop("_salt")
+    divided = lookup(right, hot_keys, on).withColumn("_salt", F.pmod(F.hash(*right.columns), salts)).drop("_salts")
 
+    def join(left: DataFrame) -> DataFrame:
+        repeated = lookup(left, hot_keys, on).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        # Spark's estimate ignores the repetition, so the hint keeps it from broadcasting the repeated rows.
+        return repeated.drop("_salts").hint("merge").join(divided, [on, "_salt"]).drop("_salt")
 
-def scalar(one_row: DataFrame) -> Column:
-    """The single row of a global aggregate as a struct that any other frame can use, without a join."""
-    return one_row.select(F.struct("*")).scalar()
+    return join
 
 
 def attach(frame: DataFrame, *one_row_frames: DataFrame) -> DataFrame:
-    """Add the columns of single-row frames to every row of `frame`."""
+    """Add the columns of single-row frames to every row of `frame`, through scalar subqueries and not a join."""
     for other in one_row_frames:
-        frame = frame.withColumn("_attached", scalar(other)).select(*frame.columns, "_attached.*")
+        row = other.select(F.struct("*")).scalar()
+        frame = frame.withColumn("_attached", row).select(*frame.columns, "_attached.*")
     return frame
 
 

@@ -111,7 +111,8 @@ def sliced_measures(star: Star, scored: DataFrame, slicings: Mapping[str, Attrib
         keys = {OVERALL: F.lit(OVERALL)}
         keys |= {name: F.col(by.key).cast("string") for name, by in slicings.items() if fact.relates_to(by)}
         entries = [F.struct(F.lit(name).alias("slicing"), key.alias("key")) for name, key in keys.items()]
-        partial_sums.append(fact.rows.select("*", F.inline(F.array(*entries))).groupBy("slicing", "key").agg(*fact.sums()))
+        once_per_slicing = fact.rows.select("*", F.inline(F.array(*entries)))
+        partial_sums.append(once_per_slicing.groupBy("slicing", "key").agg(*fact.sums()))
         related.append((fact, F.col("slicing").isin(*keys)))
 
     sums = union_all(partial_sums).withColumn("member", F.col("key"))

@@ -36,7 +36,11 @@ def weekly_report(orders: DataFrame, disruptions: DataFrame) -> DataFrame:
     begun = (
         disruptions.dropna(subset="start_date")
         .groupBy(week_start("start_date").alias("week_start"))
-        .agg(F.count("*").alias("started"), total("financial_loss_usd").alias("loss"), F.count_if(_runs()).alias("change"))
+        .agg(
+            F.count("*").alias("started"),
+            total("financial_loss_usd").alias("loss"),
+            F.count_if(_runs()).alias("change"),
+        )
     )
     over = (
         disruptions.where(_runs() & F.col("end_date").isNotNull())
@@ -80,8 +84,9 @@ def _disruption_ledger(disruptions: DataFrame, asked: DataFrame) -> DataFrame:
         disruptions.where(_runs())
         .selectExpr(
             "supplier_id",
-            "stack(2, start_date, 1, financial_loss_usd, 0, NULL, date_add(end_date, 1), 0, NULL, 1, financial_loss_usd)"
-            " AS (day, begun, begun_loss, ended, ended_loss)",
+            """stack(2, start_date,            1, financial_loss_usd, 0, NULL,
+                        date_add(end_date, 1), 0, NULL,               1, financial_loss_usd)
+               AS (day, begun, begun_loss, ended, ended_loss)""",
         )
         .dropna(subset=["supplier_id", "day"])
     )

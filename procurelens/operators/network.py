@@ -9,7 +9,7 @@ from procurelens.functions.exact import at_least_one, millions, or_zero, total
 from procurelens.functions.predicates import is_unresolved, is_yes
 from procurelens.functions.sorting import highest_first
 from procurelens.operators import graph
-from procurelens.operators.joins import expanding_join, lookup, union_all
+from procurelens.operators.joins import expanding_join, union_all
 from procurelens.operators.suppliers import SUPPLIER_CARD, disruption_totals, order_totals
 from procurelens.sources.scratch import materialize
 
@@ -125,11 +125,12 @@ def dependency_chains(network: DataFrame, max_hops: int = 4, whole_ids: bool = F
     def enter(walks: DataFrame) -> DataFrame:
         return walks.where(~barred).withColumn("trail", F.concat("trail", F.array(end)))
 
+    follow_edges = expanding_join(edges, "node")
     first = edges.where(is_yes("is_critical_path")).withColumn("trail", F.array("node"))
     by_length = [enter(first) if whole_ids else first]
     while len(by_length) < max_hops:
         heads = by_length[-1].select("trail", end.alias("node"))
-        by_length.append(enter(expanding_join(heads, edges, "node")))
+        by_length.append(enter(follow_edges(heads)))
     return union_all(
         walks.select(
             F.col("trail")[0].alias("root"),

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from procurelens.functions.exact import Ties, or_zero, percent, total, total_or_zero
+from procurelens.operators.joins import lookup
 from procurelens.schema import RISK_BANDS
 from procurelens.sources.literals import literal_table
+from procurelens.sources.scratch import materialize
 
 CORRELATED_FEATURES = (
     "delay_days",
@@ -73,29 +75,58 @@ def risk_band_distribution(suppliers: DataFrame) -> DataFrame:
     return suppliers.agg(*counts).unpivot([], list(RISK_BANDS), "risk_band", "suppliers")
 
 
+def _moments_by_null_pattern(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per combination of null columns: rows `n`, per column its `means` and ranges, and the centred `products`."""
+    names = [f"x{index}" for index in range(len(columns))]
+    values = frame.selectExpr(
+        *[f"double({column}) AS {name}" for column, name in zip(columns, names)],
+        " + ".join(f"if({column} IS NULL, {2**index}L, 0)" for index, column in enumerate(columns)) + " AS pattern",
+    )
+    summaries = {"means": "avg", "lows": "min", "highs": "max"}
+    centres = materialize(
+        values.groupBy("pattern").agg(
+            F.count("*").alias("n"),
+            *[F.expr(f"array({', '.join(f'{of}({x})' for x in names)}) AS {name}") for name, of in summaries.items()],
+        )
+    )
+    centred = lookup(values, centres, "pattern").selectExpr(
+        "pattern", *[f"coalesce({x} - means[{index}], 0) AS {x}" for index, x in enumerate(names)]
+    )
+    rows = [f"array({', '.join(f'sum({x} * {y})' for y in names[: index + 1])})" for index, x in enumerate(names)]
+    return centres.join(centred.groupBy("pattern").agg(F.expr(f"array({', '.join(rows)}) AS products")), "pattern")
+
+
 def correlation_matrix(frame: DataFrame, columns: Sequence[str] = CORRELATED_FEATURES) -> DataFrame:
-    """Pearson's coefficient for every ordered pair of columns, over the rows where both are non-null.
+    """Pearson's coefficient for every ordered pair of up to 63 columns, over the rows where both are non-null.
 
-    It is null where either column is constant on those rows. One pass; only one summary per column pair and task
-    is shuffled.
+    It is null where either column is constant on those rows. Rows with nulls in the same columns count for the
+    same pairs, so they are summarised together, in two passes, and each pair merges the summaries that it needs.
     """
-    values = F.array(*[F.col(column).cast("double") for column in columns])
-    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    bounded = F.when(F.col("low") == F.col("high"), 1.0).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson)))
-    upper_triangle = (
-        frame.select(values.alias("values"))
-        .select("values", F.posexplode("values").alias("low", "x"))
-        .select("low", "x", F.posexplode("values").alias("high", "y"))
-        .where("low <= high AND x IS NOT NULL AND y IS NOT NULL")
-        .groupBy("low", "high")
-        .agg(F.count("*").alias("pair_rows"), F.when(varies, bounded).alias("correlation"))
+
+    def off_centre(mean: str) -> Column:
+        pair = Window.partitionBy("i", "j")
+        return F.col(mean) - F.sum(F.col("n") * F.col(mean)).over(pair) / F.sum("n").over(pair)
+
+    pearson = """try_divide(sum(products[i][j] + n * dx * dy),
+                            sqrt(sum(products[i][i] + n * dx * dx) * sum(products[j][j] + n * dy * dy)))"""
+    varies = "min(lows[i]) < max(highs[i]) AND min(lows[j]) < max(highs[j])"
+    lower_triangle = (
+        _moments_by_null_pattern(frame, columns)
+        .selectExpr("*", "posexplode(means) AS (i, mean_x)")
+        .selectExpr("*", "posexplode(means) AS (j, mean_y)")
+        .where("j <= i AND mean_x IS NOT NULL AND mean_y IS NOT NULL")
+        .withColumns({"dx": off_centre("mean_x"), "dy": off_centre("mean_y")})
+        .groupBy("i", "j")
+        .agg(
+            F.sum("n").alias("pair_rows"),
+            F.expr(f"if({varies}, greatest(-1, least(1, {pearson})), NULL)").alias("correlation"),
+        )
     )
     cells = literal_table(
         frame.sparkSession,
-        [(a, b, min(i, j), max(i, j)) for i, a in enumerate(columns) for j, b in enumerate(columns)],
-        "feature_a string, feature_b string, low int, high int",
+        [(a, b, max(i, j), min(i, j)) for i, a in enumerate(columns) for j, b in enumerate(columns)],
+        "feature_a string, feature_b string, i int, j int",
     )
-    return cells.join(upper_triangle, ["low", "high"], "left").select(
+    return cells.join(lower_triangle, ["i", "j"], "left").select(
         "feature_a", "feature_b", or_zero("pair_rows").alias("pair_rows"), "correlation"
     )

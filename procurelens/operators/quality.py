@@ -5,14 +5,16 @@ Each kind of check comes as a summary and as the offending rows themselves. Noth
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from procurelens.errors import SchemaMismatchError
 from procurelens.operators.joins import lookup, union_all
 from procurelens.schema import DISRUPTIONS, ORDERS, Field, Table
+from procurelens.sources.literals import literal_table
 
 ACCEPTED = "accepted"
 KEY_SEPARATOR = "|"
@@ -20,7 +22,10 @@ _REFERENCE = ("dimension", "missing_value")
 
 # Per dated table: the date that a row belongs to, and the rules on dates that must not precede it.
 _DATE_RULES = {
-    ORDERS: ("order_date", {"scheduled_before_order": "scheduled_delivery", "delivered_before_order": "actual_delivery"}),
+    ORDERS: (
+        "order_date",
+        {"scheduled_before_order": "scheduled_delivery", "delivered_before_order": "actual_delivery"},
+    ),
     DISRUPTIONS: ("start_date", {"end_before_start": "end_date"}),
 }
 DATED_TABLES = tuple(_DATE_RULES)
@@ -98,10 +103,8 @@ def column_offenders(frame: DataFrame, table: Table) -> DataFrame:
     """The rows with a missing required value or an overlong text, once per column and rule."""
     broken = {f"{column.name}/missing": f"{column.name} IS NULL" for column in table.fields if column.required}
     broken |= {f"{column.name}/too_long": _too_long(column) for column in table.fields if column.length}
-    finding = F.split("finding", "/")
-    return _as_findings(
-        _per_broken_rule(frame, broken, "finding"), table, finding[0].alias("column_name"), finding[1].alias("rule_name")
-    )
+    rows, finding = _per_broken_rule(frame, broken, "finding"), F.split("finding", "/")
+    return _as_findings(rows, table, finding[0].alias("column_name"), finding[1].alias("rule_name"))
 
 
 def rule_report(frame: DataFrame, table: Table) -> DataFrame:
@@ -240,8 +243,8 @@ def table_profile(raw: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def _marked(keys: DataFrame, names: Sequence[str], mark: str) -> DataFrame:
-    return keys.toDF(*names).withColumn(mark, F.lit(True))
+def _marked(keys: DataFrame, name: str, mark: str) -> DataFrame:
+    return keys.toDF(name).withColumn(mark, F.lit(True))
 
 
 def with_outcome(frame: DataFrame, table: Table, accepted: Mapping[Table, DataFrame]) -> DataFrame:
@@ -254,35 +257,44 @@ def with_outcome(frame: DataFrame, table: Table, accepted: Mapping[Table, DataFr
     judged = frame
     for key in table.keys:
         shared.append(f"_shared_{key[0]}")
-        repeated = frame.groupBy(*key).count().where("count > 1").select(*key)
-        judged = lookup(judged, _marked(repeated, key, shared[-1]), key)
+        repeated = frame.groupBy(*key).count().where("count > 1").select(F.struct(*key))
+        judged = lookup(judged.withColumn("_key", F.struct(*key)), _marked(repeated, "_key", shared[-1]), "_key")
     for column, parent in table.references.items():
         known.append(f"_known_{column}")
-        judged = lookup(judged, _marked(accepted[parent].select(parent.id_column), [column], known[-1]), column)
+        judged = lookup(judged, _marked(accepted[parent].select(parent.id_column), column, known[-1]), column)
     reasons = _row_faults(table) | {"duplicate_key": _any(shared), "orphan": _any(f"{mark} IS NULL" for mark in known)}
     branches = " ".join(f"WHEN {condition} THEN '{outcome}'" for outcome, condition in reasons.items())
     return judged.selectExpr(*table.columns, f"CASE {branches} ELSE '{ACCEPTED}' END AS outcome")
 
 
 def value_profile(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """Per table and column, the exact numbers of `null_values` and `distinct_values`, and the table's `row_count`.
+    """Per table and column: the table's `row_count` and the exact numbers of `null_values` and `distinct_values`.
 
-    A table without rows yields no rows.
+    All columns of a kind of type are counted in one aggregate, under a number and without turning values into text.
     """
-    cells = union_all(
-        frame.selectExpr(
-            f"'{table.name}' AS table_name",
-            f"stack({len(table.columns)}, {', '.join(f'{name!r}, string({name})' for name in table.columns)}) "
-            "AS (column_name, value)",
+    columns = [(table, column) for table in tables for column in table.fields]
+    by_type: dict[type, dict[Table, list[str]]] = {}
+    for number, (table, column) in enumerate(columns):
+        value = f"cast({column.name} AS decimal(18,2))" if isinstance(column.data_type, DecimalType) else column.name
+        by_type.setdefault(type(column.data_type), {}).setdefault(table, []).append(f"{number}, {value}")
+    counts = union_all(
+        count_copies(
+            union_all(
+                tables[table].selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (number, value)")
+                for table, cells in of_type.items()
+            )
         )
-        for table, frame in tables.items()
-    )
-    return (
-        count_copies(cells)
-        .groupBy("table_name", "column_name")
+        .groupBy("number")
         .agg(
             F.sum("copies").alias("row_count"),
             F.expr("sum(if(value IS NULL, copies, 0))").alias("null_values"),
             F.count("value").alias("distinct_values"),
         )
+        for of_type in by_type.values()
+    )
+    names = literal_table(
+        counts.sparkSession,
+        [(number, table.name, column.name) for number, (table, column) in enumerate(columns)],
+        "number int, table_name string, column_name string",
     )
+    return names.join(counts, "number", "left").fillna(0).drop("number")

@@ -1,14 +1,78 @@
-"""Exact interpolated quantiles of columns with any number of distinct values."""
+"""Exact order statistics and quantiles of columns with any number of distinct values, without sorting them.
+
+Spark's own `percentile` gathers every distinct value in one task. Here a histogram shows which narrow range holds
+the wanted rank, and the next histogram covers only that range. A pass shuffles a few thousand counts per task, and
+64-bit values take at most six. The input is read once per pass, so pass a stored table.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Callable, Hashable, Iterable, Mapping
 from decimal import Decimal
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from procurelens.operators.ordering import with_running_sums
+_BUCKET_BITS = 12
+
+
+class _Range(NamedTuple):
+    """The values of a series from `low` through `high`, both of which occur, and how many they are."""
+
+    series: Hashable
+    low: int
+    high: int
+    size: int
+
+
+def _histogram(values: DataFrame, bucket: Column) -> list[_Range]:
+    counts = (
+        values.withColumn("bucket", bucket)
+        .dropna()
+        .groupBy("series", "bucket")
+        .agg(F.min("value"), F.max("value"), F.sum("weight"))
+    )
+    return sorted(_Range(*row) for row in counts.drop("bucket").collect())
+
+
+def _bucket_within(span: _Range) -> Column:
+    """Which of about 2^`_BUCKET_BITS` equal parts of the range holds the value; null outside the range."""
+    shift = max(0, (span.high - span.low).bit_length() - _BUCKET_BITS)
+    return F.when(
+        (F.col("series") == span.series) & F.col("value").between(span.low, span.high),
+        F.expr(f"struct({span.low}L AS span, shiftright(value, {shift}) AS part)"),
+    )
+
+
+def _narrow(span: _Range, offset: int, parts: Iterable[_Range]) -> tuple[_Range, int]:
+    """The part of `span` that holds its value number `offset`, and that value's number within the part."""
+    for part in parts:
+        if part.series == span.series and span.low <= part.low <= span.high:
+            if offset < part.size:
+                return part, offset
+            offset -= part.size
+    raise RuntimeError("the input changed between two passes of a quantile search")
+
+
+def values_at_ranks(
+    values: DataFrame, ranks: Callable[[Hashable, int], Iterable[int]]
+) -> dict[tuple[Hashable, int], int]:
+    """Find values by their zero-based rank in a few series; the result is keyed by series and rank.
+
+    `values` has a `series`, a bigint `value` and a `weight`, the number of times the row counts. `ranks` receives
+    each series that has non-null values, with their number, and names the ranks to find.
+    """
+    searches = {
+        (whole.series, rank): (whole, rank)
+        for whole in _histogram(values, F.lit(0))
+        for rank in ranks(whole.series, whole.size)
+    }
+    while unsettled := {wanted: (span, offset) for wanted, (span, offset) in searches.items() if span.low < span.high}:
+        parts = _histogram(values, F.coalesce(*map(_bucket_within, {span for span, _ in unsettled.values()})))
+        searches |= {wanted: _narrow(span, offset, parts) for wanted, (span, offset) in unsettled.items()}
+    return {wanted: span.low for wanted, (span, _) in searches.items()}
 
 
 def exact_quantiles(
@@ -16,33 +80,19 @@ def exact_quantiles(
 ) -> dict[str, Decimal | None]:
     """For each column the linearly interpolated quantile of its non-null values, or None if it has none.
 
-    Values have at most two decimals; `weight` names a column that says how often a row counts. Spark's own
-    `percentile` gathers every distinct value in one task. This counts each value, ranks the counts with a
-    distributed running sum and fetches only the one or two values around each wanted rank.
+    Values have at most two decimals; `weight` names a column that says how often a row counts.
     """
-    entries = [
-        F.struct(
-            F.lit(column).alias("name"),
-            F.lit(Decimal(str(quantile))).cast("decimal(10,9)").alias("quantile"),
-            F.col(column).cast("decimal(28,2)").alias("value"),
-        )
-        for column, quantile in quantiles.items()
-    ]
-    counts = (
-        frame.select(F.inline(F.array(*entries)), (F.col(weight) if weight else F.lit(1)).alias("rows"))
-        .where(F.col("value").isNotNull())
-        .groupBy("name", "quantile", "value")
-        .agg(F.sum("rows").alias("rows"))
-    )
-    neighbours = (
-        with_running_sums(counts, ["value"], ["rows"], group=["name"])
-        .withColumn("rank", F.col("quantile") * (F.col("total_rows") - 1))
-        .where("running_rows > floor(rank) AND running_rows - rows <= ceil(rank)")
-        .select("name", "rank", "value")
-        .collect()
-    )
+    cents = ", ".join(f"'{column}', bigint(cast({column} AS decimal(18,2)) * 100)" for column in quantiles)
+    values = frame.selectExpr(f"stack({len(quantiles)}, {cents}) AS (series, value)", f"{weight or 1} AS weight")
+    places: dict[str, Decimal] = {}
+
+    def neighbours(column: str, size: int) -> tuple[int, int]:
+        places[column] = Decimal(str(quantiles[column])) * (size - 1)
+        return math.floor(places[column]), math.ceil(places[column])
+
+    found = values_at_ranks(values, neighbours)
     result: dict[str, Decimal | None] = dict.fromkeys(quantiles)
-    for name, rank in {(row.name, row.rank) for row in neighbours}:
-        values = [row.value for row in neighbours if row.name == name]
-        result[name] = (min(values) + (max(values) - min(values)) * (rank % 1)).quantize(Decimal("1e-6"))
+    for column, place in places.items():
+        below, above = found[column, math.floor(place)], found[column, math.ceil(place)]
+        result[column] = (below + (above - below) * (place % 1)) / 100
     return result

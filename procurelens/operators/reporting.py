@@ -15,6 +15,7 @@ from procurelens.operators import evaluation, profiles, scoring
 from procurelens.operators.disruptions import loss_by_type
 from procurelens.operators.joins import attach, union_all
 from procurelens.operators.ordering import with_position
+from procurelens.operators.thresholds import policy_figures
 from procurelens.sources.scratch import materialize
 
 # The captions of the KPI cards, in display order, and the figures that they show.
@@ -107,7 +108,7 @@ def dashboard_document(
 
     No series is ever cut short: one with more than `MAX_SERIES_POINTS` points is an error.
     """
-    optimum = policy.select("recommended_threshold", "at_recommended.recall", "at_recommended.interventions", "saving_pct")
+    optimum = policy_figures(policy).select("recommended_threshold", "recall", "interventions", "saving_pct")
     riskiest = (
         supplier_ranking.orderBy(*scoring.riskiest_suppliers_first())
         .limit(top_suppliers)

@@ -123,15 +123,15 @@ def with_risk(
     return (
         signals.withColumn("anomaly_score_norm", normalized_anomaly(F.col("anomaly_score"), extent))
         .withColumn("risk_score", composite_risk(probability, F.col("anomaly_score_norm"), weights))
-        .withColumns({"risk_level": risk_level(F.col("risk_score")), "predicted_late": indicator(probability >= threshold)})
+        .withColumn("risk_level", risk_level(F.col("risk_score")))
+        .withColumn("predicted_late", indicator(probability >= threshold))
     )
 
 
 def risk_level_dimension(spark: SparkSession) -> DataFrame:
     """`RISK_LEVELS` as a table."""
-    return literal_table(
-        spark, RISK_LEVELS, "risk_level string, risk_order int, score_min int, score_max int, action string, sla_hours int"
-    )
+    schema = "risk_level string, risk_order int, score_min int, score_max int, action string, sla_hours int"
+    return literal_table(spark, RISK_LEVELS, schema)
 
 
 def top_risk_orders(scored: DataFrame, k: int = 500) -> DataFrame:

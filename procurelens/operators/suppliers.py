@@ -6,7 +6,7 @@ dominant supplier are combined map-side and never join row by row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from procurelens.functions.exact import (

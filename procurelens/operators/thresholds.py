@@ -65,18 +65,22 @@ def threshold_sweep(scored: DataFrame, costs: Costs = Costs()) -> DataFrame:
     )
 
 
+def best_thresholds(sweep: DataFrame) -> DataFrame:
+    """The sweep's cheapest row, with `max_f1_threshold` beside it. The lowest threshold wins ties."""
+    return sweep.selectExpr(
+        "min_by(struct(*), struct(expected_cost, threshold)) AS cheapest",
+        "min_by(threshold, struct(-f1, threshold)) AS max_f1_threshold",
+    ).select("cheapest.*", "max_f1_threshold")
+
+
 def alert_policy(sweep: DataFrame, costs: Costs = Costs()) -> DataFrame:
     """The policy as one nested row: cost assumptions, the cheapest threshold with its figures, and tier actions.
 
-    The lowest threshold wins ties. The saving is measured against never intervening.
+    The saving is measured against never intervening.
     """
-    best = sweep.selectExpr(
-        "min_by(struct(*), struct(expected_cost, threshold)) AS cheapest",
-        "min_by(threshold, struct(-f1, threshold)) AS max_f1_threshold",
-    ).select("cheapest.*", "max_f1_threshold")
     baseline = (F.col("tp") + F.col("fn")) * costs.missed_late
     divisor = F.greatest(baseline, F.lit(1))
-    return best.select(
+    return best_thresholds(sweep).select(
         F.struct(
             F.lit(costs.missed_late).alias("missed_late_usd"),
             F.lit(costs.false_intervention).alias("false_intervention_usd"),

@@ -1,34 +1,72 @@
-"""Typed rows from the text lines of uploaded CSV files whose headers and money formats differ."""
+"""Typed rows from uploaded data whose column names and money formats differ."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from procurelens.functions.text import field_text, parse_strictly, plain_amount, split_record, standard_name
+from procurelens.functions.text import field_text, parse_strictly, plain_amount, snake_case, split_record, standard_name
 from procurelens.operators.joins import lookup
 from procurelens.schema import ORDERS, UPLOAD_LINES, Field, Table
+from procurelens.sources.scratch import materialize
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
+def _parse(text: Column, column: Field) -> Column:
+    return parse_strictly(plain_amount(text) if column.name.endswith("_usd") else text, column.data_type)
+
+
+def standardize_columns(frame: DataFrame, table: Table) -> DataFrame:
+    """Give a frame snake-case names and its declared columns their types; what cannot be read becomes null."""
+    renamed = frame.toDF(*map(snake_case, frame.columns))
+    return renamed.withColumns(
+        {
+            column.name: _parse(F.trim(F.col(column.name).cast("string")), column)
+            for column in table.fields
+            if column.name in renamed.columns and renamed.schema[column.name].dataType != column.data_type
+        }
+    )
+
+
 def _layouts(lines: DataFrame, table: Table) -> DataFrame:
-    """Per file with a readable header: its `width`, and `places`, the first field number of each declared column."""
+    """Per file: `width`, null if its header is broken, and `places`, each declared column's field number or 0."""
     header = split_record(F.regexp_replace("line_text", rf"\A{_BYTE_ORDER_MARK}", ""))
     return (
         lines.where(F.col("line_no") == 1)
         .select("file_name", F.transform(header, standard_name).alias("names"))
-        .dropna()
         .select(
             "file_name",
-            F.size("names").alias("width"),
+            F.array_size("names").alias("width"),
             F.transform(F.lit(table.columns), lambda name: F.array_position("names", name).cast("int")).alias("places"),
         )
     )
 
 
-def _value(column: Field, text: Column) -> Column:
-    return parse_strictly(plain_amount(text) if column.name.endswith("_usd") else text, column.data_type)
+def _records(lines: DataFrame) -> DataFrame:
+    """The lines after the header, with their `fields`."""
+    records = lines.where(F.col("line_no") != 1)
+    if len(lines.inputFiles()) < lines.sparkSession.sparkContext.defaultParallelism:
+        # Parsing a line costs far more than moving it, so it is not left to the few tasks of the scan.
+        records = records.repartition("line_id")
+    # Splitting inside a generator keeps later filters and projections from repeating the regular expressions.
+    return records.withColumn("fields", F.explode(F.array(split_record(F.col("line_text")))))
+
+
+def _reject_reason(table: Table) -> Column:
+    unreadable = F.array(
+        *[
+            F.when((F.col("texts")[index] != "") & F.col(name).isNull(), f"unreadable {name}")
+            for index, name in enumerate(table.columns)
+        ]
+    )
+    return F.coalesce(
+        F.when(F.col("width").isNull(), "no readable header"),
+        F.when(F.col("fields").isNull(), "broken quoting"),
+        F.when(F.size("fields") != F.col("width"), "wrong field count"),
+        F.get(F.array_compact(unreadable), 0),
+        F.when(F.col(table.id_column).isNull(), f"no {table.id_column}"),
+    )
 
 
 def parse_lines(lines: DataFrame, table: Table = ORDERS) -> DataFrame:
@@ -38,32 +76,14 @@ def parse_lines(lines: DataFrame, table: Table = ORDERS) -> DataFrame:
     that a file omits gets its declared default; an empty field is null. Headers are joined to the lines, so one
     very long file is spread over many tasks like any other.
     """
-    places = {column: F.col("places")[index] for index, column in enumerate(table.fields)}
-    texts = {column: F.col(f"_{column.name}") for column in table.fields}
-    # Splitting inside a generator keeps later filters and projections from repeating the regular expressions.
-    records = lines.where(F.col("line_no") != 1).withColumn(
-        "fields", F.explode(F.array(split_record(F.col("line_text"))))
-    )
-    typed = (
-        lookup(records, _layouts(lines, table), "file_name")
-        .withColumns({f"_{column.name}": field_text(F.get("fields", place - 1)) for column, place in places.items()})
-        .withColumns(
-            {
-                column.name: F.when(places[column] == 0, F.lit(column.default).cast(column.data_type)).otherwise(
-                    _value(column, text)
-                )
-                for column, text in texts.items()
-            }
-        )
-    )
-    unreadable = " ".join(
-        f"WHEN _{name} IS NOT NULL AND {name} IS NULL THEN 'unreadable {name}'" for name in table.columns
+    defaults = F.array(*[F.lit(column.default).cast("string") for column in table.fields])
+
+    def text(place: Column, default: Column) -> Column:
+        return F.when(place == 0, default).otherwise(field_text(F.get("fields", place - 1)))
+
+    return (
+        lookup(_records(lines), materialize(_layouts(lines, table)), "file_name")
+        .withColumn("texts", F.zip_with("places", defaults, text))
+        .withColumns({column.name: _parse(F.col("texts")[index], column) for index, column in enumerate(table.fields)})
+        .select(*UPLOAD_LINES.columns, *table.columns, _reject_reason(table).alias("reject_reason"))
     )
-    reason = f"""
-        CASE WHEN width IS NULL THEN 'no readable header'
-             WHEN fields IS NULL THEN 'broken quoting'
-             WHEN size(fields) <> width THEN 'wrong field count'
-             {unreadable}
-             WHEN {table.id_column} IS NULL THEN 'no {table.id_column}'
-        END AS reject_reason"""
-    return typed.selectExpr(*UPLOAD_LINES.columns, *table.columns, reason)

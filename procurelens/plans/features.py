@@ -10,6 +10,7 @@ from procurelens.ml.risk_model import enrich
 from procurelens.ml.split import stratified_split
 from procurelens.operators import features
 from procurelens.schema import ORDER_UPDATES, ORDERS
+from procurelens.session import concurrently
 from procurelens.sources.scratch import materialize
 from procurelens.sources.star import read_star, read_table
 
@@ -46,9 +47,12 @@ def supplier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with supplier history, product and plant attributes, derived features and the late label."""
-    enriched = enrich(read_star(spark, data_dir))
-    enriched = materialize(enriched.select(*[name for name in enriched.columns if name in features.FEATURE_TABLE_COLUMNS]))
-    return features.OrderStatistics.fit(enriched).transform(enriched).select(*features.FEATURE_TABLE_COLUMNS)
+    star = read_star(spark, data_dir)
+    orders = materialize(star.orders.select(*features.ORDER_INPUTS))
+    statistics, enriched = concurrently(
+        spark, lambda: features.OrderStatistics.fit(orders, star.suppliers), lambda: enrich(star, orders)
+    )
+    return statistics.transform(enriched).select(*features.FEATURE_TABLE_COLUMNS)
 
 
 def stratified_order_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelens.functions.predicates import indicator
 from procurelens.operators import evaluation, features, profiles
 from procurelens.operators.joins import lookup
-from procurelens.operators.quantiles import exact_quantiles
+from procurelens.session import concurrently
 from procurelens.sources.scratch import materialize
 from procurelens.sources.star import read_star
 
@@ -44,11 +46,16 @@ def risk_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations between order measures, supplier history and the late label."""
     star = read_star(spark, data_dir)
-    profile = features.supplier_profile(star.suppliers, star.scorecards, star.disruptions, star.network)
-    variables = materialize(
-        lookup(features.label_late(star.orders), profile, "supplier_id").select(*profiles.CORRELATED_FEATURES)
+    orders, profile = (
+        frame.select("supplier_id", *[name for name in profiles.CORRELATED_FEATURES if name in frame.columns])
+        for frame in (
+            features.label_late(star.orders),
+            features.supplier_profile(star.suppliers, star.scorecards, star.disruptions, star.network),
+        )
     )
-    median = exact_quantiles(variables, {"lead_time_days": 0.5})["lead_time_days"]
+    orders, profile = concurrently(spark, partial(materialize, orders), partial(materialize, profile))
+    variables = lookup(orders, profile, "supplier_id")
+    median = features.median_lead_time(orders, profile)
     return profiles.correlation_matrix(features.impute(variables, "lead_time_days", median))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from procurelens.operators import sketches
 from procurelens.schema import ORDERS
-from procurelens.sources.star import read_as_delivered, read_star
+from procurelens.sources.star import read_raw, read_star
 
 
 def approx_order_value_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,4 +21,4 @@ def approx_stock_cover_quartiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_sourcing_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many suppliers and products each plant draws on per year, within 5%."""
-    return sketches.sourcing_breadth(read_as_delivered(spark, data_dir, ORDERS))
+    return sketches.sourcing_breadth(read_raw(spark, data_dir, ORDERS))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from procurelens.errors import ConfigurationError
 from procurelens.schema import STAR_TABLES
 from procurelens.sources import files
 from procurelens.sources.star import Star, locate
@@ -19,13 +20,16 @@ def register_tables(spark: SparkSession, data_dir: str, database: str | None = N
     """Drop the eight tables if they exist and declare them, typed, over the Parquet tables in `data_dir`.
 
     They go to the current database unless another existing one is named. They are external, so dropping one leaves
-    its files alone.
+    its files alone. A managed table of the same name would lose its data, so none is dropped if there is one.
     """
-    for table in STAR_TABLES:
+    names = {table: f"{database or spark.catalog.currentDatabase()}.{table.name}" for table in STAR_TABLES}
+    for name in names.values():
+        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ConfigurationError(f"{name} is a managed table; drop it yourself or name another database")
+    for table, name in names.items():
         if database is None:
             # A session view of the same name would hide the new table.
             spark.catalog.dropTempView(table.name)
-        name = f"{database or spark.catalog.currentDatabase()}.{table.name}"
         path = files.qualified(spark, locate(spark, data_dir, table))
         spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
         spark.catalog.createTable(name, path, "parquet", table.schema)

@@ -6,7 +6,6 @@ Writers take a folder and a dataset name and replace only that dataset, so nothi
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -47,6 +46,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = resolve(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
 def stamp(spark: SparkSession, path: str) -> tuple[str, int, int, int]:
     """What tells one state of a file or folder from another: its URI, bytes, files and modification time."""
     file_system, location = resolve(spark, path)
@@ -129,12 +133,11 @@ def publish_json(document: DataFrame, folder: str, name: str) -> DataFrame:
     return read_json(document.sparkSession, path, document.schema)
 
 
-def publish_parquet(frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def publish_parquet(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Replace the Parquet dataset `name` and return what it now holds."""
     path = child(folder, name)
-    frame.write.mode("overwrite").parquet(path, partitionBy=list(partition_by) or None)
-    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
-    return stored.select(*frame.columns) if partition_by else stored
+    frame.write.mode("overwrite").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def write_text(spark: SparkSession, text: str, folder: str, name: str) -> str:

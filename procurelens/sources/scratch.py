@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,16 +34,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), "procurelens", f"{purpose}-{uuid.uuid4().hex}")
 
 
+def write_intermediate(spark: SparkSession, write: Callable[[str], None]) -> str:
+    """Let `write` fill a new folder, which is removed when the application ends, and return its path."""
+    path = new_folder(spark, "intermediate")
+    write(path)
+    file_system, location = resolve(spark, path)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once, store it in the shared folder and return the stored table.
 
     This cuts the lineage, so a lost executor costs one re-read. Being Parquet, the result is read column by column
-    and has a measured size, by which Spark decides whether it may be broadcast. The table is removed when the
-    application ends.
+    and has a measured size, which decides whether it may be broadcast.
     """
     spark = frame.sparkSession
-    path = new_folder(spark, "intermediate")
-    frame.write.parquet(path)
-    file_system, location = resolve(spark, path)
-    file_system.deleteOnExit(location)
-    return spark.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(write_intermediate(spark, frame.write.parquet))

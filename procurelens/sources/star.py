@@ -9,6 +9,7 @@ from pyspark.sql.types import StructField, StructType
 
 from procurelens import schema
 from procurelens.errors import MissingInputError
+from procurelens.functions.text import snake_case
 from procurelens.operators.quality import conform, require_layout
 from procurelens.schema import Table
 from procurelens.sources import files
@@ -72,13 +73,26 @@ def locate(spark: SparkSession, data_dir: str, table: Table) -> str:
 
 
 def read_as_delivered(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A table with the columns that its files really have and with every row, for jobs that check or load it."""
+    """A table with every row and with the columns that its files really have, for jobs that check or load it.
+
+    CSV columns may come in any order and spelling; those that the table declares get their declared type.
+    """
     path = locate(spark, data_dir, table)
     if path.endswith(".parquet"):
         return spark.read.parquet(path)
-    declared = {column.name: column.data_type for column in table.fields}
-    layout = [StructField(name, declared.get(name, schema.TEXT)) for name in files.csv_header(spark, path)]
-    return files.read_csv(spark, path, StructType(layout))
+    declared, header = {column.name: column.data_type for column in table.fields}, files.csv_header(spark, path)
+    layout = StructType([StructField(name, declared.get(snake_case(name), schema.TEXT)) for name in header])
+    return files.read_csv(spark, path, layout).toDF(*map(snake_case, header))
+
+
+def read_raw(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """A table with every row and its declared columns. Parquet files are trusted to have these columns."""
+    path = locate(spark, data_dir, table)
+    if path.endswith(".csv"):
+        return conform(read_as_delivered(spark, data_dir, table), table)
+    frame = spark.read.schema(table.schema).parquet(path)
+    # Spark moves the columns of a partitioned folder to the end.
+    return frame if frame.columns == table.columns else frame.select(*table.columns)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -88,14 +102,8 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     that, so reports on them scan only the columns they use. Dimension rows that share an id are copies, so there
     the id is enough.
     """
-    path = locate(spark, data_dir, table)
-    if path.endswith(".csv"):
-        frame = conform(read_as_delivered(spark, data_dir, table), table)
-    else:
-        frame = spark.read.schema(table.schema).parquet(path)
-        if frame.columns != table.columns:
-            frame = frame.select(*table.columns)
-    if files.exists(spark, files.child(path, _CLEAN_MARKER)):
+    frame = read_raw(spark, data_dir, table)
+    if files.exists(spark, files.child(data_dir, f"{table.name}.parquet", _CLEAN_MARKER)):
         return frame
     return frame.dropDuplicates([table.id_column]) if table in schema.DIMENSIONS else frame.distinct()
 

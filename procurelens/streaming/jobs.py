@@ -12,29 +12,33 @@ from pyspark.sql import functions as F
 from procurelens.functions.exact import total_or_zero
 from procurelens.functions.predicates import has_status, is_high_or_critical, is_late
 from procurelens.operators import scoring
-from procurelens.operators.joins import salted_lookup
+from procurelens.operators.joins import lookup
 from procurelens.operators.monitoring import week_start
 from procurelens.operators.versions import latest_versions
 from procurelens.schema import DISRUPTIONS, ORDER_UPDATES, ORDERS
 from procurelens.sources.scratch import materialize, new_folder
 from procurelens.sources.star import read_star
-from procurelens.streaming.runtime import Pace, keep_appending, keep_current, read_stream
+from procurelens.streaming.runtime import StreamSettings, keep_appending, keep_current, read_stream, without_repeats
+
+# The tasks over which one supplier's share of a micro-batch is spread when its table is too large to broadcast.
+_SALTS = 16
 
 
 def stream_order_state(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StreamSettings = StreamSettings()
 ) -> DataFrame:
     """Keep the latest version of every order, and its number of versions, from the update feed."""
-    versions = read_stream(spark, data_dir, ORDER_UPDATES, pace).dropDuplicates(["update_id"])
+    versions = without_repeats(read_stream(spark, data_dir, ORDER_UPDATES, settings), ["update_id"], settings)
     state = latest_versions(versions).select(*ORDERS.columns, "update_id", "versions")
-    return keep_current(state, ["po_id"], output_dir or new_folder(spark, "streams"), "order_state", pace)
+    return keep_current(state, ["po_id"], output_dir or new_folder(spark, "streams"), "order_state", settings)
 
 
 def stream_supplier_late_rates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StreamSettings = StreamSettings()
 ) -> DataFrame:
     """Keep orders, late rate and spend per supplier and order month."""
-    orders = read_stream(spark, data_dir, ORDERS, pace).dropna(subset=["supplier_id", "order_date"]).dropDuplicates()
+    orders = read_stream(spark, data_dir, ORDERS, settings).dropna(subset=["supplier_id", "order_date"])
+    orders = without_repeats(orders, ORDERS.columns, settings)
     rates = orders.groupBy("supplier_id", F.trunc("order_date", "month").alias("month_start")).agg(
         F.count("*").alias("orders"),
         F.count_if(is_late()).alias("late_orders"),
@@ -42,18 +46,19 @@ def stream_supplier_late_rates(
         total_or_zero("total_value_usd").alias("spend_usd"),
     )
     keys = ["supplier_id", "month_start"]
-    return keep_current(rates, keys, output_dir or new_folder(spark, "streams"), "supplier_late_rates", pace)
+    return keep_current(rates, keys, output_dir or new_folder(spark, "streams"), "supplier_late_rates", settings)
 
 
 def stream_disruption_losses(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: StreamSettings = StreamSettings()
 ) -> DataFrame:
     """Keep a weekly timeline of disruption events and losses by type and supplier continent."""
     continents = materialize(read_star(spark, data_dir).suppliers.select("supplier_id", "continent"))
-    reports = read_stream(spark, data_dir, DISRUPTIONS, pace).dropna(subset="start_date").dropDuplicates()
+    reports = read_stream(spark, data_dir, DISRUPTIONS, settings).dropna(subset="start_date")
+    reports = without_repeats(reports, DISRUPTIONS.columns, settings)
     keys = ["week_start", "disruption_type", "continent"]
     timeline = (
-        salted_lookup(reports, continents, "supplier_id")
+        lookup(reports, continents, "supplier_id", min_salts=_SALTS)
         .withColumn("week_start", week_start("start_date"))
         .groupBy(*keys)
         .agg(
@@ -62,24 +67,24 @@ def stream_disruption_losses(
             total_or_zero("financial_loss_usd").alias("loss_usd"),
         )
     )
-    return keep_current(timeline, keys, output_dir or new_folder(spark, "streams"), "disruption_timeline", pace)
+    return keep_current(timeline, keys, output_dir or new_folder(spark, "streams"), "disruption_timeline", settings)
 
 
 def stream_intervention_alerts(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    pace: Pace = Pace(),
+    settings: StreamSettings = StreamSettings(),
     threshold: float = scoring.INTERVENTION_THRESHOLD,
 ) -> DataFrame:
     """Queue one alert for each version of an order in transit whose scorecard probability reaches the threshold."""
     probabilities = materialize(scoring.scorecard_probabilities(read_star(spark, data_dir).scorecards))
     shown = ("update_id", "po_id", "supplier_id", "scheduled_delivery", "total_value_usd")
-    in_transit = read_stream(spark, data_dir, ORDER_UPDATES, pace).where(has_status("In Transit")).select(*shown)
+    in_transit = read_stream(spark, data_dir, ORDER_UPDATES, settings).where(has_status("In Transit")).select(*shown)
     alerts = (
-        salted_lookup(in_transit.dropDuplicates(["update_id"]), probabilities, "supplier_id")
+        lookup(without_repeats(in_transit, ["update_id"], settings), probabilities, "supplier_id", min_salts=_SALTS)
         .fillna(scoring.UNKNOWN_SUPPLIER_PROBABILITY, subset="late_probability")
         .where(F.col("late_probability") >= threshold)
         .select(*shown, "late_probability")
     )
-    return keep_appending(alerts, output_dir or new_folder(spark, "streams"), "intervention_alerts", pace)
+    return keep_appending(alerts, output_dir or new_folder(spark, "streams"), "intervention_alerts", settings)

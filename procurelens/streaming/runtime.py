@@ -1,10 +1,12 @@
-"""What the streaming jobs share: reading a table as a stream and writing results exactly once."""
+"""What the streaming jobs share: reading a table as a stream, dropping repeats, and writing results exactly once."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from procurelens.errors import MissingInputError
@@ -12,49 +14,73 @@ from procurelens.schema import Table
 from procurelens.sources import files
 from procurelens.sources.keyed_table import KeyedTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STATE = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 @dataclass(frozen=True)
-class Pace:
+class StreamSettings:
     """How much a micro-batch may read, and how long the stream runs.
 
     Without an `interval` the stream works off the files that have arrived and stops, and the next call resumes from
     there. With one, such as "1 minute", it keeps running. `max_files` replaces the limit in bytes.
+
+    Turning `spread_copies` off halves the state of a feed that never repeats one row very often. It cannot be
+    changed once the stream has run.
     """
 
     max_bytes: int = 64 * 2**30
     max_files: int | None = None
     interval: str | None = None
+    spread_copies: bool = True
+
+    @property
+    def read_limit(self) -> dict[str, int]:
+        return {"maxFilesPerTrigger": self.max_files} if self.max_files else {"maxBytesPerTrigger": self.max_bytes}
 
+    @property
+    def trigger(self) -> dict[str, str | bool]:
+        return {"processingTime": self.interval} if self.interval else {"availableNow": True}
 
-def read_stream(spark: SparkSession, data_dir: str, table: Table, pace: Pace = Pace()) -> DataFrame:
+
+def read_stream(spark: SparkSession, data_dir: str, table: Table, settings: StreamSettings) -> DataFrame:
     """The Parquet file or folder of a table as a stream with the table's declared schema."""
     path = files.child(data_dir, f"{table.name}.parquet")
     if not files.exists(spark, path):
         raise MissingInputError(f"{path} does not exist")
-    limit = {"maxFilesPerTrigger": pace.max_files} if pace.max_files else {"maxBytesPerTrigger": pace.max_bytes}
-    # Spark accepts a single file as a stream source only when it is named by a pattern.
-    pattern = files.child(data_dir, f"{{{table.name}}}.parquet")
-    return spark.readStream.schema(table.schema).options(**limit).parquet(pattern)
+    if not files.is_folder(spark, path):
+        # Spark accepts a single file as a stream source only when it is named by a pattern.
+        path = files.child(data_dir, f"{{{table.name}}}.parquet")
+    return spark.readStream.schema(table.schema).options(**settings.read_limit).parquet(path)
+
+
+def without_repeats(stream: DataFrame, identity: Sequence[str], settings: StreamSettings) -> DataFrame:
+    """Keep the first of the rows that are equal in `identity`, however far apart they arrive.
+
+    A stream sends all copies of a row to one task without combining them first. So they are first thinned to one
+    per input partition, which spreads a mass of copies over many tasks.
+    """
+    if settings.spread_copies:
+        stream = stream.withColumn("_salt", F.spark_partition_id()).dropDuplicates([*identity, "_salt"]).drop("_salt")
+    return stream.dropDuplicates(list(identity))
 
 
-def _run(spark: SparkSession, writer: DataStreamWriter, output_dir: str, name: str, pace: Pace) -> None:
+def _run(spark: SparkSession, writer: DataStreamWriter, output_dir: str, name: str, settings: StreamSettings) -> None:
     """Run a stream with its progress kept beside its output.
 
     No row is too late for these streams, so their state has no watermark and grows with the input. Unless the
     session has chosen a state store, it is kept in RocksDB, on disk, and not in the executors' heaps.
     """
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    writer = writer.trigger(**settings.trigger)
     borrowed = {key: value for key, value in _ON_DISK_STATE.items() if spark.conf.get(key, None) is None}
     for key, value in borrowed.items():
         spark.conf.set(key, value)
     try:
-        query = writer.trigger(**trigger).start(checkpointLocation=files.child(output_dir, "_checkpoints", name))
+        query = writer.start(checkpointLocation=files.child(output_dir, "_checkpoints", name))
     finally:
         for key in borrowed:
             spark.conf.unset(key)
@@ -64,7 +90,9 @@ def _run(spark: SparkSession, writer: DataStreamWriter, output_dir: str, name: s
         query.stop()
 
 
-def keep_current(totals: DataFrame, keys: list[str], output_dir: str, name: str, pace: Pace = Pace()) -> DataFrame:
+def keep_current(
+    totals: DataFrame, keys: Sequence[str], output_dir: str, name: str, settings: StreamSettings
+) -> DataFrame:
     """Upsert the changed rows of a streaming aggregate into the stored table `name`, and return that table."""
     spark = totals.sparkSession
     table = KeyedTable(spark, files.child(output_dir, name), totals.schema, keys)
@@ -78,12 +106,12 @@ def keep_current(totals: DataFrame, keys: list[str], output_dir: str, name: str,
         else:
             raise MissingInputError(f"{table.folder} is ahead of its stream's checkpoint; use a new output folder")
 
-    _run(spark, totals.writeStream.outputMode("update").foreachBatch(store), output_dir, name, pace)
+    _run(spark, totals.writeStream.outputMode("update").foreachBatch(store), output_dir, name, settings)
     return table.read()
 
 
-def keep_appending(rows: DataFrame, output_dir: str, name: str, pace: Pace = Pace()) -> DataFrame:
+def keep_appending(rows: DataFrame, output_dir: str, name: str, settings: StreamSettings) -> DataFrame:
     """Append a stream to the stored table `name`, and return that table."""
     spark, path = rows.sparkSession, files.child(output_dir, name)
-    _run(spark, rows.writeStream.format("parquet").option("path", path), output_dir, name, pace)
+    _run(spark, rows.writeStream.format("parquet").option("path", path), output_dir, name, settings)
     return spark.read.schema(rows.schema).parquet(path)

@@ -67,7 +67,10 @@ def awkward_tables(seed: int, scale: float = 1.0) -> dict[Table, list[dict]]:
     }
     moments = [datetime(2025, 1, 6, 2), datetime(2025, 1, 6, 2, 0, 0, 1), datetime(2025, 3, 30, 2, 30)]
     updates = rows(schema.ORDER_UPDATES, range(1, max(2, round(150 * scale))), **order_columns)
-    versions = {row["update_id"]: (rng.choice(_references(_ids("PO", 60))), rng.choice(moments)) for row in updates}
+    versions = {
+        row["update_id"]: {"po_id": rng.choice(_references(_ids("PO", 60))), "extracted_at": rng.choice(moments)}
+        for row in updates
+    }
     marks = {name: [*SCORES, 999] if name == "cost_score" else SCORES for name in schema.SCORECARDS.columns[4:10]}
     return {
         schema.SUPPLIERS: rows(
@@ -152,5 +155,5 @@ def awkward_tables(seed: int, scale: float = 1.0) -> dict[Table, list[dict]]:
             annual_flow_usd=AMOUNTS,
             is_critical_path=FLAGS,
         ),
-        schema.ORDER_UPDATES: [row | dict(zip(("po_id", "extracted_at"), versions[row["update_id"]])) for row in updates],
+        schema.ORDER_UPDATES: [row | versions[row["update_id"]] for row in updates],
     }

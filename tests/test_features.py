@@ -27,11 +27,11 @@ def test_a_supplier_without_history_has_zero_counts_and_null_means(spark):
 
 
 def test_only_values_above_the_interpolated_cut_are_high(spark):
-    rows = [(value, {1: 10, 2: 15}.get(value)) for value in range(1, 11)]
-    orders = literal_table(spark, rows, "total_value_usd int, lead_time_days int")
-    statistics = features.OrderStatistics.fit(orders)
+    rows = [(f"S{value}", value, {1: 10, 2: 15}.get(value)) for value in range(1, 11)]
+    orders = literal_table(spark, rows, "supplier_id string, total_value_usd int, lead_time_days int")
+    statistics = features.OrderStatistics.fit(orders, orders.select("supplier_id", "lead_time_days"))
     assert statistics == features.OrderStatistics(Decimal("9.1"), Decimal("12.5"))
-    assert rows_of(statistics.transform(orders))[-2:] == [(9, 12.5, 0), (10, 12.5, 1)]
+    assert rows_of(statistics.transform(orders))[-2:] == [("S9", 9, 12.5, 0), ("S10", 10, 12.5, 1)]
 
 
 def test_null_and_unseen_levels_give_all_zeros(spark):
@@ -55,8 +55,8 @@ def test_a_quarter_of_each_class_is_held_out_in_every_year(spark, sample_dir):
     split = stratified_order_split(spark, sample_dir).withColumn("held_out", F.expr("int(split = 'test')"))
     for _, size, held_out in rows_of(split.groupBy("is_late").agg(F.count("*"), F.sum("held_out"))):
         assert abs(held_out - size / 4) <= 0.5
-    years = split.groupBy("fiscal_year").agg(F.count("*").alias("n"), F.avg("held_out").alias("share")).where("n >= 2000")
-    assert column_of(years, "share") == pytest.approx([0.25] * 4, abs=0.03)
+    years = split.groupBy("fiscal_year").agg(F.count("*").alias("n"), F.avg("held_out").alias("share"))
+    assert column_of(years.where("n >= 2000"), "share") == pytest.approx([0.25] * 4, abs=0.03)
 
 
 def test_the_split_depends_on_the_rows_and_the_seed_only(spark, awkward_dir, as_if_large):

@@ -22,12 +22,14 @@ def position_of(spark, days):
 @pytest.mark.parametrize(("count_once", "sources"), [(False, ["Acme", "Acme", "Acme", None]), (True, ["Acme"])])
 def test_replenishment_lists_orders_or_suppliers(spark, count_once, sources):
     short = LINE | {"current_stock": 1, "reorder_point": 5}
+    lines = [short | {"safety_stock": 2}, short | {"product_id": "P2"}, short | {"current_stock": 5}]
     deliveries = [("S1", "Delivered")] * 3 + [("unknown", "Delivered"), ("S1", "Delayed")]
+    orders = [{"product_id": "P1", "supplier_id": key, "status": status} for key, status in deliveries]
     result = inventory.replenishment_list(
-        frame_of(spark, INVENTORY, [short | {"safety_stock": 2}, short | {"product_id": "P2"}, short | {"current_stock": 5}]),
+        frame_of(spark, INVENTORY, lines),
         frame_of(spark, PLANTS, [{"plant_id": "L1"}]),
         frame_of(spark, PRODUCTS, [{"product_id": "P1"}, {"product_id": "P2"}]),
-        frame_of(spark, ORDERS, [{"product_id": "P1", "supplier_id": key, "status": state} for key, state in deliveries]),
+        frame_of(spark, ORDERS, orders),
         frame_of(spark, SUPPLIERS, [{"supplier_id": "S1", "supplier_name": "Acme"}]),
         count_once,
     )
@@ -43,7 +45,8 @@ def test_ties_share_a_percent_rank(spark):
 
 def test_values_on_bin_edges_go_up_except_the_maximum(spark):
     histogram = inventory.stock_cover_histogram(position_of(spark, [0, 0.1, 0.3, 0.4, None]), bins=4)
-    assert rows_of(histogram) == [(1, 0, 0.1, 1, 0.2), (2, 0.1, 0.2, 1, 0.2), (3, 0.2, 0.3, 0, 0.2), (4, 0.3, 0.4, 2, 0.2)]
+    bins = [(1, 0, 0.1, 1), (2, 0.1, 0.2, 1), (3, 0.2, 0.3, 0), (4, 0.3, 0.4, 2)]
+    assert rows_of(histogram) == [(*row, 0.2) for row in bins]
 
 
 def test_equal_values_all_fall_into_the_first_bin(spark):

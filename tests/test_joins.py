@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from procurelens.operators.joins import attach, expanding_join, lookup, salted_lookup
+from procurelens.operators import joins
+from procurelens.operators.joins import attach, expanding_join, lookup
 from tests.support import assert_same_rows, column_of, final_plan, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -19,17 +22,29 @@ def keyed(spark, size, payload):
 
 
 def largest_task_share(frame):
-    counts = column_of(frame.groupBy(F.spark_partition_id()).count(), "count")
+    counts = Counter(column_of(frame.withColumn("task", F.spark_partition_id()), "task")).values()
     return max(counts) / sum(counts)
 
 
+@pytest.fixture
+def too_large_to_copy(monkeypatch):
+    monkeypatch.setattr(joins, "_SALTED_COPIES_BYTES", 0)
+
+
+@pytest.mark.parametrize("strategy", ["BroadcastHashJoin", "ShuffledHashJoin", "SortMergeJoin"])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_equals_a_plain_join(spark, how):
+def test_lookup_equals_a_plain_join_at_every_table_size(request, spark, configure, how, strategy):
+    if strategy == "BroadcastHashJoin":
+        configure({"spark.sql.autoBroadcastJoinThreshold": "1m"})
+    elif strategy == "SortMergeJoin":
+        request.getfixturevalue("too_large_to_copy")
     rows, table = keyed(spark, 300, "payload"), keyed(spark, 30, "other").groupBy("key").count()
-    assert_same_rows(rows_of(lookup(rows, table, "key", how)), rows_of(rows.join(table, "key", how)))
+    joined = lookup(rows, table, "key", how)
+    assert strategy in final_plan(joined)
+    assert_same_rows(rows_of(joined), rows_of(rows.join(table, "key", how)))
 
 
-def test_lookup_is_split_where_a_plain_join_is_not(spark, configure):
+def test_a_lookup_in_a_huge_table_is_split_where_a_plain_join_is_not(spark, configure, too_large_to_copy):
     configure(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -47,16 +62,16 @@ def test_lookup_is_split_where_a_plain_join_is_not(spark, configure):
     assert "skew=true" in plan(lookup(rows, table, "key"))
 
 
-def test_salted_lookup_spreads_a_hot_key(spark):
+def test_salts_spread_a_hot_key_without_adaptive_execution(spark, configure, too_large_to_copy):
+    configure({"spark.sql.adaptive.enabled": "false"})
     rows, table = keyed(spark, 3_000, "payload"), keyed(spark, 30, "other").groupBy("key").count()
-    joined = salted_lookup(rows, table, "key")
-    assert_same_rows(rows_of(joined), rows_of(rows.join(table, "key", "left")))
-    assert largest_task_share(joined) < 0.3
+    salted, unsalted = (lookup(rows, table, "key", min_salts=salts) for salts in (8, 1))
+    assert largest_task_share(salted) < 0.3 < largest_task_share(unsalted)
 
 
 def test_expanding_join_gives_every_pair_once_and_spreads_them(spark):
     left, right = keyed(spark, 90, "mine"), keyed(spark, 900, "yours")
-    joined = expanding_join(left.union(left), right, "key", rows_per_salt=5)
+    joined = expanding_join(right, "key", rows_per_salt=5)(left.union(left))
     plain = left.union(left).join(right, "key")
     assert_same_rows(rows_of(joined), rows_of(plain))
     assert largest_task_share(joined) < 0.35 < 0.9 < largest_task_share(plain)

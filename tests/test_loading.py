@@ -34,11 +34,12 @@ from tests.support import (
 
 TRICKY_TEXTS = [
     *(None, "", " ", "NA", "None", "null", "\\N", " padded ", "\ttab\t", "a,b", '"', '""', 'say "hi"', "\\", 'end\\"'),
-    *("two\nlines", "two\r\nlines", "return\r", "\n", "#comment", "\N{BYTE ORDER MARK}mark", "nul\x00", "größer \U0001f529", "x" * 50_000),
+    *("two\nlines", "two\r\nlines", "return\r", "\n", "#comment", "\N{BYTE ORDER MARK}mark", "nul\x00"),
+    *("größer \U0001f529", "x" * 50_000),
 ]
 
 VALID_SUPPLIER = dict(
-    zip(SUPPLIERS.columns, ["S1", "Acme", "NA", "Namibia", "Africa", "Tools", "Tier 1", 1990, 1, 7, 1, "Low", "Y", None])
+    zip(SUPPLIERS.columns, ["S1", "Acme", "PE", "Peru", "America", "Tools", "Tier 1", 1990, 1, 7, 1, "Low", "Y", None])
 )
 VALID_EDGE = dict(zip(NETWORK.columns[1:], ["S1", "S2", "Material", 1, "N"]))
 
@@ -80,6 +81,20 @@ def test_loading_csv_twice_stores_the_distinct_rows_once(spark, awkward_dir, csv
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_csv_columns_may_be_reordered_respelt_or_left_to_their_defaults(spark, tmp_path):
+    header = "Annual Flow (USD),Edge ID,Source Supplier ID,Target Supplier ID,Dependency Type,Note"
+    (tmp_path / f"{NETWORK.name}.csv").write_text(f"{header}\n1.50,E1,NA,None,,hello\n")
+    assert rows_of(read_star(spark, str(tmp_path)).network) == [("E1", "NA", "None", None, 1.5, "N")]
+
+
+def test_a_load_does_not_drop_a_managed_table(spark, empty_dir):
+    spark.sql("CREATE DATABASE IF NOT EXISTS theirs")
+    spark.range(3).write.saveAsTable("theirs.dim_plants")
+    with pytest.raises(ConfigurationError, match="theirs.dim_plants is a managed table"):
+        load_star_schema(spark, empty_dir, database="theirs")
+    assert spark.table("theirs.dim_plants").count() == 3
+
+
 def test_reports_read_csv_folders_too(spark, awkward_dir, csv_dir):
     assert rows_of(supplier_late_ranking(spark, csv_dir)) == rows_of(supplier_late_ranking(spark, awkward_dir))
 
@@ -142,7 +157,7 @@ def test_validated_tables_pass_every_audit(spark, small_dir, tmp_path):
     [
         (audits.column_rule_violations, "column_offenders", ["column_name"], "violations"),
         (audits.domain_rule_violations, "rule_offenders", ["rule_name"], "violations"),
-        (audits.duplicate_key_report, "conflicting_rows", ["key_name", "key_value"], "if(is_conflict, distinct_rows, 0)"),
+        (audits.duplicate_key_report, "conflicting_rows", ["key_name", "key_value"], "nullif(distinct_rows, 1)"),
         (audits.orphan_references, "orphan_rows", ["column_name", "missing_value"], "orphan_rows"),
     ],
 )
@@ -157,10 +172,12 @@ def test_audits_write_the_rows_that_they_count(spark, awkward_dir, tmp_path, aud
 def test_the_declared_rules_are_complete():
     fields = [column for table in STAR_TABLES for column in table.fields]
     assert len(fields) == 81
-    assert [column.name for column in fields if not column.required] == ["certifications", "actual_delivery", "end_date"]
+    optional = [column.name for column in fields if not column.required]
+    assert optional == ["certifications", "actual_delivery", "end_date"]
     assert sum(column.default is not None for column in fields) == 11
     assert all(column.length for column in fields if column.data_type == schema.TEXT)
-    assert [sum(len(getattr(table, kind)) for table in STAR_TABLES) for kind in ("checks", "keys", "references")] == [17, 10, 9]
+    for kind, count in {"checks": 17, "keys": 10, "references": 9}.items():
+        assert sum(len(getattr(table, kind)) for table in STAR_TABLES) == count
 
 
 def test_defaults_fill_omitted_columns_and_never_nulls(spark):
@@ -172,7 +189,8 @@ def test_defaults_fill_omitted_columns_and_never_nulls(spark):
 
 def test_a_wrong_layout_is_named(spark, tmp_path):
     source = write_tables(tmp_path, {})
-    renamed = arrow_rows(NETWORK, []).drop_columns("annual_flow_usd").rename_columns({"dependency_type": "annual_flow_usd"})
+    narrowed = arrow_rows(NETWORK, []).drop_columns("annual_flow_usd")
+    renamed = narrowed.rename_columns({"dependency_type": "annual_flow_usd"})
     pq.write_table(renamed, tmp_path / f"{NETWORK.name}.parquet")
     with pytest.raises(SchemaMismatchError, match="dependency_type is absent.*annual_flow_usd is string"):
         audits.column_rule_violations(spark, source)

@@ -69,9 +69,8 @@ def test_training_again_for_evaluation_gives_the_same_figures(spark, trained, sa
     assert figures.items() <= json.loads(document.read_text()).items()
     assert abs(figures["tp"] + figures["fn"] - figures["late_orders"] / 4) <= 0.5
     assert figures["rf_precision"] == round(figures["tp"] / (figures["tp"] + figures["fp"]), 4)
-    roc, precision, report = (
-        files.read_csv(spark, str(tmp_path / name)) for name in ("roc_points", "precision_recall_points", "class_report")
-    )
+    written = ("roc_points", "precision_recall_points", "class_report")
+    roc, precision, report = (files.read_csv(spark, str(tmp_path / name)) for name in written)
     assert set(column_of(roc, "score_name")) == {"late_probability", "anomaly_score"}
     assert set(column_of(precision, "score_name")) == {"late_probability"}
     assert column_of(report.where("class_name = 'late'"), "f1") == [figures["rf_f1"]]
@@ -79,7 +78,7 @@ def test_training_again_for_evaluation_gives_the_same_figures(spark, trained, sa
 
 def test_a_saved_model_scores_new_order_versions(spark, trained, sample_dir):
     scored = training.score_updates(spark, sample_dir, str(trained[1] / training.MODEL)).toPandas()
-    assert sorted(zip(scored.update_id)) == tuples(run_sql(sample_dir, "SELECT DISTINCT update_id FROM order_updates ORDER BY 1"))
+    assert_same_rows(zip(scored.update_id), tuples(run_sql(sample_dir, "SELECT DISTINCT update_id FROM order_updates")))
     assert scored.anomaly_score.between(0, 1).all()
     check_against_on_time_scores(sample_dir, scored)
 

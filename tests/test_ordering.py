@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from procurelens.functions.sorting import ascending
 from procurelens.operators.ordering import over_trailing_rows, with_position, with_run, with_running_sums
-from procurelens.operators.quantiles import exact_quantiles
+from procurelens.operators.quantiles import exact_quantiles, values_at_ranks
 from procurelens.sources.literals import literal_table
 from tests.support import assert_same_rows, column_of, rows_of
 
@@ -73,6 +73,14 @@ def test_exact_quantiles_interpolate_like_numpy(skewed, quantile):
         assert float(value) == pytest.approx(np.quantile(values, quantile), rel=1e-12)
 
 
+def test_ranks_are_found_across_the_whole_range_of_bigints(spark):
+    values = sorted([-(2**63), -(2**63) + 1, -1, 0, 0, 0, 1, 4097, 2**40, 2**63 - 2, 2**63 - 1])
+    rows = [(series, value, 1) for series in "ab" for value in [*values, None]]
+    frame = literal_table(spark, rows, "series string, value bigint, weight int")
+    found = values_at_ranks(frame, lambda series, size: range(size) if series == "a" else [size - 1])
+    assert found == {("a", rank): value for rank, value in enumerate(values)} | {("b", 10): values[-1]}
+
+
 def test_quantiles_of_one_value_and_of_none(spark):
     frame = literal_table(spark, [(Decimal("-1.25"), None)], "single decimal(5,2), nothing int")
     assert exact_quantiles(frame, {"single": 0.9, "nothing": 0.5}) == {"single": Decimal("-1.25"), "nothing": None}

@@ -16,7 +16,6 @@ from procurelens.operators.thresholds import Costs
 from procurelens.plans.inventory_sql import INVENTORY_KPIS_SQL
 from procurelens.plans.risk_sql import PORTFOLIO_METRICS_SQL
 from procurelens.registry import all_queries
-from procurelens.sources import files
 from procurelens.sources.catalog import register_views
 from procurelens.sources.star import read_star
 from tests.support import rows_of, run_sql
@@ -48,12 +47,14 @@ def document(folder, name):
 def cheapest(scores):
     """The lowest cost and its threshold, by trying each one."""
     late, punctual = (scores.late_probability[scores.is_late == label] for label in (1, 0))
-    return min((12_000 * (late < cut / 100).sum() + 600 * (punctual >= cut / 100).sum(), cut / 100) for cut in range(5, 96))
+    cuts = [hundredths / 100 for hundredths in range(5, 96)]
+    return min((12_000 * (late < cut).sum() + 600 * (punctual >= cut).sum(), cut) for cut in cuts)
 
 
 def test_the_summary_agrees_with_the_sources_and_the_written_scores(unbroken, small_dir):
     summary, folder = unbroken
-    facts = run_sql(small_dir, PORTFOLIO_METRICS_SQL).drop_columns(["high_risk_orders", "critical_orders"]).to_pylist()[0]
+    learnt = ["high_risk_orders", "critical_orders"]
+    facts = run_sql(small_dir, PORTFOLIO_METRICS_SQL).drop_columns(learnt).to_pylist()[0]
     facts |= run_sql(small_dir, INVENTORY_KPIS_SQL).select(["total_sku_lines", "below_reorder"]).to_pylist()[0]
     assert facts.items() <= summary.asDict().items()
     scores = pq.read_table(folder / training.SCORED_ORDERS).to_pandas()
@@ -65,17 +66,19 @@ def test_what_is_published(unbroken):
     summary, folder = unbroken
     datasets = contents(folder)
     assert [sum(name.startswith(f"{part}/") for name in datasets) for part in ("bi", "report", "sql")] == [7, 6, 7]
-    assert [len(datasets[name]) for name in ("top_risk_orders", "report/top_risk_orders", "threshold_sweep")] == [500, 200, 91]
+    for name, size in {"top_risk_orders": 500, "report/top_risk_orders": 200, "threshold_sweep": 91}.items():
+        assert len(datasets[name]) == size
     assert sum(line.startswith("-- ") for line in datasets["sql/queries"]) == 5
     policy, dashboard = document(folder, publishing.POLICY), document(folder, publishing.DASHBOARD)
     assert policy["cost_assumptions"] == {"missed_late_usd": 12_000, "false_intervention_usd": 600}
     assert list(policy["tier_actions"]) == ["CRITICAL", "HIGH", "MEDIUM", "LOW"]
     assert {"metric": "Model ROC AUC", "value": summary.model_auc} in dashboard["kpi"]
     assert dashboard["optimum"]["recommended_threshold"] == summary.recommended_threshold
-    assert {"supplier_name", "category", "tier", "avg_risk", "late_rate", "n_disruptions"} <= set(dashboard["supplier"][0])
+    riskiest = dashboard["supplier"][0]
+    assert {"supplier_name", "category", "tier", "avg_risk", "late_rate", "n_disruptions"} <= set(riskiest)
 
 
-def test_a_run_stopped_after_and_inside_stages_ends_like_an_unbroken_one(spark, small_dir, unbroken, tmp_path, monkeypatch):
+def test_a_run_with_stops_ends_like_an_unbroken_one(spark, small_dir, unbroken, tmp_path, monkeypatch):
     refresh = Refresh(spark, small_dir, str(tmp_path))
     for stage in STAGES[:3]:
         assert refresh.run(through=stage) == [stage]
@@ -89,8 +92,8 @@ def test_a_run_stopped_after_and_inside_stages_ends_like_an_unbroken_one(spark,
     assert refresh.run() == ["publish", "export"]
     assert refresh.run() == []
     assert refresh.summary().first() == unbroken[0]
-    expected = contents(unbroken[1])
-    assert [name for name, records in contents(tmp_path).items() if records != expected.pop(name)] == [] and not expected
+    expected, written = contents(unbroken[1]), contents(tmp_path)
+    assert [name for name in expected | written if expected.get(name) != written.get(name)] == []
 
     assert replace(refresh, costs=Costs(missed_late=1)).run(through="clean") == ["clean"]
     assert refresh.run(through="clean") == ["clean"]

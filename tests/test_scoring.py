@@ -77,8 +77,8 @@ def test_a_score_on_a_limit_belongs_to_the_lower_level(spark):
 
 
 def test_constant_anomaly_scores_and_unknown_suppliers(spark):
-    orders = frame_of(spark, ORDERS, [{"supplier_id": "S1", "defect_rate_pct": 3, "on_time_delivery": f} for f in "NYY"])
-    result = scoring.baseline_scores(orders, frame_of(spark, SCORECARDS))
+    orders = [{"supplier_id": "S1", "defect_rate_pct": 3, "on_time_delivery": flag} for flag in "NYY"]
+    result = scoring.baseline_scores(frame_of(spark, ORDERS, orders), frame_of(spark, SCORECARDS))
     assert set(rows_of(result, "late_probability", "anomaly_score_norm", "risk_score")) == {(0.5, 0.0, 35.0)}
     assert column_of(scoring.supplier_risk(result), "late_rate") == [33.0]
     assert column_of(scoring.supplier_risk(result, late_rate_digits=1), "late_rate") == [33.3]
@@ -91,7 +91,8 @@ def test_measures_by_one_attribute_equal_that_slicing(spark, awkward_dir):
     for name, attribute in measures.DASHBOARD_SLICINGS.items():
         expected = [row[1:] for row in sliced if row.slicing == name]
         assert_same_rows(rows_of(measures.measures_by(star, orders, {name: attribute})), expected)
-    assert_same_rows(rows_of(measures.measures_by(star, orders, {})), [row[2:] for row in sliced if row.slicing == "all"])
+    overall = [row[2:] for row in sliced if row.slicing == "all"]
+    assert_same_rows(rows_of(measures.measures_by(star, orders, {})), overall)
 
 
 def test_measures_by_several_attributes_under_a_slicer(spark, awkward_dir):
@@ -99,7 +100,11 @@ def test_measures_by_several_attributes_under_a_slicer(spark, awkward_dir):
     result = measures.measures_by(
         star,
         scoring.baseline_scores(star.orders, star.scorecards),
-        by={"seat": Attribute("continent", SUPPLIERS), "site": Attribute("continent", PLANTS), "year": Attribute("fiscal_year")},
+        by={
+            "seat": Attribute("continent", SUPPLIERS),
+            "site": Attribute("continent", PLANTS),
+            "year": Attribute("fiscal_year"),
+        },
         where={Attribute("tier", SUPPLIERS): ["Tier 1", "Tier 2"]},
     )
     expected = f"""{CLEAN_TABLES}

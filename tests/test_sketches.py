@@ -34,7 +34,8 @@ def test_order_value_cutoffs(spark, data_dir):
 
 
 def test_stock_cover_quartiles(spark, data_dir):
-    groups = f"{CLEAN_TABLES} SELECT plant_id, list(days_of_stock::DOUBLE) FROM inv WHERE days_of_stock NOTNULL GROUP BY 1"
+    groups = f"""{CLEAN_TABLES}
+        SELECT plant_id, list(days_of_stock::DOUBLE) FROM inv WHERE days_of_stock IS NOT NULL GROUP BY ALL"""
     estimates = rows_of(sketches.approx_stock_cover_quartiles(spark, data_dir))
     check_quantiles(estimates, dict(tuples(run_sql(data_dir, groups))), [0.25, 0.5, 0.75])
 

@@ -48,7 +48,9 @@ def test_namesakes_merge_before_the_minimum_of_ten_orders_applies(spark):
 
 def history(spark, column, marks):
     periods = [(2023, 1), (2023, 2), (2023, 4), (2024, 1), (2024, 2)]
-    rows = [S1 | {"fiscal_year": year, "quarter": quarter, column: mark} for (year, quarter), mark in zip(periods, marks)]
+    rows = [
+        S1 | {"fiscal_year": year, "quarter": quarter, column: mark} for (year, quarter), mark in zip(periods, marks)
+    ]
     return frame_of(spark, SCORECARDS, reversed(rows))
 
 

@@ -18,13 +18,14 @@ NAMES = ["signal", "noise", "steps", "constant"]
 def planted(size, seed):
     """Lateness follows the first feature, with noise."""
     rng = np.random.default_rng(seed)
-    features = np.column_stack([rng.normal(size=size), rng.normal(size=size), rng.integers(3, size=size), np.ones(size)])
+    features = np.column_stack([*rng.normal(size=(2, size)), rng.integers(3, size=size), np.ones(size)])
     return features, (features[:, 0] + 0.5 * rng.normal(size=size) > 0.7).astype(np.int64)
 
 
 def examples(spark, features, labels):
     rows = zip(range(len(labels)), features.tolist(), labels.tolist())
-    return literal_table(spark, rows, "id int, features array<double>, is_late int").withColumn("row_hash", F.xxhash64("id"))
+    frame = literal_table(spark, rows, "id int, features array<double>, is_late int")
+    return frame.withColumn("row_hash", F.xxhash64("id"))
 
 
 def predictions(frame, score):
@@ -42,7 +43,8 @@ def walk(tree, row):
 def test_every_split_is_the_best_cut_of_its_feature(seed):
     features, labels = planted(300, seed)
     class_weights = (0.7, 1.9)
-    tree = trees.grow_classification_tree(*trees.rank_values(features), labels, class_weights, 5, np.random.default_rng(seed))
+    ranks, distinct = trees.rank_values(features)
+    tree = trees.grow_classification_tree(ranks, distinct, labels, class_weights, 5, np.random.default_rng(seed))
     sample = np.random.default_rng(seed).integers(300, size=300)
 
     def weights(rows):
@@ -108,7 +110,8 @@ def test_planted_outliers_score_highest(spark):
 @pytest.mark.parametrize("estimator", [LateClassifier(trees=9, rows_per_shard=300), IsolationForest(5, sample_size=16)])
 def test_forests_do_not_depend_on_row_order_or_partitioning(spark, estimator):
     frame = examples(spark, *planted(1_000, 4))
-    assert estimator.fit(frame.coalesce(1)).checksum == estimator.fit(frame.orderBy(F.desc("id")).repartition(7)).checksum
+    scattered = frame.orderBy(F.desc("id")).repartition(7)
+    assert estimator.fit(frame.coalesce(1)).checksum == estimator.fit(scattered).checksum
 
 
 @pytest.mark.parametrize(("labels", "probability"), [([], 0.5), ([1], 1.0), ([0, 0, 0], 0.0)])

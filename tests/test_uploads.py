@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql.types import DateType, DecimalType, IntegerType
 
 from procurelens.jobs.orders import ingest_order_uploads
-from procurelens.operators.uploads import parse_lines
+from procurelens.operators.uploads import parse_lines, standardize_columns
 from procurelens.schema import ORDERS, UPLOAD_LINES
+from procurelens.sources.literals import literal_table
 from tests.support import assert_same_rows, frame_of, rows_of
 
 HEADER = '\N{BYTE ORDER MARK}"PO Id", Order-Date ,Quantity Ordered,Unit Price (USD),Delay Days,Note,po_id'
@@ -70,6 +71,14 @@ def test_records_need_a_readable_header(spark, header):
     assert rows_of(parse(spark, upload=[header, "A"]), "reject_reason") == [("no readable header",)]
 
 
+def test_a_frame_with_uneven_names_and_money_text_is_standardized(spark):
+    rows = [("A", " $1,234.50", "7", "x"), ("B", "soon", "", None)]
+    frame = literal_table(spark, rows, "a string, b string, c string, d string")
+    standard = standardize_columns(frame.toDF("PO. Id", "Total Value (USD)", "DELAY-DAYS", "Buyer Note"), ORDERS)
+    assert standard.columns == ["po_id", "total_value_usd", "delay_days", "buyer_note"]
+    assert rows_of(standard) == [("A", Decimal("1234.50"), 7, "x"), ("B", None, None, None)]
+
+
 def read_value(column, text):
     if column.name.endswith("_usd"):
         text = text.replace("USD", "").translate(dict.fromkeys(b"$, "))
@@ -113,4 +122,5 @@ def test_every_sample_line_is_a_header_accepted_or_quarantined(spark, sample_dir
     assert_same_rows(rows_of(accepted), [(line["line_id"], *record) for line, record in read if record])
     rejected = spark.read.parquet(str(tmp_path / "rejected_lines")).dropna()
     assert not rejected.isEmpty()
-    assert_same_rows(rows_of(rejected, *UPLOAD_LINES.columns), [(*line.values(),) for line, record in read if not record])
+    unreadable = [tuple(line.values()) for line, record in read if not record]
+    assert_same_rows(rows_of(rejected, *UPLOAD_LINES.columns), unreadable)

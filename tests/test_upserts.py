@@ -16,7 +16,7 @@ from procurelens.schema import DISRUPTIONS, ORDER_UPDATES, ORDERS
 from procurelens.sources.keyed_table import KeyedTable
 from procurelens.sources.literals import literal_table
 from procurelens.streaming import jobs, jobs_sql
-from procurelens.streaming.runtime import Pace
+from procurelens.streaming.runtime import StreamSettings
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 STREAMS = [
@@ -85,7 +85,7 @@ def test_a_stream_resumes_after_stopping_between_its_write_and_its_commit(
 ):
     feed, output = Feed(awkward_dir, source, tmp_path / "in"), tmp_path / "out"
     feed.deliver(3, 1)
-    stream(spark, feed.folder, str(output), Pace(max_files=1))
+    stream(spark, feed.folder, str(output), StreamSettings(max_files=1))
     (commits,) = output.glob("_checkpoints/*/commits")
     for name in ("1", ".1.crc"):
         (commits / name).unlink()
@@ -107,10 +107,18 @@ def test_a_stream_resumes_after_a_failed_write(spark, awkward_dir, tmp_path, mon
 
     with monkeypatch.context() as patch, pytest.raises(PySparkException, match="the disk is gone"):
         patch.setattr(KeyedTable, "upsert", fail_on_second_batch)
-        stream(spark, feed.folder, str(tmp_path / "out"), Pace(max_files=2))
+        stream(spark, feed.folder, str(tmp_path / "out"), StreamSettings(max_files=2))
     assert_matches_sql(stream(spark, feed.folder, str(tmp_path / "out")), awkward_dir, statement)
 
 
+def test_a_stream_reads_a_partitioned_folder(spark, awkward_dir, tmp_path):
+    stream, source, statement = STREAMS[1]
+    name = f"{source.name}.parquet"
+    spark.read.parquet(f"{awkward_dir}/{name}").write.partitionBy("order_date").parquet(str(tmp_path / name))
+    result = stream(spark, str(tmp_path), settings=StreamSettings(spread_copies=False))
+    assert_matches_sql(result, awkward_dir, statement)
+
+
 @pytest.mark.parametrize(("stream", "source"), [case[:2] for case in STREAMS[::3]])
 def test_a_stream_may_start_before_its_first_file(spark, awkward_dir, tmp_path, stream, source):
     settings = spark.conf.getAll

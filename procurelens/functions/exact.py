@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY_TOTAL = "decimal(28,2)"
-_OPERAND = "decimal(30,2)"
+_OPERAND = "decimal(38,2)"
 _GUARD_DIGITS = 9
 
 

@@ -15,6 +15,8 @@ from procurelens.functions.exact import or_zero
 from procurelens.operators.joins import attach, fits_broadcast, lookup, union_all
 from procurelens.sources.scratch import materialize
 
+_MAX_STORED_PASSES = 8
+
 
 def between(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """The edges whose two ends are both among `nodes`."""
@@ -55,6 +57,8 @@ def nearest_origins(edges: DataFrame, origins: DataFrame, hops_per_pass: int = 6
         depth += hops_per_pass
         reached.append(materialize(frontier.join(union_all(reached), "node", "left_anti")))
         frontier = reached[-1].where(F.col("best.hops") == depth)
+        if len(reached) > _MAX_STORED_PASSES:
+            reached = [materialize(union_all(reached))]
     return union_all(reached).select("node", "best.*")
 
 

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from procurelens.operators.joins import lookup
 from procurelens.schema import ORDER_UPDATES
+from procurelens.sources.scratch import materialize
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 MERGED_SCHEMA = ORDER_UPDATES.schema.add("change_kind", StringType())
@@ -37,12 +39,17 @@ def as_unchanged(orders: DataFrame) -> DataFrame:
 
 def pending_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The latest versions that are newer than what is `stored`; `change_kind` refers to the table's first state."""
-    known = stored.groupBy("po_id").agg(
-        F.max(F.expr(_RECENCY)).alias("stored_version"), F.bool_or(F.col("change_kind") != INSERTED).alias("original")
+    latest = materialize(latest_versions(updates))
+    known = (
+        lookup(stored, latest.select("po_id"), "po_id", "left_semi")
+        .groupBy("po_id")
+        .agg(
+            F.max(F.expr(_RECENCY)).alias("stored_version"),
+            F.bool_or(F.col("change_kind") != INSERTED).alias("original"),
+        )
     )
     return (
-        latest_versions(updates)
-        .join(known, "po_id", "left")
+        latest.join(known, "po_id", "left")
         .where(f"stored_version.update_id IS NULL OR {_RECENCY} > stored_version")
         .select(*ORDER_UPDATES.columns, F.when(F.col("original"), UPDATED).otherwise(INSERTED).alias("change_kind"))
     )

@@ -12,9 +12,6 @@ from procurelens.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import AS_IF_LARGE, write_tables
 
-# Tests run thousands of tiny queries, which the optimizing compiler would only slow down.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -23,9 +20,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            # Thousands of tiny queries: keep their buffers small and share generated code between them.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.buffer.pageSize": "1m",
-            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
         },

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from procurelens.operators import network
+from procurelens.operators import graph, network
 from procurelens.schema import DISRUPTIONS, NETWORK, SUPPLIERS
 from tests.support import assert_same_rows, column_of, frame_of, rows_of
 
@@ -75,6 +75,12 @@ def test_reach_equals_a_search_from_each_origin(spark, tangle):
     assert expected[chain[-1]] == (29, chain[0])
 
 
+def test_a_search_of_many_passes_loses_nothing(spark, as_if_large):
+    ring = spark.range(12).selectExpr("id AS source", "(id + 1) % 12 AS target")
+    reached = graph.nearest_origins(ring, spark.range(1).toDF("node"), hops_per_pass=1)
+    assert_same_rows(rows_of(reached), [(node, node, 0) for node in range(12)])
+
+
 def test_clusters_equal_merged_sets(spark, tangle, as_if_large):
     groups = {node: {node} for node in NODES}
     for source, target, _ in tangle[2]:

@@ -34,6 +34,13 @@ def open_sources(spark: SparkSession, data_dir: str, output_dir: str) -> dict[Ta
     return dict(zip(STAR_TABLES, concurrently(spark, *[partial(open_source, table) for table in STAR_TABLES])))
 
 
+def create_star_schema(spark: SparkSession, output_dir: str, database: str | None = None) -> None:
+    """Replace the eight tables by empty, typed ones, ready for `INSERT INTO`."""
+    for table in STAR_TABLES:
+        store_table(literal_table(spark, [], table.schema), output_dir, table)
+    register_tables(spark, output_dir, database)
+
+
 def load_star_schema(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:

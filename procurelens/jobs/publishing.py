@@ -117,7 +117,7 @@ def publish_bi_dataset(spark: SparkSession, data_dir: str, output_dir: str | Non
     metrics = baseline_metrics(scored, star)
     tables = write_bi_tables(star, scored, metrics, policy, output_dir or new_folder(spark, "bi"))
     fact = lookup(tables[SCORED_FACT], tables["dim_risk_level"], "risk_level")
-    return lookup(fact, tables["dim_suppliers"], "supplier_id").select(
+    return lookup(fact, tables["dim_suppliers"].select("supplier_id", "avg_risk", "late_rate"), "supplier_id").select(
         "po_key",
         "po_id",
         "supplier_id",

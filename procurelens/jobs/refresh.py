@@ -6,6 +6,7 @@ import hashlib
 import logging
 from dataclasses import dataclass
 from functools import partial
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,17 @@ from procurelens.sources import files
 from procurelens.sources.scratch import new_folder
 from procurelens.sources.star import locate, read_star, store_table
 
-STAGES = ("clean", "train", "tune", "publish", "export")
+_CLEAN = "clean"
+
+# The stages in order, each with the datasets that later stages, the summary and the dashboard take from it.
+_HANDOVERS = {
+    "clean": [files.child(_CLEAN, f"{table.name}.parquet") for table in STAR_TABLES],
+    "train": [training.SCORED_ORDERS, training.METRICS, training.FEATURE_IMPORTANCE],
+    "tune": [publishing.SWEEP, publishing.POLICY],
+    "publish": [publishing.DASHBOARD, files.child(publishing.BI_FOLDER, publishing.SCORED_FACT)],
+    "export": [files.child(exports.SQL_FOLDER, exports.INVENTORY_KPIS)],
+}
+STAGES = tuple(_HANDOVERS)
 
 _log = logging.getLogger(__name__)
 
@@ -41,10 +52,14 @@ class Refresh:
 
     def run(self, through: str = STAGES[-1]) -> list[str]:
         """Run the unfinished stages up to and including `through`; return their names."""
-        progress, fingerprint = files.child(self.output_dir, "_progress"), self._fingerprint()
+        progress, fingerprint = self._output("_progress"), self._fingerprint()
         recorded = files.read_note(self.spark, progress).split()
-        wanted = STAGES[: STAGES.index(through) + 1]
-        pending = [stage for stage in wanted if fingerprint not in recorded or stage not in recorded]
+
+        def is_finished(stage: str) -> bool:
+            handed_over = (files.is_complete(self.spark, self._output(name)) for name in _HANDOVERS[stage])
+            return fingerprint in recorded and stage in recorded and all(handed_over)
+
+        pending = list(dropwhile(is_finished, STAGES[: STAGES.index(through) + 1]))
         for stage in pending:
             finished = [fingerprint, *STAGES[: STAGES.index(stage)]]
             files.write_note(self.spark, progress, "\n".join(finished))
@@ -55,8 +70,9 @@ class Refresh:
 
     def clean(self) -> None:
         """Check the layouts and drop whole-row repeats once, so that later stages read only the columns they use."""
-        sources = loading.open_sources(self.spark, self.data_dir, self._clean_dir)
-        writes = [partial(store_table, rows.distinct(), self._clean_dir, table) for table, rows in sources.items()]
+        folder = self._output(_CLEAN)
+        sources = loading.open_sources(self.spark, self.data_dir, folder)
+        writes = [partial(store_table, rows.distinct(), folder, table) for table, rows in sources.items()]
         concurrently(self.spark, *writes)
 
     def train(self) -> None:
@@ -109,14 +125,13 @@ class Refresh:
             "expected_cost_usd",
         )
 
-    @property
-    def _clean_dir(self) -> str:
-        return files.child(self.output_dir, "clean")
+    def _output(self, name: str) -> str:
+        return files.child(self.output_dir, name)
 
     def _cleaned(self) -> str:
-        for table in STAR_TABLES:
-            files.require_complete(self.spark, files.child(self._clean_dir, f"{table.name}.parquet"), "the clean stage")
-        return self._clean_dir
+        for name in _HANDOVERS["clean"]:
+            files.require_complete(self.spark, self._output(name), "the clean stage")
+        return self._output(_CLEAN)
 
     def _fingerprint(self) -> str:
         inputs = [files.stamp(self.spark, locate(self.spark, self.data_dir, table)) for table in STAR_TABLES]

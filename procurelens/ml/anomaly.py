@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,10 +38,10 @@ class IsolationForest:
         size = max(training.count(), 1)
         pool = min(size, offered * self.trees)
 
-        def grow(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
-            sample = np.stack(rows.nsmallest(sample_size, "draw")["features"])
-            tree = trees.grow_isolation_tree(sample, np.random.default_rng([seed, key[0]]))
-            return pd.DataFrame([tree | {"tree": key[0]}])
+        def grow(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+            tree = key[0].as_py()
+            sample = trees.to_matrix(rows.sort_by("draw")["features"][:sample_size].combine_chunks())
+            return trees.to_table({tree: trees.grow_isolation_tree(sample, np.random.default_rng([seed, tree]))})
 
         grown = (
             training.where(_uniform(F.lit(seed), "row_hash") < pool / size)
@@ -50,7 +50,7 @@ class IsolationForest:
             .where(F.col("draw") < offered / pool)
             .repartition(min(self.trees, training.sparkSession.sparkContext.defaultParallelism), "tree")
             .groupBy("tree")
-            .applyInPandas(grow, TREE_SCHEMA)
+            .applyInArrow(grow, TREE_SCHEMA)
         )
         return Forest(materialize(grown))
 

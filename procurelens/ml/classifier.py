@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
@@ -59,24 +59,22 @@ class LateClassifier:
         cores = examples.sparkSession.sparkContext.defaultParallelism
         tasks = shards * max(1, min(cores, tree_count) // shards)
 
-        def grow(key: tuple[int], shard: pd.DataFrame) -> pd.DataFrame:
-            shard = shard.sort_values(["row_hash", "is_late"])
-            ranks, values = trees.rank_values(np.stack(shard["features"]))
-            labels = shard["is_late"].to_numpy(np.int64)
-            return pd.DataFrame(
-                trees.grow_classification_tree(
-                    ranks, values, labels, class_weights, depth, np.random.default_rng([seed, tree])
-                )
-                | {"tree": tree}
-                for tree in range(key[0], tree_count, tasks)
-            )
+        def grow(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
+            shard = shard.sort_by([("row_hash", "ascending"), ("is_late", "ascending")])
+            ranks, values = trees.rank_values(trees.to_matrix(shard["features"].combine_chunks()))
+            labels = shard["is_late"].to_numpy().astype(np.int64)
+            grown = {}
+            for tree in range(key[0].as_py(), tree_count, tasks):
+                rng = np.random.default_rng([seed, tree])
+                grown[tree] = trees.grow_classification_tree(ranks, values, labels, class_weights, depth, rng)
+            return trees.to_table(grown)
 
         shard_id = F.pmod("row_hash", F.lit(shards)).cast("int")
         return (
             examples.withColumn("task", F.explode(F.sequence(shard_id, F.lit(tasks - 1), F.lit(shards))))
             .repartitionById(tasks, "task")
             .groupBy("task")
-            .applyInPandas(grow, TREE_SCHEMA)
+            .applyInArrow(grow, TREE_SCHEMA)
         )
 
     def _grow_level_by_level(self, examples: DataFrame, class_weights: Sequence[float], size: int) -> DataFrame:

@@ -2,24 +2,49 @@
 
 A tree is a set of parallel arrays with one entry per node, the root first. A row goes `right` if its `feature` is
 above the `threshold`, else `left`; a leaf points to itself. `value` is the node's prediction and `gain` the decrease
-in impurity of its split. This module travels to the executors by value, so it imports nothing but NumPy.
+in impurity of its split. This module travels to the executors by value, so it imports nothing from the library.
 """
 
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
 import numpy as np
+import pyarrow as pa
 
-NODE_FIELDS = ("feature", "threshold", "left", "right", "value", "gain")
+NODE_FIELDS = {
+    "feature": np.int32,
+    "threshold": np.float64,
+    "left": np.int32,
+    "right": np.int32,
+    "value": np.float64,
+    "gain": np.float64,
+}
+
+Tree = dict[str, np.ndarray]
 
 # A sort key packs three parts: the node and tried feature, the rank of the value, and the row's draws and label.
-_TAG_BITS, _RANK_BITS = 8, 32
+_RANK_BITS, _TAG_BITS = 32, 8
 _BLOCK_ROWS, _BLOCK_TREES = 512, 24
 
 
-def _pick(array, indices):
+def to_matrix(features: pa.ListArray) -> np.ndarray:
+    """A non-empty column of equally long vectors as a matrix with one row each."""
+    return features.flatten().to_numpy().reshape(len(features), -1)
+
+
+def to_table(forest: Mapping[int, Tree]) -> pa.Table:
+    """Numbered trees as a table with one row each."""
+    nodes = {name: [tree[name].astype(kind) for tree in forest.values()] for name, kind in NODE_FIELDS.items()}
+    return pa.table({"tree": pa.array(list(forest), pa.int32()), **nodes})
+
+
+def _pick(array: np.ndarray, indices: np.ndarray) -> np.ndarray:
     """Flat indexing. The indices are always in range, and wrapping is twice as fast as checking that."""
     return array.take(indices, mode="wrap")
 
 
-def rank_values(features):
+def rank_values(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Replace each value by its index in a list of every feature's sorted distinct values; return both."""
     ranks, values, offset = np.empty(features.shape, dtype=np.int32), [], 0
     for column in range(features.shape[1]):
@@ -30,41 +55,78 @@ def rank_values(features):
     return ranks, np.concatenate(values)
 
 
-def _best_splits(tried_ranks, node, tags, counts, class_weights):
-    """Search all nodes of one level for their best Gini split with a single sort.
-
-    `tried_ranks` holds, per slot, each row's rank in the feature tried at its node; `counts` holds each node's draws
-    per class. Returns the nodes that can be split and, for each, the tried feature's slot, the ranks on both sides
-    of the cut and the decrease in weighted impurity.
-    """
+def _sorted_runs(tried_ranks: np.ndarray, node: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sort one level's rows into a run per node and tried feature; return each entry's run, rank and tag."""
     slots, run_shift = len(tried_ranks), _RANK_BITS + _TAG_BITS
     keys = np.left_shift(tried_ranks, _TAG_BITS, dtype=np.int64)
-    keys += node * slots << run_shift | tags
+    keys += ((node * slots) << run_shift) + tags
     keys += np.arange(slots)[:, None] << run_shift
     keys = keys.ravel()
     keys.sort()
-    tags, places = keys.astype(np.uint8), keys >> _TAG_BITS
-    step = places[1:] ^ places[:-1]
-    cuts = np.flatnonzero((step > 0) & (step < 1 << _RANK_BITS))
-    run = places[cuts] >> _RANK_BITS
+    return keys >> run_shift, (keys >> _TAG_BITS).astype(np.uint32), keys.astype(np.uint8)
+
+
+def _gini(on_time: np.ndarray, late: np.ndarray) -> np.ndarray:
+    """The Gini impurity of two class weights, times their sum."""
+    return 2 * on_time * late / (on_time + late)
+
 
-    sides = []
+def _best_splits(
+    tried_ranks: np.ndarray, node: np.ndarray, tags: np.ndarray, counts: np.ndarray, class_weights: Sequence[float]
+) -> tuple[np.ndarray, ...]:
+    """Search all nodes of one level for their best split at once.
+
+    `tried_ranks` holds, per slot, each row's rank in the feature tried at its node. A row's tag is twice its draws
+    plus its label, and `counts` holds each node's draws per class. Returns the nodes that can be split and, for
+    each, the best slot, the ranks on both sides of the cut and the decrease in impurity.
+    """
+    slots = len(tried_ranks)
+    runs, ranks, tags = _sorted_runs(tried_ranks, node, tags)
+    cuts = np.flatnonzero((runs[1:] == runs[:-1]) & (ranks[1:] != ranks[:-1]))
+    run = runs[cuts]
+
+    left, right = [], []
     for label, weight in enumerate(class_weights):
-        whole = np.repeat(counts[label], slots)
-        below = np.cumsum((tags >> 1) * (tags & 1 == label), dtype=np.int64)[cuts] - (np.cumsum(whole) - whole)[run]
-        sides.append((below * weight, (whole[run] - below) * weight, counts[label] * weight))
-    left, right, parent = (negative * positive / (negative + positive) for negative, positive in zip(*sides))
-    impurity, owner = left + right, run // slots
-    lowest = np.full(len(parent), np.inf)
+        in_run = np.repeat(counts[label], slots)
+        before_run = np.cumsum(in_run) - in_run
+        through_cut = np.cumsum((tags >> 1) * ((tags & 1) == label), dtype=np.int64)[cuts] - before_run[run]
+        left.append(through_cut * weight)
+        right.append((in_run[run] - through_cut) * weight)
+    impurity, owner = _gini(*left) + _gini(*right), run // slots
+
+    lowest = np.full(counts.shape[1], np.inf)
     np.minimum.at(lowest, owner, impurity)
-    best = np.flatnonzero(impurity == lowest[owner])
-    nodes, first = np.unique(owner[best], return_index=True)
-    best, rank_mask = best[first], (1 << _RANK_BITS) - 1
-    gain = 2 * np.maximum(parent[nodes] - impurity[best], 0)
-    return nodes, run[best] % slots, places[cuts[best]] & rank_mask, places[cuts[best] + 1] & rank_mask, gain
+    tied = np.flatnonzero(impurity == lowest[owner])
+    nodes, first = np.unique(owner[tied], return_index=True)
+    best = cuts[tied[first]]
+    gain = _gini(counts[0, nodes] * class_weights[0], counts[1, nodes] * class_weights[1]) - lowest[nodes]
+    return nodes, runs[best] % slots, ranks[best], ranks[best + 1], np.maximum(gain, 0)
+
+
+def _rows_of(chosen: np.ndarray, breadth: int, rows: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keep the rows of the chosen nodes and number these nodes from 0."""
+    renumbered = np.full(breadth, -1)
+    renumbered[chosen] = np.arange(len(chosen))
+    node = renumbered[node]
+    return rows[node >= 0], node[node >= 0]
+
+
+def _leaves(first: int, counts: np.ndarray, class_weights: Sequence[float]) -> Tree:
+    """A level of leaves, numbered from `first`, that predict their weighted share of late rows."""
+    level = {name: np.zeros(counts.shape[1], dtype=kind) for name, kind in NODE_FIELDS.items()}
+    level["left"][:] = level["right"][:] = first + np.arange(counts.shape[1])
+    level["value"] = counts[1] * class_weights[1] / (counts[0] * class_weights[0] + counts[1] * class_weights[1])
+    return level
 
 
-def grow_classification_tree(ranks, values, labels, class_weights, max_depth, rng):
+def grow_classification_tree(
+    ranks: np.ndarray,
+    values: np.ndarray,
+    labels: np.ndarray,
+    class_weights: Sequence[float],
+    max_depth: int,
+    rng: np.random.Generator,
+) -> Tree:
     """Grow one tree, level by level, on a bootstrap sample; each split tries the square root of the features."""
     size, width = ranks.shape
     draws = np.bincount(rng.integers(size, size=size), minlength=size)
@@ -73,10 +135,7 @@ def grow_classification_tree(ranks, values, labels, class_weights, max_depth, rn
     levels, first, breadth = [], 0, 1
     while breadth:
         counts = np.bincount(labels[rows] * breadth + node, draws[rows], 2 * breadth).reshape(2, breadth)
-        own = first + np.arange(breadth)
-        level = {name: np.zeros(breadth) for name in ("threshold", "gain")}
-        level |= {"feature": np.zeros_like(own), "left": own, "right": own.copy()}
-        level["value"] = counts[1] * class_weights[1] / (np.asarray(class_weights) @ counts)
+        level = _leaves(first, counts, class_weights)
         levels.append(level)
         mixed = np.flatnonzero(counts.all(axis=0))
         if len(levels) > max_depth or not len(mixed):
@@ -85,40 +144,35 @@ def grow_classification_tree(ranks, values, labels, class_weights, max_depth, rn
         rows, node = _rows_of(mixed, breadth, rows, node)
         tried = rng.random((len(mixed), width)).argsort(axis=1)[:, : max(1, int(width**0.5))]
         tried_ranks = _pick(ranks, tried.T.take(node, axis=1) + rows * width)
-        tags = draws[rows] << 1 | labels[rows]
+        tags = 2 * draws[rows] + labels[rows]
         split, slot, low, high, gain = _best_splits(tried_ranks, node, tags, counts[:, mixed], class_weights)
-        feature, parents, middle = tried[split, slot], mixed[split], (values[low] + values[high]) / 2
+
         first, breadth = first + breadth, 2 * len(split)
-        level["feature"][parents], level["gain"][parents] = feature, gain
+        parents, feature, middle = mixed[split], tried[split, slot], (values[low] + values[high]) / 2
+        level["feature"][parents] = feature
         level["threshold"][parents] = np.where(middle < values[high], middle, values[low])
         level["left"][parents] = first + np.arange(0, breadth, 2)
         level["right"][parents] = first + np.arange(1, breadth, 2)
+        level["gain"][parents] = gain
 
         rows, node = _rows_of(split, len(mixed), rows, node)
         node = 2 * node + (_pick(ranks, rows * width + feature[node]) > low[node])
     return {name: np.concatenate([level[name] for level in levels]) for name in NODE_FIELDS}
 
 
-def _rows_of(chosen, breadth, rows, node):
-    """Keep the rows of the chosen nodes and number these nodes from 0."""
-    renumbered = np.full(breadth, -1)
-    renumbered[chosen] = np.arange(len(chosen))
-    node = renumbered[node]
-    return rows[node >= 0], node[node >= 0]
-
-
-def expected_path_length(size):
+def expected_path_length(size: int) -> float:
     """The mean depth at which a search fails in a binary search tree of `size` rows."""
     if size <= 2:
         return float(size == 2)
     return float(2 * (np.log(size - 1) + np.euler_gamma) - 2 * (size - 1) / size)
 
 
-def grow_isolation_tree(sample, rng):
+def grow_isolation_tree(sample: np.ndarray, rng: np.random.Generator) -> Tree:
     """Cut the sample at random until its rows are isolated; a leaf's value is its path length over the expected one."""
     max_depth, unit = np.ceil(np.log2(max(len(sample), 2))), expected_path_length(len(sample))
-    pending, nodes = [(sample, 0)], []
-    for rows, depth in pending:
+    queue, nodes = [(sample, 0)], []
+    while len(nodes) < len(queue):
+        rows, depth = queue[len(nodes)]
         varying = ()
         if depth < max_depth and len(rows) > 1:
             low, high = rows.min(axis=0), rows.max(axis=0)
@@ -127,15 +181,15 @@ def grow_isolation_tree(sample, rng):
             feature = varying[rng.integers(len(varying))]
             threshold = rng.uniform(low[feature], high[feature])
             above = rows[:, feature] > threshold
-            nodes.append((feature, threshold, len(pending), len(pending) + 1, 0.0, 0.0))
-            pending += [(rows[~above], depth + 1), (rows[above], depth + 1)]
+            nodes.append((feature, threshold, len(queue), len(queue) + 1, 0.0, 0.0))
+            queue += [(rows[~above], depth + 1), (rows[above], depth + 1)]
         else:
             length = (depth + expected_path_length(len(rows))) / unit if unit else 1.0
             nodes.append((0, 0.0, len(nodes), len(nodes), length, 0.0))
-    return dict(zip(NODE_FIELDS, map(np.array, zip(*nodes))))
+    return {name: np.array(column) for name, column in zip(NODE_FIELDS, zip(*nodes))}
 
 
-def mean_leaf_value(features, forest):
+def mean_leaf_value(features: np.ndarray, forest: Mapping[str, np.ndarray | int]) -> np.ndarray:
     """Walk every row down every tree, in blocks that fit the processor's cache, and average the leaves' values.
 
     `forest` holds the nodes of all trees: `roots`, `depth`, and per node `feature`, `threshold`, `value` and `left`.

@@ -68,7 +68,7 @@ def _to_lowest_neighbour(edges: DataFrame) -> DataFrame:
     return lookup(edges, lowest, "source", "inner")
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _star_steps(edges: DataFrame) -> DataFrame:
     """One large-star and one small-star step over edges that point from the higher id to the lower."""
     both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (source, target)")
     large_star = (
@@ -104,7 +104,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _is_star_forest(stars):
-        stars = materialize(_contract(stars))
+        stars = materialize(_star_steps(stars))
     members = stars.select(F.col("source").alias("node"), F.col("target").alias("component"))
     sizes = members.groupBy("component").agg(F.count("*").alias("others"))
     labelled = nodes.join(members, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -21,12 +21,13 @@ _DAYS = "days_of_stock"
 
 
 def _with_plants(inventory: DataFrame, plants: DataFrame) -> DataFrame:
-    return lookup(inventory, plants, "plant_id", "inner")
+    return lookup(inventory, plants.select("plant_id", "plant_name", "country_name", "continent"), "plant_id", "inner")
 
 
 def _described_lines(inventory: DataFrame, plants: DataFrame, products: DataFrame) -> DataFrame:
     """The stock lines whose plant and product are both known, with the attributes of both."""
-    return lookup(_with_plants(inventory, plants), products, "product_id", "inner")
+    described = products.select("product_id", "product_name", "product_category", "criticality")
+    return lookup(_with_plants(inventory, plants), described, "product_id", "inner")
 
 
 def bottlenecks(inventory: DataFrame, plants: DataFrame, products: DataFrame, k: int = 25) -> DataFrame:

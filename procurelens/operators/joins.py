@@ -28,6 +28,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return _estimated_bytes(table) <= _broadcast_limit(table)
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """Store a summary whose estimate is too large to broadcast, so that `lookup` sees its real size.
+
+    An aggregate is estimated from its input, and is often small enough to spare the other side a shuffle.
+    """
+    return table if fits_broadcast(table) else materialize(table)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", min_salts: int = 1
 ) -> DataFrame:
@@ -42,7 +50,11 @@ def lookup(
     hashed route, as a further join column, gives the join a partitioning of its own. Streams have no adaptive
     execution and ask for `min_salts` instead.
     """
-    keys, size = [on] if isinstance(on, str) else list(on), max(_estimated_bytes(table), 1)
+    keys = [on] if isinstance(on, str) else list(on)
+    key_types = [[dict(side.dtypes)[key] for key in keys] for side in (rows, table)]
+    if key_types[0] != key_types[1]:
+        raise TypeError(f"the keys {keys} must have the same types on both sides to hash alike, not {key_types}")
+    size = max(_estimated_bytes(table), 1)
     if size <= _broadcast_limit(table):
         return rows.join(F.broadcast(table), keys, how)
     salts = max(min_salts, min(table.sparkSession._jconf.numShufflePartitions(), _SALTED_COPIES_BYTES // size))

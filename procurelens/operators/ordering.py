@@ -13,7 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from procurelens.operators.joins import lookup
+from procurelens.operators.joins import lookup, measured
 from procurelens.sources.scratch import materialize
 
 SortKeys = Sequence[Column | str]
@@ -64,7 +64,7 @@ def with_run(positioned: DataFrame, keys: Sequence[str], name: str, position: st
     """
     keyed = positioned.withColumn("_run", F.struct(*keys))
     runs = keyed.groupBy("_run").agg(F.min(position).alias(f"{name}_start"), F.count("*").alias(f"{name}_size"))
-    return lookup(keyed, runs, "_run", "inner").drop("_run")
+    return lookup(keyed, measured(runs), "_run", "inner").drop("_run")
 
 
 def with_running_sums(

@@ -12,7 +12,7 @@ from procurelens.functions.exact import Ties, mean, or_zero, percent, rounded, t
 from procurelens.functions.predicates import indicator, is_below_reorder, is_high_or_critical
 from procurelens.functions.sorting import highest_first
 from procurelens.operators.features import label_late
-from procurelens.operators.joins import lookup
+from procurelens.operators.joins import lookup, measured
 from procurelens.sources.literals import literal_table
 
 
@@ -81,7 +81,7 @@ def baseline_signals(orders: DataFrame, scorecards: DataFrame) -> DataFrame:
     Reports use these until a model has been trained; they are also the bar that a model has to clear.
     """
     return (
-        label_late(lookup(orders, scorecard_probabilities(scorecards), "supplier_id"))
+        label_late(lookup(orders, measured(scorecard_probabilities(scorecards)), "supplier_id"))
         .fillna(UNKNOWN_SUPPLIER_PROBABILITY, subset="late_probability")
         .withColumn("anomaly_score", or_zero("defect_rate_pct"))
     )
@@ -184,7 +184,7 @@ def risk_level_distribution(scored: DataFrame) -> DataFrame:
 def escalation_queue(scored: DataFrame, suppliers: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
     """The buyers' action tracker: every High or Critical order with its action, deadline, supplier and stock state."""
     stock_line = ["plant_id", "product_id", "fiscal_year"]
-    understocked = inventory.where(is_below_reorder()).select(*stock_line).distinct()
+    understocked = measured(inventory.where(is_below_reorder()).select(*stock_line).distinct())
     queue = scored.where(is_high_or_critical("risk_level")).join(
         F.broadcast(risk_level_dimension(scored.sparkSession)), "risk_level"
     )

@@ -22,7 +22,7 @@ from procurelens.functions.exact import (
 )
 from procurelens.functions.predicates import has_status, is_late, is_yes
 from procurelens.functions.sorting import ascending, highest_first
-from procurelens.operators.joins import lookup, union_all
+from procurelens.operators.joins import lookup, measured, union_all
 from procurelens.operators.ordering import over_trailing_rows, with_position, with_run
 from procurelens.operators.quantiles import exact_quantiles
 from procurelens.sources.scratch import materialize
@@ -287,7 +287,7 @@ def delay_outliers(orders: DataFrame, suppliers: DataFrame, z: int = 2) -> DataF
     )
     gap = n.cast(_WIDE_INTEGER) * F.col("delay_days") - F.col("delay_sum")
     return (
-        lookup(orders, baselines, "supplier_id", "inner")
+        lookup(orders, measured(baselines), "supplier_id", "inner")
         .where(gap * gap > F.col("usual_up_to"))
         .select(
             "po_id",

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import uuid
 from contextlib import closing
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -51,11 +52,19 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
-def stamp(spark: SparkSession, path: str) -> tuple[str, int, int, int]:
-    """What tells one state of a file or folder from another: its URI, bytes, files and modification time."""
+class Stamp(NamedTuple):
+    """What tells one state of a file or folder from another."""
+
+    uri: str
+    size: int
+    files: int
+    modified: int
+
+
+def stamp(spark: SparkSession, path: str) -> Stamp:
     file_system, location = resolve(spark, path)
     content, status = file_system.getContentSummary(location), file_system.getFileStatus(location)
-    return status.getPath().toString(), content.getLength(), content.getFileCount(), status.getModificationTime()
+    return Stamp(status.getPath().toString(), content.getLength(), content.getFileCount(), status.getModificationTime())
 
 
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:

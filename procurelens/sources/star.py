@@ -14,7 +14,7 @@ from procurelens.operators.quality import conform, require_layout
 from procurelens.schema import Table
 from procurelens.sources import files
 
-# Left in a stored table by the load jobs, whose output has no whole-row repeats.
+# Left in a stored table that has no whole-row repeats. It holds the number of files, so adding one voids it.
 _CLEAN_MARKER = "_DEDUPLICATED"
 
 
@@ -95,6 +95,11 @@ def read_raw(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return frame if frame.columns == table.columns else frame.select(*table.columns)
 
 
+def _is_marked_clean(spark: SparkSession, path: str) -> bool:
+    marked = files.read_note(spark, files.child(path, _CLEAN_MARKER))
+    return bool(marked) and marked == str(files.stamp(spark, path).files)
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """A table with its declared columns and without whole-row repeats.
 
@@ -103,7 +108,7 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     the id is enough.
     """
     frame = read_raw(spark, data_dir, table)
-    if files.exists(spark, files.child(data_dir, f"{table.name}.parquet", _CLEAN_MARKER)):
+    if _is_marked_clean(spark, files.child(data_dir, f"{table.name}.parquet")):
         return frame
     return frame.dropDuplicates([table.id_column]) if table in schema.DIMENSIONS else frame.distinct()
 
@@ -120,7 +125,8 @@ def read_checked_star(spark: SparkSession, data_dir: str) -> Star:
 
 def store_table(distinct_rows: DataFrame, data_dir: str, table: Table) -> DataFrame:
     """Replace a table in `data_dir` with rows that hold no repeats, mark it as such and return it."""
-    name = f"{table.name}.parquet"
+    spark, name = distinct_rows.sparkSession, f"{table.name}.parquet"
     stored = files.publish_parquet(distinct_rows, data_dir, name)
-    files.write_note(stored.sparkSession, files.child(data_dir, name, _CLEAN_MARKER))
+    with_marker = files.stamp(spark, files.child(data_dir, name)).files + 1
+    files.write_note(spark, files.child(data_dir, name, _CLEAN_MARKER), str(with_marker))
     return stored

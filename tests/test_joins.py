@@ -44,6 +44,11 @@ def test_lookup_equals_a_plain_join_at_every_table_size(request, spark, configur
     assert_same_rows(rows_of(joined), rows_of(rows.join(table, "key", how)))
 
 
+def test_keys_that_would_hash_differently_are_refused(spark):
+    with pytest.raises(TypeError, match="same types"):
+        lookup(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), "id")
+
+
 def test_a_lookup_in_a_huge_table_is_split_where_a_plain_join_is_not(spark, configure, too_large_to_copy):
     configure(
         {

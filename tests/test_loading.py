@@ -12,7 +12,7 @@ import pytest
 from procurelens import schema
 from procurelens.errors import ConfigurationError, MissingInputError, SchemaMismatchError
 from procurelens.jobs import audits
-from procurelens.jobs.loading import load_star_schema, validated_star_load
+from procurelens.jobs.loading import create_star_schema, load_star_schema, validated_star_load
 from procurelens.operators import quality
 from procurelens.plans.profiles import late_by_year
 from procurelens.plans.suppliers import supplier_late_ranking
@@ -106,6 +106,13 @@ def test_reports_on_a_loaded_folder_scan_only_the_columns_they_use(spark, awkwar
     assert rows_of(report) == rows_of(late_by_year(spark, awkward_dir))
 
 
+def test_rows_inserted_into_a_declared_table_are_deduplicated_again(spark, tmp_path):
+    create_star_schema(spark, str(tmp_path))
+    assert all(spark.table(table.name).schema == table.schema for table in STAR_TABLES)
+    frame_of(spark, NETWORK, [VALID_EDGE | {"edge_id": "E1"}] * 2).write.insertInto(NETWORK.name)
+    assert (spark.table(NETWORK.name).count(), read_star(spark, str(tmp_path)).network.count()) == (2, 1)
+
+
 def test_loading_empty_tables(spark, empty_dir):
     assert Counter(row[2:] for row in rows_of(load_star_schema(spark, empty_dir))) == {(0, 0, 0, 0): 81}
 

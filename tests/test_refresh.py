@@ -91,6 +91,8 @@ def test_a_run_with_stops_ends_like_an_unbroken_one(spark, small_dir, unbroken,
         refresh.run()
     assert refresh.run() == ["publish", "export"]
     assert refresh.run() == []
+    (tmp_path / "sql" / exports.INVENTORY_KPIS / "_SUCCESS").unlink()
+    assert refresh.run() == ["export"]
     assert refresh.summary().first() == unbroken[0]
     expected, written = contents(unbroken[1]), contents(tmp_path)
     assert [name for name in expected | written if expected.get(name) != written.get(name)] == []

@@ -48,7 +48,8 @@ class LateClassifier:
             return Forest(literal_table(training.sparkSession, [], TREE_SCHEMA))
         width = len(examples.first().features)
         class_weights = tuple(size / (2 * max(members, 1)) for members in (size - late, late))
-        shards = min(self.trees, 2 ** math.ceil(math.log2(max(1.0, size / self.rows_per_shard))))
+        shard_rows = max(1, min(self.rows_per_shard, self.max_shard_values // width))
+        shards = min(self.trees, 2 ** math.ceil(math.log2(max(1.0, size / shard_rows))))
         if size * width <= shards * self.max_shard_values:
             return Forest(materialize(self._grow_in_shards(examples, class_weights, shards)))
         return Forest(materialize(self._grow_level_by_level(examples, class_weights, size)))
@@ -80,8 +81,11 @@ class LateClassifier:
     def _grow_level_by_level(self, examples: DataFrame, class_weights: Sequence[float], size: int) -> DataFrame:
         """Train with MLlib and turn the node table of the saved model into one row per tree."""
         spark = examples.sparkSession
+        # MLlib draws by partition and row order, so both are fixed by the data. Each partition costs it a histogram
+        # per tree node, so they are large.
+        partitions = min(max(8, size // 1_000_000), 100_000)
         weighted = (
-            examples.repartition(math.ceil(size / self.rows_per_shard / 4), "row_hash")
+            examples.repartition(partitions, "row_hash")
             .sortWithinPartitions("row_hash")
             .select(
                 array_to_vector("features").alias("features"),

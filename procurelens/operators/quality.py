@@ -175,7 +175,7 @@ def unknown_ids(tables: Mapping[Table, DataFrame]) -> DataFrame:
         tables[parent].selectExpr(f"'{parent.name}' AS dimension", f"{parent.id_column} AS missing_value")
         for parent in dict.fromkeys(parent for table in children for parent in table.references.values())
     )
-    return lookup(referenced, known, _REFERENCE, "left_anti").distinct()
+    return referenced.distinct().join(known.distinct(), list(_REFERENCE), "left_anti")
 
 
 def orphan_rows(raw: DataFrame, table: Table, unknown: DataFrame) -> DataFrame:

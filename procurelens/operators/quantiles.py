@@ -8,52 +8,46 @@ the wanted rank, and the next histogram covers only that range. A pass shuffles
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Hashable, Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKET_BITS = 12
 
 
-class _Range(NamedTuple):
-    """The values of a series from `low` through `high`, both of which occur, and how many they are."""
+class _Search(NamedTuple):
+    """The value of a series at `rank` is number `offset` among its values from `low` through `high`."""
 
     series: Hashable
+    rank: int
     low: int
     high: int
-    size: int
-
-
-def _histogram(values: DataFrame, bucket: Column) -> list[_Range]:
-    counts = (
-        values.withColumn("bucket", bucket)
-        .dropna()
-        .groupBy("series", "bucket")
-        .agg(F.min("value"), F.max("value"), F.sum("weight"))
+    offset: int
+
+
+def _bucket(search: _Search) -> Column:
+    """Which of about 2^`_BUCKET_BITS` equal parts of the searched range holds the value; null outside the range."""
+    shift = max(0, (search.high - search.low).bit_length() - _BUCKET_BITS)
+    in_range = (F.col("series") == search.series) & F.col("value").between(search.low, search.high)
+    return F.when(in_range, F.shiftright("value", shift))
+
+
+def _narrow(values: DataFrame, searches: Sequence[_Search]) -> list[_Search]:
+    """Narrow every search to one bucket of its range, in one pass."""
+    lower_buckets = F.sum("size").over(Window.partitionBy("search").orderBy("bucket")) - F.col("size")
+    found = (
+        values.select("value", "weight", F.posexplode(F.array(*map(_bucket, searches))).alias("search", "bucket"))
+        .where(F.col("bucket").isNotNull())
+        .groupBy("search", "bucket")
+        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.sum("weight").alias("size"))
+        .withColumn("place", F.lit([search.offset for search in searches])[F.col("search")] - lower_buckets)
+        .where("place >= 0 AND place < size")
+        .collect()
     )
-    return sorted(_Range(*row) for row in counts.drop("bucket").collect())
-
-
-def _bucket_within(span: _Range) -> Column:
-    """Which of about 2^`_BUCKET_BITS` equal parts of the range holds the value; null outside the range."""
-    shift = max(0, (span.high - span.low).bit_length() - _BUCKET_BITS)
-    return F.when(
-        (F.col("series") == span.series) & F.col("value").between(span.low, span.high),
-        F.expr(f"struct({span.low}L AS span, shiftright(value, {shift}) AS part)"),
-    )
-
-
-def _narrow(span: _Range, offset: int, parts: Iterable[_Range]) -> tuple[_Range, int]:
-    """The part of `span` that holds its value number `offset`, and that value's number within the part."""
-    for part in parts:
-        if part.series == span.series and span.low <= part.low <= span.high:
-            if offset < part.size:
-                return part, offset
-            offset -= part.size
-    raise RuntimeError("the input changed between two passes of a quantile search")
+    return [searches[row.search]._replace(low=row.low, high=row.high, offset=row.place) for row in found]
 
 
 def values_at_ranks(
@@ -64,15 +58,15 @@ def values_at_ranks(
     `values` has a `series`, a bigint `value` and a `weight`, the number of times the row counts. `ranks` receives
     each series that has non-null values, with their number, and names the ranks to find.
     """
-    searches = {
-        (whole.series, rank): (whole, rank)
-        for whole in _histogram(values, F.lit(0))
-        for rank in ranks(whole.series, whole.size)
-    }
-    while unsettled := {wanted: (span, offset) for wanted, (span, offset) in searches.items() if span.low < span.high}:
-        parts = _histogram(values, F.coalesce(*map(_bucket_within, {span for span, _ in unsettled.values()})))
-        searches |= {wanted: _narrow(span, offset, parts) for wanted, (span, offset) in unsettled.items()}
-    return {wanted: span.low for wanted, (span, _) in searches.items()}
+    extents = values.dropna().groupBy("series").agg(F.min("value"), F.max("value"), F.sum("weight")).collect()
+    searches = [
+        _Search(series, rank, low, high, offset=rank)
+        for series, low, high, size in extents
+        for rank in set(ranks(series, size))
+    ]
+    while unsettled := [search for search in searches if search.low < search.high]:
+        searches = [search for search in searches if search.low == search.high] + _narrow(values, unsettled)
+    return {(search.series, search.rank): search.low for search in searches}
 
 
 def exact_quantiles(

@@ -1,7 +1,7 @@
 """Supplier performance: deliveries, scorecards, spend and delays.
 
-Every fact table is reduced to one row per supplier before it meets the supplier dimension, so the orders of a
-dominant supplier are combined map-side and never join row by row.
+Summaries reduce each fact table to one row per supplier before it meets the supplier dimension, so the orders of a
+dominant supplier are combined map-side and do not join row by row.
 """
 
 from __future__ import annotations

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 from collections.abc import Sequence
 
@@ -62,6 +63,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     if arguments.command == "run" and arguments.name not in queries:
         parser.error(f"there is no report or job named {arguments.name}; see `procurelens list`")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("procurelens").setLevel(logging.INFO)
     try:
         result = _result(build_session(arguments.master), arguments)
     except ProcurelensError as error:

@@ -13,8 +13,12 @@ class SchemaMismatchError(ProcurelensError):
     """An input lacks a declared column or holds it with another type."""
 
 
+class OutputConflictError(ProcurelensError):
+    """Writing an output would destroy something that is not an earlier version of it."""
+
+
 class ConfigurationError(ProcurelensError):
-    """The Spark session or its catalog is not set up in a way that the job can safely run in."""
+    """The Spark session lacks a setting that the job cannot run without."""
 
 
 class TooManyValuesError(ProcurelensError):

@@ -13,6 +13,7 @@ SELECT plant_name,
        is_shortage_risk,
        stock_vs_reorder
 FROM at_risk
+/* Rebalancing drops a dimension's own partitioning, which would keep Spark from splitting a hot key. */
 JOIN (SELECT /*+ REBALANCE */ plant_id, plant_name FROM dim_plants) USING (plant_id)
 JOIN (SELECT /*+ REBALANCE */ product_id, product_name, criticality FROM dim_products) USING (product_id)
 ORDER BY days_of_stock NULLS LAST,

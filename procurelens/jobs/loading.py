@@ -10,12 +10,14 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from procurelens.errors import OutputConflictError
 from procurelens.operators import quality
 from procurelens.operators.joins import union_all
 from procurelens.schema import DIMENSIONS, FACTS, STAR_TABLES, Table
 from procurelens.session import concurrently
 from procurelens.sources import files
 from procurelens.sources.catalog import register_tables
+from procurelens.sources.layout import conform
 from procurelens.sources.literals import literal_table
 from procurelens.sources.scratch import materialize, new_folder
 from procurelens.sources.star import read_as_delivered, store_table
@@ -26,10 +28,10 @@ QUARANTINE = "quarantine"
 def open_sources(spark: SparkSession, data_dir: str, output_dir: str) -> dict[Table, DataFrame]:
     """Open and check all eight inputs before any stored table is replaced."""
     if files.qualified(spark, data_dir) == files.qualified(spark, output_dir):
-        raise ValueError("a load cannot write to the folder that it reads")
+        raise OutputConflictError("a load cannot write to the folder that it reads")
 
     def open_source(table: Table) -> DataFrame:
-        return quality.conform(read_as_delivered(spark, data_dir, table), table)
+        return conform(read_as_delivered(spark, data_dir, table), table)
 
     return dict(zip(STAR_TABLES, concurrently(spark, *[partial(open_source, table) for table in STAR_TABLES])))
 

@@ -18,7 +18,6 @@ from procurelens.ml.split import TEST
 from procurelens.operators import disruptions, profiles, reporting, scoring, thresholds
 from procurelens.operators.joins import lookup
 from procurelens.operators.thresholds import Costs
-from procurelens.plans.risk import baseline_metrics
 from procurelens.session import concurrently
 from procurelens.sources import files
 from procurelens.sources.scratch import materialize, new_folder
@@ -114,7 +113,7 @@ def publish_bi_dataset(spark: SparkSession, data_dir: str, output_dir: str | Non
     star = read_star(spark, data_dir)
     scored = materialize(scoring.baseline_scores(star.orders, star.scorecards))
     policy = thresholds.alert_policy(thresholds.threshold_sweep(scored))
-    metrics = baseline_metrics(scored, star)
+    metrics = reporting.baseline_metrics(scored, star.suppliers, star.disruptions)
     tables = write_bi_tables(star, scored, metrics, policy, output_dir or new_folder(spark, "bi"))
     fact = lookup(tables[SCORED_FACT], tables["dim_risk_level"], "risk_level")
     return lookup(fact, tables["dim_suppliers"].select("supplier_id", "avg_risk", "late_rate"), "supplier_id").select(
@@ -135,7 +134,8 @@ def publish_dashboard_document(spark: SparkSession, data_dir: str, output_dir: s
     star = read_star(spark, data_dir)
     scored = materialize(scoring.baseline_scores(star.orders, star.scorecards))
     sweep = materialize(thresholds.threshold_sweep(scored))
-    metrics, policy = baseline_metrics(scored, star), thresholds.alert_policy(sweep)
+    policy = thresholds.alert_policy(sweep)
+    metrics = reporting.baseline_metrics(scored, star.suppliers, star.disruptions)
     document = write_dashboard(star, scored, metrics, sweep, policy, output_dir or new_folder(spark, "dashboard"))
     return reporting.dashboard_entries(document)
 

@@ -10,7 +10,10 @@ from procurelens.operators.ordering import with_position
 
 
 def date_dimension(orders: DataFrame) -> DataFrame:
-    """One row for every day from the first to the last order date, with its calendar and ISO 8601 periods."""
+    """One row for every day from the first to the last order date, with its calendar and ISO 8601 periods.
+
+    One task lists the days; the calendar bounds their number.
+    """
     day = F.col("calendar_date")
     return (
         orders.agg(F.sequence(F.min("order_date"), F.max("order_date")).alias("days"))

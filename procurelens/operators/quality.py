@@ -1,4 +1,4 @@
-"""Checks of a table against its declaration: layout, required values, lengths, value rules, keys and references.
+"""Checks of a table against its declaration: required values, lengths, value rules, keys, references and dates.
 
 Each kind of check comes as a summary and as the offending rows themselves. Nothing is repaired.
 """
@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from procurelens.errors import SchemaMismatchError
 from procurelens.operators.joins import lookup, union_all
 from procurelens.schema import DISRUPTIONS, ORDERS, Field, Table
 from procurelens.sources.literals import literal_table
@@ -31,36 +30,6 @@ _DATE_RULES = {
 DATED_TABLES = tuple(_DATE_RULES)
 
 
-def apply_defaults(frame: DataFrame, table: Table) -> DataFrame:
-    """Add the columns that `frame` omits and that have a default or are optional. Explicit nulls stay null."""
-    return frame.withColumns(
-        {
-            column.name: F.lit(column.default).cast(column.data_type)
-            for column in table.fields
-            if column.name not in frame.columns and (column.default is not None or not column.required)
-        }
-    )
-
-
-def require_layout(frame: DataFrame, table: Table) -> DataFrame:
-    """The declared columns in their declared order; fails, naming each one, if any is absent or of another type."""
-    actual = {column.name: column.dataType for column in frame.schema}
-    problems = [
-        f"{column.name} is {actual[column.name].simpleString() if column.name in actual else 'absent'}, "
-        f"expected {column.data_type.simpleString()}"
-        for column in table.fields
-        if actual.get(column.name) != column.data_type
-    ]
-    if problems:
-        raise SchemaMismatchError(f"{table.name}: " + "; ".join(problems))
-    return frame.selectExpr(*table.columns)
-
-
-def conform(frame: DataFrame, table: Table) -> DataFrame:
-    """Fill omitted columns, then insist on the declared layout."""
-    return require_layout(apply_defaults(frame, table), table)
-
-
 def _too_long(column: Field) -> str:
     return f"length({column.name}) > {column.length}" if column.length else "false"
 

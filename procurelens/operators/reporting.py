@@ -63,11 +63,11 @@ def portfolio_metrics(scored: DataFrame, suppliers: DataFrame, disruptions: Data
     return attach(of_orders, suppliers.agg(F.count("*").alias("suppliers")), of_disruptions)
 
 
-def overall_auc(scored: DataFrame) -> DataFrame:
-    """`model_auc` over all orders. That is fair only for scores which were not fitted to these orders' labels."""
+def baseline_metrics(scored: DataFrame, suppliers: DataFrame, disruptions: DataFrame) -> DataFrame:
+    """`portfolio_metrics` with a `model_auc` over all orders, which is fair only for scores not fitted to them."""
     scores = ["late_probability"]
-    metrics = evaluation.ranking_metrics(evaluation.score_cuts(scored, scores), scores)
-    return metrics.select(F.col("roc_auc").alias("model_auc"))
+    ranking = evaluation.ranking_metrics(evaluation.score_cuts(scored, scores), scores)
+    return attach(portfolio_metrics(scored, suppliers, disruptions), ranking.selectExpr("roc_auc AS model_auc"))
 
 
 def _kpi_cards() -> Column:

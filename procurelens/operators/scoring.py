@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,8 @@ from procurelens.operators.features import label_late
 from procurelens.operators.joins import lookup, measured
 from procurelens.sources.literals import literal_table
 
+Extent = tuple[float, float] | tuple[Decimal, Decimal]
+
 
 class RiskLevel(NamedTuple):
     """A level holds the scores above `score_min`, up to and including `score_max`."""
@@ -93,16 +96,18 @@ def baseline_scores(orders: DataFrame, scorecards: DataFrame) -> DataFrame:
     return with_risk(baseline_signals(orders, scorecards), extent).select(*SCORED_COLUMNS)
 
 
-def anomaly_extent(signals: DataFrame) -> tuple[float, float]:
-    """The lowest and highest `anomaly_score`."""
+def anomaly_extent(signals: DataFrame) -> Extent:
+    """The lowest and highest `anomaly_score`. Decimals stay decimals, so that differences from them are exact."""
     lowest, highest = signals.agg(F.min("anomaly_score"), F.max("anomaly_score")).first()
-    return float(lowest or 0), float(highest or 0)
+    return lowest or 0, highest or 0
 
 
-def normalized_anomaly(score: Column, extent: tuple[float, float]) -> Column:
+def normalized_anomaly(score: Column, extent: Extent) -> Column:
     """The score scaled to 0..100 over `extent`; 0 if all scores are equal."""
     lowest, highest = extent
-    return or_zero(rounded(F.try_divide(100 * (score - lowest), F.lit(highest - lowest)), 2, Ties.EVEN))
+    if lowest == highest:
+        return F.lit(0.0)
+    return rounded(100 * (score - lowest).cast("double") / float(highest - lowest), 2, Ties.EVEN)
 
 
 def composite_risk(probability: Column, anomaly: Column, weights: tuple[float, float] = (0.7, 0.3)) -> Column:
@@ -116,7 +121,7 @@ def risk_level(score: Column, levels: Sequence[RiskLevel] = RISK_LEVELS) -> Colu
 
 
 def with_risk(
-    signals: DataFrame, extent: tuple[float, float], weights: tuple[float, float] = (0.7, 0.3), threshold: float = 0.5
+    signals: DataFrame, extent: Extent, weights: tuple[float, float] = (0.7, 0.3), threshold: float = 0.5
 ) -> DataFrame:
     """Turn `late_probability` and `anomaly_score` into the normalized anomaly, risk score, level and prediction."""
     probability = F.col("late_probability")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from procurelens.operators import measures, reporting, scoring, thresholds
-from procurelens.operators.joins import attach
 from procurelens.sources.scratch import materialize
 from procurelens.sources.star import Star, read_star
 
@@ -14,11 +13,6 @@ def _scored(star: Star) -> DataFrame:
     return scoring.baseline_scores(star.orders, star.scorecards)
 
 
-def baseline_metrics(scored: DataFrame, star: Star) -> DataFrame:
-    """The portfolio metrics with the baseline's ROC area as `model_auc`."""
-    return attach(reporting.portfolio_metrics(scored, star.suppliers, star.disruptions), reporting.overall_auc(scored))
-
-
 def order_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with its late probability, normalized anomaly score, risk score, risk level and prediction."""
     return _scored(read_star(spark, data_dir))
@@ -65,7 +59,7 @@ def kpi_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     star = read_star(spark, data_dir)
     scored = materialize(_scored(star).select("late_probability", "risk_level", "is_late"))
     policy = thresholds.alert_policy(thresholds.threshold_sweep(scored))
-    return reporting.kpi_measures(baseline_metrics(scored, star), policy)
+    return reporting.kpi_measures(reporting.baseline_metrics(scored, star.suppliers, star.disruptions), policy)
 
 
 def supplier_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

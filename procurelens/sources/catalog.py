@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from procurelens.errors import ConfigurationError
+from procurelens.errors import OutputConflictError
 from procurelens.schema import STAR_TABLES
 from procurelens.sources import files
 from procurelens.sources.star import Star, locate
@@ -25,7 +25,7 @@ def register_tables(spark: SparkSession, data_dir: str, database: str | None = N
     names = {table: f"{database or spark.catalog.currentDatabase()}.{table.name}" for table in STAR_TABLES}
     for name in names.values():
         if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
-            raise ConfigurationError(f"{name} is a managed table; drop it yourself or name another database")
+            raise OutputConflictError(f"{name} is a managed table; drop it yourself or name another database")
     for table, name in names.items():
         if database is None:
             # A session view of the same name would hide the new table.

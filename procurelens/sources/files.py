@@ -5,7 +5,9 @@ Writers take a folder and a dataset name and replace only that dataset, so nothi
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Sequence
 from contextlib import closing
 from typing import NamedTuple
 
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from procurelens.errors import MissingInputError
+from procurelens.errors import MissingInputError, OutputConflictError
 
 # RFC 4180: quotes are doubled, backslashes and edge spaces are data. Null is an empty field, empty text is "".
 _CSV_DIALECT = {
@@ -88,10 +90,26 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, child(path, "_SUCCESS"))
 
 
+def _matching(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
+    file_system, location = resolve(spark, pattern)
+    return file_system.globStatus(location) or []
+
+
 def complete_children(spark: SparkSession, folder: str) -> list[str]:
     """The names of the committed datasets directly inside `folder`."""
-    file_system, pattern = resolve(spark, child(folder, "*", "_SUCCESS"))
-    return sorted(status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or [])
+    return sorted(status.getPath().getParent().getName() for status in _matching(spark, child(folder, "*", "_SUCCESS")))
+
+
+def _replaceable(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of the dataset `name`, provided that it is unused or holds only files of an earlier Spark write."""
+    if not re.fullmatch(r"\w[\w.-]*", name):
+        raise OutputConflictError(f"{name!r} is not the name of a dataset")
+    path = child(folder, name)
+    if exists(spark, path):
+        entries, written = (len(_matching(spark, child(path, pattern))) for pattern in ("*", "{part-*,_*,.*}"))
+        if not is_folder(spark, path) or entries != written:
+            raise OutputConflictError(f"{path} was not written by Spark, so it is not replaced")
+    return path
 
 
 def require_complete(spark: SparkSession, path: str, produced_by: str) -> str:
@@ -120,7 +138,7 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
 
 def write_csv(frame: DataFrame, folder: str, name: str) -> str:
     """Replace the headered CSV dataset `name` and return its path."""
-    path = child(folder, name)
+    path = _replaceable(frame.sparkSession, folder, name)
     frame.write.mode("overwrite").options(**_CSV_DIALECT).csv(path)
     return path
 
@@ -137,20 +155,20 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str | None =
 
 def publish_json(document: DataFrame, folder: str, name: str) -> DataFrame:
     """Replace the JSON document `name` with the one row of `document` and return what it now holds."""
-    path = child(folder, name)
+    path = _replaceable(document.sparkSession, folder, name)
     document.coalesce(1).write.mode("overwrite").json(path, ignoreNullFields=False)
     return read_json(document.sparkSession, path, document.schema)
 
 
 def publish_parquet(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Replace the Parquet dataset `name` and return what it now holds."""
-    path = child(folder, name)
+    path = _replaceable(frame.sparkSession, folder, name)
     frame.write.mode("overwrite").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def write_text(spark: SparkSession, text: str, folder: str, name: str) -> str:
     """Replace the one-file text dataset `name` and return its path."""
-    path = child(folder, name)
+    path = _replaceable(spark, folder, name)
     spark.range(1, numPartitions=1).select(F.lit(text)).write.mode("overwrite").text(path)
     return path

@@ -10,9 +10,9 @@ from pyspark.sql.types import StructField, StructType
 from procurelens import schema
 from procurelens.errors import MissingInputError
 from procurelens.functions.text import snake_case
-from procurelens.operators.quality import conform, require_layout
 from procurelens.schema import Table
 from procurelens.sources import files
+from procurelens.sources.layout import conform, require_layout
 
 # Left in a stored table that has no whole-row repeats. It holds the number of files, so adding one voids it.
 _CLEAN_MARKER = "_DEDUPLICATED"

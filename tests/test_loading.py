@@ -10,14 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from procurelens import schema
-from procurelens.errors import ConfigurationError, MissingInputError, SchemaMismatchError
+from procurelens.errors import ConfigurationError, MissingInputError, OutputConflictError, SchemaMismatchError
 from procurelens.jobs import audits
 from procurelens.jobs.loading import create_star_schema, load_star_schema, validated_star_load
-from procurelens.operators import quality
 from procurelens.plans.profiles import late_by_year
 from procurelens.plans.suppliers import supplier_late_ranking
 from procurelens.schema import DISRUPTIONS, NETWORK, ORDERS, STAR_TABLES, SUPPLIERS
 from procurelens.sources import files
+from procurelens.sources.layout import conform
 from procurelens.sources.literals import literal_table
 from procurelens.sources.scratch import materialize, shared_folder
 from procurelens.sources.star import read_as_delivered, read_star
@@ -58,6 +58,17 @@ def test_every_text_survives_csv(spark, tmp_path):
     assert_same_rows(rows_of(files.publish_csv(frame, str(tmp_path), "texts")), rows)
 
 
+@pytest.mark.parametrize("name", ["", "..", "a/..", "notes", "notes.txt"])
+def test_only_a_named_dataset_of_sparks_own_files_is_ever_replaced(spark, tmp_path, name):
+    theirs = [tmp_path / "out" / "notes.txt", tmp_path / "out" / "notes" / "plan.txt"]
+    theirs[1].parent.mkdir(parents=True)
+    for path in theirs:
+        path.write_text("not ours")
+    with pytest.raises(OutputConflictError):
+        files.publish_parquet(spark.range(1), str(tmp_path / "out"), name)
+    assert all(path.exists() for path in theirs)
+
+
 def test_plain_files_from_other_tools_are_read(spark, tmp_path):
     (tmp_path / "windows.csv").write_bytes(b'\xef\xbb\xbfname,price\r\n"a, b",1.5\r\nNA,\r\n')
     frame = files.read_csv(spark, str(tmp_path / "windows.csv"))
@@ -90,7 +101,7 @@ def test_csv_columns_may_be_reordered_respelt_or_left_to_their_defaults(spark, t
 def test_a_load_does_not_drop_a_managed_table(spark, empty_dir):
     spark.sql("CREATE DATABASE IF NOT EXISTS theirs")
     spark.range(3).write.saveAsTable("theirs.dim_plants")
-    with pytest.raises(ConfigurationError, match="theirs.dim_plants is a managed table"):
+    with pytest.raises(OutputConflictError, match="theirs.dim_plants is a managed table"):
         load_star_schema(spark, empty_dir, database="theirs")
     assert spark.table("theirs.dim_plants").count() == 3
 
@@ -118,7 +129,7 @@ def test_loading_empty_tables(spark, empty_dir):
 
 
 def test_a_load_refuses_to_overwrite_its_input(spark, empty_dir):
-    with pytest.raises(ValueError, match="folder that it reads"):
+    with pytest.raises(OutputConflictError, match="folder that it reads"):
         load_star_schema(spark, empty_dir, f"{empty_dir}/")
 
 
@@ -189,7 +200,7 @@ def test_the_declared_rules_are_complete():
 
 def test_defaults_fill_omitted_columns_and_never_nulls(spark):
     delivered = frame_of(spark, DISRUPTIONS, [{}]).drop("financial_loss_usd", "is_resolved", "end_date")
-    conformed = quality.conform(delivered, DISRUPTIONS)
+    conformed = conform(delivered, DISRUPTIONS)
     assert conformed.columns == DISRUPTIONS.columns
     assert rows_of(conformed, "financial_loss_usd", "is_resolved", "alternative_supplier_activated") == [(0, "N", None)]
 

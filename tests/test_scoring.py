@@ -84,6 +84,13 @@ def test_constant_anomaly_scores_and_unknown_suppliers(spark):
     assert column_of(scoring.supplier_risk(result, late_rate_digits=1), "late_rate") == [33.3]
 
 
+def test_halves_are_found_in_a_narrow_range_far_from_zero(spark):
+    orders = frame_of(spark, ORDERS, [{"defect_rate_pct": f"999.{cents:02d}"} for cents in range(33)])
+    result = scoring.baseline_scores(orders, frame_of(spark, SCORECARDS)).orderBy("defect_rate_pct")
+    expected = [float(round(Decimal(100 * cents) / 32, 2)) for cents in range(33)]
+    assert column_of(result, "anomaly_score_norm") == expected
+
+
 def test_measures_by_one_attribute_equal_that_slicing(spark, awkward_dir):
     star = read_star(spark, awkward_dir)
     orders = scoring.baseline_scores(star.orders, star.scorecards)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import importlib
 import importlib.util
 import re
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -33,6 +34,10 @@ def _compare(spark, name, data_dir, settings):
     session = spark.newSession()
     for key, value in settings.items():
         session.conf.set(key, value)
+    # Loads declare tables, so comparisons that run at the same time each get a database.
+    database = f"test_{uuid.uuid4().hex}"
+    session.sql(f"CREATE DATABASE {database}")
+    session.catalog.setCurrentDatabase(database)
     result = QUERIES[name](session, data_dir)
     assert_matches_sql(result, data_dir, STATEMENTS[name])
     assert not re.search("|".join([ALL_PAIRS, PYTHON_PER_ROW, WINDOW_OVER_EVERYTHING]), final_plan(result))

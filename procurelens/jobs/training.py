@@ -66,6 +66,35 @@ def _model_figures(confusion: DataFrame, cuts: DataFrame) -> DataFrame:
     return attach(confusion.withColumns(verdicts), ranking)
 
 
+def _write_model(model: RiskModel, output_dir: str) -> None:
+    model.save(files.child(output_dir, MODEL))
+    importance = feature_importance(model.classifier, model.feature_names)
+    files.publish_parquet(importance.coalesce(1), output_dir, FEATURE_IMPORTANCE)
+
+
+def _write_scores(star: Star, predictions: DataFrame, output_dir: str) -> DataFrame:
+    """Write the scored orders and what is derived from them, and return the scored orders."""
+    spark = predictions.sparkSession
+    signals = materialize(predictions.select(*scoring.ORDER_FACTS, *_SIGNALS, "is_late", "split"))
+    held_out = _held_out(signals)
+
+    def write_scored_orders() -> DataFrame:
+        rated = scoring.with_risk(signals, scoring.anomaly_extent(signals))
+        return files.publish_parquet(rated.select(*scoring.SCORED_COLUMNS, "split"), output_dir, SCORED_ORDERS)
+
+    scored, cuts = concurrently(spark, write_scored_orders, lambda: evaluation.score_cuts(held_out, _SIGNALS))
+    portfolio = reporting.portfolio_metrics(scored, star.suppliers, star.disruptions)
+    metrics = attach(portfolio, _model_figures(_majority_vote(held_out), cuts))
+    ranking = scoring.supplier_risk_ranking(scored, star.suppliers, star.scorecards, star.disruptions)
+    concurrently(
+        spark,
+        lambda: files.publish_json(metrics.withColumn("model_auc", F.col("rf_auc")), output_dir, METRICS),
+        lambda: files.write_csv(scoring.top_risk_orders(scored), output_dir, "top_risk_orders"),
+        lambda: files.write_csv(ranking, output_dir, SUPPLIER_RANKING),
+    )
+    return scored
+
+
 def train_and_score_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TrainingSettings = TrainingSettings()
 ) -> DataFrame:
@@ -77,26 +106,9 @@ def train_and_score_orders(
     output_dir = output_dir or new_folder(spark, "training")
     star = read_star(spark, data_dir)
     examples, model = _train(star, settings)
-    signals = materialize(model.predict(examples).select(*scoring.ORDER_FACTS, *_SIGNALS, "is_late", "split"))
-    scored = scoring.with_risk(signals, scoring.anomaly_extent(signals)).select(*scoring.SCORED_COLUMNS, "split")
-    scored = files.publish_parquet(scored, output_dir, SCORED_ORDERS)
-
-    def write_metrics() -> None:
-        held_out = _held_out(signals)
-        figures = _model_figures(_majority_vote(held_out), evaluation.score_cuts(held_out, _SIGNALS))
-        metrics = attach(reporting.portfolio_metrics(scored, star.suppliers, star.disruptions), figures)
-        files.publish_json(metrics.withColumn("model_auc", F.col("rf_auc")), output_dir, METRICS)
-
-    ranking = scoring.supplier_risk_ranking(scored, star.suppliers, star.scorecards, star.disruptions)
-    concurrently(
-        spark,
-        write_metrics,
-        lambda: model.save(files.child(output_dir, MODEL)),
-        lambda: files.write_csv(scoring.top_risk_orders(scored), output_dir, "top_risk_orders"),
-        lambda: files.write_csv(ranking, output_dir, SUPPLIER_RANKING),
-        lambda: files.publish_parquet(
-            feature_importance(model.classifier, model.feature_names).coalesce(1), output_dir, FEATURE_IMPORTANCE
-        ),
+    predictions = model.predict(examples)
+    scored, _ = concurrently(
+        spark, lambda: _write_scores(star, predictions, output_dir), lambda: _write_model(model, output_dir)
     )
     return scored
 

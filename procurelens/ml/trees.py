@@ -23,7 +23,7 @@ NODE_FIELDS = {
 
 Tree = dict[str, np.ndarray]
 
-# A sort key packs three parts: the node and tried feature, the rank of the value, and the row's draws and label.
+# A sort key packs three parts: the row's node, the rank of its value, and its tag: twice its draws plus its label.
 _RANK_BITS, _TAG_BITS = 32, 8
 _BLOCK_ROWS, _BLOCK_TREES = 512, 24
 
@@ -55,52 +55,53 @@ def rank_values(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ranks, np.concatenate(values)
 
 
-def _sorted_runs(tried_ranks: np.ndarray, node: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Sort one level's rows into a run per node and tried feature; return each entry's run, rank and tag."""
-    slots, run_shift = len(tried_ranks), _RANK_BITS + _TAG_BITS
-    keys = np.left_shift(tried_ranks, _TAG_BITS, dtype=np.int64)
-    keys += ((node * slots) << run_shift) + tags
-    keys += np.arange(slots)[:, None] << run_shift
-    keys = keys.ravel()
-    keys.sort()
-    return keys >> run_shift, (keys >> _TAG_BITS).astype(np.uint32), keys.astype(np.uint8)
-
-
 def _gini(on_time: np.ndarray, late: np.ndarray) -> np.ndarray:
     """The Gini impurity of two class weights, times their sum."""
     return 2 * on_time * late / (on_time + late)
 
 
-def _best_splits(
-    tried_ranks: np.ndarray, node: np.ndarray, tags: np.ndarray, counts: np.ndarray, class_weights: Sequence[float]
-) -> tuple[np.ndarray, ...]:
-    """Search all nodes of one level for their best split at once.
+def _best_cuts(
+    ranks: np.ndarray, node_and_tag: np.ndarray, counts: np.ndarray, class_weights: Sequence[float]
+) -> np.ndarray:
+    """Search all nodes of one level for their best cut in one feature each, with a single sort.
 
-    `tried_ranks` holds, per slot, each row's rank in the feature tried at its node. A row's tag is twice its draws
-    plus its label, and `counts` holds each node's draws per class. Returns the nodes that can be split and, for
-    each, the best slot, the ranks on both sides of the cut and the decrease in impurity.
+    `ranks` holds each row's rank in the feature tried at its node, and `counts` each node's draws per class.
+    Returns three rows with a column per node: the impurity after the cut, infinite if the feature is constant
+    there, and the ranks on both sides of the cut.
     """
-    slots = len(tried_ranks)
-    runs, ranks, tags = _sorted_runs(tried_ranks, node, tags)
-    cuts = np.flatnonzero((runs[1:] == runs[:-1]) & (ranks[1:] != ranks[:-1]))
-    run = runs[cuts]
+    keys = np.left_shift(ranks, _TAG_BITS, dtype=np.int64) + node_and_tag
+    keys.sort()
+    node, ranks, tags = keys >> (_RANK_BITS + _TAG_BITS), (keys >> _TAG_BITS).astype(np.uint32), keys.astype(np.uint8)
+    cuts = np.flatnonzero((node[1:] == node[:-1]) & (ranks[1:] != ranks[:-1]))
+    owner = node[cuts]
 
     left, right = [], []
     for label, weight in enumerate(class_weights):
-        in_run = np.repeat(counts[label], slots)
-        before_run = np.cumsum(in_run) - in_run
-        through_cut = np.cumsum((tags >> 1) * ((tags & 1) == label), dtype=np.int64)[cuts] - before_run[run]
-        left.append(through_cut * weight)
-        right.append((in_run[run] - through_cut) * weight)
-    impurity, owner = _gini(*left) + _gini(*right), run // slots
-
-    lowest = np.full(counts.shape[1], np.inf)
-    np.minimum.at(lowest, owner, impurity)
-    tied = np.flatnonzero(impurity == lowest[owner])
-    nodes, first = np.unique(owner[tied], return_index=True)
-    best = cuts[tied[first]]
-    gain = _gini(counts[0, nodes] * class_weights[0], counts[1, nodes] * class_weights[1]) - lowest[nodes]
-    return nodes, runs[best] % slots, ranks[best], ranks[best + 1], np.maximum(gain, 0)
+        through_cut = np.cumsum((tags >> 1) * ((tags & 1) == label), dtype=np.int32)[cuts]
+        after_cut = np.cumsum(counts[label])[owner] - through_cut
+        left.append((counts[label][owner] - after_cut) * weight)
+        right.append(after_cut * weight)
+    impurity = _gini(*left) + _gini(*right)
+
+    best = np.full((3, counts.shape[1]), np.inf)
+    np.minimum.at(best[0], owner, impurity)
+    winners = cuts[impurity == best[0][owner]]
+    np.minimum.at(best[1], node[winners], ranks[winners].astype(np.float64))
+    np.minimum.at(best[2], node[winners], ranks[winners + 1].astype(np.float64))
+    return best
+
+
+def _best_splits(cuts: np.ndarray, counts: np.ndarray, class_weights: Sequence[float]) -> tuple[np.ndarray, ...]:
+    """Choose among the `_best_cuts` of all tries.
+
+    Returns the nodes that can be split and, for each, the best try, the ranks on both sides of its cut and the
+    decrease in impurity.
+    """
+    nodes = np.flatnonzero(np.isfinite(cuts[:, 0]).any(axis=0))
+    best_try = cuts[:, 0, nodes].argmin(axis=0)
+    after, low, high = cuts[best_try, :, nodes].T
+    before = _gini(counts[0, nodes] * class_weights[0], counts[1, nodes] * class_weights[1])
+    return nodes, best_try, low.astype(int), high.astype(int), np.maximum(before - after, 0)
 
 
 def _rows_of(chosen: np.ndarray, breadth: int, rows: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -143,12 +144,16 @@ def grow_classification_tree(
 
         rows, node = _rows_of(mixed, breadth, rows, node)
         tried = rng.random((len(mixed), width)).argsort(axis=1)[:, : max(1, int(width**0.5))]
-        tried_ranks = _pick(ranks, tried.T.take(node, axis=1) + rows * width)
-        tags = 2 * draws[rows] + labels[rows]
-        split, slot, low, high, gain = _best_splits(tried_ranks, node, tags, counts[:, mixed], class_weights)
+        node_and_tag = (node << (_RANK_BITS + _TAG_BITS)) + 2 * draws[rows] + labels[rows]
+        counts, cells = counts[:, mixed], rows * width
+        cuts = [
+            _best_cuts(_pick(ranks, cells + _pick(features, node)), node_and_tag, counts, class_weights)
+            for features in tried.T
+        ]
+        split, best_try, low, high, gain = _best_splits(np.stack(cuts), counts, class_weights)
 
         first, breadth = first + breadth, 2 * len(split)
-        parents, feature, middle = mixed[split], tried[split, slot], (values[low] + values[high]) / 2
+        parents, feature, middle = mixed[split], tried[split, best_try], (values[low] + values[high]) / 2
         level["feature"][parents] = feature
         level["threshold"][parents] = np.where(middle < values[high], middle, values[low])
         level["left"][parents] = first + np.arange(0, breadth, 2)

@@ -96,7 +96,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each `node` with the lowest id of its undirected `component` and the component's `size`.
 
     Alternates large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond",
-    2014), which shortens a chain by half or more per pass and never adds edges.
+    2014), which takes O(log^2 n) passes however long the chains are, and never adds edges.
     """
     edges = edges.where(F.col("source") != F.col("target"))
     stars = materialize(

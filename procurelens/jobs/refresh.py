@@ -11,7 +11,7 @@ from itertools import dropwhile
 from pyspark.sql import DataFrame, SparkSession
 
 from procurelens.jobs import exports, loading, publishing, training
-from procurelens.ml.risk_model import TrainingSettings
+from procurelens.ml.risk_model import MANIFEST, TrainingSettings
 from procurelens.operators.joins import attach
 from procurelens.operators.thresholds import Costs, policy_figures
 from procurelens.schema import STAR_TABLES
@@ -22,10 +22,15 @@ from procurelens.sources.star import locate, read_star, store_table
 
 _CLEAN = "clean"
 
-# The stages in order, each with the datasets that later stages, the summary and the dashboard take from it.
+# The stages in order, each with its main datasets. A stage whose datasets are gone is not finished.
 _HANDOVERS = {
     "clean": [files.child(_CLEAN, f"{table.name}.parquet") for table in STAR_TABLES],
-    "train": [training.SCORED_ORDERS, training.METRICS, training.FEATURE_IMPORTANCE],
+    "train": [
+        files.child(training.MODEL, MANIFEST),
+        training.SCORED_ORDERS,
+        training.METRICS,
+        training.FEATURE_IMPORTANCE,
+    ],
     "tune": [publishing.SWEEP, publishing.POLICY],
     "publish": [publishing.DASHBOARD, files.child(publishing.BI_FOLDER, publishing.SCORED_FACT)],
     "export": [files.child(exports.SQL_FOLDER, exports.INVENTORY_KPIS)],

@@ -22,7 +22,8 @@ from procurelens.sources.literals import literal_table
 from procurelens.sources.scratch import materialize
 from procurelens.sources.star import Star
 
-_MANIFEST, _CLASSIFIER, _DETECTOR = "manifest", "late_classifier", "isolation_forest"
+MANIFEST = "manifest"
+_CLASSIFIER, _DETECTOR = "late_classifier", "isolation_forest"
 _MANIFEST_SCHEMA = """
     features array<string>,
     numeric array<string>,
@@ -137,7 +138,7 @@ class RiskModel:
             [self.classifier.checksum, self.detector.checksum],
         )
         spark = self.classifier.table.sparkSession
-        files.publish_json(literal_table(spark, [manifest], _MANIFEST_SCHEMA), folder, _MANIFEST)
+        files.publish_json(literal_table(spark, [manifest], _MANIFEST_SCHEMA), folder, MANIFEST)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> RiskModel:
@@ -146,7 +147,7 @@ class RiskModel:
         def part(name: str) -> str:
             return files.require_complete(spark, files.child(folder, name), "the training job")
 
-        saved = files.read_json(spark, part(_MANIFEST), _MANIFEST_SCHEMA).first()
+        saved = files.read_json(spark, part(MANIFEST), _MANIFEST_SCHEMA).first()
         forests = [Forest(spark.read.schema(TREE_SCHEMA).parquet(part(name))) for name in (_CLASSIFIER, _DETECTOR)]
         if [forest.checksum for forest in forests] != saved.forest_checksums:
             raise MissingInputError(f"the forests in {folder} do not belong to its manifest; train the model again")

@@ -39,9 +39,9 @@ scores AS (
     FROM (SELECT is_late, defect_rate_pct::DECIMAL(18,2) AS defect_rate_pct, total_value_usd FROM po)
     UNPIVOT (cut FOR score_name IN (defect_rate_pct, total_value_usd))),
 ranked AS (
-    SELECT *, ({_LATE} OVER downwards) AS tp, ({_ON_TIME} OVER downwards) AS fp,
-           ({_LATE} OVER whole) AS positives, ({_ON_TIME} OVER whole) AS negatives,
-           ({_ON_TIME} OVER (PARTITION BY score_name, cut)) AS tied
+    SELECT *, (sum(is_late) OVER downwards)::BIGINT AS tp, (sum(1 - is_late) OVER downwards)::BIGINT AS fp,
+           sum(is_late) OVER whole AS positives, sum(1 - is_late) OVER whole AS negatives,
+           sum(1 - is_late) OVER (PARTITION BY score_name, cut) AS tied
     FROM scores WINDOW whole AS (PARTITION BY score_name), downwards AS (PARTITION BY score_name ORDER BY cut DESC))"""
 
 ROC_POINTS_SQL = f"""{_CUTS}

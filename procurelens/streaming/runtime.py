@@ -13,6 +13,7 @@ from procurelens.errors import MissingInputError
 from procurelens.schema import Table
 from procurelens.sources import files
 from procurelens.sources.keyed_table import KeyedTable
+from procurelens.sources.scratch import is_single_machine
 
 _ON_DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -76,7 +77,11 @@ def _run(spark: SparkSession, writer: DataStreamWriter, output_dir: str, name: s
     session has chosen a state store, it is kept in RocksDB, on disk, and not in the executors' heaps.
     """
     writer = writer.trigger(**settings.trigger)
-    borrowed = {key: value for key, value in _ON_DISK_STATE.items() if spark.conf.get(key, None) is None}
+    defaults = dict(_ON_DISK_STATE)
+    if is_single_machine(spark.sparkContext.master):
+        # Each shuffle partition gets state stores of its own, and Spark's default of 200 swamps one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    borrowed = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in borrowed.items():
         spark.conf.set(key, value)
     try:

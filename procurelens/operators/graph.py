@@ -1,7 +1,8 @@
 """Iterative graph algorithms as joins and aggregations. Edges have `source` and `target`, nodes have `node`.
 
 Messages to a hub are combined map-side, and joins on a hub are split (see `joins.lookup`). Intermediate results are
-stored in the shared folder, so a lost executor never restarts an algorithm from its beginning.
+stored in the shared folder, so a lost executor never restarts an algorithm from its beginning, and each pass frees
+the one before it.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from procurelens.functions.exact import or_zero
 from procurelens.operators.joins import attach, fits_broadcast, lookup, union_all
-from procurelens.sources.scratch import materialize
+from procurelens.sources.scratch import materialize, supersede
 
 _MAX_STORED_PASSES = 8
 
@@ -56,16 +57,16 @@ def nearest_origins(edges: DataFrame, origins: DataFrame, hops_per_pass: int = 6
             )
         depth += hops_per_pass
         reached.append(materialize(frontier.join(union_all(reached), "node", "left_anti")))
-        frontier = reached[-1].where(F.col("best.hops") == depth)
         if len(reached) > _MAX_STORED_PASSES:
-            reached = [materialize(union_all(reached))]
+            reached = [supersede(union_all(reached), *reached)]
+        frontier = reached[-1].where(F.col("best.hops") == depth)
     return union_all(reached).select("node", "best.*")
 
 
 def _to_lowest_neighbour(edges: DataFrame) -> DataFrame:
     """Add `lowest`, the lowest id among each edge's source and all targets of that source."""
     lowest = edges.groupBy("source").agg(F.least(F.min("target"), "source").alias("lowest"))
-    return lookup(edges, lowest, "source", "inner")
+    return lookup(edges, lowest, "source", "inner", max_salts=1)
 
 
 def _star_steps(edges: DataFrame) -> DataFrame:
@@ -92,8 +93,8 @@ def _is_star_forest(edges: DataFrame) -> bool:
     )
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each `node` with the lowest id of its undirected `component` and the component's `size`.
+def component_members(edges: DataFrame) -> DataFrame:
+    """Each `node` that undirected edges connect to a lower id, with the lowest such id as its `component`.
 
     Alternates large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond",
     2014), which takes O(log^2 n) passes however long the chains are, and never adds edges.
@@ -104,8 +105,13 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _is_star_forest(stars):
-        stars = materialize(_star_steps(stars))
-    members = stars.select(F.col("source").alias("node"), F.col("target").alias("component"))
+        stars = supersede(_star_steps(stars), stars)
+    return stars.select(F.col("source").alias("node"), F.col("target").alias("component"))
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each `node` with the lowest id of its undirected `component` and the component's `size`."""
+    members = component_members(edges)
     sizes = members.groupBy("component").agg(F.count("*").alias("others"))
     labelled = nodes.join(members, "node", "left").withColumn("component", F.coalesce("component", "node"))
     return lookup(labelled, sizes, "component").select("node", "component", (or_zero("others") + 1).alias("size"))
@@ -146,10 +152,11 @@ def page_rank(
     send = _sender(_shares_with_pool(edges, nodes, size, damping))
     pool_id = F.struct(F.lit(None).cast(nodes.schema["node"].dataType).alias("id"))
     masses = nodes.sparkSession.range(1, numPartitions=1).select(pool_id.alias("node"), F.lit(1 / size).alias("mass"))
+    last_pass = masses
     for step in range(1, iterations + 1):
         masses = send(masses).groupBy(F.col("target").alias("node")).agg(F.expr("sum(mass * share) AS mass"))
         if step % steps_per_pass == 0 or step == iterations:
-            masses = materialize(masses)
+            masses = last_pass = supersede(masses, last_pass)
     masses = masses.selectExpr("node.id AS node", "mass")
     pool = masses.where("node IS NULL").agg(F.sum("mass").alias("pool"))
     rank = or_zero("mass") + F.col("pool")

@@ -23,6 +23,11 @@ def _broadcast_limit(table: DataFrame) -> int:
     return table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """How many partitions a shuffle has in the frame's session."""
+    return frame.sparkSession._jconf.numShufflePartitions()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is within the session's size limit for broadcasts."""
     return _estimated_bytes(table) <= _broadcast_limit(table)
@@ -37,7 +42,12 @@ def measured(table: DataFrame) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", min_salts: int = 1
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    min_salts: int = 1,
+    max_salts: int = _MAX_SALTS,
 ) -> DataFrame:
     """Join `rows`, which may have hot keys, to a `table` with one row per key. The table's size decides how.
 
@@ -48,7 +58,8 @@ def lookup(
     Beyond that, adaptive execution splits hot keys. It does so only where both sides come straight from a shuffle
     and no later step relies on the join's partitioning, and neither holds next to an aggregate on the same key. The
     hashed route, as a further join column, gives the join a partitioning of its own. Streams have no adaptive
-    execution and ask for `min_salts` instead.
+    execution and ask for `min_salts` instead. A table about as long as `rows` is not worth copying: give it
+    `max_salts=1`.
     """
     keys = [on] if isinstance(on, str) else list(on)
     key_types = [[dict(side.dtypes)[key] for key in keys] for side in (rows, table)]
@@ -57,7 +68,7 @@ def lookup(
     size = max(_estimated_bytes(table), 1)
     if size <= _broadcast_limit(table):
         return rows.join(F.broadcast(table), keys, how)
-    salts = max(min_salts, min(table.sparkSession._jconf.numShufflePartitions(), _SALTED_COPIES_BYTES // size))
+    salts = max(min_salts, min(max_salts, shuffle_partitions(table), _SALTED_COPIES_BYTES // size))
     salt = F.lit(0)
     copies = table.withColumn("_route", salt)
     if salts > 1:

@@ -5,13 +5,16 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from procurelens.errors import ConfigurationError
 from procurelens.sources.files import child, resolve
 
+_STORED_AT: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def is_single_machine(master: str) -> bool:
     return re.fullmatch(r"local(\[.*\])?", master) is not None
@@ -43,11 +46,30 @@ def write_intermediate(spark: SparkSession, write: Callable[[str], None]) -> str
     return path
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute `frame` once, store it in the shared folder and return the stored table.
 
     This cuts the lineage, so a lost executor costs one re-read. Being Parquet, the result is read column by column
-    and has a measured size, which decides whether it may be broadcast.
+    and has a measured size, which decides whether it may be broadcast. `options` go to the Parquet writer.
     """
     spark = frame.sparkSession
-    return spark.read.schema(frame.schema).parquet(write_intermediate(spark, frame.write.parquet))
+    path = write_intermediate(spark, frame.write.options(**(options or {})).parquet)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    _STORED_AT[stored] = path
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the storage of tables from `materialize` that nothing reads any more. Other frames are left alone."""
+    for frame in frames:
+        if path := _STORED_AT.pop(frame, None):
+            file_system, location = resolve(frame.sparkSession, path)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
+def supersede(frame: DataFrame, *earlier: DataFrame) -> DataFrame:
+    """Store the next state of an iteration, then free the `earlier` ones that it was computed from."""
+    stored = materialize(frame)
+    release(*earlier)
+    return stored

@@ -84,11 +84,6 @@ def list_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
-def list_values(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers in all lists and their offsets. A null list is empty."""
-    return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-
-
 def is_space(data: np.ndarray) -> np.ndarray:
     """Marks ASCII white space: the bytes 0x09 to 0x0D, and 0x20."""
     return (data - np.uint8(0x09) < 5) | (data == 0x20)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procurelens.errors import ProcurelensError
-from procurelens.llm.frames import join_back, row_key, single_spaced, store
+from procurelens.llm.frames import join_back, only_rows, row_key, single_spaced, store
 from procurelens.operators.joins import shuffle_partitions
 
 Fingerprint = Callable[[Column], Column]
@@ -129,6 +129,4 @@ def find_copies(
 
 def drop_copies(docs: DataFrame, compare_texts: bool = True) -> DataFrame:
     """The rows that `find_copies` keeps, unchanged and with all their columns; one of each repeated row."""
-    kept = store(find_copies(docs, compare_texts=compare_texts).where("kept").select("row"))
-    whole = docs.select(row_key(docs).alias("row"), F.struct("*").alias("whole")).dropDuplicates(["row"])
-    return whole.join(kept, "row", "left_semi").select("whole.*")
+    return only_rows(docs, find_copies(docs, compare_texts=compare_texts).where("kept"))

@@ -45,6 +45,17 @@ def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.join(keys, row_key(docs) == keys["row"], "left_anti")
 
 
+def only_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row of `docs`, with all its columns, for each `row_key` in the column `row` of `wanted`."""
+    whole = docs.select(row_key(docs).alias("row"), F.struct("*").alias("whole")).dropDuplicates(["row"])
+    return whole.join(store(wanted.select("row")), "row", "left_semi").select("whole.*")
+
+
+def text_volume(texts: DataFrame) -> int:
+    """The number of bytes in the column `text`."""
+    return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
 def single_spaced(text: Column | str) -> Column:
     """The text with each run of ASCII white space as one space. Lone spaces are not matched, which saves time."""
     return F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")

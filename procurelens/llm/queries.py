@@ -8,8 +8,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.llm import decontamination, exact_dedup, quality
+from procurelens.llm import (
+    bpe,
+    chat,
+    decontamination,
+    exact_dedup,
+    jaccard_join,
+    language_id,
+    quality,
+    substring_dedup,
+    token_files,
+    url_filter,
+)
+from procurelens.llm.frames import single_spaced
+from procurelens.llm.vocabulary import load_vocabulary
+from procurelens.llm.voronoi import JoinSettings
 from procurelens.sources.files import child
+from procurelens.sources.literals import literal_table
+from procurelens.sources.scratch import write_intermediate
+
+END_OF_DOCUMENT_ID = 2
+
+URL_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,6 +47,23 @@ def _in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the group that links with 90 % of their three-word shingles in common put it in."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return jaccard_join.similarity_groups(docs, shingle_words=3, settings=JoinSettings(percent=90)).drop("row")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, what is left without the passages of 13 words or more that an earlier one holds."""
+    cut = substring_dedup.remove_repeats(read_corpus_table(spark, data_dir, "documents"), window=13)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(single_spaced("text")), 256).alias("kept_sha256"))
+
+
+def audit_formatting(conversations: DataFrame) -> DataFrame:
+    """Format conversations, and report for each what can be read back from the result."""
+    return chat.audit(chat.whole_conversations(chat.format_chats(conversations)))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, its group of copies and the one that stays."""
     return exact_dedup.find_copies(read_corpus_table(spark, data_dir, "documents")).drop("row")
@@ -48,3 +91,37 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def token_file_index(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Write all documents as token files, and list each one's place and checksum as read back from them."""
+    docs, vocabulary = read_corpus_table(spark, data_dir, "documents"), load_vocabulary(tokenizer_file)
+    folder = write_intermediate(
+        spark, lambda path: token_files.write_token_files(docs, path, vocabulary, END_OF_DOCUMENT_ID)
+    )
+    written = token_files.read_token_files(spark, folder, packed=True)
+    return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """For every document, digests of its token ids and of the text that they decode to."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return bpe.encode(docs, load_vocabulary(tokenizer_file), decode_again=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every page, whether `URL_RULES` allow it or block it, directly or through an alias."""
+    rules = literal_table(spark, URL_RULES, url_filter.RULE_SCHEMA)
+    return url_filter.judge_pages(read_corpus_table(spark, data_dir, "pages"), rules)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, from a model that has not seen the held-out fifth."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(5, 0)
+    predictions = language_id.identify(docs, language_id.train(docs.where(~held_out)))
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -41,7 +41,7 @@ class ChatTemplate:
     `transitions` maps a state and a role to the next state, and begins with the start state. A role without an entry
     leads to `REJECTED`. A role without markers is written with `other_roles`: its name, `name_end` and its text.
 
-    Inside texts, the n-th `control` string is written as `\\n;` and a backslash as `\;`. Every marker begins with a
+    Inside texts, the n-th `control` string is written as `\\n;` and a backslash as `\\;`. Every marker begins with a
     control string, so no text can forge one.
     """
 
@@ -68,7 +68,7 @@ class ChatTemplate:
 
     @property
     def escapes(self) -> dict[str, str]:
-        return {"\\": "\;", **{text: f"\\{number};" for number, text in enumerate(self.control)}}
+        return {"\\": "\\;", **{text: f"\\{number};" for number, text in enumerate(self.control)}}
 
     @property
     def states(self) -> list[str]:

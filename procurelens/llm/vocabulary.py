@@ -104,6 +104,8 @@ class WordCache:
         spaces = np.flatnonzero(arrays.is_space(data[:-1]))
         is_cut[1:-1] = self._ends_word.take(byte_pairs(data))
         is_cut[spaces] = self._begins_word.take(data[spaces + 1])
+        # What follows the last byte of a text belongs to the next one.
+        is_cut[offsets - 1] = False
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 

@@ -156,11 +156,12 @@ def _divide(members: DataFrame, large: DataFrame, settings: JoinSettings, spanni
         crowd.groupBy("region", "shares", F.pmod(draw, F.lit(settings.pivots)).alias("slot"))
         .agg(F.min_by(F.struct("node", "shingles"), draw).alias("drawn"))
         .select("region", "slot", "drawn.*", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
+        .withColumnRenamed("region", "for_region")
     )
     return (
         crowd.select("region", "node", "shingles", "hub", _share(F.col("shares")).alias("share"))
         .groupBy("region", "share")
-        .cogroup(candidates.groupBy("region", "share"))
+        .cogroup(candidates.groupBy("for_region", "share"))
         .applyInArrow(assign, f"{_MEMBERS}, cell long")
         .withColumns({"parent": F.col("region"), "region": F.xxhash64("region", "cell")})
         .drop("cell")

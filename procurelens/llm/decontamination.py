@@ -11,7 +11,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from procurelens.llm.frames import join_back, row_key, store, without_rows
+from procurelens.llm.frames import row_key, set_apart, store, without_rows
 
 WINDOW_WORDS = 13
 MAX_BROADCAST_BYTES = 256 * 2**20
@@ -130,9 +130,11 @@ def cut_hit_words(docs: DataFrame, findings: DataFrame) -> DataFrame:
     word_and_tail = F.regexp_extract_all(text, F.lit(f"[^{_SEPARATORS}]+[{_SEPARATORS}]*"), 0)
     spared = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), "hit_words")
     rest = F.concat_ws("", F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0), F.transform(spared, lambda at: pieces[at]))
+    suspects, others = set_apart(docs, hits)
     return (
-        join_back(docs.select(row_key(docs).alias("row"), F.struct("*").alias("whole")), hits, "row")
+        suspects.join(hits, "row", "left")
         .withColumn("pieces", F.when(F.col("hit_words").isNotNull(), word_and_tail))
         .select(F.col("whole").withField("text", F.when(pieces.isNull(), text).otherwise(rest)).alias("whole"))
+        .union(others.select("whole"))
         .select("whole.*")
     )

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procurelens.errors import ProcurelensError
-from procurelens.llm.frames import join_back, only_rows, row_key, single_spaced, store
+from procurelens.llm.frames import join_back, keyed_texts, only_kept, set_apart, single_spaced, store
 from procurelens.operators.joins import shuffle_partitions
 
 Fingerprint = Callable[[Column], Column]
@@ -71,14 +71,11 @@ def _tree_merge(rows: DataFrame, fan_in: int, run_entries: int) -> DataFrame:
     return runs.select(F.inline_outer("run"))
 
 
-def _normalised(docs: DataFrame) -> DataFrame:
-    return docs.select(row_key(docs).alias("row"), single_spaced(F.coalesce(docs["text"], F.lit(""))).alias("text"))
-
-
-def _compare_texts(docs: DataFrame, groups: DataFrame, fingerprint: Fingerprint) -> None:
+def _compare_texts(docs: DataFrame, copies: DataFrame) -> None:
     """Raise unless the texts of each group are equal byte for byte. Copies collapse before they are gathered."""
-    texts = _normalised(docs).select(fingerprint(F.col("text")).alias("fingerprint"), "text")
-    variants = join_back(texts, groups.select("fingerprint"), "fingerprint", "left_semi").distinct()
+    suspects, _ = set_apart(docs, copies)
+    text = single_spaced(F.coalesce("whole.text", F.lit("")))
+    variants = suspects.join(copies, "row").select("fingerprint", text).distinct()
     if collisions := variants.groupBy("fingerprint").count().where("count > 1").count():
         raise DigestCollisionError(f"{collisions} fingerprints stand for more than one text")
 
@@ -106,16 +103,17 @@ def find_copies(
     # The serial number only breaks ties between equal rows, and is stored before anything relies on it.
     claim = F.struct(doc_id.isNull().alias("unnamed"), doc_id, F.monotonically_increasing_id().alias("serial"))
     rows = store(
-        _normalised(docs).select(
+        keyed_texts(docs).select(
             "row",
-            fingerprint(F.col("text")).alias("fingerprint"),
+            fingerprint(single_spaced("text")).alias("fingerprint"),
             claim.alias("claim"),
             F.spark_partition_id().alias("holder"),
         )
     )
     groups = store(_tree_merge(rows, fan_in, run_entries).where("copies > 1"))
     if compare_texts:
-        _compare_texts(docs, groups, fingerprint)
+        copies = join_back(rows, groups, "fingerprint", "left_semi").select("row", "fingerprint")
+        _compare_texts(docs, store(copies.distinct()))
     keeper = F.coalesce("keeper", "claim")
     return join_back(rows, groups, "fingerprint").select(
         doc_id,
@@ -129,4 +127,4 @@ def find_copies(
 
 def drop_copies(docs: DataFrame, compare_texts: bool = True) -> DataFrame:
     """The rows that `find_copies` keeps, unchanged and with all their columns; one of each repeated row."""
-    return only_rows(docs, find_copies(docs, compare_texts=compare_texts).where("kept"))
+    return only_kept(docs, find_copies(docs, compare_texts=compare_texts))

@@ -23,6 +23,7 @@ WIDE_ROWS = {
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _DRAWS = 2**52
+_BITMAP_WORDS = 2**21
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
@@ -39,16 +40,42 @@ def row_key(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"].cast("long").alias("doc_id"), F.xxhash64(_text(docs)).alias("text_hash"))
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Each row's `row_key` as `row`, and its `text` with null as empty."""
+    return docs.select(row_key(docs).alias("row"), _text(docs).alias("text"))
+
+
+def set_apart(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of `docs` that may have one of the `row` keys of a stored table, and those that surely do not.
+
+    Both come as their `row` key and the `whole` row. Only the first need to be shuffled to meet the table. They are
+    told apart by a bitmap of id hashes, which is broadcast because it never exceeds `_BITMAP_WORDS` rows. With
+    hundreds of millions of keys it fills up, and more rows are shuffled.
+    """
+    id_hash = F.xxhash64("row.doc_id")
+    word = F.pmod(F.shiftright(id_hash, 6), F.lit(_BITMAP_WORDS)).alias("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), id_hash.bitwiseAND(63).cast("int"))
+    bitmap = store(keys.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+    rows = docs.select(row_key(docs).alias("row"), F.struct("*").alias("whole"))
+    probed = rows.select("*", word).join(F.broadcast(bitmap), "word", "left")
+    is_set = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) != 0
+    return probed.where(is_set).select(*rows.columns), probed.where(~is_set).select(*rows.columns)
+
+
 def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """`docs`, with all its columns, less the rows whose `row_key` is in the column `row` of `unwanted`."""
     keys = store(unwanted.select("row").distinct())
-    return docs.join(keys, row_key(docs) == keys["row"], "left_anti")
+    suspects, others = set_apart(docs, keys)
+    return others.union(suspects.join(keys, "row", "left_anti")).select("whole.*")
 
 
-def only_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One row of `docs`, with all its columns, for each `row_key` in the column `row` of `wanted`."""
-    whole = docs.select(row_key(docs).alias("row"), F.struct("*").alias("whole")).dropDuplicates(["row"])
-    return whole.join(store(wanted.select("row")), "row", "left_semi").select("whole.*")
+def only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row of `docs`, with all its columns, for each `row` key that is `kept`. Every row has a verdict."""
+    by_key = verdicts.groupBy("row").agg(F.max("kept").alias("kept"), F.count("*").alias("repeats"))
+    changes = store(by_key.where("NOT kept OR repeats > 1"))
+    suspects, others = set_apart(docs, changes)
+    spared = suspects.dropDuplicates(["row"]).join(changes.where("NOT kept"), "row", "left_anti")
+    return others.union(spared).select("whole.*")
 
 
 def text_volume(texts: DataFrame) -> int:

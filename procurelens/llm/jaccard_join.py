@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from procurelens.llm import arrays
 from procurelens.llm.census import Inquiry, Question, census, per_key
-from procurelens.llm.frames import id_and_text, join_back, only_rows, row_key, store, text_volume
+from procurelens.llm.frames import join_back, keyed_texts, only_kept, store, text_volume
 from procurelens.llm.voronoi import JoinSettings, join_regions
 from procurelens.operators.graph import component_members
 
@@ -114,8 +114,7 @@ class JaccardJoin(NamedTuple):
 def _join(docs: DataFrame, shingle_words: int, settings: JoinSettings, spanning: bool) -> JaccardJoin:
     if shingle_words < 1 or not 0 < settings.percent <= 100:
         raise ValueError("shingles hold at least one word, and the similarity is a percentage above 0")
-    texts = id_and_text(docs)
-    texts = texts.select(row_key(texts).alias("row"), "text")
+    texts = keyed_texts(docs)
     inquire = partial(_anchored_sets, shingle_words=shingle_words, percent=settings.percent)
     sets = store(census(texts, text_volume(texts), inquire, _DOCUMENT_COUNT, _SETS))
     points = store(
@@ -161,4 +160,4 @@ def similarity_groups(docs: DataFrame, shingle_words: int = 5, settings: JoinSet
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, settings: JoinSettings = NEAR_COPIES) -> DataFrame:
     """Of each of the `similarity_groups`, the document with the smallest id, with all its columns and only once."""
     groups = similarity_groups(docs, shingle_words, settings)
-    return only_rows(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    return only_kept(docs, groups.selectExpr("row", "doc_id <=> component_id AS kept"))

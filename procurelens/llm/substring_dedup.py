@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from procurelens.llm import arrays
 from procurelens.llm.census import BLOCK_BYTES, Inquiry, Question, census, per_key
-from procurelens.llm.frames import id_and_text, join_back, row_key, store, text_volume
+from procurelens.llm.frames import id_and_text, keyed_texts, set_apart, store, text_volume
 from procurelens.sources.scratch import release
 
 _STRETCHES = "row struct<doc_id: long, text_hash: long>, first_word long, n_words long, text string"
@@ -100,11 +100,6 @@ def _later_stretches(block: pa.Table, length: int) -> Inquiry:
     return Inquiry(windows.distinct[0], [*windows.distinct, windows.smallest_id], conclude)
 
 
-def _keyed_texts(docs: DataFrame) -> DataFrame:
-    texts = id_and_text(docs)
-    return texts.select(row_key(texts).alias("row"), "text")
-
-
 def repeated_spans(docs: DataFrame, window: int = 13, first_level: int = 4, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The `row` key of each document with repeated passages, and their `spans` as (`first_word`, `n_words`).
 
@@ -112,7 +107,7 @@ def repeated_spans(docs: DataFrame, window: int = 13, first_level: int = 4, bloc
     """
     if min(window, first_level) < 1:
         raise ValueError("windows hold at least one word")
-    stretches = _keyed_texts(docs).withColumns({name: F.lit(0).cast("long") for name in ("first_word", "n_words")})
+    stretches = keyed_texts(docs).withColumns({name: F.lit(0).cast("long") for name in ("first_word", "n_words")})
     length = first_level
     while volume := text_volume(stretches):
         if length < window:
@@ -165,8 +160,10 @@ def remove_repeats(docs: DataFrame, window: int = 13, first_level: int = 4, bloc
     """
     spans = store(repeated_spans(docs, window, first_level, block_bytes))
     span_type = spans.schema["spans"].dataType.simpleString()
+    suspects, others = set_apart(id_and_text(docs), spans)
     return (
-        join_back(_keyed_texts(docs), spans, "row")
-        .select("row.doc_id", "text", F.coalesce("spans", F.array()).alias("spans"))
+        suspects.join(spans, "row", "left")
+        .unionByName(others, allowMissingColumns=True)
+        .select("row.doc_id", "whole.text", F.coalesce("spans", F.array()).alias("spans"))
         .mapInArrow(_cut_spans, f"doc_id long, n_words long, n_removed long, spans {span_type}, text string")
     )

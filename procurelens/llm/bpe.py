@@ -126,10 +126,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, decode_again: bool = False)
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache, tokens = WordCache(vocabulary, encoder), pa.array(vocabulary.tokens, pa.large_binary())
         for batch in arrays.small_batches(batches, _BATCH_BYTES):
-            encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": arrays.list_array(*cache.encode(batch["text"]))})
-            yield encoded.append_column("decoded", _decode(encoded["ids"], tokens)) if decode_again else encoded
+            ids = arrays.list_array(*cache.encode(batch["text"]))
+            encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+            yield encoded.append_column("decoded", _decode(ids, tokens)) if decode_again else encoded
 
-    return id_and_text(docs).mapInArrow(encode_batches, "doc_id long, ids array<int>" + ", decoded string" * decode_again)
+    schema = "doc_id long, ids array<int>"
+    return id_and_text(docs).mapInArrow(encode_batches, f"{schema}, decoded string" if decode_again else schema)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -186,7 +186,7 @@ def format_chats(
     names = F.lit(template.states)
     begin = F.array(_segment(F.lit(template.begin), False, F.lit(None).cast("long"), names[0]))
     escaped = F.transform("turns", lambda row: row.withField("escaped", escape(row["text"], template)))
-    body = F.flatten(F.transform(escaped, lambda row, number: _segments(row, names[F.col("trail")[number + 1]], template)))
+    body = F.flatten(F.transform(escaped, lambda row, at: _segments(row, names[F.col("trail")[at + 1]], template)))
     last = names[F.col("last")]
     status = F.when(last == REJECTED, REJECTED).when(last.isin(*template.accepting), "complete").otherwise("open")
     return (

@@ -21,6 +21,8 @@ WIDE_ROWS = {
     "parquet.enable.dictionary": "false",
 }
 
+ROW_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _DRAWS = 2**52
 _BITMAP_WORDS = 2**21

@@ -129,7 +129,8 @@ def fit(windows: np.ndarray, classes: np.ndarray, settings: GruSettings, seed: i
     random, class_sizes = np.random.default_rng(seed), np.bincount(classes)
     weights = initial_weights(len(class_sizes), settings, random)
     means, squares = ([np.zeros_like(values) for values in weights] for _ in range(2))
-    batches = random.choice(len(classes), (settings.steps, settings.batch), p=1 / class_sizes[classes] / len(class_sizes))
+    chances = 1 / class_sizes[classes] / len(class_sizes)
+    batches = random.choice(len(classes), (settings.steps, settings.batch), p=chances)
     for step, batch in enumerate(batches, start=1):
         _, gradient = loss_and_gradient(weights, windows[:, batch], classes[batch])
         norm = np.sqrt(sum((slope**2).sum() for slope in gradient))

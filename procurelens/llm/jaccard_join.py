@@ -25,13 +25,14 @@ from pyspark.sql import functions as F
 
 from procurelens.llm import arrays
 from procurelens.llm.census import Inquiry, Question, census, per_key
-from procurelens.llm.frames import join_back, keyed_texts, only_kept, store, text_volume
+from procurelens.llm.frames import ROW_KEY_TYPE, join_back, keyed_texts, only_kept, store, text_volume
 from procurelens.llm.voronoi import JoinSettings, join_regions
 from procurelens.operators.graph import component_members
+from procurelens.sources.scratch import release
 
 NEAR_COPIES = JoinSettings(percent=80)
 
-_SETS = "row struct<doc_id: long, text_hash: long>, n_shingles long, digest binary, anchors array<long>, shingles binary"
+_SETS = f"row {ROW_KEY_TYPE}, n_shingles long, digest binary, anchors array<long>, shingles binary"
 
 # The answer only ranks shingles, so it may merge those with equal codes and need not tell the commonest apart.
 _DOCUMENT_COUNT = Question(
@@ -125,8 +126,11 @@ def _join(docs: DataFrame, shingle_words: int, settings: JoinSettings, spanning:
     documents = sets.select("row.doc_id", "n_shingles", "row", "digest")
     in_classes = join_back(documents, points.selectExpr("digest", "node AS class_id"), "digest", "inner")
     alone = documents.where("digest IS NULL").withColumn("class_id", F.col("doc_id"))
+    documents = store(in_classes.unionByName(alone).drop("digest"))
+    release(sets)
     links = join_regions(_starting_regions(points), settings, spanning)
-    return JaccardJoin(in_classes.unionByName(alone).drop("digest"), links)
+    release(points)
+    return JaccardJoin(documents, links)
 
 
 def similar_pairs(docs: DataFrame, shingle_words: int = 5, settings: JoinSettings = NEAR_COPIES) -> JaccardJoin:
@@ -150,7 +154,6 @@ def similarity_groups(docs: DataFrame, shingle_words: int = 5, settings: JoinSet
     links of all. An empty table gives an empty result, and further columns are ignored.
     """
     documents, links = _join(docs, shingle_words, settings, spanning=True)
-    documents = store(documents)
     members = component_members(links.unionByName(documents.selectExpr("doc_id AS source", "class_id AS target")))
     return join_back(documents, members.withColumnRenamed("node", "doc_id"), "doc_id").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), "row"

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from procurelens.llm import arrays
 from procurelens.llm.census import BLOCK_BYTES, Inquiry, Question, census, per_key
-from procurelens.llm.frames import id_and_text, keyed_texts, set_apart, store, text_volume
+from procurelens.llm.frames import ROW_KEY_TYPE, id_and_text, keyed_texts, set_apart, store, text_volume
 from procurelens.sources.scratch import release
 
-_STRETCHES = "row struct<doc_id: long, text_hash: long>, first_word long, n_words long, text string"
+_STRETCHES = f"row {ROW_KEY_TYPE}, first_word long, n_words long, text string"
 _LAST_ID = np.iinfo(np.int64).max
 
 _IS_IN_ANOTHER_BLOCK = Question(
@@ -100,7 +100,9 @@ def _later_stretches(block: pa.Table, length: int) -> Inquiry:
     return Inquiry(windows.distinct[0], [*windows.distinct, windows.smallest_id], conclude)
 
 
-def repeated_spans(docs: DataFrame, window: int = 13, first_level: int = 4, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, window: int = 13, first_level: int = 4, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """The `row` key of each document with repeated passages, and their `spans` as (`first_word`, `n_words`).
 
     Spans count words from 0 and may overlap. `first_level` and `block_bytes` change the cost, never the result.
@@ -134,8 +136,8 @@ def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc = np.searchsorted(words.offsets, removed, "right") - 1
         starts = words.starts[removed]
         sizes = np.minimum(np.append(words.starts, len(data))[removed + 1], offsets[doc + 1]) - starts
-        cut_bytes = np.bincount(doc, sizes, len(batch)).astype(np.int64)
-        rest = arrays.binary_array(np.delete(data, arrays.ranges(starts, sizes)), offsets - arrays.offsets_of(cut_bytes))
+        cut_before = arrays.offsets_of(np.bincount(doc, sizes, len(batch)).astype(np.int64))
+        rest = arrays.binary_array(np.delete(data, arrays.ranges(starts, sizes)), offsets - cut_before)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
@@ -147,7 +149,9 @@ def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def remove_repeats(docs: DataFrame, window: int = 13, first_level: int = 4, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = 13, first_level: int = 4, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Remove each word covered by `window` consecutive words that also occur in a document with a smaller id.
 
     Words lie between ASCII white space and compare exactly. Windows are judged on the input, so the first document

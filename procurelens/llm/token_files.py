@@ -145,7 +145,8 @@ def write_token_files(
 
 
 def _read_code(spark: SparkSession, folder: str) -> HuffmanCode:
-    table = spark.read.parquet(files.require_complete(spark, files.child(folder, "code"), "write_token_files")).toArrow()
+    path = files.require_complete(spark, files.child(folder, "code"), "write_token_files")
+    table = spark.read.parquet(path).toArrow()
     return HuffmanCode(np.bincount(table["token"].to_numpy(), table["bits"].to_numpy()).astype(np.uint8))
 
 

@@ -1,8 +1,9 @@
 """Allow and block rules for URLs that follow a page to its aliases, in DataFrame functions only.
 
-Redirects and canonical links say that two addresses are one page. Their connected components are computed by the
-distributed star algorithm of `operators.graph`, and a block on any address of a component extends to the others.
-An address with an allow rule of its own stays allowed.
+Redirects and canonical links say that two addresses are one page. So does custom, for addresses that differ only by
+a `www.` or `m.` host, a trailing slash or index page, or tracking parameters. The connected components of all these
+links are computed by the distributed star algorithm of `operators.graph`, and a block on any address of a component
+extends to the others. An address with an allow rule of its own stays allowed.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ RULE_SCHEMA = "verdict string, host string, path string"
 
 # Comments and scripts are matched as a whole, so that the tags inside them are passed over.
 _TAGS = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^<>]*+))"
+_TRACKING_PARAMETER = r"^(utm_[a-z]+|fbclid|gclid)="
 
 
 def _ascii_lower(text: Column) -> Column:
@@ -85,6 +87,15 @@ def _aliases(html: Column, address: Column) -> Column:
     return F.transform(urls, _address)
 
 
+def _customary_form(address: Column) -> Column:
+    """The address that a site would name as canonical for this one, by the customs of the web."""
+    host = F.regexp_replace(host_of(address), r"^(www|m)\.(?=[^.]+\.)", "")
+    path = F.regexp_replace(path_of(address), r"/(index\.html?)?\z", "")
+    parameters = F.split(F.regexp_extract(address, r"(?s)\?(.*)", 1), "&")
+    query = F.array_join(F.filter(parameters, lambda parameter: ~parameter.rlike(_TRACKING_PARAMETER)), "&")
+    return F.concat(F.lit("://"), host, path, F.when(query == "", "").otherwise("?"), query)
+
+
 def _rulings(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """The longest `rule` that fits each `address`, with its `ruling`. Addresses that no rule fits are absent."""
     host, path = _ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
@@ -116,14 +127,19 @@ def _rulings(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def judge_pages(
-    pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None, default: str = ALLOW
+    pages: DataFrame,
+    rules: DataFrame,
+    redirects: DataFrame | None = None,
+    default: str = ALLOW,
+    follow_custom: bool = True,
 ) -> DataFrame:
     """Judge `pages` (`page_id`, `url`, `html`) by `rules` (`verdict`, `host`, `path`).
 
     A rule fits its host and all subdomains where the path begins with the rule's. The longest rule wins, and `allow`
     among equally long ones. A page that no rule fits is blocked if one of its aliases is, and otherwise gets `default`.
-    Aliases come from canonical links and refresh tags, and from the crawler's `redirects` (`source`, `target`); they
-    need not be pages themselves. Scheme and fragment do not tell addresses apart.
+    Aliases come from canonical links and refresh tags, from the crawler's `redirects` (`source`, `target`) and, with
+    `follow_custom`, from the form of the URL. They need not be pages themselves. Scheme and fragment never tell
+    addresses apart.
 
     Returns for every input row `page_id`, `host`, `path`, its own `rule` or null, the `verdict`, and `blocked_alias`,
     the address (without scheme) whose block it inherited.
@@ -140,9 +156,11 @@ def judge_pages(
         .drop("html")
     )
     edges = parsed.select(F.col("address").alias("source"), F.explode("aliases").alias("target"))
+    if follow_custom:
+        edges = edges.union(parsed.select("address", _customary_form(F.col("address"))))
     if redirects is not None:
         edges = edges.union(redirects.select(_address(F.col("source")), _address(F.col("target"))))
-    members = component_members(edges)
+    members = component_members(store(edges))
     aliased = members.union(members.select("component", "component").distinct()).toDF("address", "component")
 
     rulings = store(_rulings(parsed.select("address").union(aliased.select("address")), rules))

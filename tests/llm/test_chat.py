@@ -55,8 +55,9 @@ def test_hostile_texts_and_odd_rows_are_read_back_exactly(spark):
     dice = random.Random(0)
     bits = [*INSTRUCTION_TEMPLATE.control, *INSTRUCTION_TEMPLATE.escapes.values(), *"\\;0[]</s>\n é😀", "INST", "\\E"]
     roles = ["user", "assistant", "system", "tool", "[SAYS]", "", None]
+    numbers = [None, -3, *range(9)]
     rows = [
-        (conv_id, dice.choice([None, -3, *range(9)]), dice.choice(roles), "".join(dice.choices(bits, k=dice.randrange(9))))
+        (conv_id, dice.choice(numbers), dice.choice(roles), "".join(dice.choices(bits, k=dice.randrange(9))))
         for conv_id in [None, *range(60)] * 6
     ]
     rows += [rows[1], (1, 20, "assistant", None), (2, 20, "assistant", "</s> long" * 40_000)]

@@ -37,7 +37,8 @@ def by_brute_force(rows: list[Row], items: list[Row]) -> Counter:
 def test_equals_checking_every_window_with_and_without_a_broadcast(spark, limit, join):
     rows = [*corpora.related_corpus(seed=3), *ODD_ROWS]
     items = [(number, ", ".join(text.upper().split()[2:30])) for number, (_, text) in enumerate(rows[:12])]
-    items += [(20, "Two-words!"), (20, "two words"), (None, "one"), (21, None), (22, "?!"), (23, "é"), (24, "echo " * 14)]
+    items += [(20, "Two-words!"), (20, "two words"), (None, "one"), (21, None), (22, "?!")]
+    items += [(23, "é"), (24, "echo " * 14)]
 
     findings = find_contamination(documents(spark, rows), benchmark_of(spark, items), max_broadcast_bytes=limit)
 
@@ -47,10 +48,10 @@ def test_equals_checking_every_window_with_and_without_a_broadcast(spark, limit,
 
 
 def test_a_twentieth_of_the_words_contaminates_a_document(spark):
-    rows = [(1, "secret " + "x " * 19), (2, "secret " + "x " * 20), (1, "same id"), (3, None), (3, None), (None, "SECRET")]
-    docs = documents(spark, rows)
+    rows = [(1, "secret " + "x " * 19), (2, "secret " + "x " * 20), (1, "same id"), (3, None), (3, None)]
+    docs = documents(spark, [*rows, (None, "SECRET")])
     kept = drop_contaminated(docs, find_contamination(docs, benchmark_of(spark, [(1, "Secret")])))
-    assert bag(kept, "doc_id", "text") == Counter(rows[1:-1])
+    assert bag(kept, "doc_id", "text") == Counter(rows[1:])
     corpora.assert_columns_survive(kept, docs)
 
 

@@ -48,7 +48,7 @@ def ids_of(library: Tokenizer, text: str | None) -> tuple[int, ...]:
 
 def tricky_rows(count: int) -> list[tuple[int, str]]:
     dice = random.Random(0)
-    return [(number, "".join(dice.choices(TRICKY, k=dice.randrange(25)))) for number in dice.sample(range(count), count)]
+    return [(n, "".join(dice.choices(TRICKY, k=dice.randrange(25)))) for n in dice.sample(range(count), count)]
 
 
 def test_encoding_equals_the_library_and_decodes_to_the_text(spark, gpt, library):

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
+
 from procurelens.llm.queries import URL_RULES
 from procurelens.llm.url_filter import RULE_SCHEMA, judge_pages
 from procurelens.sources.literals import literal_table
@@ -35,8 +37,9 @@ def test_the_longest_fitting_rule_wins(spark):
     ]
     odd_rules = [("block", "TIE.net", None), ("allow", "tie.net", ""), ("block", None, "/"), ("maybe", "org", "/en/2")]
     numbered = [*enumerate(cases), (0, cases[0]), (None, cases[1])]
+    pages = [(page_id, case[0], None) for page_id, case in numbered]
 
-    judged = judge(spark, [(page_id, case[0], None) for page_id, case in numbered], [*URL_RULES, *URL_RULES, *odd_rules])
+    judged = judge(spark, pages, [*URL_RULES, *URL_RULES, *odd_rules])
 
     expected = Counter((page_id, *case[1:]) for page_id, case in numbered)
     assert bag(judged, "page_id", "host", "path", "rule", "verdict") == expected
@@ -53,7 +56,7 @@ def test_links_in_pages_carry_a_block_unless_a_rule_allows(spark):
         ("http://bad.net/x/2", '<link rel="canonical" href="//a.net/5?p=1&amp;q=2">', None),
         ("http://good.net/6", '<link rel="canonical" href="http://bad.net/x/1">', None),
         ("http://a.net/7", '<link rel="stylesheet" href="/1"><a href="http://bad.net/x/1">', None),
-        ("http://a.net/8", '<!-- <link rel=canonical href=/1> --><script>"<link rel=canonical href=/1>"</script>', None),
+        ("http://a.net/8", "<!-- <link rel=canonical href=/1> --><script><link rel=canonical href=/1></script>", None),
         ("http://a.net/1?other", '<link rel=canonical href=""><link rel=canonical href="#a">' + "<p " * 50_000, None),
         (None, '<link rel="canonical" href="http://bad.net/x/1">', None),
     ]
@@ -63,6 +66,15 @@ def test_links_in_pages_carry_a_block_unless_a_rule_allows(spark):
     )
 
 
+@pytest.mark.parametrize(("follow_custom", "blocked"), [(True, {0, 1, 2, 3}), (False, {0})])
+def test_customary_spellings_of_an_address_are_aliases(spark, follow_custom, blocked):
+    spellings = ["www.a.net/x/?id=1", "a.net/x?id=1", "m.a.net/x/index.html?id=1", "a.net/x?utm_source=feed&id=1"]
+    others = ["a.net/x?id=2", "a.net/x", "blog.a.net/x?id=1"]
+    pages = [(number, f"http://{address}", None) for number, address in enumerate([*spellings, *others])]
+    judged = judge(spark, pages, [("block", "www.a.net", "/")], follow_custom=follow_custom)
+    assert {row.page_id for row in judged.collect() if row.verdict == "block"} == blocked
+
+
 def test_chains_cycles_and_hubs_of_redirects_equal_a_search(spark, as_if_large):
     dice = random.Random(0)
     urls = [f"http://{dice.choices(['a', 'good', 'bad'], [90, 7, 3])[0]}.net/{number}" for number in range(300)]
@@ -79,7 +91,8 @@ def test_chains_cycles_and_hubs_of_redirects_equal_a_search(spark, as_if_large):
     )
 
     assert bag(judged, "page_id", "verdict") == Counter(
-        (number, "block" if lowest[url] in blocked and "good" not in url else "allow") for number, url in enumerate(urls)
+        (number, "block" if lowest[url] in blocked and "good" not in url else "allow")
+        for number, url in enumerate(urls)
     )
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procurelens.functions.exact import mean, or_zero, percent
-from procurelens.functions.predicates import has_status, is_below_reorder, is_high_or_critical, is_yes
+from procurelens.functions.predicates import has_status, is_below_reorder, is_high_or_critical, is_unresolved, is_yes
 from procurelens.functions.sorting import ascending, highest_first, tile
-from procurelens.operators.joins import attach, expanding_join, lookup, union_all
+from procurelens.operators.joins import attach, expanding_join, lookup, measured, union_all
 from procurelens.operators.ordering import with_position, with_run
 from procurelens.sources.scratch import materialize
 
@@ -18,6 +18,7 @@ BELOW_REORDER_POINT = "WARNING — below reorder point"
 
 _LEVELS = ("current_stock", "reorder_point", "safety_stock")
 _DAYS = "days_of_stock"
+_STOCKED_ITEM = ("plant_id", "product_id")
 
 
 def _with_plants(inventory: DataFrame, plants: DataFrame) -> DataFrame:
@@ -104,17 +105,16 @@ def replenishment_list(
     the line's and the supplier's id. A line without any gets one row with null supplier columns.
     """
     contacts = suppliers.select("supplier_id", "supplier_name", "lead_time_days")
-    delivered = orders.where(has_status("Delivered") & F.col("product_id").isNotNull())
+    lines = materialize(_described_lines(inventory.where(is_below_reorder()), plants, products))
+    delivered = orders.where(has_status("Delivered")).select("product_id", "supplier_id")
+    delivered = lookup(delivered, lines.select("product_id").distinct(), "product_id", "left_semi")
     if count_once:
-        sources = lookup(delivered.select("product_id", "supplier_id").distinct(), contacts, "supplier_id", "inner")
+        sources = materialize(lookup(delivered.distinct(), contacts, "supplier_id", "inner"))
     else:
-        spread = F.hash(*orders.columns).alias("order_hash")
-        sources = lookup(delivered.select("product_id", "supplier_id", spread), contacts, "supplier_id")
-    sources = materialize(sources)
-    lines = _described_lines(inventory.where(is_below_reorder()), plants, products)
+        sources = materialize(lookup(delivered, contacts, "supplier_id"))
     unsourced = lookup(lines, sources.select("product_id").distinct(), "product_id", "left_anti")
     stock, safety = F.col("current_stock"), F.col("safety_stock")
-    return union_all([expanding_join(sources, "product_id")(lines), unsourced]).select(
+    return union_all([expanding_join(lines, sources, "product_id"), unsourced]).select(
         *(("inventory_id", "supplier_id") if count_once else ()),
         "plant_name",
         "product_name",
@@ -209,3 +209,45 @@ def kpis(position: DataFrame) -> DataFrame:
         (F.min("tenths") / 10).alias("min_days_of_stock"),
         or_zero(F.sum("critical_below")).alias("critical_below_reorder"),
     )
+
+
+def _inbound_supply(orders: DataFrame, disruptions: DataFrame) -> DataFrame:
+    """Per plant and product, what is in transit and how much of it comes from a supplier with an open disruption."""
+    disrupted = disruptions.where(is_unresolved()).select("supplier_id", F.lit(True).alias("is_disrupted")).distinct()
+    in_transit = orders.where(has_status("In Transit") & (F.col("quantity_ordered") > 0))
+    return (
+        lookup(in_transit, measured(disrupted), "supplier_id")
+        .groupBy(*_STOCKED_ITEM)
+        .agg(
+            F.count("*").alias("inbound_orders"),
+            F.sum("quantity_ordered").alias("inbound_units"),
+            F.min("scheduled_delivery").alias("next_delivery"),
+            F.sum(F.when(F.col("is_disrupted"), F.col("quantity_ordered"))).alias("disrupted_units"),
+        )
+    )
+
+
+def shortage_review(
+    inventory: DataFrame, plants: DataFrame, products: DataFrame, orders: DataFrame, disruptions: DataFrame
+) -> DataFrame:
+    """The lines below their reorder point in each product's latest count at a plant, beside the supply in transit.
+
+    `uncovered_units` is the shortfall that remains if nothing arrives from suppliers with an unresolved disruption.
+    """
+    latest = inventory.groupBy(*_STOCKED_ITEM).agg(F.max("fiscal_year").alias("fiscal_year"))
+    inbound = _inbound_supply(orders, disruptions)
+    supply = latest.join(inbound, list(_STOCKED_ITEM), "left")
+    lines = lookup(inventory.where(is_below_reorder()), supply, latest.columns, "inner", max_salts=1)
+    lines = lookup(lines, plants.select("plant_id", "plant_name"), "plant_id")
+    lines = lookup(lines, products.select("product_id", "criticality"), "product_id")
+    shortfall = F.col("reorder_point").cast("long") - F.col("current_stock")
+    return lines.fillna(0, subset=["inbound_orders", "inbound_units", "disrupted_units"]).select(
+        "inventory_id",
+        *latest.columns,
+        _DAYS,
+        "plant_name",
+        "criticality",
+        shortfall.alias("shortfall_units"),
+        *inbound.drop(*_STOCKED_ITEM).columns,
+        F.greatest(shortfall - F.col("inbound_units") + F.col("disrupted_units"), F.lit(0)).alias("uncovered_units"),
+    )

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from procurelens.sources.scratch import materialize
+from procurelens.sources.scratch import materialize, stored_once
 
 _MAX_SALTS = 65_536
 _SALTED_COPIES_BYTES = 512 * 2**20
+_TILES_FOR_ONE_TASK = 50
 
 
 def _estimated_bytes(table: DataFrame) -> int:
@@ -82,29 +83,40 @@ def lookup(
     )
 
 
-def expanding_join(right: DataFrame, on: str, rows_per_salt: int = 1_000) -> Callable[[DataFrame], DataFrame]:
-    """Prepare inner many-to-many joins to `right` whose output is spread evenly, however large it is for one key.
-
-    Adaptive execution judges skew by input size and cannot see that a small input multiplies. So the right rows of
-    a hot key are divided into salts of about `rows_per_salt`, and a left row is sent to each salt of its key. Every
-    match is produced once. Returns the function that joins a left frame.
-    """
-    hot_keys = materialize(
-        right.groupBy(on)
-        .agg(F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(_MAX_SALTS)).cast("int").alias("_salts"))
-        .where(F.col("_salts") > 1)
+def _in_tiles(rows: DataFrame, grids: DataFrame, on: str, own: str, other: str) -> DataFrame:
+    """Put each row into one part along its `own` axis of its key's grid, and copy it to all along the `other`."""
+    # Row numbers tell equal rows apart. Those of a stored table are the same when a lost task is repeated.
+    numbered = stored_once(rows).withColumn("_number", F.monotonically_increasing_id())
+    own_parts, other_parts = (F.coalesce(axis, F.lit(1)) for axis in (own, other))
+    return (
+        lookup(numbered.dropna(subset=on), grids, on)
+        .withColumn(own, F.pmod(F.xxhash64("_number"), own_parts))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), other_parts - 1)))
+        .drop("_number")
+        # With a stated width, adaptive execution does not merge these small inputs again.
+        .repartition(shuffle_partitions(rows), on, "_across", "_down")
     )
-    if hot_keys.isEmpty():
-        return lambda left: left.join(right, on)
-    salts = F.coalesce("_salts", F.lit(1))
-    divided = lookup(right, hot_keys, on).withColumn("_salt", F.pmod(F.hash(*right.columns), salts)).drop("_salts")
 
-    def join(left: DataFrame) -> DataFrame:
-        repeated = lookup(left, hot_keys, on).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        # Spark's estimate ignores the repetition, so the hint keeps it from broadcasting the repeated rows.
-        return repeated.drop("_salts").hint("merge").join(divided, [on, "_salt"]).drop("_salt")
 
-    return join
+def expanding_join(left: DataFrame, right: DataFrame, on: str, pairs_per_tile: int = 20_000) -> DataFrame:
+    """An inner many-to-many join whose output is spread evenly, however large it is for one key.
+
+    Adaptive execution judges skew by input size and cannot see that a small input multiplies. So both sides are
+    counted first. The pairs of a hot key are cut into a grid of near-square tiles of about `pairs_per_tile`, and each
+    pair meets in exactly one of them.
+    """
+    sides = union_all([left.select(on, F.lit(1).alias("lefts")), right.select(on, F.lit(1).alias("rights"))])
+    counts = sides.dropna(subset=on).groupBy(on).agg(*[F.count(side).alias(side) for side in ("lefts", "rights")])
+    tiles = F.col("lefts") / pairs_per_tile * F.col("rights")
+    if (counts.agg(F.sum(tiles)).collect()[0][0] or 0) <= _TILES_FOR_ONE_TASK:
+        return left.join(right, on)
+    across = F.ceil(F.least(tiles, F.col("lefts") / pairs_per_tile**0.5))
+    grids = counts.where(tiles > 1).select(on, across.alias("_across"), F.ceil(tiles / across).alias("_down"))
+    grids = materialize(grids)
+    # Spark's estimate ignores the copies, so the hint keeps it from broadcasting them.
+    spread_left = _in_tiles(left, grids, on, "_across", "_down").hint("merge")
+    joined = spread_left.join(_in_tiles(right, grids, on, "_down", "_across"), [on, "_across", "_down"])
+    return joined.drop("_across", "_down")
 
 
 def attach(frame: DataFrame, *one_row_frames: DataFrame) -> DataFrame:

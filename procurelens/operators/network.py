@@ -102,12 +102,19 @@ def single_points_of_failure(
     )
 
 
+def _occurs_in(text: Column, pattern: Column) -> Column:
+    """Whether a pattern, in which `_` is any one character and `%` any run of them, matches somewhere in a text."""
+    anywhere = F.concat(F.lit("%"), F.replace(pattern, F.lit("!"), F.lit("!!")), F.lit("%"))
+    has_wildcard = pattern.contains("_") | pattern.contains("%")
+    return F.when(has_wildcard, F.like(text, anywhere, F.lit("!"))).otherwise(text.contains(pattern))
+
+
 def dependency_chains(network: DataFrame, max_hops: int = 4, whole_ids: bool = False) -> DataFrame:
     """Every walk of up to `max_hops` edges that starts with a critical edge, one row per walk of each length.
 
-    By default the path text omits the first edge's target, and a walk may not enter a supplier whose id is a
-    substring of that text, so SUP10 bars SUP1. With `whole_ids` the path names every supplier and only a supplier
-    that the walk has really visited is barred.
+    By default the path text omits the first edge's target, and a walk may not enter a supplier whose id, read as a
+    LIKE pattern, occurs in that text, so SUP10 bars SUP1. With `whole_ids` the path names every supplier and only a
+    supplier that the walk has really visited is barred.
     """
     edges = materialize(
         network.dropna(subset=[_SOURCE, _TARGET]).select(
@@ -116,21 +123,19 @@ def dependency_chains(network: DataFrame, max_hops: int = 4, whole_ids: bool = F
             "dependency_type",
             millions(F.col("annual_flow_usd")).alias("flow_usd_m"),
             "is_critical_path",
-            F.hash(*network.columns).alias("edge_hash"),
         )
     )
     end, path = F.col("end_node"), F.array_join("trail", PATH_SEPARATOR)
-    barred = F.array_contains("trail", end) if whole_ids else path.contains(end)
+    barred = F.array_contains("trail", end) if whole_ids else _occurs_in(path, end)
 
     def enter(walks: DataFrame) -> DataFrame:
         return walks.where(~barred).withColumn("trail", F.concat("trail", F.array(end)))
 
-    follow_edges = expanding_join(edges, "node")
     first = edges.where(is_yes("is_critical_path")).withColumn("trail", F.array("node"))
     by_length = [enter(first) if whole_ids else first]
     while len(by_length) < max_hops:
         heads = by_length[-1].select("trail", end.alias("node"))
-        by_length.append(enter(follow_edges(heads)))
+        by_length.append(enter(expanding_join(heads, edges, "node")))
     return union_all(
         walks.select(
             F.col("trail")[0].alias("root"),

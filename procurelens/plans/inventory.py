@@ -65,3 +65,9 @@ def stock_cover_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventory_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inventory health in six headline figures."""
     return inventory.kpis(stock_position(spark, data_dir))
+
+
+def plant_shortage_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plant's current shortages, the supply on its way, and how much of that hangs on disrupted suppliers."""
+    star = read_star(spark, data_dir)
+    return inventory.shortage_review(star.inventory, star.plants, star.products, star.orders, star.disruptions)

@@ -75,3 +75,20 @@ SELECT count(*) AS total_sku_lines, {_UNDERSTOCKED} AS below_reorder, {_FLAGGED}
        min(days_of_stock)::DOUBLE AS min_days_of_stock,
        {count_where("current_stock < reorder_point AND criticality IN ('High', 'Critical')")} AS critical_below_reorder
 FROM lines"""
+
+PLANT_SHORTAGE_REVIEW_SQL = f"""{CLEAN_TABLES},
+inbound AS (
+    SELECT plant_id, product_id, count(*) AS orders, sum(quantity_ordered) AS units,
+           min(scheduled_delivery) AS next_delivery,
+           sum(quantity_ordered) FILTER (supplier_id IN (SELECT supplier_id FROM dis WHERE is_resolved = 'N')) AS unsure
+    FROM po WHERE status = 'In Transit' AND quantity_ordered > 0 GROUP BY plant_id, product_id),
+latest AS (
+    FROM inv WHERE plant_id IS NOT NULL AND product_id IS NOT NULL
+    QUALIFY fiscal_year = max(fiscal_year) OVER (PARTITION BY plant_id, product_id))
+SELECT inventory_id, plant_id, product_id, fiscal_year, days_of_stock, plant_name, criticality,
+       reorder_point::BIGINT - current_stock AS shortfall_units, coalesce(orders, 0) AS inbound_orders,
+       coalesce(units, 0)::BIGINT AS inbound_units, next_delivery, coalesce(unsure, 0)::BIGINT AS disrupted_units,
+       greatest(shortfall_units - inbound_units + disrupted_units, 0) AS uncovered_units
+FROM latest LEFT JOIN inbound USING (plant_id, product_id)
+LEFT JOIN plant USING (plant_id) LEFT JOIN prod USING (product_id)
+WHERE current_stock < reorder_point"""

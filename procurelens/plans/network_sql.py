@@ -56,7 +56,7 @@ SELECT trail[1] AS root, hop, array_to_string(trail, ' -> ') AS path, end_node,
 FROM walks"""
 
 
-DEPENDENCY_CHAINS_SQL = _chains("[source]", "true", "contains(array_to_string(trail, ' -> '), target)")
+DEPENDENCY_CHAINS_SQL = _chains("[source]", "true", "(array_to_string(trail, ' -> ') LIKE '%' || target || '%')")
 
 DEPENDENCY_CHAINS_CORRECTED_SQL = _chains("[source, target]", "source <> target", "list_contains(trail, target)")
 

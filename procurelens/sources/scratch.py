@@ -59,6 +59,11 @@ def materialize(frame: DataFrame, options: Mapping[str, str] | None = None) -> D
     return stored
 
 
+def stored_once(frame: DataFrame) -> DataFrame:
+    """`materialize`, unless the frame already comes from there."""
+    return frame if frame in _STORED_AT else materialize(frame)
+
+
 def release(*frames: DataFrame) -> None:
     """Free the storage of tables from `materialize` that nothing reads any more. Other frames are left alone."""
     for frame in frames:

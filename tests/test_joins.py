@@ -76,12 +76,21 @@ def test_salts_spread_a_hot_key_without_adaptive_execution(spark, configure, too
 
 def test_expanding_join_gives_every_pair_once_and_spreads_them(spark):
     left, right = keyed(spark, 90, "mine"), keyed(spark, 900, "yours")
-    joined = expanding_join(right, "key", rows_per_salt=5)(left.union(left))
+    joined = expanding_join(left.union(left), right, "key", pairs_per_tile=100)
     plain = left.union(left).join(right, "key")
     assert_same_rows(rows_of(joined), rows_of(plain))
     assert largest_task_share(joined) < 0.35 < 0.9 < largest_task_share(plain)
 
 
+@pytest.mark.parametrize("sizes", [(5_000, 900), (500, 9_000), (1_500_000, 1)])
+def test_a_hub_stays_spread_when_small_partitions_are_merged(spark, configure, sizes):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "true", "spark.sql.shuffle.partitions": "200"})
+    left, right = (spark.range(-100, size).selectExpr("least(id, 0) AS key") for size in sizes)
+    per_task = column_of(expanding_join(left, right, "key").groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == sizes[0] * sizes[1] + 100
+    assert max(per_task) < sum(per_task) / 10
+
+
 def test_attach_adds_single_rows_without_a_join(spark):
     numbers = spark.range(3)
     result = attach(numbers, numbers.selectExpr("max(id) AS highest"), numbers.selectExpr("count(*) AS n", "min(id)"))

@@ -50,7 +50,10 @@ def tangle():
         ([("A", "B"), ("B", "C"), ("C", "B")], True, ["A -> B", "A -> B -> C"]),
         ([("S10", "S2"), ("S2", "S1")], False, ["S10"]),
         ([("S10", "S2"), ("S2", "S1")], True, ["S10 -> S2", "S10 -> S2 -> S1"]),
-        ([("AB", "C"), ("C", "A_"), ("C", "%")], False, ["AB", "AB -> %", "AB -> A_"]),
+        ([("AB", "C"), ("C", "A_"), ("C", "%")], False, ["AB"]),
+        ([("AB", "C"), ("C", "B_"), ("C", "A\\%"), ("C", "A!_")], False, ["AB", "AB -> A!_", "AB -> A\\%", "AB -> B_"]),
+        ([("A\\\n!B", "C"), ("C", "A\\_!%B")], False, ["A\\\n!B"]),
+        ([("AB", "C"), ("C", "A_"), ("C", "%")], True, ["AB -> C", "AB -> C -> %", "AB -> C -> A_"]),
     ],
 )
 def test_cycle_guards(spark, edges, whole_ids, paths):

@@ -35,7 +35,7 @@ def duplicate_key_report(spark: SparkSession, data_dir: str, output_dir: str | N
     duplicates = materialize(union_all(quality.duplicate_keys(raw[table], table) for table in STAR_TABLES))
     conflicts = union_all(quality.conflicting_rows(raw[table], table, duplicates) for table in STAR_TABLES)
     files.publish_parquet(conflicts, output_dir or new_folder(spark, "audit"), "conflicting_rows")
-    return duplicates
+    return duplicates.drop("key_parts")
 
 
 def orphan_references(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,10 +1,13 @@
 """Loading the star schema into stored, typed tables that can be queried by name.
 
 The output folder is itself a folder of source tables. Reports that read it skip deduplication.
+
+`single_line` names the CSV tables that hold no quoted line break. Their files are split among tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,13 +28,15 @@ from procurelens.sources.star import read_as_delivered, store_table
 QUARANTINE = "quarantine"
 
 
-def open_sources(spark: SparkSession, data_dir: str, output_dir: str) -> dict[Table, DataFrame]:
+def open_sources(
+    spark: SparkSession, data_dir: str, output_dir: str, single_line: Collection[str] = ()
+) -> dict[Table, DataFrame]:
     """Open and check all eight inputs before any stored table is replaced."""
     if files.qualified(spark, data_dir) == files.qualified(spark, output_dir):
         raise OutputConflictError("a load cannot write to the folder that it reads")
 
     def open_source(table: Table) -> DataFrame:
-        return conform(read_as_delivered(spark, data_dir, table), table)
+        return conform(read_as_delivered(spark, data_dir, table, table.name in single_line), table)
 
     return dict(zip(STAR_TABLES, concurrently(spark, *[partial(open_source, table) for table in STAR_TABLES])))
 
@@ -44,14 +49,18 @@ def create_star_schema(spark: SparkSession, output_dir: str, database: str | Non
 
 
 def load_star_schema(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: str | None = None,
+    single_line: Collection[str] = (),
 ) -> DataFrame:
     """Load the eight CSV or Parquet tables with their declared types, dropping whole-row repeats and nothing else.
 
     Returns one row per table and column: rows read and loaded, and the stored column's null and distinct values.
     """
     output_dir = output_dir or new_folder(spark, "star")
-    sources = open_sources(spark, data_dir, output_dir)
+    sources = open_sources(spark, data_dir, output_dir, single_line)
 
     def load(table: Table) -> tuple[DataFrame, int]:
         tally = Observation()
@@ -70,14 +79,18 @@ def load_star_schema(
 
 
 def validated_star_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    database: str | None = None,
+    single_line: Collection[str] = (),
 ) -> DataFrame:
     """Load the rows that keep every declared rule, and put the others whole into `quarantine/<table>` with a reason.
 
     Dimensions go first, since facts may only refer to accepted rows. Returns the rows written per table and outcome.
     """
     output_dir = output_dir or new_folder(spark, "validated-star")
-    sources = open_sources(spark, data_dir, output_dir)
+    sources = open_sources(spark, data_dir, output_dir, single_line)
     quarantine = files.child(output_dir, QUARANTINE)
     accepted: dict[Table, DataFrame] = {}
     rejected: dict[Table, DataFrame] = {}

@@ -99,22 +99,27 @@ def count_copies(raw: DataFrame) -> DataFrame:
 
 
 def _per_key(frame: DataFrame, table: Table) -> DataFrame:
-    """One row per row and declared key without a null in it, with `key_name` and `key_value` as text."""
-    separator = f", '{KEY_SEPARATOR}', "
+    """One row per row and declared key without a null in it, with `key_name` and the `key_parts` as texts."""
     keys = ", ".join(
         f"named_struct('key_name', '{KEY_SEPARATOR.join(key)}', "
-        f"'key_value', concat({separator.join(f'string({column})' for column in key)}))"
+        f"'key_parts', array({', '.join(f'string({column})' for column in key)}))"
         for key in table.keys
     )
-    return frame.selectExpr("*", f"inline(array({keys}))").where("key_value IS NOT NULL")
+    is_complete = "size(array_compact(key_parts)) = size(key_parts)"
+    return frame.selectExpr("*", f"inline(array({keys}))").where(is_complete)
+
+
+def _key_value() -> Column:
+    """The `key_parts` as one text. It is only shown, since parts that hold the separator make it ambiguous."""
+    return F.array_join("key_parts", KEY_SEPARATOR).alias("key_value")
 
 
 def duplicate_keys(raw: DataFrame, table: Table) -> DataFrame:
-    """Key values on more than one raw row. They conflict if those rows are not all copies of each other."""
+    """Keys on more than one raw row. They conflict if those rows are not all copies of each other."""
     return (
         _per_key(count_copies(raw), table)
-        .groupBy(F.lit(table.name).alias("table_name"), "key_name", "key_value")
-        .agg(F.sum("copies").alias("raw_rows"), F.count("*").alias("distinct_rows"))
+        .groupBy(F.lit(table.name).alias("table_name"), "key_name", "key_parts")
+        .agg(_key_value(), F.sum("copies").alias("raw_rows"), F.count("*").alias("distinct_rows"))
         .where("raw_rows > 1")
         .selectExpr("*", "distinct_rows > 1 AS is_conflict")
     )
@@ -123,8 +128,8 @@ def duplicate_keys(raw: DataFrame, table: Table) -> DataFrame:
 def conflicting_rows(raw: DataFrame, table: Table, duplicates: DataFrame) -> DataFrame:
     """The distinct rows behind the conflicts that `duplicate_keys` found, once per key."""
     conflicts = duplicates.where(f"is_conflict AND table_name = '{table.name}'")
-    rows = lookup(_per_key(raw, table), conflicts, ["key_name", "key_value"], "left_semi").distinct()
-    return _as_findings(rows, table, "key_name", "key_value")
+    rows = lookup(_per_key(raw, table), conflicts, ["key_name", "key_parts"], "left_semi").distinct()
+    return _as_findings(rows.select("*", _key_value()), table, "key_name", "key_value")
 
 
 def _per_reference(frame: DataFrame, table: Table) -> DataFrame:

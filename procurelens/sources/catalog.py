@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from procurelens.errors import OutputConflictError
+from procurelens.errors import MissingInputError, OutputConflictError
 from procurelens.schema import STAR_TABLES
 from procurelens.sources import files
 from procurelens.sources.star import Star, locate
@@ -16,6 +16,16 @@ def register_views(star: Star) -> None:
         star[table].createOrReplaceTempView(table.name)
 
 
+def register_published(spark: SparkSession, folder: str) -> list[str]:
+    """Create or replace a typed view for each CSV table published in `folder`, and return their names."""
+    names = files.complete_children(spark, folder)
+    if not names:
+        raise MissingInputError(f"{folder} holds no published table")
+    for name in names:
+        files.read_published_csv(spark, files.child(folder, name)).createOrReplaceTempView(name)
+    return names
+
+
 def register_tables(spark: SparkSession, data_dir: str, database: str | None = None) -> None:
     """Drop the eight tables if they exist and declare them, typed, over the Parquet tables in `data_dir`.
 

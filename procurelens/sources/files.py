@@ -5,18 +5,18 @@ Writers take a folder and a dataset name and replace only that dataset, so nothi
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Sequence
 from contextlib import closing
-from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from procurelens.errors import MissingInputError, OutputConflictError
+from procurelens.errors import MissingInputError, OutputConflictError, SchemaMismatchError
 
 # RFC 4180: quotes are doubled, backslashes and edge spaces are data. Null is an empty field, empty text is "".
 _CSV_DIALECT = {
@@ -25,6 +25,9 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A line of whole fields, and then one that opens a quote and never closes it.
+_ENDS_INSIDE_QUOTES = r'''^(?:(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?,)*+"(?:[^"]++|"")*+$'''
+_COLUMN_TYPES = "_schema.json"
 
 
 def child(folder: str, *names: str) -> str:
@@ -54,19 +57,23 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
-class Stamp(NamedTuple):
-    """What tells one state of a file or folder from another."""
+def stamp(spark: SparkSession, path: str) -> str:
+    """A digest of the name, size and modification time of every data file at `path`. No file is opened."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    digest = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)"))
+    return "{}:{}".format(*listing.agg(F.count("*"), digest).collect()[0])
 
-    uri: str
-    size: int
-    files: int
-    modified: int
 
-
-def stamp(spark: SparkSession, path: str) -> Stamp:
-    file_system, location = resolve(spark, path)
-    content, status = file_system.getContentSummary(location), file_system.getFileStatus(location)
-    return Stamp(status.getPath().toString(), content.getLength(), content.getFileCount(), status.getModificationTime())
+def first_file_has(parquet: DataFrame, columns: Sequence[str]) -> bool:
+    """Whether the first file of a Parquet table, if it has any, holds these columns. Reading a footer needs no job."""
+    spark, paths = parquet.sparkSession, parquet._jdf.inputFiles()
+    if not len(paths):
+        return True
+    java = spark._jvm
+    location = getattr(java, "org.apache.hadoop.fs.Path")(getattr(java, "java.net.URI")(paths[0]))
+    reader = getattr(java, "org.apache.parquet.hadoop.ParquetFileReader")
+    layout = reader.readFooter(spark._jsc.hadoopConfiguration(), location).getFileMetaData().getSchema()
+    return all(map(layout.containsField, columns))
 
 
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
@@ -119,14 +126,28 @@ def require_complete(spark: SparkSession, path: str, produced_by: str) -> str:
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def _require_single_lines(spark: SparkSession, path: str) -> None:
+    line = F.col("value")
+    broken = spark.read.text(path).where(line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES))
+    if file := broken.agg(F.min("_metadata.file_path")).first()[0]:
+        raise SchemaMismatchError(f"{file} has a line break inside quotes, but was declared to have none")
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, single_line: bool = False
+) -> DataFrame:
     """Read headered CSV, keeping null apart from empty text. Without a schema the types are inferred.
 
     A value that does not fit its type, or a header that does not match the schema, fails the read.
+
+    Values may hold line breaks, so a file is read by one task. Declare with `single_line` that none does, and files
+    are split among tasks. The claim is checked first, in a parallel pass over the lines.
     """
+    if single_line:
+        _require_single_lines(spark, path)
     # Spark reads quoted empty text as null unless null has a marker of its own; no data holds a fresh UUID.
     reader = spark.read.options(
-        **_CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex, mode="FAILFAST", enforceSchema=False
+        **_CSV_DIALECT, multiLine=not single_line, nullValue=uuid.uuid4().hex, mode="FAILFAST", enforceSchema=False
     )
     return reader.csv(path, inferSchema=True) if schema is None else reader.schema(schema).csv(path)
 
@@ -144,8 +165,18 @@ def write_csv(frame: DataFrame, folder: str, name: str) -> str:
 
 
 def publish_csv(frame: DataFrame, folder: str, name: str) -> DataFrame:
-    """Replace the headered CSV dataset `name` and return what it now holds."""
-    return read_csv(frame.sparkSession, write_csv(frame, folder, name), frame.schema)
+    """Replace the headered CSV dataset `name`, note its column types inside it, and return what it now holds."""
+    spark, path = frame.sparkSession, write_csv(frame, folder, name)
+    write_note(spark, child(path, _COLUMN_TYPES), frame.schema.json())
+    return read_csv(spark, path, frame.schema)
+
+
+def read_published_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A dataset of `publish_csv`, with the column types that it was written from."""
+    types = read_note(spark, child(path, _COLUMN_TYPES))
+    if not (types and is_complete(spark, path)):
+        raise MissingInputError(f"{path} is missing or incomplete; publish it first")
+    return read_csv(spark, path, StructType.fromJson(json.loads(types)))
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,7 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     compact_every: int = 20
+    _written: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     @property
     def version(self) -> int:
@@ -69,15 +70,26 @@ class KeyedTable:
         if len(self._current()[1]) >= self.compact_every:
             self._write(self.read(), _SNAPSHOT, version)
 
-    def superseded(self) -> list[str]:
-        """The datasets that new reads no longer use. Their owner may delete them once running reads have ended."""
-        snapshot, _ = self._current()
+    def superseded(self, spared_snapshots: int = 0) -> list[str]:
+        """The datasets that neither new reads use, nor reads begun on the `spared_snapshots` before the latest."""
+        committed = self._committed()
+        snapshots = sorted((number for kind, number in committed if kind == _SNAPSHOT), reverse=True)
+        if len(snapshots) <= spared_snapshots:
+            return []
+        oldest_needed = snapshots[spared_snapshots]
         return [
             files.child(self.folder, _name(kind, number))
-            for kind, number in self._committed()
-            if number <= snapshot and (kind, number) != (_SNAPSHOT, snapshot)
+            for kind, number in committed
+            if number <= oldest_needed and (kind, number) != (_SNAPSHOT, oldest_needed)
         ]
 
+    def drop_superseded(self, spared_snapshots: int = 1) -> None:
+        """Delete the superseded datasets that this object wrote. Those of earlier runs are left to their owner."""
+        for path in self._written.intersection(self.superseded(spared_snapshots)):
+            file_system, location = files.resolve(self.spark, path)
+            file_system.delete(location, True)
+            self._written.remove(path)
+
     def _committed(self) -> list[tuple[str, int]]:
         names = (name.partition("-") for name in files.complete_children(self.spark, self.folder))
         return [(kind, int(number)) for kind, _, number in names if kind in (_SNAPSHOT, _CHANGES)]
@@ -93,6 +105,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
         files.publish_parquet(rows.select(*self.schema.names), self.folder, _name(kind, number))
+        self._written.add(files.child(self.folder, _name(kind, number)))
 
 
 def _name(kind: str, number: int) -> str:

@@ -14,7 +14,7 @@ from procurelens.schema import Table
 from procurelens.sources import files
 from procurelens.sources.layout import conform, require_layout
 
-# Left in a stored table that has no whole-row repeats. It holds the number of files, so adding one voids it.
+# Left in a stored table that has no whole-row repeats. It holds the stamp of the files, so any change voids it.
 _CLEAN_MARKER = "_DEDUPLICATED"
 
 
@@ -72,32 +72,33 @@ def locate(spark: SparkSession, data_dir: str, table: Table) -> str:
     raise MissingInputError(f"{data_dir} holds neither {table.name}.parquet nor {table.name}.csv")
 
 
-def read_as_delivered(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+def read_as_delivered(spark: SparkSession, data_dir: str, table: Table, single_line: bool = False) -> DataFrame:
     """A table with every row and with the columns that its files really have, for jobs that check or load it.
 
-    CSV columns may come in any order and spelling; those that the table declares get their declared type.
+    CSV columns may come in any order and spelling; those that the table declares get their declared type. For
+    `single_line`, see `files.read_csv`.
     """
     path = locate(spark, data_dir, table)
     if path.endswith(".parquet"):
         return spark.read.parquet(path)
     declared, header = {column.name: column.data_type for column in table.fields}, files.csv_header(spark, path)
     layout = StructType([StructField(name, declared.get(snake_case(name), schema.TEXT)) for name in header])
-    return files.read_csv(spark, path, layout).toDF(*map(snake_case, header))
+    return files.read_csv(spark, path, layout, single_line).toDF(*map(snake_case, header))
 
 
 def read_raw(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A table with every row and its declared columns. Parquet files are trusted to have these columns."""
+    """A table with every row and its declared columns. An absent column gets its default, or else is an error."""
     path = locate(spark, data_dir, table)
-    if path.endswith(".csv"):
-        return conform(read_as_delivered(spark, data_dir, table), table)
-    frame = spark.read.schema(table.schema).parquet(path)
-    # Spark moves the columns of a partitioned folder to the end.
-    return frame if frame.columns == table.columns else frame.select(*table.columns)
+    if path.endswith(".parquet"):
+        frame = spark.read.schema(table.schema).parquet(path)
+        if frame.columns == table.columns and files.first_file_has(frame, table.columns):
+            return frame
+    return conform(read_as_delivered(spark, data_dir, table), table)
 
 
 def _is_marked_clean(spark: SparkSession, path: str) -> bool:
     marked = files.read_note(spark, files.child(path, _CLEAN_MARKER))
-    return bool(marked) and marked == str(files.stamp(spark, path).files)
+    return bool(marked) and marked == files.stamp(spark, path)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -127,6 +128,5 @@ def store_table(distinct_rows: DataFrame, data_dir: str, table: Table) -> DataFr
     """Replace a table in `data_dir` with rows that hold no repeats, mark it as such and return it."""
     spark, name = distinct_rows.sparkSession, f"{table.name}.parquet"
     stored = files.publish_parquet(distinct_rows, data_dir, name)
-    with_marker = files.stamp(spark, files.child(data_dir, name)).files + 1
-    files.write_note(spark, files.child(data_dir, name, _CLEAN_MARKER), str(with_marker))
+    files.write_note(spark, files.child(data_dir, name, _CLEAN_MARKER), files.stamp(spark, files.child(data_dir, name)))
     return stored

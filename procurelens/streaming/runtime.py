@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,6 +13,7 @@ from procurelens.errors import MissingInputError
 from procurelens.schema import Table
 from procurelens.sources import files
 from procurelens.sources.keyed_table import KeyedTable
+from procurelens.sources.layout import conform
 from procurelens.sources.scratch import is_single_machine
 
 _ON_DISK_STATE = {
@@ -32,12 +33,16 @@ class StreamSettings:
 
     Turning `spread_copies` off halves the state of a feed that never repeats one row very often. It cannot be
     changed once the stream has run.
+
+    A stream deletes the versions of its table that it wrote and no longer needs, except for `spared_snapshots`
+    generations that slow readers may still be using.
     """
 
     max_bytes: int = 64 * 2**30
     max_files: int | None = None
     interval: str | None = None
     spread_copies: bool = True
+    spared_snapshots: int = 1
 
     @property
     def read_limit(self) -> dict[str, int]:
@@ -49,25 +54,36 @@ class StreamSettings:
 
 
 def read_stream(spark: SparkSession, data_dir: str, table: Table, settings: StreamSettings) -> DataFrame:
-    """The Parquet file or folder of a table as a stream with the table's declared schema."""
+    """The Parquet file or folder of a table as a stream with the table's declared columns.
+
+    Files that are there at the start are checked: an absent column gets its default, or else is an error.
+    """
     path = files.child(data_dir, f"{table.name}.parquet")
     if not files.exists(spark, path):
         raise MissingInputError(f"{path} does not exist")
+    is_whole = files.first_file_has(spark.read.schema(table.schema).parquet(path), table.columns)
+    layout = table.schema if is_whole else spark.read.parquet(path).schema
     if not files.is_folder(spark, path):
         # Spark accepts a single file as a stream source only when it is named by a pattern.
         path = files.child(data_dir, f"{{{table.name}}}.parquet")
-    return spark.readStream.schema(table.schema).options(**settings.read_limit).parquet(path)
+    return conform(spark.readStream.schema(layout).options(**settings.read_limit).parquet(path), table)
+
+
+def _state_key(identity: Sequence[str]) -> Column:
+    """One column as it is; several as a 256-bit digest, in which null differs from every value."""
+    return F.col(identity[0]) if len(identity) == 1 else F.unhex(F.sha2(F.to_json(F.struct(*identity)), 256))
 
 
 def without_repeats(stream: DataFrame, identity: Sequence[str], settings: StreamSettings) -> DataFrame:
     """Keep the first of the rows that are equal in `identity`, however far apart they arrive.
 
-    A stream sends all copies of a row to one task without combining them first. So they are first thinned to one
-    per input partition, which spreads a mass of copies over many tasks.
+    The state holds only a short key per row. A stream sends all copies of a row to one task without combining them
+    first. So they are first thinned to one per input partition, which spreads a mass of copies over many tasks.
     """
+    stream = stream.withColumn("_identity", _state_key(identity))
     if settings.spread_copies:
-        stream = stream.withColumn("_salt", F.spark_partition_id()).dropDuplicates([*identity, "_salt"]).drop("_salt")
-    return stream.dropDuplicates(list(identity))
+        stream = stream.withColumn("_salt", F.spark_partition_id()).dropDuplicates(["_identity", "_salt"]).drop("_salt")
+    return stream.dropDuplicates(["_identity"]).drop("_identity")
 
 
 def _run(spark: SparkSession, writer: DataStreamWriter, output_dir: str, name: str, settings: StreamSettings) -> None:
@@ -105,6 +121,7 @@ def keep_current(
     def store(changed: DataFrame, batch: int) -> None:
         if batch > table.version:
             table.upsert(changed, batch)
+            table.drop_superseded(settings.spared_snapshots)
         elif batch == table.version:
             # Stored before a stop but not yet confirmed. It has to be computed again for its state to be saved.
             changed.write.format("noop").mode("append").save()

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from procurelens import schema
 from procurelens.errors import ConfigurationError, MissingInputError, OutputConflictError, SchemaMismatchError
@@ -15,12 +16,13 @@ from procurelens.jobs import audits
 from procurelens.jobs.loading import create_star_schema, load_star_schema, validated_star_load
 from procurelens.plans.profiles import late_by_year
 from procurelens.plans.suppliers import supplier_late_ranking
-from procurelens.schema import DISRUPTIONS, NETWORK, ORDERS, STAR_TABLES, SUPPLIERS
+from procurelens.schema import DISRUPTIONS, INVENTORY, NETWORK, ORDERS, STAR_TABLES, SUPPLIERS
 from procurelens.sources import files
 from procurelens.sources.layout import conform
 from procurelens.sources.literals import literal_table
-from procurelens.sources.scratch import materialize, shared_folder
-from procurelens.sources.star import read_as_delivered, read_star
+from procurelens.sources.scratch import materialize, release, shared_folder
+from procurelens.sources.star import read_as_delivered, read_star, store_table
+from procurelens.streaming.jobs import stream_supplier_late_rates
 from tests.support import (
     arrow_rows,
     assert_same_rows,
@@ -124,6 +126,47 @@ def test_rows_inserted_into_a_declared_table_are_deduplicated_again(spark, tmp_p
     assert (spark.table(NETWORK.name).count(), read_star(spark, str(tmp_path)).network.count()) == (2, 1)
 
 
+def test_a_replaced_part_file_is_deduplicated_again(spark, tmp_path):
+    store_table(frame_of(spark, NETWORK, [VALID_EDGE]).coalesce(1), str(tmp_path), NETWORK)
+    (part,) = (tmp_path / f"{NETWORK.name}.parquet").glob("part-*")
+    frame_of(spark, NETWORK, [VALID_EDGE | {"edge_id": "E1"}] * 2).coalesce(1).write.parquet(str(tmp_path / "other"))
+    (other,) = (tmp_path / "other").glob("part-*")
+    part.write_bytes(other.read_bytes())
+    part.with_name(f".{part.name}.crc").write_bytes(other.with_name(f".{other.name}.crc").read_bytes())
+    assert read_star(spark, str(tmp_path)).network.count() == 1
+
+
+def test_a_csv_declared_free_of_line_breaks_is_read_by_several_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "60k"})
+    texts = [text for text in TRICKY_TEXTS if not {"\n", "\r"} & set(text or "")] * 5
+    rows = [(text, number, text) for number, text in enumerate(texts)]
+    frame = literal_table(spark, rows, "first string, number int, last string")
+    path = files.write_csv(frame.coalesce(1), str(tmp_path), "texts")
+    read = files.read_csv(spark, path, frame.schema, single_line=True)
+    assert len(read.inputFiles()) == 1 and read.select(F.spark_partition_id()).distinct().count() > 3
+    assert_same_rows(rows_of(read), rows)
+
+
+def test_a_false_declaration_of_single_lines_fails_the_load(spark, csv_dir, tmp_path):
+    with pytest.raises(SchemaMismatchError, match=f"{SUPPLIERS.name}.csv.* line break inside quotes"):
+        load_star_schema(spark, csv_dir, str(tmp_path), single_line=[ORDERS.name, SUPPLIERS.name])
+    assert not any(tmp_path.iterdir())
+
+
+@pytest.mark.parametrize("query", [late_by_year, stream_supplier_late_rates])
+def test_an_absent_parquet_column_is_an_error(spark, tmp_path, query):
+    renamed = arrow_rows(ORDERS, [{}]).rename_columns({"total_value_usd": "value"})
+    pq.write_table(renamed, tmp_path / f"{ORDERS.name}.parquet")
+    with pytest.raises(SchemaMismatchError, match="total_value_usd is absent"):
+        query(spark, str(tmp_path))
+
+
+def test_keys_that_only_look_alike_as_text_are_no_duplicates(spark, tmp_path):
+    keys = [("A|B", "C", 2024), ("A", "B|C", 2024)]
+    lines = [dict(zip(INVENTORY.natural_key, key)) for key in keys]
+    assert audits.duplicate_key_report(spark, write_tables(tmp_path, {INVENTORY: lines})).isEmpty()
+
+
 def test_loading_empty_tables(spark, empty_dir):
     assert Counter(row[2:] for row in rows_of(load_star_schema(spark, empty_dir))) == {(0, 0, 0, 0): 81}
 
@@ -224,6 +267,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_only_the_librarys_own_intermediate_results_are_released(spark, tmp_path):
+    own, theirs = materialize(spark.range(3)), files.publish_parquet(spark.range(3), str(tmp_path), "theirs")
+    paths = own.inputFiles()[0], theirs.inputFiles()[0]
+    release(own, theirs)
+    assert [files.exists(spark, path) for path in paths] == [False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):

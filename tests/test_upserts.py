@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,7 +18,7 @@ from procurelens.sources.keyed_table import KeyedTable
 from procurelens.sources.literals import literal_table
 from procurelens.streaming import jobs, jobs_sql
 from procurelens.streaming.runtime import StreamSettings
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, column_of, rows_of, write_tables
 
 STREAMS = [
     (jobs.stream_order_state, ORDER_UPDATES, jobs_sql.STREAM_ORDER_STATE_SQL),
@@ -45,6 +46,17 @@ def test_upserts_replace_all_rows_of_a_key_across_a_compaction(spark, table):
     assert len(table.superseded()) == 4 and not in_use & {Path(path).name for path in table.superseded()}
 
 
+def test_a_writer_drops_only_the_old_versions_that_it_wrote_itself(spark, table, tmp_path):
+    earlier_run = replace(table)
+    earlier_run.replace(literal_table(spark, [("first", 0)], PAIRS))
+    for value in range(1, 8):
+        table.upsert(literal_table(spark, [("a", value)], PAIRS))
+        table.drop_superseded()
+    left = {(path.name.split("-")[0], int(path.name.split("-")[1])) for path in tmp_path.iterdir()}
+    assert left == {*(("snapshot", number) for number in (0, 3, 6)), *(("changes", number) for number in range(4, 8))}
+    assert_same_rows(rows_of(table.read()), [("first", 0), ("a", 7)])
+
+
 def test_an_uncommitted_upsert_is_invisible_and_a_repeated_one_is_skipped(spark, table, tmp_path):
     table.upsert(literal_table(spark, [("a", 1)], PAIRS), version=0)
     table.upsert(literal_table(spark, [("lost", 2)], PAIRS), version=1)
@@ -111,6 +123,22 @@ def test_a_stream_resumes_after_a_failed_write(spark, awkward_dir, tmp_path, mon
     assert_matches_sql(stream(spark, feed.folder, str(tmp_path / "out")), awkward_dir, statement)
 
 
+def test_the_state_holds_a_digest_per_row_that_tells_nulls_apart(spark, tmp_path):
+    order = {"po_id": "P", "supplier_id": "S", "order_date": "2024-01-01"}
+    variants = [{}, {}, {"status": ""}, {"status": "null"}, {"product_id": "A"}, {"plant_id": "A"}]
+    data_dir = write_tables(tmp_path / "in", {ORDERS: [order | variant for variant in variants]})
+
+    assert rows_of(jobs.stream_supplier_late_rates(spark, data_dir, str(tmp_path / "out")), "orders") == [(5,)]
+
+    (checkpoint,) = map(str, (tmp_path / "out" / "_checkpoints").iterdir())
+    stores = spark.read.format("state-metadata").load(checkpoint).where("operatorName = 'dedupe'")
+    assert stores.count() == 2
+    for operator in column_of(stores, "operatorId"):
+        keys = spark.read.format("statestore").option("operatorId", operator).load(checkpoint).select("key.*")
+        assert keys.drop("_salt").dtypes == [("_identity", "binary")]
+        assert {len(digest) for digest in column_of(keys, "_identity")} == {32}
+
+
 def test_a_stream_reads_a_partitioned_folder(spark, awkward_dir, tmp_path):
     stream, source, statement = STREAMS[1]
     name = f"{source.name}.parquet"

@@ -11,36 +11,71 @@ from pyspark.sql import DataFrame, SparkSession
 
 from procurelens import registry
 from procurelens.errors import ProcurelensError
+from procurelens.jobs.exports import query_published
 from procurelens.jobs.training import score_updates
+from procurelens.jobs.triage import triage
+from procurelens.schema import STAR_TABLES
 from procurelens.session import build_session
 from procurelens.sources import files
 from procurelens.sources.catalog import register_views
 from procurelens.sources.star import read_star
 
 _WRITERS = {"csv": files.publish_csv, "parquet": files.publish_parquet}
+_DATA_HELP = "folder of source tables, as <table>.parquet or <table>.csv"
 
 
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--data", required=True, help="folder of source tables, as <table>.parquet or <table>.csv")
-    common.add_argument("--output", help="folder for the results; without it a report is only shown")
+    common.add_argument("--output", help="folder for the results; a job needs it, a report is else only shown")
     common.add_argument("--format", choices=_WRITERS, default="csv", help="how a report is saved (default: csv)")
     common.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
     common.add_argument("--master", help="Spark master; leave out under spark-submit")
+    on_sources = argparse.ArgumentParser(add_help=False, parents=[common])
+    on_sources.add_argument("--data", required=True, help=_DATA_HELP)
+    with_model = argparse.ArgumentParser(add_help=False, parents=[on_sources])
+    with_model.add_argument("--model", required=True, help="folder of the saved model")
 
     parser = argparse.ArgumentParser(prog="procurelens", description="Procurement risk analytics on Apache Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the reports and jobs")
-    commands.add_parser("run", parents=[common], help="run a report or job").add_argument("name")
-    commands.add_parser("sql", parents=[common], help="run a SQL query on the star schema").add_argument("statement")
-    commands.add_parser("score", parents=[common], help="score the update feed with a saved model").add_argument(
-        "--model", required=True, help="folder of the saved model"
+    run = commands.add_parser("run", parents=[on_sources], help="run a report or job")
+    run.add_argument("name")
+    run.add_argument(
+        "--single-line",
+        nargs="+",
+        choices=[table.name for table in STAR_TABLES],
+        metavar="TABLE",
+        help="CSV tables without quoted line breaks, whose files a load or refresh may split among tasks",
     )
+    sql = commands.add_parser("sql", parents=[common], help="run a SQL query on source or published tables")
+    sql.add_argument("statement")
+    tables = sql.add_mutually_exclusive_group(required=True)
+    tables.add_argument("--data", help=_DATA_HELP)
+    tables.add_argument("--published", help="output folder of a job that published the reporting star")
+    commands.add_parser("score", parents=[with_model], help="score the update feed with a saved model")
+    commands.add_parser("triage", parents=[with_model], help="rate the current orders and write the action tracker")
     return parser
 
 
+def _misuse(arguments: argparse.Namespace) -> str | None:
+    """What is wrong with a combination of arguments, if anything."""
+    is_job = arguments.command == "triage"
+    if arguments.command == "run":
+        query = registry.all_queries().get(arguments.name)
+        if query is None:
+            return f"there is no report or job named {arguments.name}; see `procurelens list`"
+        if arguments.single_line and not registry.takes(query, "single_line"):
+            return "--single-line is for the loads and refreshes"
+        is_job = registry.writes_output(query)
+    return "a job writes datasets, so it needs --output" if is_job and not arguments.output else None
+
+
 def _result(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    if arguments.command == "sql":
+    if arguments.command == "triage":
+        return triage(spark, arguments.data, arguments.model, arguments.output)
+    if arguments.command == "sql" and arguments.published:
+        name, result = "sql_result", query_published(spark, arguments.published, arguments.statement)
+    elif arguments.command == "sql":
         register_views(read_star(spark, arguments.data))
         name, result = "sql_result", spark.sql(arguments.statement)
     elif arguments.command == "score":
@@ -48,7 +83,8 @@ def _result(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     else:
         query = registry.all_queries()[arguments.name]
         if registry.writes_output(query):
-            return query(spark, arguments.data, output_dir=arguments.output)
+            declared = {"single_line": arguments.single_line} if arguments.single_line else {}
+            return query(spark, arguments.data, output_dir=arguments.output, **declared)
         name, result = arguments.name, query(spark, arguments.data)
     return _WRITERS[arguments.format](result, arguments.output, name) if arguments.output else result
 
@@ -56,13 +92,12 @@ def _result(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
     arguments = parser.parse_args(argv)
-    queries = registry.all_queries()
     if arguments.command == "list":
-        for name, query in queries.items():
+        for name, query in registry.all_queries().items():
             print(f"{name:36}{'job' if registry.writes_output(query) else 'report':8}{registry.summary(query)}")
         return 0
-    if arguments.command == "run" and arguments.name not in queries:
-        parser.error(f"there is no report or job named {arguments.name}; see `procurelens list`")
+    if problem := _misuse(arguments):
+        parser.error(problem)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("procurelens").setLevel(logging.INFO)
     try:

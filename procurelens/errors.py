@@ -10,7 +10,7 @@ class MissingInputError(ProcurelensError):
 
 
 class SchemaMismatchError(ProcurelensError):
-    """An input lacks a declared column or holds it with another type."""
+    """An input is not laid out as declared: it lacks a column, say, or holds it with another type."""
 
 
 class OutputConflictError(ProcurelensError):
@@ -19,7 +19,3 @@ class OutputConflictError(ProcurelensError):
 
 class ConfigurationError(ProcurelensError):
     """The Spark session lacks a setting that the job cannot run without."""
-
-
-class TooManyValuesError(ProcurelensError):
-    """A column has more distinct values than a feature vector or document can hold."""

@@ -8,10 +8,11 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
+from procurelens.jobs.publishing import BI_FOLDER
 from procurelens.operators import inventory, reporting
 from procurelens.session import concurrently
 from procurelens.sources import files
-from procurelens.sources.catalog import register_views
+from procurelens.sources.catalog import register_published, register_views
 from procurelens.sources.scratch import new_folder
 from procurelens.sources.star import read_star
 
@@ -27,12 +28,23 @@ STANDARD_ANALYSES = {
     "disruption_impact": "loss_musd",
     "plant_inventory_health": "below_reorder",
 }
+EXPORTED_DATASETS = tuple(files.child(SQL_FOLDER, name) for name in (*STANDARD_ANALYSES, QUERY_TEXTS, INVENTORY_KPIS))
+
+
+def analysis_text(name: str) -> str:
+    """The Spark SQL of an analysis in `analysis/`."""
+    return (resources.files(__package__) / "analysis" / f"{name}.sql").read_text(encoding="utf-8")
 
 
 def standard_queries() -> dict[str, str]:
     """The SQL text of each standard analysis."""
-    folder = resources.files(__package__) / "analysis"
-    return {name: (folder / f"{name}.sql").read_text(encoding="utf-8") for name in STANDARD_ANALYSES}
+    return {name: analysis_text(name) for name in STANDARD_ANALYSES}
+
+
+def query_published(spark: SparkSession, output_dir: str, statement: str) -> DataFrame:
+    """Run SQL on the reporting tables that a job published under `output_dir`, from their files alone."""
+    register_published(spark, files.child(output_dir, BI_FOLDER))
+    return spark.sql(statement)
 
 
 def export_queries(spark: SparkSession, queries: Mapping[str, str], folder: str) -> dict[str, DataFrame]:

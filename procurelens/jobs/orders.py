@@ -13,6 +13,9 @@ from procurelens.sources.keyed_table import KeyedTable
 from procurelens.sources.scratch import materialize, new_folder
 from procurelens.sources.star import read_raw, read_table
 
+UPLOADED_ORDERS = "uploaded_orders"
+REJECTED_LINES = "rejected_lines"
+
 
 def ingest_order_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the lines of uploaded CSV files into typed orders in `uploaded_orders`, and return those.
@@ -24,9 +27,9 @@ def ingest_order_uploads(spark: SparkSession, data_dir: str, output_dir: str | N
     is_accepted = F.col("reject_reason").isNull()
     parsed = materialize(parse_lines(lines).withColumn("line_text", F.when(~is_accepted, F.col("line_text"))))
     rejected = parsed.where(~is_accepted).select(*UPLOAD_LINES.columns, "reject_reason")
-    files.publish_parquet(rejected, output_dir, "rejected_lines")
+    files.publish_parquet(rejected, output_dir, REJECTED_LINES)
     accepted = parsed.where(is_accepted).select("line_id", *ORDERS.columns)
-    return files.publish_parquet(accepted, output_dir, "uploaded_orders")
+    return files.publish_parquet(accepted, output_dir, UPLOADED_ORDERS)
 
 
 def order_store(spark: SparkSession, output_dir: str) -> KeyedTable:

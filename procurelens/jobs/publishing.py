@@ -12,11 +12,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from procurelens.functions.predicates import indicator, is_yes
 from procurelens.jobs import training
 from procurelens.ml.risk_model import TrainingSettings
 from procurelens.ml.split import TEST
-from procurelens.operators import disruptions, profiles, reporting, scoring, thresholds
+from procurelens.operators import dimensions, disruptions, profiles, reporting, scoring, thresholds
 from procurelens.operators.joins import lookup
+from procurelens.operators.reporting import Relationship
 from procurelens.operators.thresholds import Costs
 from procurelens.session import concurrently
 from procurelens.sources import files
@@ -30,6 +32,37 @@ BI_FOLDER = "bi"
 REPORT_FOLDER = "report"
 SCORED_FACT = "fact_purchase_orders_scored"
 
+BI_TABLES = (
+    SCORED_FACT,
+    "fact_disruptions",
+    "dim_suppliers",
+    "dim_products",
+    "dim_plants",
+    "dim_risk_level",
+    "kpi_measures",
+)
+FULL_STAR_TABLES = (*BI_TABLES, "fact_inventory", "dim_date", "dim_disruption_type")
+FULL_STAR_RELATIONSHIPS = (
+    Relationship(SCORED_FACT, "supplier_id", "dim_suppliers", "total_value_usd"),
+    Relationship(SCORED_FACT, "product_id", "dim_products", "total_value_usd"),
+    Relationship(SCORED_FACT, "plant_id", "dim_plants", "total_value_usd"),
+    Relationship(SCORED_FACT, "order_date", "dim_date", "total_value_usd"),
+    Relationship(SCORED_FACT, "risk_level", "dim_risk_level", "total_value_usd"),
+    Relationship("fact_disruptions", "supplier_id", "dim_suppliers", "financial_loss_usd"),
+    Relationship("fact_disruptions", "disruption_type_id", "dim_disruption_type", "financial_loss_usd"),
+    Relationship("fact_inventory", "product_id", "dim_products", "shortage_risk_flag"),
+    Relationship("fact_inventory", "plant_id", "dim_plants", "shortage_risk_flag"),
+)
+# The tables of the analysis report, and the main figure of each.
+REPORT_TABLES = {
+    "kpi_summary": "value",
+    "late_by_category": "late_pct",
+    "loss_by_type": "loss_usd",
+    "top_risk_suppliers": "avg_risk",
+    "top_risk_orders": "risk_score",
+    "feature_importance": "importance",
+}
+
 _SWEEP_SCHEMA = (
     "threshold decimal(5,2), tp bigint, fp bigint, fn bigint, tn bigint, interventions bigint, "
     "precision double, recall double, f1 double, expected_cost bigint"
@@ -57,12 +90,16 @@ def read_alert_policy(spark: SparkSession, output_dir: str) -> tuple[DataFrame,
 
 
 def write_bi_tables(
-    star: Star, scored: DataFrame, metrics: DataFrame, policy: DataFrame, output_dir: str
+    star: Star, scored: DataFrame, metrics: DataFrame, policy: DataFrame, output_dir: str, full: bool = False
 ) -> dict[str, DataFrame]:
-    """Replace the seven CSV tables of the reporting star schema under `bi/` and return them by name."""
+    """Replace the `BI_TABLES` of the reporting star schema, as CSV under `bi/`, and return them by name.
+
+    The `full` star also has the inventory, the calendar and the disruption types, and its orders their quantity.
+    """
     spark = scored.sparkSession
+    order_columns = (*scoring.SCORED_COLUMNS, "quantity_ordered") if full else scoring.SCORED_COLUMNS
     tables = {
-        SCORED_FACT: reporting.keyed_fact(scored),
+        SCORED_FACT: reporting.keyed_fact(scored, order_columns),
         "fact_disruptions": star.disruptions,
         "dim_suppliers": reporting.supplier_dimension(star.suppliers, scored),
         "dim_products": star.products,
@@ -70,9 +107,26 @@ def write_bi_tables(
         "dim_risk_level": scoring.risk_level_dimension(spark).coalesce(1),
         "kpi_measures": reporting.kpi_measures(metrics, policy),
     }
+    if full:
+        types = materialize(dimensions.disruption_type_dimension(star.disruptions))
+        tables |= {
+            "fact_disruptions": dimensions.with_type_id(star.disruptions, types),
+            "fact_inventory": star.inventory.withColumn("shortage_risk_flag", indicator(is_yes("is_shortage_risk"))),
+            "dim_date": dimensions.date_dimension(scored),
+            "dim_disruption_type": types,
+        }
     return _publish_tables(spark, tables, files.child(output_dir, BI_FOLDER))
 
 
+def write_baseline_star(spark: SparkSession, data_dir: str, output_dir: str, full: bool) -> dict[str, DataFrame]:
+    """`write_bi_tables` for the scorecard baseline."""
+    star = read_star(spark, data_dir)
+    scored = materialize(scoring.baseline_scores(star.orders, star.scorecards, "quantity_ordered"))
+    policy = thresholds.alert_policy(thresholds.threshold_sweep(scored))
+    metrics = reporting.baseline_metrics(scored, star.suppliers, star.disruptions)
+    return write_bi_tables(star, scored, metrics, policy, output_dir, full)
+
+
 def write_dashboard(
     star: Star, scored: DataFrame, metrics: DataFrame, sweep: DataFrame, policy: DataFrame, output_dir: str
 ) -> DataFrame:
@@ -110,11 +164,7 @@ def held_out_alert_policy(
 
 def publish_bi_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the reporting star schema; return the published fact with its published level and supplier."""
-    star = read_star(spark, data_dir)
-    scored = materialize(scoring.baseline_scores(star.orders, star.scorecards))
-    policy = thresholds.alert_policy(thresholds.threshold_sweep(scored))
-    metrics = reporting.baseline_metrics(scored, star.suppliers, star.disruptions)
-    tables = write_bi_tables(star, scored, metrics, policy, output_dir or new_folder(spark, "bi"))
+    tables = write_baseline_star(spark, data_dir, output_dir or new_folder(spark, "bi"), full=False)
     fact = lookup(tables[SCORED_FACT], tables["dim_risk_level"], "risk_level")
     return lookup(fact, tables["dim_suppliers"].select("supplier_id", "avg_risk", "late_rate"), "supplier_id").select(
         "po_key",
@@ -129,6 +179,12 @@ def publish_bi_dataset(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
 
 
+def publish_full_star(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish all ten reporting tables; return, for each of their relationships, how many fact rows it reaches."""
+    tables = write_baseline_star(spark, data_dir, output_dir or new_folder(spark, "bi"), full=True)
+    return reporting.relationship_coverage(tables, FULL_STAR_RELATIONSHIPS)
+
+
 def publish_dashboard_document(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the executive dashboard's JSON document; return it flattened to one row per plotted point."""
     star = read_star(spark, data_dir)
@@ -167,5 +223,4 @@ def export_report_tables(
     output_dir = output_dir or new_folder(spark, "report")
     training.train_and_score_orders(spark, data_dir, output_dir, settings)
     tables = write_report_tables(spark, read_star(spark, data_dir), output_dir)
-    main_figures = ("value", "late_pct", "loss_usd", "avg_risk", "risk_score", "importance")
-    return reporting.digest(tables, dict(zip(tables, main_figures, strict=True)), "table_name")
+    return reporting.digest(tables, REPORT_TABLES, "table_name")

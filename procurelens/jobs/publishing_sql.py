@@ -1,7 +1,8 @@
 """What the publishing jobs return on the scorecard baseline, in DuckDB SQL."""
 
+from procurelens.jobs.dimensions_sql import DATE_DIMENSION_SQL
 from procurelens.plans.risk_sql import SCORED
-from procurelens.plans.shared_sql import half_even, money
+from procurelens.plans.shared_sql import count_where, half_even, money
 
 _POLICY = f"""{SCORED},
 policy AS (
@@ -23,6 +24,34 @@ SELECT row_number() OVER (
 FROM scored JOIN levels USING (risk_level)
 LEFT JOIN (FROM rolled_up SEMI JOIN sup USING (supplier_id)) USING (supplier_id)"""
 
+
+def _coverage(fact_name: str, fact: str, amount: str, dimension: str) -> str:
+    key, members = {
+        "dim_suppliers": ("supplier_id", "SELECT supplier_id FROM sup"),
+        "dim_products": ("product_id", "SELECT product_id FROM prod"),
+        "dim_plants": ("plant_id", "SELECT plant_id FROM plant"),
+        "dim_date": ("order_date", f"SELECT calendar_date FROM ({DATE_DIMENSION_SQL})"),
+        "dim_risk_level": ("risk_level", "SELECT risk_level FROM levels"),
+        "dim_disruption_type": ("disruption_type", "SELECT disruption_type FROM dis EXCEPT SELECT NULL"),
+    }[dimension]
+    return f"""
+SELECT '{fact_name}' AS fact_table, '{dimension}' AS dimension_table, count(*) AS fact_rows,
+       (SELECT count(*) FROM ({members})) AS dimension_rows, count(member) AS matched_rows,
+       {count_where(f"{key} IS NULL")} AS null_key_rows, count({key}) - count(member) AS orphan_rows,
+       {money(f"if(member IS NULL, 0, {amount})")} AS matched_total
+FROM {fact} LEFT JOIN ({members}) AS members (member) ON {key} = member"""
+
+
+PUBLISH_FULL_STAR_SQL = SCORED + "\nUNION ALL".join(
+    _coverage(name, fact, amount, f"dim_{dimension}")
+    for name, fact, amount, dimensions in [
+        ("fact_purchase_orders_scored", "scored", "total_value_usd", "suppliers products plants date risk_level"),
+        ("fact_disruptions", "dis", "financial_loss_usd", "suppliers disruption_type"),
+        ("fact_inventory", "inv", "(is_shortage_risk = 'Y')::INT", "products plants"),
+    ]
+    for dimension in dimensions.split()
+)
+
 _LATE_PCT = half_even("100 * sum(is_late)", "count(*)", 1)
 
 PUBLISH_DASHBOARD_DOCUMENT_SQL = f"""{_POLICY}

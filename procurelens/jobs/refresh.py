@@ -4,69 +4,79 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import dropwhile
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from procurelens.jobs import exports, loading, publishing, training
-from procurelens.ml.risk_model import MANIFEST, TrainingSettings
+from procurelens.jobs import exports, loading, orders, publishing, training, triage
+from procurelens.ml.risk_model import TrainingSettings
+from procurelens.operators import scoring, versions
 from procurelens.operators.joins import attach
 from procurelens.operators.thresholds import Costs, policy_figures
-from procurelens.schema import STAR_TABLES
+from procurelens.schema import ORDER_UPDATES, ORDERS, STAR_TABLES, UPLOAD_LINES, Table
 from procurelens.session import concurrently
 from procurelens.sources import files
 from procurelens.sources.scratch import new_folder
-from procurelens.sources.star import locate, read_star, store_table
+from procurelens.sources.star import locate, read_raw, read_star, store_table
 
 _CLEAN = "clean"
-
-# The stages in order, each with its main datasets. A stage whose datasets are gone is not finished.
-_HANDOVERS = {
-    "clean": [files.child(_CLEAN, f"{table.name}.parquet") for table in STAR_TABLES],
-    "train": [
-        files.child(training.MODEL, MANIFEST),
-        training.SCORED_ORDERS,
-        training.METRICS,
-        training.FEATURE_IMPORTANCE,
-    ],
-    "tune": [publishing.SWEEP, publishing.POLICY],
-    "publish": [publishing.DASHBOARD, files.child(publishing.BI_FOLDER, publishing.SCORED_FACT)],
-    "export": [files.child(exports.SQL_FOLDER, exports.INVENTORY_KPIS)],
-}
-STAGES = tuple(_HANDOVERS)
+_CURRENT_ORDERS = "current_orders"
 
 _log = logging.getLogger(__name__)
 
 
+def _published(bi_tables: Sequence[str]) -> list[str]:
+    return [
+        publishing.DASHBOARD,
+        *(files.child(publishing.BI_FOLDER, name) for name in bi_tables),
+        *(files.child(publishing.REPORT_FOLDER, name) for name in publishing.REPORT_TABLES),
+    ]
+
+
 @dataclass(frozen=True)
 class Refresh:
     """One refresh of `output_dir` from `data_dir`.
 
     Stages hand over through written files only and replace their outputs whole, so any of them can be repeated. A
     progress file names the stages finished for these inputs and settings: a restart goes on after them, and changed
-    inputs or settings start from the top.
+    inputs or settings start from the top. A stage that has lost one of its datasets is not finished.
     """
 
+    INPUTS: ClassVar[Sequence[Table]] = STAR_TABLES
+    # The stages in order, each with every dataset that it writes.
+    DATASETS: ClassVar[Mapping[str, Sequence[str]]] = {
+        "clean": [files.child(_CLEAN, f"{table.name}.parquet") for table in STAR_TABLES],
+        "train": training.TRAINING_DATASETS,
+        "tune": [publishing.SWEEP, publishing.POLICY],
+        "publish": _published(publishing.BI_TABLES),
+        "export": exports.EXPORTED_DATASETS,
+    }
+    FULL_STAR: ClassVar[bool] = False
+
     spark: SparkSession
     data_dir: str
     output_dir: str
     settings: TrainingSettings = TrainingSettings()
     costs: Costs = Costs()
+    single_line: Collection[str] = ()
 
-    def run(self, through: str = STAGES[-1]) -> list[str]:
+    def run(self, through: str = "export") -> list[str]:
         """Run the unfinished stages up to and including `through`; return their names."""
-        progress, fingerprint = self._output("_progress"), self._fingerprint()
+        stages, progress, fingerprint = list(self.DATASETS), self._output("_progress"), self._fingerprint()
         recorded = files.read_note(self.spark, progress).split()
 
         def is_finished(stage: str) -> bool:
-            handed_over = (files.is_complete(self.spark, self._output(name)) for name in _HANDOVERS[stage])
-            return fingerprint in recorded and stage in recorded and all(handed_over)
+            written = (files.is_complete(self.spark, self._output(name)) for name in self.DATASETS[stage])
+            return fingerprint in recorded and stage in recorded and all(written)
 
-        pending = list(dropwhile(is_finished, STAGES[: STAGES.index(through) + 1]))
+        pending = list(dropwhile(is_finished, stages[: stages.index(through) + 1]))
         for stage in pending:
-            finished = [fingerprint, *STAGES[: STAGES.index(stage)]]
+            finished = [fingerprint, *stages[: stages.index(stage)]]
             files.write_note(self.spark, progress, "\n".join(finished))
             _log.info("refresh of %s: %s", self.output_dir, stage)
             getattr(self, stage)()
@@ -76,9 +86,8 @@ class Refresh:
     def clean(self) -> None:
         """Check the layouts and drop whole-row repeats once, so that later stages read only the columns they use."""
         folder = self._output(_CLEAN)
-        sources = loading.open_sources(self.spark, self.data_dir, folder)
-        writes = [partial(store_table, rows.distinct(), folder, table) for table, rows in sources.items()]
-        concurrently(self.spark, *writes)
+        tables = self._distinct(loading.open_sources(self.spark, self.data_dir, folder, self.single_line))
+        concurrently(self.spark, *[partial(store_table, rows, folder, table) for table, rows in tables.items()])
 
     def train(self) -> None:
         """Train the models, score all orders, and save models, scores and metrics."""
@@ -96,7 +105,7 @@ class Refresh:
         sweep, policy = publishing.read_alert_policy(spark, folder)
         concurrently(
             spark,
-            lambda: publishing.write_bi_tables(star, scored, metrics, policy, folder),
+            lambda: publishing.write_bi_tables(star, scored, metrics, policy, folder, self.FULL_STAR),
             lambda: publishing.write_dashboard(star, scored, metrics, sweep, policy, folder),
             lambda: publishing.write_report_tables(spark, star, folder),
         )
@@ -130,27 +139,88 @@ class Refresh:
             "expected_cost_usd",
         )
 
+    def _distinct(self, sources: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
+        return {table: rows.distinct() for table, rows in sources.items()}
+
     def _output(self, name: str) -> str:
         return files.child(self.output_dir, name)
 
     def _cleaned(self) -> str:
-        for name in _HANDOVERS["clean"]:
+        for name in self.DATASETS["clean"]:
             files.require_complete(self.spark, self._output(name), "the clean stage")
         return self._output(_CLEAN)
 
     def _fingerprint(self) -> str:
-        inputs = [files.stamp(self.spark, locate(self.spark, self.data_dir, table)) for table in STAR_TABLES]
+        paths = [locate(self.spark, self.data_dir, table) for table in self.INPUTS]
+        inputs = concurrently(self.spark, *[partial(files.stamp, self.spark, path) for path in paths])
         return hashlib.sha256(repr((inputs, self.settings, self.costs)).encode()).hexdigest()
 
 
+STAGES = tuple(Refresh.DATASETS)
+
+
+class FeedRefresh(Refresh):
+    """A refresh on the current orders, uploads and updates included, that also tells the buyers what to act on.
+
+    The feeds are merged anew whenever an input changes, so taking in the same rows again changes nothing.
+    """
+
+    INPUTS = (*STAR_TABLES, ORDER_UPDATES, UPLOAD_LINES)
+    DATASETS = {
+        **Refresh.DATASETS,
+        "clean": [orders.UPLOADED_ORDERS, orders.REJECTED_LINES, _CURRENT_ORDERS, *Refresh.DATASETS["clean"]],
+        "publish": [*_published(publishing.FULL_STAR_TABLES), triage.ACTION_TRACKER],
+    }
+    FULL_STAR = True
+
+    def publish(self) -> None:
+        """Write the full reporting star, the dashboard, the report tables and the action tracker."""
+        super().publish()
+        star, scored = read_star(self.spark, self._cleaned()), training.read_scores(self.spark, self.output_dir)
+        queue = scoring.escalation_queue(scored, star.suppliers, star.products, star.inventory)
+        files.publish_csv(queue, self.output_dir, triage.ACTION_TRACKER)
+
+    def rated_orders(self) -> DataFrame:
+        """Every current order with its origin, scores and deadline, read from the written outputs."""
+        spark, whole_row = self.spark, F.struct(*ORDERS.columns).alias("whole_row")
+        origins = spark.read.parquet(self._output(_CURRENT_ORDERS)).select(whole_row, "origin")
+        scored = training.read_scores(spark, self.output_dir).select("*", whole_row).join(origins, "whole_row")
+        order = ("po_id", "supplier_id", "order_date", "status", "total_value_usd", "origin", "is_late", "split")
+        scored = scored.select(*order, "late_probability", "anomaly_score_norm", "risk_score", "risk_level")
+        tracker = files.read_published_csv(spark, self._output(triage.ACTION_TRACKER))
+        _, policy = publishing.read_alert_policy(spark, self.output_dir)
+        return attach(triage.with_tracker_deadline(scored, tracker), policy.select("recommended_threshold"))
+
+    def _distinct(self, sources: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
+        uploaded = orders.ingest_order_uploads(self.spark, self.data_dir, self.output_dir)
+        current = versions.current_orders(sources[ORDERS], uploaded, read_raw(self.spark, self.data_dir, ORDER_UPDATES))
+        current = files.publish_parquet(current, self.output_dir, _CURRENT_ORDERS)
+        return super()._distinct(sources) | {ORDERS: current.drop("origin")}
+
+
 def weekly_refresh_run(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     settings: TrainingSettings = TrainingSettings(),
     costs: Costs = Costs(),
+    single_line: Collection[str] = (),
 ) -> DataFrame:
     """Run the whole refresh, or finish one that was stopped, and return its headline figures."""
-    refresh = Refresh(spark, data_dir, output_dir or new_folder(spark, "refresh"), settings, costs)
+    refresh = Refresh(spark, data_dir, output_dir or new_folder(spark, "refresh"), settings, costs, single_line)
     refresh.run()
     return refresh.summary()
+
+
+def refresh_from_order_feeds(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: TrainingSettings = TrainingSettings(),
+    costs: Costs = Costs(),
+    single_line: Collection[str] = (),
+) -> DataFrame:
+    """Take in uploads and updates, run the whole refresh on the resulting orders, and return these with their risk."""
+    refresh = FeedRefresh(spark, data_dir, output_dir or new_folder(spark, "refresh"), settings, costs, single_line)
+    refresh.run()
+    return refresh.rated_orders()

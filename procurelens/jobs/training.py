@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelens.functions.predicates import indicator
 from procurelens.ml.classifier import feature_importance
 from procurelens.ml.encoding import Encoder, summarize_features
-from procurelens.ml.risk_model import RiskModel, TrainingSettings, enrich, prepare
+from procurelens.ml.risk_model import MODEL_PARTS, RiskModel, TrainingSettings, enrich, prepare
 from procurelens.ml.split import TEST
 from procurelens.operators import evaluation, reporting, scoring
 from procurelens.operators.joins import attach
 from procurelens.plans.features import order_feature_table
-from procurelens.schema import ORDER_UPDATES
+from procurelens.schema import ORDER_UPDATES, ORDERS
 from procurelens.session import concurrently
 from procurelens.sources import files
 from procurelens.sources.scratch import materialize, new_folder
@@ -22,9 +23,18 @@ from procurelens.sources.star import Star, read_star, read_table
 
 MODEL = "model"
 SCORED_ORDERS = "scored_orders"
+TOP_RISK_ORDERS = "top_risk_orders"
 SUPPLIER_RANKING = "supplier_risk_ranking"
 FEATURE_IMPORTANCE = "feature_importance"
 METRICS = "metrics"
+TRAINING_DATASETS = (
+    *(files.child(MODEL, part) for part in MODEL_PARTS),
+    SCORED_ORDERS,
+    TOP_RISK_ORDERS,
+    SUPPLIER_RANKING,
+    FEATURE_IMPORTANCE,
+    METRICS,
+)
 
 _SIGNALS = ("late_probability", "anomaly_score")
 
@@ -34,10 +44,10 @@ def order_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | N
     output_dir = output_dir or new_folder(spark, "features")
     table = order_feature_table(spark, data_dir)
     encoder = Encoder.fit(table)
-    vectors = encoder.transform(table).select("po_id", "is_late", array_to_vector("features").alias("features"))
+    vectors = encoder.to_vectors(encoder.transform(table)).select("po_id", "is_late", "features")
     vectors = files.publish_parquet(vectors, output_dir, "feature_vectors")
     names = files.publish_parquet(encoder.name_table(spark).coalesce(1), output_dir, "feature_names")
-    return summarize_features(vectors.withColumn("features", vector_to_array("features")), names)
+    return summarize_features(vectors, names)
 
 
 def _train(star: Star, settings: TrainingSettings) -> tuple[DataFrame, RiskModel]:
@@ -72,27 +82,20 @@ def _write_model(model: RiskModel, output_dir: str) -> None:
     files.publish_parquet(importance.coalesce(1), output_dir, FEATURE_IMPORTANCE)
 
 
-def _write_scores(star: Star, predictions: DataFrame, output_dir: str) -> DataFrame:
-    """Write the scored orders and what is derived from them, and return the scored orders."""
-    spark = predictions.sparkSession
-    signals = materialize(predictions.select(*scoring.ORDER_FACTS, *_SIGNALS, "is_late", "split"))
-    held_out = _held_out(signals)
+def _write_metrics(star: Star, scored: DataFrame, output_dir: str) -> None:
+    held_out = _held_out(scored)
+    portfolio, cuts = concurrently(
+        scored.sparkSession,
+        lambda: materialize(reporting.portfolio_metrics(scored, star.suppliers, star.disruptions)),
+        lambda: evaluation.score_cuts(held_out, _SIGNALS),
+    )
+    metrics = attach(portfolio, _model_figures(_majority_vote(held_out), cuts))
+    files.publish_json(metrics.withColumn("model_auc", F.col("rf_auc")), output_dir, METRICS)
 
-    def write_scored_orders() -> DataFrame:
-        rated = scoring.with_risk(signals, scoring.anomaly_extent(signals))
-        return files.publish_parquet(rated.select(*scoring.SCORED_COLUMNS, "split"), output_dir, SCORED_ORDERS)
 
-    scored, cuts = concurrently(spark, write_scored_orders, lambda: evaluation.score_cuts(held_out, _SIGNALS))
-    portfolio = reporting.portfolio_metrics(scored, star.suppliers, star.disruptions)
-    metrics = attach(portfolio, _model_figures(_majority_vote(held_out), cuts))
+def _write_supplier_ranking(star: Star, scored: DataFrame, output_dir: str) -> None:
     ranking = scoring.supplier_risk_ranking(scored, star.suppliers, star.scorecards, star.disruptions)
-    concurrently(
-        spark,
-        lambda: files.publish_json(metrics.withColumn("model_auc", F.col("rf_auc")), output_dir, METRICS),
-        lambda: files.write_csv(scoring.top_risk_orders(scored), output_dir, "top_risk_orders"),
-        lambda: files.write_csv(ranking, output_dir, SUPPLIER_RANKING),
-    )
-    return scored
+    files.write_csv(ranking, output_dir, SUPPLIER_RANKING)
 
 
 def train_and_score_orders(
@@ -106,15 +109,22 @@ def train_and_score_orders(
     output_dir = output_dir or new_folder(spark, "training")
     star = read_star(spark, data_dir)
     examples, model = _train(star, settings)
-    predictions = model.predict(examples)
-    scored, _ = concurrently(
-        spark, lambda: _write_scores(star, predictions, output_dir), lambda: _write_model(model, output_dir)
+    signals = materialize(model.predict(examples).select(*ORDERS.columns, *_SIGNALS, "is_late", "split"))
+    model = replace(model, anomaly_extent=scoring.anomaly_extent(signals))
+    scored = scoring.with_risk(signals, model.anomaly_extent)
+    written, *_ = concurrently(
+        spark,
+        lambda: files.publish_parquet(scored, output_dir, SCORED_ORDERS),
+        lambda: files.write_csv(scoring.top_risk_orders(scored), output_dir, TOP_RISK_ORDERS),
+        lambda: _write_supplier_ranking(star, scored, output_dir),
+        lambda: _write_metrics(star, scored, output_dir),
+        lambda: _write_model(model, output_dir),
     )
-    return scored
+    return written.select(*scoring.SCORED_COLUMNS, "split")
 
 
 def read_scores(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The scored orders that an earlier job wrote to `output_dir`."""
+    """The orders, with all their columns and scores, that an earlier job wrote to `output_dir`."""
     return spark.read.parquet(files.require_complete(spark, files.child(output_dir, SCORED_ORDERS), "a scoring job"))
 
 
@@ -152,6 +162,16 @@ def late_model_evaluation(
     return attach(counts, _model_figures(confusion, cuts))
 
 
+def train_and_save(
+    spark: SparkSession, data_dir: str, output_dir: str, settings: TrainingSettings = TrainingSettings()
+) -> str:
+    """Train on the order history, save only the model, and return the folder that holds it."""
+    examples, model = _train(read_star(spark, data_dir), settings)
+    model_dir = files.child(output_dir, MODEL)
+    replace(model, anomaly_extent=scoring.anomaly_extent(model.predict(examples))).save(model_dir)
+    return model_dir
+
+
 def score_updates(spark: SparkSession, data_dir: str, model_dir: str, threshold: float = 0.5) -> DataFrame:
     """Score every version in the update feed with a saved model, fitting nothing."""
     updates = enrich(read_star(spark, data_dir), read_table(spark, data_dir, ORDER_UPDATES))
@@ -167,7 +187,5 @@ def score_with_saved_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: TrainingSettings = TrainingSettings()
 ) -> DataFrame:
     """Train on the order history, save the model, and score the update feed with the copy loaded from storage."""
-    model_dir = files.child(output_dir or new_folder(spark, "training"), MODEL)
-    _, model = _train(read_star(spark, data_dir), settings)
-    model.save(model_dir)
+    model_dir = train_and_save(spark, data_dir, output_dir or new_folder(spark, "training"), settings)
     return score_updates(spark, data_dir, model_dir)

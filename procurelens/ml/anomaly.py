@@ -2,57 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from procurelens.ml import trees
-from procurelens.ml.forest import TREE_SCHEMA, Forest
-from procurelens.sources.scratch import materialize
-
-
-def _uniform(*parts: Column | str) -> Column:
-    """A repeatable pseudo-random number in [0, 1)."""
-    return F.shiftrightunsigned(F.xxhash64(*parts), 11) / 2**53
+from procurelens.ml.forest import Forest, TrainingSample
 
 
 @dataclass(frozen=True)
 class IsolationForest:
-    """Settings of the forest; each tree isolates its own `sample_size` random rows, or all if there are fewer."""
+    """Settings of the forest; each tree isolates its own `sample_size` random rows, or all if there are fewer.
+
+    The trees draw them from a pool of at most `max_training_rows`, which is itself drawn evenly from all rows.
+    """
 
     trees: int = 200
     sample_size: int = 256
     seed: int = 42
+    max_training_rows: int = 50_000
+
+    def fit(self, sample: TrainingSample) -> Forest:
+        sample_size, width = self.sample_size, sample.width
+
+        def grower(pool: trees.Examples) -> Callable[[np.random.Generator], trees.Tree]:
+            def grow(rng: np.random.Generator) -> trees.Tree:
+                rows = rng.choice(len(pool.labels), min(sample_size, len(pool.labels)), replace=False)
+                return trees.grow_isolation_tree(trees.to_dense(pool.numbers[rows], pool.indicators[rows], width), rng)
+
+            return grow
 
-    def fit(self, training: DataFrame) -> Forest:
-        """Grow the trees on `features`, drawing rows by `row_hash`, so equal input gives an equal forest.
-
-        Rows are offered to a tree at a rate that gives it about twice its sample, of which it takes the lowest
-        draws. So the work after the scan does not grow with the table.
-        """
-        sample_size, seed = self.sample_size, self.seed
-        offered = 2 * sample_size + 64
-        size = max(training.count(), 1)
-        pool = min(size, offered * self.trees)
-
-        def grow(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-            tree = key[0].as_py()
-            sample = trees.to_matrix(rows.sort_by("draw")["features"][:sample_size].combine_chunks())
-            return trees.to_table({tree: trees.grow_isolation_tree(sample, np.random.default_rng([seed, tree]))})
-
-        grown = (
-            training.where(_uniform(F.lit(seed), "row_hash") < pool / size)
-            .select("row_hash", "features", F.explode(F.sequence(F.lit(0), F.lit(self.trees - 1))).alias("tree"))
-            .withColumn("draw", _uniform(F.lit(seed), "row_hash", "tree"))
-            .where(F.col("draw") < offered / pool)
-            .repartition(min(self.trees, training.sparkSession.sparkContext.defaultParallelism), "tree")
-            .groupBy("tree")
-            .applyInArrow(grow, TREE_SCHEMA)
-        )
-        return Forest(materialize(grown))
+        return sample.grow(grower, self.max_training_rows, self.trees, self.seed)
 
 
 def anomaly_score(forest: Forest) -> Column:

@@ -1,123 +1,41 @@
-"""The late-delivery classifier: a class-balanced random forest.
-
-Spark deals the training rows into shards by hash, and the trees into the same shards; each tree bootstraps the rows
-of its shard (Basilico et al., "COMET: A Recipe for Learning and Using Large Ensembles on Massive Data", 2011). That
-takes one shuffle, leaves no row out and bounds the rows in a task. When even one shard per tree would outgrow a
-task, MLlib's trainer takes over, which passes over the data once per tree level but has no limit on its size.
-"""
+"""The late-delivery classifier: a class-balanced random forest."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procurelens.ml import trees
-from procurelens.ml.forest import TREE_SCHEMA, Forest
-from procurelens.sources.files import child
+from procurelens.ml.forest import Forest, TrainingSample
 from procurelens.sources.literals import literal_table
-from procurelens.sources.scratch import materialize, write_intermediate
 
 
 @dataclass(frozen=True)
 class LateClassifier:
     """Settings of the forest.
 
-    Shards hold up to `rows_per_shard` rows until there is one per tree; from there they grow, up to
-    `max_shard_values` feature values. Set that to 0 to have every tree bootstrap the whole training set.
+    It learns from at most `max_training_rows` of the labelled rows, drawn by a seeded hash, and every tree bootstraps
+    all of these. The trainer is the same at every size, and no task holds more rows than that.
     """
 
     trees: int = 300
     depth: int = 14
     seed: int = 42
-    rows_per_shard: int = 50_000
-    max_shard_values: int = 30_000_000
-
-    def fit(self, training: DataFrame) -> Forest:
-        """Learn `is_late` from `features`. Rows are ordered by `row_hash`, so equal input gives an equal forest."""
-        examples = training.select("row_hash", "is_late", "features")
-        size, late = examples.selectExpr("count(*)", "sum(is_late)").first()
-        if not size:
-            return Forest(literal_table(training.sparkSession, [], TREE_SCHEMA))
-        width = len(examples.first().features)
-        class_weights = tuple(size / (2 * max(members, 1)) for members in (size - late, late))
-        shard_rows = max(1, min(self.rows_per_shard, self.max_shard_values // width))
-        shards = min(self.trees, 2 ** math.ceil(math.log2(max(1.0, size / shard_rows))))
-        if size * width <= shards * self.max_shard_values:
-            return Forest(materialize(self._grow_in_shards(examples, class_weights, shards)))
-        return Forest(materialize(self._grow_level_by_level(examples, class_weights, size)))
+    max_training_rows: int = 50_000
 
-    def _grow_in_shards(self, examples: DataFrame, class_weights: Sequence[float], shards: int) -> DataFrame:
-        """With fewer shards than cores, several tasks get a copy of a shard and divide its trees among them."""
-        tree_count, depth, seed = self.trees, self.depth, self.seed
-        cores = examples.sparkSession.sparkContext.defaultParallelism
-        tasks = shards * max(1, min(cores, tree_count) // shards)
+    def fit(self, sample: TrainingSample) -> Forest:
+        depth, width = self.depth, sample.width
 
-        def grow(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
-            shard = shard.sort_by([("row_hash", "ascending"), ("is_late", "ascending")])
-            ranks, values = trees.rank_values(trees.to_matrix(shard["features"].combine_chunks()))
-            labels = shard["is_late"].to_numpy().astype(np.int64)
-            grown = {}
-            for tree in range(key[0].as_py(), tree_count, tasks):
-                rng = np.random.default_rng([seed, tree])
-                grown[tree] = trees.grow_classification_tree(ranks, values, labels, class_weights, depth, rng)
-            return trees.to_table(grown)
+        def grower(rows: trees.Examples) -> Callable[[np.random.Generator], trees.Tree]:
+            ranked = trees.rank_values(rows.numbers, rows.indicators, width)
+            class_weights = len(rows.labels) / (2 * np.maximum(np.bincount(rows.labels, minlength=2), 1))
+            return lambda rng: trees.grow_classification_tree(ranked, rows.labels, class_weights, depth, rng)
 
-        shard_id = F.pmod("row_hash", F.lit(shards)).cast("int")
-        return (
-            examples.withColumn("task", F.explode(F.sequence(shard_id, F.lit(tasks - 1), F.lit(shards))))
-            .repartitionById(tasks, "task")
-            .groupBy("task")
-            .applyInArrow(grow, TREE_SCHEMA)
-        )
-
-    def _grow_level_by_level(self, examples: DataFrame, class_weights: Sequence[float], size: int) -> DataFrame:
-        """Train with MLlib and turn the node table of the saved model into one row per tree."""
-        spark = examples.sparkSession
-        # MLlib draws by partition and row order, so both are fixed by the data. Each partition costs it a histogram
-        # per tree node, so they are large.
-        partitions = min(max(8, size // 1_000_000), 100_000)
-        weighted = (
-            examples.repartition(partitions, "row_hash")
-            .sortWithinPartitions("row_hash")
-            .select(
-                array_to_vector("features").alias("features"),
-                F.col("is_late").alias("label"),
-                F.lit(list(class_weights))[F.col("is_late")].alias("weight"),
-            )
-        )
-        trainer = RandomForestClassifier(
-            numTrees=self.trees, maxDepth=self.depth, featureSubsetStrategy="sqrt", weightCol="weight", seed=self.seed
-        )
-        folder = write_intermediate(spark, trainer.fit(weighted).save)
-        nodes = (
-            spark.read.parquet(child(folder, "data"))
-            .select("treeID", "nodeData.*")
-            .selectExpr(
-                "treeID AS tree",
-                """struct(
-                    id,
-                    greatest(split.featureIndex, 0) AS feature,
-                    coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold,
-                    if(leftChild < 0, id, leftChild) AS left,
-                    if(rightChild < 0, id, rightChild) AS right,
-                    coalesce(get(impurityStats, 1), 0) / aggregate(impurityStats, 0D, (a, b) -> a + b) AS value,
-                    greatest(gain, 0) * aggregate(impurityStats, 0D, (a, b) -> a + b) AS gain
-                ) AS node""",
-            )
-        )
-        return (
-            nodes.groupBy("tree")
-            .agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-            .select("tree", *[f"nodes.{name}" for name in trees.NODE_FIELDS])
-        )
+        return sample.grow(grower, self.max_training_rows, self.trees, self.seed)
 
 
 def late_probability(forest: Forest) -> Column:
@@ -125,25 +43,12 @@ def late_probability(forest: Forest) -> Column:
     return F.least(forest.mean_leaf_value(without_trees=0.5), F.lit(1.0))
 
 
-def feature_importance(forest: Forest, names: Sequence[str]) -> DataFrame:
+def feature_importance(forest: Forest, names: list[str]) -> DataFrame:
     """Each feature's share of a tree's decrease in Gini impurity, averaged over the trees that split, with its rank."""
-    shares = dict(
-        forest.table.select("tree", F.inline(F.arrays_zip("feature", "gain")))
-        .where(F.col("gain") > 0)
-        .groupBy("tree", "feature")
-        .agg(F.sum("gain").alias("gain"))
-        .withColumn("share", F.col("gain") / F.sum("gain").over(Window.partitionBy("tree")))
-        .groupBy("feature")
-        .agg(F.sum(F.col("share").cast("decimal(19,18)")))
-        .collect()
-    )
-    splitting_trees = sum(shares.values()) or 1
-    ranked = sorted(range(len(names)), key=lambda index: -shares.get(index, 0))
+    shares = forest.gain_shares(len(names))
+    ranked = np.argsort(-shares, kind="stable").tolist()
     return literal_table(
         forest.table.sparkSession,
-        [
-            (names[index], index + 1, float(shares.get(index, 0) / splitting_trees), rank)
-            for rank, index in enumerate(ranked, start=1)
-        ],
+        [(names[index], index + 1, shares[index], rank) for rank, index in enumerate(ranked, start=1)],
         "feature_name string, feature_position int, importance double, importance_rank int",
     )

@@ -1,14 +1,24 @@
-"""From the feature table to standardized vectors, held in the array column `features`."""
+"""From the feature table to sparse vectors, held in two array columns.
+
+`features` has the numeric features. `indicators` has, for each categorical column, the position in the whole vector
+of the one indicator that is 1, or -1. A row therefore takes the same room however many levels there are.
+"""
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler, VectorSizeHint
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.errors import TooManyValuesError
+from procurelens.functions.exact import or_zero
+from procurelens.operators.joins import attach
 from procurelens.sources.literals import literal_table
 
 # The model's numeric features in vector order, and the columns that become indicators after them.
@@ -42,12 +52,11 @@ NUMERIC_FEATURES = (
 )
 CATEGORICAL_FEATURES = ("status", "risk_band", "category", "criticality")
 
-MAX_INDICATORS = 10_000
-
 
-def _indicators(column: str, levels: Sequence[str]) -> Column:
-    """A loop over the levels. One expression per level would generate a method too long for the JVM to compile."""
-    return F.transform(F.lit(list(levels)), lambda level: level.eqNullSafe(F.col(column)).cast("double"))
+def _position(column: str, levels: Sequence[str], first: int) -> Column:
+    """Where the indicator of a column's value stands, if its levels begin at `first`; -1 for any other value."""
+    number = F.array_position(F.from_json(F.lit(json.dumps(levels)), "array<string>"), F.col(column))
+    return F.when(number > 0, number + (first - 1)).otherwise(-1).cast("int")
 
 
 @dataclass(frozen=True)
@@ -63,15 +72,9 @@ class Encoder:
         frame: DataFrame,
         numeric: Sequence[str] = NUMERIC_FEATURES,
         categorical: Sequence[str] = CATEGORICAL_FEATURES,
-        max_indicators: int = MAX_INDICATORS,
     ) -> Encoder:
-        """Learn every non-null value of the categorical columns, in code point order.
-
-        No value is ever left out: with more than `max_indicators` of them the fit fails.
-        """
-        seen = frame.select(F.posexplode(F.array(*categorical))).dropna().distinct().limit(max_indicators + 1).collect()
-        if len(seen) > max_indicators:
-            raise TooManyValuesError(f"{', '.join(categorical)} hold more than {max_indicators} distinct values")
+        """Learn every non-null value of the categorical columns, in code point order."""
+        seen = frame.select(F.posexplode(F.array(*categorical))).dropna().distinct().collect()
         levels = {
             column: sorted(value for index, value in seen if index == position)
             for position, column in enumerate(categorical)
@@ -88,31 +91,51 @@ class Encoder:
 
     def transform(self, frame: DataFrame) -> DataFrame:
         numbers = F.expr(f"array({', '.join(f'coalesce(double({column}), 0)' for column in self.numeric)})")
-        indicators = [_indicators(column, values) for column, values in self.levels.items() if values]
-        return frame.withColumn("features", F.concat(numbers, *indicators))
+        positions, first = [], len(self.numeric)
+        for column, values in self.levels.items():
+            positions.append(_position(column, values, first))
+            first += len(values)
+        return frame.withColumns({"features": numbers, "indicators": F.array(*positions).cast("array<int>")})
+
+    def to_vectors(self, encoded: DataFrame) -> DataFrame:
+        """Merge `features` and `indicators` into one MLlib vector `features`, which is sparse where that is smaller."""
+        parts, first = encoded.withColumn("_numbers", array_to_vector("features")), len(self.numeric)
+        parts = VectorSizeHint(inputCol="_numbers", size=first, handleInvalid="optimistic").transform(parts)
+        for index, values in enumerate(self.levels.values()):
+            # One further level stands for null and unseen values. The encoder drops it, and needs no pass to fit.
+            position, levels = F.col("indicators")[index], {"ml_attr": {"type": "nominal", "num_vals": len(values) + 1}}
+            level = F.when(position < 0, len(values)).otherwise(position - first).alias("_level", metadata=levels)
+            if values:
+                coded = parts.select("*", level)
+                one_hot = OneHotEncoder(inputCol="_level", outputCol=f"_one_hot_{index}").fit(coded)
+                parts, first = one_hot.transform(coded).drop("_level"), first + len(values)
+        inputs = parts.columns[len(encoded.columns) :]
+        assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+        return assembler.transform(parts.drop("features", "indicators")).drop(*inputs)
 
 
 @dataclass(frozen=True)
 class Scaler:
-    """Centres each feature on its training mean and divides by its population standard deviation."""
+    """Centres each of the `features` on its training mean and divides by its population standard deviation.
+
+    Indicators stay 0 or 1. Centring would make them dense, and a tree cuts between two values alike at any scale.
+    """
 
     means: Sequence[float]
     deviations: Sequence[float]
 
     @classmethod
     def fit(cls, training: DataFrame) -> Scaler | None:
-        """Learn the statistics in one pass; None without rows. A constant feature keeps its scale."""
-        constant = F.min("value") == F.max("value")
-        per_feature = (
-            training.select(F.posexplode("features").alias("index", "value"))
-            .groupBy("index")
-            .agg(
-                F.when(constant, F.min("value")).otherwise(F.avg("value")).alias("mean"),
-                F.when(constant, 1.0).otherwise(F.stddev_pop("value")).alias("deviation"),
-            )
-        )
-        rows = sorted(per_feature.collect())
-        return cls([row.mean for row in rows], [row.deviation for row in rows]) if rows else None
+        """Learn the statistics in one aggregate; None without rows. A constant feature keeps its scale."""
+        summary = Summarizer.metrics("count", "mean", "std", "min", "max").summary(array_to_vector(F.col("features")))
+        # Grouping by a constant gives no row for no input, where the summary itself would fail.
+        found = training.groupBy(F.lit(True)).agg(summary.alias("summary")).select("summary.*").collect()
+        if not found:
+            return None
+        count, *figures = found[0]
+        to_population = math.sqrt((count - 1) / count)
+        pairs = [(low, 1.0) if low == high else (mean, std * to_population) for mean, std, low, high in zip(*figures)]
+        return cls([float(mean) for mean, _ in pairs], [float(deviation) for _, deviation in pairs])
 
     def shortened(self, digits: int = 7) -> Scaler:
         """The same scaler without the last digits, which vary with the order in which partial sums were merged."""
@@ -120,22 +143,34 @@ class Scaler:
         return Scaler(means, deviations)
 
     def transform(self, frame: DataFrame) -> DataFrame:
-        means, deviations = (
-            f"array({', '.join(f'{x!r}D' for x in statistic)})" for statistic in (self.means, self.deviations)
-        )
-        scaled = F.expr(f"transform(features, (x, i) -> (x - {means}[i]) / {deviations}[i])")
-        return frame.withColumn("features", scaled)
+        scaled = [
+            f"(features[{index}] - {mean!r}D) / {deviation!r}D"
+            for index, (mean, deviation) in enumerate(zip(self.means, self.deviations))
+        ]
+        return frame.withColumn("features", F.expr(f"array({', '.join(scaled)})"))
 
 
 def summarize_features(vectors: DataFrame, names: DataFrame, label: str = "is_late") -> DataFrame:
-    """Per feature of `Encoder.name_table`: its non-zero rows, its mean, and its mean over the late rows."""
-    summary = (
-        vectors.select(label, F.posexplode("features").alias("index", "value"))
-        .groupBy((F.col("index") + 1).alias("feature_position"))
-        .agg(
-            F.count_if(F.col("value") != 0).alias("nonzero_rows"),
-            F.avg("value").alias("mean_value"),
-            F.avg(F.when(F.col(label) == 1, F.col("value"))).alias("mean_when_late"),
+    """Per feature of `Encoder.name_table`: its non-zero rows, its mean, and its mean over the late rows.
+
+    `features` holds MLlib vectors, of which only the stored entries are visited.
+    """
+    entries = vectors.select(label, F.unwrap_udt("features").alias("vector")).selectExpr(
+        label, "vector.indices", "posexplode(vector.values) AS (entry, value)"
+    )
+    sums = entries.groupBy(F.expr("coalesce(indices[entry], entry) + 1 AS feature_position")).agg(
+        F.count_if(F.col("value") != 0).alias("nonzero_rows"),
+        F.sum("value").alias("total"),
+        F.sum(F.col("value") * F.col(label)).alias("late_total"),
+    )
+    sizes = vectors.agg(F.count("*").alias("size"), F.sum(label).alias("late_size"))
+    return (
+        attach(names.join(sums, "feature_position", "left"), sizes)
+        .select(
+            *names.columns,
+            or_zero("nonzero_rows").alias("nonzero_rows"),
+            F.try_divide(or_zero("total"), "size").alias("mean_value"),
+            F.try_divide(or_zero("late_total"), "late_size").alias("mean_when_late"),
         )
+        .orderBy("feature_position")
     )
-    return names.join(summary, "feature_position", "left").fillna(0, subset="nonzero_rows").orderBy("feature_position")

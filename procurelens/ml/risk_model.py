@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from procurelens.errors import MissingInputError
 from procurelens.ml.anomaly import IsolationForest, anomaly_score
 from procurelens.ml.classifier import LateClassifier, late_probability
 from procurelens.ml.encoding import CATEGORICAL_FEATURES, NUMERIC_FEATURES, Encoder, Scaler
-from procurelens.ml.forest import TREE_SCHEMA, Forest
-from procurelens.ml.split import TRAIN, stratified_split
+from procurelens.ml.forest import TREE_SCHEMA, Forest, TrainingSample
+from procurelens.ml.split import TRAIN, Split, with_row_hash
 from procurelens.operators.features import OrderStatistics, enrich_orders, supplier_profile
 from procurelens.schema import ORDERS
 from procurelens.session import concurrently
@@ -22,8 +23,7 @@ from procurelens.sources.literals import literal_table
 from procurelens.sources.scratch import materialize
 from procurelens.sources.star import Star
 
-MANIFEST = "manifest"
-_CLASSIFIER, _DETECTOR = "late_classifier", "isolation_forest"
+MODEL_PARTS = _CLASSIFIER, _DETECTOR, _MANIFEST = "late_classifier", "isolation_forest", "manifest"
 _MANIFEST_SCHEMA = """
     features array<string>,
     numeric array<string>,
@@ -32,6 +32,8 @@ _MANIFEST_SCHEMA = """
     median_lead_time decimal(34,6),
     scaler_means array<double>,
     scaler_deviations array<double>,
+    training_size bigint,
+    anomaly_extent array<double>,
     forest_checksums array<bigint>
 """
 
@@ -60,52 +62,61 @@ def training_rows(examples: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Preprocessing:
-    """The learnt steps from enriched orders to standardized `features`."""
+    """The learnt steps from enriched orders to examples, and the number of rows that were there to train on."""
 
     statistics: OrderStatistics
     encoder: Encoder
     scaler: Scaler
+    training_size: int
+
+    def sample(self, examples: DataFrame, limit: int) -> TrainingSample:
+        """At most `limit` of the training rows among the examples of `prepare`."""
+        return TrainingSample.draw(training_rows(examples), self.training_size, len(self.encoder.names), limit)
 
     def transform(self, enriched: DataFrame) -> DataFrame:
         return self.scaler.transform(self.encoder.transform(self.statistics.transform(enriched)))
 
 
 def prepare(enriched: DataFrame, settings: TrainingSettings = TrainingSettings()) -> tuple[DataFrame, Preprocessing]:
-    """Split enriched orders and turn them into examples with `split`, `row_hash` and standardized `features`.
+    """Split enriched orders and turn them into examples with `split`, `row_hash`, `features` and `indicators`.
 
     The value cut, the median lead time and the category levels use no label and come from all orders. The scaler
     sees the training rows only.
     """
-    orders = stratified_split(enriched, ORDERS.columns, test_share=settings.test_share, seed=settings.seed)
-    lead_times = orders.select("supplier_id", "lead_time_days").distinct()
-    statistics, encoder = concurrently(
+    orders = with_row_hash(enriched, ORDERS.columns, settings.seed)
+    split, statistics, encoder = concurrently(
         enriched.sparkSession,
-        lambda: OrderStatistics.fit(orders, lead_times),
+        lambda: Split.fit(orders, "is_late", settings.test_share),
+        lambda: OrderStatistics.fit(orders),
         lambda: Encoder.fit(orders, settings.numeric, settings.categorical),
     )
-    encoded = encoder.transform(statistics.transform(orders))
-    width = len(encoder.names)
+    encoded = encoder.transform(statistics.transform(split.transform(orders)))
+    width = len(encoder.numeric)
     scaler = (Scaler.fit(training_rows(encoded)) or Scaler([0.0] * width, [1.0] * width)).shortened()
-    return scaler.transform(encoded), Preprocessing(statistics, encoder, scaler)
+    return scaler.transform(encoded), Preprocessing(statistics, encoder, scaler, split.training_size)
 
 
 @dataclass(frozen=True)
 class RiskModel:
-    """The preprocessing, the late-delivery classifier and the anomaly detector."""
+    """The preprocessing, the late-delivery classifier and the anomaly detector.
+
+    `anomaly_extent` is the lowest and highest anomaly score of the order history, once that has been scored; until
+    then it is the range of all possible scores.
+    """
 
     preprocessing: Preprocessing
     classifier: Forest
     detector: Forest
+    anomaly_extent: tuple[float, float] = (0.0, 1.0)
 
     @classmethod
     def fit(
         cls, examples: DataFrame, preprocessing: Preprocessing, settings: TrainingSettings = TrainingSettings()
     ) -> RiskModel:
-        """Grow both forests on the training rows of `prepare`."""
-        training = training_rows(examples)
-        forests = concurrently(
-            examples.sparkSession, lambda: settings.classifier.fit(training), lambda: settings.detector.fit(training)
-        )
+        """Grow both forests on one bounded sample of the training rows of `prepare`."""
+        learners = settings.classifier, settings.detector
+        sample = preprocessing.sample(examples, max(learner.max_training_rows for learner in learners))
+        forests = concurrently(examples.sparkSession, *[partial(learner.fit, sample) for learner in learners])
         return cls(preprocessing, *forests)
 
     @property
@@ -113,7 +124,7 @@ class RiskModel:
         return self.preprocessing.encoder.names
 
     def predict(self, examples: DataFrame) -> DataFrame:
-        """Add `late_probability` and `anomaly_score` to rows that have standardized `features`."""
+        """Add `late_probability` and `anomaly_score` to examples."""
         return examples.withColumns(
             {"late_probability": late_probability(self.classifier), "anomaly_score": anomaly_score(self.detector)}
         )
@@ -135,10 +146,12 @@ class RiskModel:
             steps.statistics.median_lead_time,
             steps.scaler.means,
             steps.scaler.deviations,
+            steps.training_size,
+            self.anomaly_extent,
             [self.classifier.checksum, self.detector.checksum],
         )
         spark = self.classifier.table.sparkSession
-        files.publish_json(literal_table(spark, [manifest], _MANIFEST_SCHEMA), folder, MANIFEST)
+        files.publish_json(literal_table(spark, [manifest], _MANIFEST_SCHEMA), folder, _MANIFEST)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> RiskModel:
@@ -147,13 +160,16 @@ class RiskModel:
         def part(name: str) -> str:
             return files.require_complete(spark, files.child(folder, name), "the training job")
 
-        saved = files.read_json(spark, part(MANIFEST), _MANIFEST_SCHEMA).first()
+        saved = files.read_json(spark, part(_MANIFEST), _MANIFEST_SCHEMA).first()
         forests = [Forest(spark.read.schema(TREE_SCHEMA).parquet(part(name))) for name in (_CLASSIFIER, _DETECTOR)]
         if [forest.checksum for forest in forests] != saved.forest_checksums:
             raise MissingInputError(f"the forests in {folder} do not belong to its manifest; train the model again")
+        if saved.anomaly_extent is None:
+            raise MissingInputError(f"the model in {folder} is of an earlier format; train it again")
         preprocessing = Preprocessing(
             OrderStatistics(saved.high_value_cut, saved.median_lead_time),
             Encoder(saved.numeric, dict(saved.levels)),
             Scaler(saved.scaler_means, saved.scaler_deviations),
+            saved.training_size,
         )
-        return cls(preprocessing, *forests)
+        return cls(preprocessing, *forests, tuple(saved.anomaly_extent))

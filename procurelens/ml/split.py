@@ -3,39 +3,75 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procurelens.operators.quantiles import values_at_ranks
-from procurelens.sources.scratch import materialize
+from procurelens.sources.scratch import materialize, release
 
 TRAIN, TEST = "train", "test"
 
+_LOWEST_HASH, _HIGHEST_HASH = -(2**63), 2**63 - 1
+
+
+def with_row_hash(frame: DataFrame, identity: Sequence[str], seed: int) -> DataFrame:
+    """Store the rows with `row_hash`, a seeded hash of the `identity` columns, which tell them apart."""
+    # The hash skips nulls, so it is also told where they are.
+    parts = ", ".join(f"{column}, {column} IS NULL" for column in identity)
+    return materialize(frame.withColumn("row_hash", F.expr(f"xxhash64({seed}, {parts})")))
+
+
+@dataclass(frozen=True)
+class Split:
+    """For each class of a 0/1 label, the highest `row_hash` that is held out; and how many rows are not."""
+
+    label: str
+    limits: Mapping[int, int]
+    training_size: int
+
+    @classmethod
+    def fit(cls, hashed: DataFrame, label: str, test_share: float, reach: float = 8.0) -> Split:
+        """Find the limits that hold out `test_share` of each class, to the nearest row.
+
+        Hashes are uniform, so a limit lies within about 1 / sqrt(rows) of that share of their range. One scan stores
+        the hashes within `reach` times that distance and counts the others. If it misses, the range is widened.
+        """
+        labelled, sizes = hashed.where(F.col(label).isin(0, 1)), {}
+
+        def held_out(size: int) -> int:
+            return math.floor(size * test_share + 0.5)
+
+        def last_held_out(value: int, size: int) -> list[int]:
+            sizes[value] = size
+            return [held_out(size) - 1] if held_out(size) else []
+
+        margin = reach / math.sqrt(hashed.count() + 1)
+        low = max(_LOWEST_HASH, _LOWEST_HASH + int((test_share - margin) * 2**64))
+        high = min(_HIGHEST_HASH, _LOWEST_HASH + int((test_share + margin) * 2**64))
+        clamped = F.least(F.greatest("row_hash", F.lit(low)), F.lit(high))
+        nearby = materialize(labelled.groupBy(label, clamped).count().toDF("series", "value", "weight"))
+        limits = {value: limit for (value, _), limit in values_at_ranks(nearby, last_held_out).items()}
+        release(nearby)
+        if ({low, high} - {_LOWEST_HASH, _HIGHEST_HASH}) & {*limits.values()}:
+            return cls.fit(hashed, label, test_share, 16 * reach)
+        return cls(label, limits, sum(size - held_out(size) for size in sizes.values()))
+
+    def transform(self, hashed: DataFrame) -> DataFrame:
+        label = F.col(self.label)
+        tests = [F.when((label == value) & (F.col("row_hash") <= limit), TEST) for value, limit in self.limits.items()]
+        return hashed.withColumn("split", F.coalesce(*tests, F.when(label.isin(0, 1), TRAIN)))
+
 
 def stratified_split(
     frame: DataFrame, identity: Sequence[str], label: str = "is_late", test_share: float = 0.25, seed: int = 42
 ) -> DataFrame:
-    """Add `split` and `row_hash`, a seeded hash of the `identity` columns, which tell rows apart. The result is stored.
+    """Add `split` and `row_hash`. In each class, the `test_share` of rows with the lowest hash is held out.
 
-    In each class of the 0/1 label, the `test_share` of rows with the lowest hash is held out, to the nearest row.
     So the split depends on the rows alone, not on their order or files, and few rows change sides when new ones
-    arrive. Only each class's limit is searched for; no row is sorted or shuffled. Rows without a label get a null
-    split.
+    arrive. No row is sorted or shuffled. Rows without a label get a null split.
     """
-    # The hash skips nulls, so it is also told where they are.
-    parts = ", ".join(f"{column}, {column} IS NULL" for column in identity)
-    hashed = materialize(frame.withColumn("row_hash", F.expr(f"xxhash64({seed}, {parts})")))
-    labelled = F.col(label).isin(0, 1)
-
-    def last_held_out(_: int, size: int) -> list[int]:
-        held_out = math.floor(size * test_share + 0.5)
-        return [held_out - 1] if held_out else []
-
-    hashes = hashed.where(labelled).selectExpr(f"{label} AS series", "row_hash AS value", "1 AS weight")
-    held_out = [
-        F.when((F.col(label) == value) & (F.col("row_hash") <= limit), TEST)
-        for (value, _), limit in values_at_ranks(hashes, last_held_out).items()
-    ]
-    return hashed.withColumn("split", F.coalesce(*held_out, F.when(labelled, TRAIN)))
+    hashed = with_row_hash(frame, identity, seed)
+    return Split.fit(hashed, label, test_share).transform(hashed)

@@ -3,11 +3,14 @@
 A tree is a set of parallel arrays with one entry per node, the root first. A row goes `right` if its `feature` is
 above the `threshold`, else `left`; a leaf points to itself. `value` is the node's prediction and `gain` the decrease
 in impurity of its split. This module travels to the executors by value, so it imports nothing from the library.
+
+A row's features are its `numbers`, followed by 0/1 features of which `indicators` names the positions that are 1.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +31,33 @@ _RANK_BITS, _TAG_BITS = 32, 8
 _BLOCK_ROWS, _BLOCK_TREES = 512, 24
 
 
+class Examples(NamedTuple):
+    numbers: np.ndarray
+    indicators: np.ndarray
+    labels: np.ndarray
+
+
+class Ranked(NamedTuple):
+    """`cells` has each number as an index into `values`, then the indicators. `layout` says how to read a feature."""
+
+    cells: np.ndarray
+    values: np.ndarray
+    layout: np.ndarray
+
+
 def to_matrix(features: pa.ListArray) -> np.ndarray:
     """A non-empty column of equally long vectors as a matrix with one row each."""
     return features.flatten().to_numpy().reshape(len(features), -1)
 
 
+def to_dense(numbers: np.ndarray, indicators: np.ndarray, width: int) -> np.ndarray:
+    """The numbers and the 0/1 features before position `width`, written out."""
+    dense = np.hstack([numbers, np.zeros((len(numbers), max(width - numbers.shape[1], 0)))])
+    is_set = (indicators >= 0) & (indicators < width)
+    dense[np.nonzero(is_set)[0], indicators[is_set]] = 1
+    return dense
+
+
 def to_table(forest: Mapping[int, Tree]) -> pa.Table:
     """Numbered trees as a table with one row each."""
     nodes = {name: [tree[name].astype(kind) for tree in forest.values()] for name, kind in NODE_FIELDS.items()}
@@ -44,15 +69,24 @@ def _pick(array: np.ndarray, indices: np.ndarray) -> np.ndarray:
     return array.take(indices, mode="wrap")
 
 
-def rank_values(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Replace each value by its index in a list of every feature's sorted distinct values; return both."""
-    ranks, values, offset = np.empty(features.shape, dtype=np.int32), [], 0
-    for column in range(features.shape[1]):
-        distinct, index = np.unique(features[:, column], return_inverse=True)
-        ranks[:, column] = index + offset
+def rank_values(numbers: np.ndarray, indicators: np.ndarray, width: int) -> Ranked:
+    """Replace each number by its index in a list of 0, 1 and every numeric feature's sorted distinct values."""
+    cells, values = np.hstack([np.empty(numbers.shape, np.int32), indicators]), [np.array([0.0, 1.0])]
+    for column in range(numbers.shape[1]):
+        distinct, index = np.unique(numbers[:, column], return_inverse=True)
+        cells[:, column] = index + sum(map(len, values))
         values.append(distinct)
-        offset += len(distinct)
-    return ranks, np.concatenate(values)
+    column, position = np.minimum(np.arange(width), numbers.shape[1]), np.arange(width)
+    column[indicators[indicators >= 0]] = numbers.shape[1] + np.nonzero(indicators >= 0)[1]
+    position[: numbers.shape[1]] = -1
+    return Ranked(cells, np.concatenate(values), np.array([column, position], np.int32))
+
+
+def _ranks(ranked: Ranked, first_cells: np.ndarray, features: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """For each row, the index in `ranked.values` of its value in the feature of its node."""
+    column, position = (_pick(per_node, node) for per_node in ranked.layout[:, features])
+    found = _pick(ranked.cells, first_cells + column)
+    return found * (position < 0) + (found == position)
 
 
 def _gini(on_time: np.ndarray, late: np.ndarray) -> np.ndarray:
@@ -121,15 +155,10 @@ def _leaves(first: int, counts: np.ndarray, class_weights: Sequence[float]) -> T
 
 
 def grow_classification_tree(
-    ranks: np.ndarray,
-    values: np.ndarray,
-    labels: np.ndarray,
-    class_weights: Sequence[float],
-    max_depth: int,
-    rng: np.random.Generator,
+    ranked: Ranked, labels: np.ndarray, class_weights: Sequence[float], max_depth: int, rng: np.random.Generator
 ) -> Tree:
     """Grow one tree, level by level, on a bootstrap sample; each split tries the square root of the features."""
-    size, width = ranks.shape
+    (size, columns), values, width = ranked.cells.shape, ranked.values, ranked.layout.shape[1]
     draws = np.bincount(rng.integers(size, size=size), minlength=size)
     rows = np.flatnonzero(draws)
     node = np.zeros(len(rows), dtype=np.int64)
@@ -145,11 +174,8 @@ def grow_classification_tree(
         rows, node = _rows_of(mixed, breadth, rows, node)
         tried = rng.random((len(mixed), width)).argsort(axis=1)[:, : max(1, int(width**0.5))]
         node_and_tag = (node << (_RANK_BITS + _TAG_BITS)) + 2 * draws[rows] + labels[rows]
-        counts, cells = counts[:, mixed], rows * width
-        cuts = [
-            _best_cuts(_pick(ranks, cells + _pick(features, node)), node_and_tag, counts, class_weights)
-            for features in tried.T
-        ]
+        counts, cells = counts[:, mixed], rows * columns
+        cuts = [_best_cuts(_ranks(ranked, cells, each, node), node_and_tag, counts, class_weights) for each in tried.T]
         split, best_try, low, high, gain = _best_splits(np.stack(cuts), counts, class_weights)
 
         first, breadth = first + breadth, 2 * len(split)
@@ -161,7 +187,7 @@ def grow_classification_tree(
         level["gain"][parents] = gain
 
         rows, node = _rows_of(split, len(mixed), rows, node)
-        node = 2 * node + (_pick(ranks, rows * width + feature[node]) > low[node])
+        node = 2 * node + (_ranks(ranked, rows * columns, feature, node) > low[node])
     return {name: np.concatenate([level[name] for level in levels]) for name in NODE_FIELDS}
 
 

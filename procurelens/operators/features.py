@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from procurelens.functions.exact import mean, or_zero, total
 from procurelens.functions.predicates import indicator, is_high_or_critical, is_late, is_yes
-from procurelens.operators.joins import lookup
+from procurelens.operators.joins import lookup, union_all
 from procurelens.operators.network import degrees
 from procurelens.operators.quantiles import exact_quantiles
-from procurelens.session import concurrently
 from procurelens.sources.scratch import materialize
 
 # Profile columns and the scorecard columns that they average.
@@ -134,11 +133,15 @@ def enrich_orders(orders: DataFrame, profile: DataFrame, products: DataFrame, pl
     )
 
 
+def _orders_per_lead_time(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
+    used = orders.groupBy("supplier_id").count().join(suppliers, "supplier_id")
+    return materialize(used.groupBy("lead_time_days").agg(F.sum("count").alias("orders")))
+
+
 def median_lead_time(orders: DataFrame, suppliers: DataFrame) -> Decimal | None:
     """The exact median of the suppliers' lead times over orders, so a supplier weighs as much as it is used."""
-    used = orders.groupBy("supplier_id").count().join(suppliers, "supplier_id")
-    per_lead_time = materialize(used.groupBy("lead_time_days").agg(F.sum("count").alias("orders")))
-    return exact_quantiles(per_lead_time, {"lead_time_days": 0.5}, weight="orders")["lead_time_days"]
+    per_lead_time = _orders_per_lead_time(orders, suppliers)
+    return exact_quantiles(per_lead_time, {"lead_time_days": 0.5}, "orders")["lead_time_days"]
 
 
 @dataclass(frozen=True)
@@ -149,14 +152,18 @@ class OrderStatistics:
     median_lead_time: Decimal | None
 
     @classmethod
-    def fit(cls, orders: DataFrame, suppliers: DataFrame, high_value_quantile: float = 0.9) -> OrderStatistics:
-        """Take both exactly. `orders` is read several times, so pass a stored table."""
-        cut, median = concurrently(
-            orders.sparkSession,
-            lambda: exact_quantiles(orders, {"total_value_usd": high_value_quantile})["total_value_usd"],
-            lambda: median_lead_time(orders, suppliers),
-        )
-        return cls(cut, median)
+    def fit(
+        cls, orders: DataFrame, suppliers: DataFrame | None = None, high_value_quantile: float = 0.9
+    ) -> OrderStatistics:
+        """Take both exactly, in one search. `orders` is read several times, so pass a stored table.
+
+        Lead times come from `suppliers`, or without these from the orders themselves.
+        """
+        values = orders.withColumn("orders", F.lit(1))
+        if suppliers is not None:
+            values = union_all([values.select("total_value_usd", "orders"), _orders_per_lead_time(orders, suppliers)])
+        found = exact_quantiles(values, {"total_value_usd": high_value_quantile, "lead_time_days": 0.5}, "orders")
+        return cls(found["total_value_usd"], found["lead_time_days"])
 
     def transform(self, enriched: DataFrame) -> DataFrame:
         """Flag values strictly above the cut and fill missing lead times with the median."""

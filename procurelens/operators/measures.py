@@ -7,21 +7,21 @@ no relation to the slicing, such as disruption losses by plant.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procurelens.functions.exact import MONEY_TOTAL, or_zero
 from procurelens.functions.predicates import indicator, is_high_or_critical, is_yes
-from procurelens.operators.joins import lookup, union_all
+from procurelens.operators.joins import attach, lookup, union_all
 from procurelens.schema import PLANTS, PRODUCTS, SUPPLIERS, Table
 from procurelens.sources.star import Star
 
 
 @dataclass(frozen=True)
 class Attribute:
-    """A column of a dimension or, without one, of the facts themselves."""
+    """A column of a dimension or, without one, of the scored orders."""
 
     column: str
     dimension: Table | None = None
@@ -41,6 +41,28 @@ DASHBOARD_SLICINGS = {
 }
 OVERALL = "all"
 
+
+@dataclass(frozen=True)
+class View:
+    """One dashboard visual: the attributes that it groups `by`, and the values that its slicers let through."""
+
+    by: Sequence[Attribute]
+    where: Mapping[Attribute, Sequence] = field(default_factory=dict)
+
+
+_IMPORTANT_PRODUCTS = {Attribute("criticality", PRODUCTS): ("High", "Critical")}
+DASHBOARD_VIEWS = {
+    "suppliers": View(
+        (Attribute("category", SUPPLIERS), Attribute("country_name", SUPPLIERS)),
+        {Attribute("risk_band", SUPPLIERS): ("Medium", "High"), **_IMPORTANT_PRODUCTS},
+    ),
+    "plants": View(
+        (Attribute("plant_name", PLANTS), Attribute("product_category", PRODUCTS)),
+        {**_IMPORTANT_PRODUCTS, Attribute("fiscal_year"): (2024,)},
+    ),
+    "trend": View((Attribute("fiscal_year"), Attribute("risk_level"))),
+}
+
 MEASURES = (
     "orders",
     "late_orders",
@@ -59,9 +81,10 @@ class _Fact:
 
     rows: DataFrame
     terms: Mapping[str, Column]
+    is_orders: bool = False
 
     def relates_to(self, attribute: Attribute) -> bool:
-        return attribute.key in self.rows.columns
+        return attribute.key in self.rows.columns if attribute.dimension else self.is_orders
 
     def sums(self) -> list[Column]:
         return [F.sum(term).alias(name) for name, term in self.terms.items()]
@@ -76,7 +99,7 @@ def _facts(star: Star, scored: DataFrame) -> list[_Fact]:
         "order_value_usd": F.col("total_value_usd"),
     }
     return [
-        _Fact(scored, of_orders),
+        _Fact(scored, of_orders, is_orders=True),
         _Fact(star.disruptions, {"disruption_loss_usd": F.col("financial_loss_usd")}),
         _Fact(star.inventory, {"shortage_lines": indicator(is_yes("is_shortage_risk"))}),
     ]
@@ -138,15 +161,14 @@ def measures_by(
     """All measures for each combination of the attributes in `by`, like one dashboard visual.
 
     `by` maps output names to attributes. `where` acts as the slicers: it keeps the fact rows whose attributes have
-    one of the given values.
+    one of the given values. A slicer leaves the facts alone that do not relate to it.
     """
-    slicers = {f"_slicer_{index}": choice for index, choice in enumerate((where or {}).items())}
-    used = {**by, **{name: attribute for name, (attribute, _) in slicers.items()}}
-    facts = [(fact, all(fact.relates_to(attribute) for attribute in used.values())) for fact in _facts(star, scored)]
-    if not any(is_related for _, is_related in facts):
-        raise ValueError(f"no fact table relates to all of {[attribute.column for attribute in used.values()]}")
+    facts = [(fact, all(map(fact.relates_to, by.values()))) for fact in _facts(star, scored)]
 
     def summed(fact: _Fact) -> DataFrame:
+        related = [choice for choice in (where or {}).items() if fact.relates_to(choice[0])]
+        slicers = {f"_slicer_{index}": choice for index, choice in enumerate(related)}
+        used = {**by, **{name: attribute for name, (attribute, _) in slicers.items()}}
         sums = fact.rows.groupBy(*dict.fromkeys(attribute.key for attribute in used.values())).agg(*fact.sums())
         for dimension in dict.fromkeys(attribute.dimension for attribute in used.values()):
             wanted = {name: F.col(of.column) for name, of in used.items() if of.dimension is dimension}
@@ -161,3 +183,19 @@ def measures_by(
 
     partial_sums = union_all(summed(fact) for fact, is_related in facts if is_related)
     return _combine(partial_sums, list(by), [(fact, F.lit(is_related)) for fact, is_related in facts])
+
+
+def dashboard_views(
+    star: Star, scored: DataFrame, policy: DataFrame, views: Mapping[str, View] = DASHBOARD_VIEWS
+) -> DataFrame:
+    """`measures_by` for each view, with its members as text, the late ratio and the alert policy's threshold."""
+    members = [f"member_{number}" for number in range(1, max(len(view.by) for view in views.values()) + 1)]
+
+    def visual(name: str, view: View) -> DataFrame:
+        by = dict(zip(members, view.by))
+        as_text = {member: F.col(member).cast("string") for member in by}
+        return measures_by(star, scored, by, view.where).withColumns({"view_name": F.lit(name), **as_text})
+
+    late_ratio = F.try_divide("late_orders", "orders").alias("late_ratio")
+    visuals = union_all(visual(*named) for named in views.items()).select("view_name", *members, *MEASURES, late_ratio)
+    return attach(visuals, policy.select("recommended_threshold"))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from procurelens.errors import TooManyValuesError
-from procurelens.functions.exact import Ties, percent, rounded, total_or_zero
+from procurelens.functions.exact import MONEY_TOTAL, Ties, or_zero, percent, rounded, total_or_zero
 from procurelens.functions.predicates import is_high_or_critical
 from procurelens.functions.sorting import ascending
 from procurelens.operators import evaluation, profiles, scoring
@@ -16,7 +16,7 @@ from procurelens.operators.disruptions import loss_by_type
 from procurelens.operators.joins import attach, union_all
 from procurelens.operators.ordering import with_position
 from procurelens.operators.thresholds import policy_figures
-from procurelens.sources.scratch import materialize
+from procurelens.sources.literals import literal_table
 
 # The captions of the KPI cards, in display order, and the figures that they show.
 KPI_CARDS = {
@@ -31,13 +31,58 @@ KPI_CARDS = {
     "Recommended Threshold": "recommended_threshold",
 }
 
-MAX_SERIES_POINTS = 100_000
 
+class Relationship(NamedTuple):
+    """A fact table's `column` that refers to the first column of a dimension, and the fact's main `amount`."""
 
-def keyed_fact(scored: DataFrame) -> DataFrame:
-    """The scored orders led by `po_key`, which takes each of 1..n once and ascends with `po_id`."""
-    numbered = with_position(scored.select(*scoring.SCORED_COLUMNS), ascending(*scoring.SCORED_COLUMNS))
-    return numbered.select((F.col("position") + 1).alias("po_key"), *scoring.SCORED_COLUMNS)
+    fact: str
+    column: str
+    dimension: str
+    amount: str
+
+
+def keyed_fact(scored: DataFrame, columns: Sequence[str] = scoring.SCORED_COLUMNS) -> DataFrame:
+    """The scored orders' `columns` led by `po_key`, which takes each of 1..n once and ascends with `po_id`."""
+    numbered = with_position(scored.select(*columns), ascending(*columns))
+    return numbered.select((F.col("position") + 1).alias("po_key"), *columns)
+
+
+def relationship_coverage(tables: Mapping[str, DataFrame], relationships: Sequence[Relationship]) -> DataFrame:
+    """For each relationship, how many fact rows find their dimension row, have a null key, or have an unknown one.
+
+    Each fact is read once and reduced to one row per key before it meets a dimension.
+    """
+
+    def keys(table: str, columns: Mapping[int, str], *others: Column) -> DataFrame:
+        entries = ", ".join(f"{link}, string({column})" for link, column in columns.items())
+        return tables[table].select(F.expr(f"stack({len(columns)}, {entries}) AS (link, key)"), *others)
+
+    links, parts = dict(enumerate(relationships)), []
+    for fact, amount in dict.fromkeys((link.fact, link.amount) for link in relationships):
+        columns = {number: link.column for number, link in links.items() if link.fact == fact}
+        parts.append(keys(fact, columns, F.lit(1).alias("facts"), F.col(amount).cast("decimal(18,2)").alias("amount")))
+    for dimension in dict.fromkeys(link.dimension for link in relationships):
+        key = tables[dimension].columns[0]
+        columns = {number: key for number, link in links.items() if link.dimension == dimension}
+        parts.append(keys(dimension, columns, F.lit(1).alias("members")))
+    per_key = union_all(parts).groupBy("link", "key")
+    per_key = per_key.agg(*map(F.expr, ["count(facts) facts", "count(members) members", "sum(amount) amount"]))
+    figures = {
+        "fact_rows": "sum(facts)",
+        "dimension_rows": "sum(members)",
+        "matched_rows": "sum(facts) FILTER (WHERE key IS NOT NULL AND members > 0)",
+        "null_key_rows": "sum(facts) FILTER (WHERE key IS NULL)",
+        "orphan_rows": "sum(facts) FILTER (WHERE key IS NOT NULL AND members = 0)",
+        "matched_total": f"cast(sum(amount) FILTER (WHERE key IS NOT NULL AND members > 0) AS {MONEY_TOTAL})",
+    }
+    totals = per_key.groupBy("link").agg(*[F.expr(figure).alias(name) for name, figure in figures.items()])
+    names = [(number, link.fact, link.dimension) for number, link in links.items()]
+    return (
+        literal_table(totals.sparkSession, names, "link int, fact_table string, dimension_table string")
+        .join(totals, "link", "left")
+        .orderBy("link")
+        .select("fact_table", "dimension_table", *[or_zero(name).alias(name) for name in figures])
+    )
 
 
 def supplier_dimension(suppliers: DataFrame, scored: DataFrame) -> DataFrame:
@@ -84,11 +129,11 @@ def kpi_measures(metrics: DataFrame, policy: DataFrame) -> DataFrame:
     return attach(metrics, policy.select("recommended_threshold")).select(F.inline(_kpi_cards()))
 
 
-def _series(points: DataFrame, *order: Column | str) -> Column:
-    """The rows of a summary as one ordered array, of at most one point more than a document may hold."""
+def _series(points: DataFrame, *order: Column | str, **shown_as: Column) -> Column:
+    """The rows of a summary as one ordered array. `shown_as` replaces columns without changing the order."""
+    point = F.struct(*[shown_as.get(name, F.col(name)).alias(name) for name in points.columns])
     return (
-        points.select(F.struct(F.struct(*order).alias("rank"), F.struct(*points.columns).alias("point")).alias("entry"))
-        .limit(MAX_SERIES_POINTS + 1)
+        points.select(F.struct(F.struct(*order).alias("rank"), point.alias("point")).alias("entry"))
         .agg(F.sort_array(F.collect_list("entry"))["point"])
         .scalar()
     )
@@ -104,10 +149,7 @@ def dashboard_document(
     policy: DataFrame,
     top_suppliers: int = 12,
 ) -> DataFrame:
-    """Every figure and series of the executive dashboard as one nested row.
-
-    No series is ever cut short: one with more than `MAX_SERIES_POINTS` points is an error.
-    """
+    """Every figure and series of the executive dashboard as one nested row. No series is ever cut short."""
     optimum = policy_figures(policy).select("recommended_threshold", "recall", "interventions", "saving_pct")
     riskiest = (
         supplier_ranking.orderBy(*scoring.riskiest_suppliers_first())
@@ -116,28 +158,20 @@ def dashboard_document(
     )
     cost_curve = sweep.where(F.col("threshold") * 100 % 2 == 1).select("threshold", "expected_cost")
     losses = loss_by_type(disruptions, keep_exact=True).drop("loss_usd")
+    risk = F.col("avg_risk")
     series = {
         "category": _series(profiles.late_by_category(scored, suppliers), "category"),
         "risk": _series(scoring.risk_level_distribution(scored), "risk_order"),
         "loss": _series(losses, -F.col("exact_loss"), "disruption_type"),
         "year": _series(profiles.late_by_year(scored), "fiscal_year"),
-        "supplier": _series(riskiest, -F.col("avg_risk"), "supplier_id"),
+        "supplier": _series(riskiest, -risk, "supplier_id", avg_risk=rounded(risk, 1, Ties.EVEN)),
         "cost": _series(cost_curve, "threshold"),
     }
-    document = materialize(
-        attach(metrics, optimum).select(
-            _kpi_cards().alias("kpi"),
-            F.struct(*metrics.columns).alias("metrics"),
-            *[points.alias(name) for name, points in series.items()],
-            F.struct(*optimum.columns).alias("optimum"),
-        )
-    )
-    for name, size in zip(series, document.select(*map(F.size, series)).first()):
-        if size > MAX_SERIES_POINTS:
-            raise TooManyValuesError(f"dashboard series {name} has more than {MAX_SERIES_POINTS} points")
-    return document.withColumn(
-        "supplier",
-        F.transform("supplier", lambda entry: entry.withField("avg_risk", rounded(entry["avg_risk"], 1, Ties.EVEN))),
+    return attach(metrics, optimum).select(
+        _kpi_cards().alias("kpi"),
+        F.struct(*metrics.columns).alias("metrics"),
+        *[points.alias(name) for name, points in series.items()],
+        F.struct(*optimum.columns).alias("optimum"),
     )
 
 

@@ -59,6 +59,7 @@ SCORED_COLUMNS = (
     "predicted_late",
     "is_late",
 )
+ACTION_COLUMNS = ("action", "sla_hours", "supplier_name", "is_sole_source", "criticality", "below_reorder")
 
 UNKNOWN_SUPPLIER_PROBABILITY = 0.5
 INTERVENTION_THRESHOLD = 0.23
@@ -90,10 +91,10 @@ def baseline_signals(orders: DataFrame, scorecards: DataFrame) -> DataFrame:
     )
 
 
-def baseline_scores(orders: DataFrame, scorecards: DataFrame) -> DataFrame:
-    """`SCORED_COLUMNS` for every order, from `baseline_signals`."""
+def baseline_scores(orders: DataFrame, scorecards: DataFrame, *further_columns: str) -> DataFrame:
+    """`SCORED_COLUMNS` and any further columns for every order, from `baseline_signals`."""
     extent = anomaly_extent(orders.select(or_zero("defect_rate_pct").alias("anomaly_score")))
-    return with_risk(baseline_signals(orders, scorecards), extent).select(*SCORED_COLUMNS)
+    return with_risk(baseline_signals(orders, scorecards), extent).select(*SCORED_COLUMNS, *further_columns)
 
 
 def anomaly_extent(signals: DataFrame) -> Extent:
@@ -103,11 +104,12 @@ def anomaly_extent(signals: DataFrame) -> Extent:
 
 
 def normalized_anomaly(score: Column, extent: Extent) -> Column:
-    """The score scaled to 0..100 over `extent`; 0 if all scores are equal."""
+    """The score scaled to 0..100 over `extent`, and held there if it lies outside; 0 if the extent is one value."""
     lowest, highest = extent
     if lowest == highest:
         return F.lit(0.0)
-    return rounded(100 * (score - lowest).cast("double") / float(highest - lowest), 2, Ties.EVEN)
+    scaled = 100 * (score - lowest).cast("double") / float(highest - lowest)
+    return rounded(F.when(scaled < 0, 0).when(scaled > 100, 100).otherwise(scaled), 2, Ties.EVEN)
 
 
 def composite_risk(probability: Column, anomaly: Column, weights: tuple[float, float] = (0.7, 0.3)) -> Column:
@@ -186,28 +188,24 @@ def risk_level_distribution(scored: DataFrame) -> DataFrame:
     return levels.join(counts, "risk_level", "left").fillna(0, subset="orders").orderBy("risk_order")
 
 
-def escalation_queue(scored: DataFrame, suppliers: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
-    """The buyers' action tracker: every High or Critical order with its action, deadline, supplier and stock state."""
+def with_actions(scored: DataFrame, suppliers: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Add `ACTION_COLUMNS`: what to do about each order and how fast, and the state of its supplier and stock."""
     stock_line = ["plant_id", "product_id", "fiscal_year"]
     understocked = measured(inventory.where(is_below_reorder()).select(*stock_line).distinct())
-    queue = scored.where(is_high_or_critical("risk_level")).join(
-        F.broadcast(risk_level_dimension(scored.sparkSession)), "risk_level"
-    )
-    queue = lookup(queue, understocked.withColumn("understocked", F.lit(True)), stock_line)
-    queue = lookup(queue, products.select("product_id", "criticality"), "product_id")
-    return lookup(queue, suppliers.select("supplier_id", "supplier_name", "is_sole_source"), "supplier_id").select(
-        "po_id",
-        "supplier_id",
-        "product_id",
-        "plant_id",
-        "status",
-        "total_value_usd",
-        "risk_score",
-        "risk_level",
-        "action",
-        "sla_hours",
-        "supplier_name",
-        "is_sole_source",
-        "criticality",
-        F.col("understocked").isNotNull().alias("below_reorder"),
-    )
+    orders = scored.join(F.broadcast(risk_level_dimension(scored.sparkSession)), "risk_level", "left")
+    orders = lookup(orders, understocked.withColumn("understocked", F.lit(True)), stock_line)
+    orders = lookup(orders, products.select("product_id", "criticality"), "product_id")
+    orders = lookup(orders, suppliers.select("supplier_id", "supplier_name", "is_sole_source"), "supplier_id")
+    orders = orders.withColumn("below_reorder", F.col("understocked").isNotNull())
+    return orders.select(*scored.columns, *ACTION_COLUMNS)
+
+
+def action_tracker(orders: DataFrame) -> DataFrame:
+    """The High and Critical ones among orders `with_actions`, as the buyers receive them."""
+    shown = ("po_id", "supplier_id", "product_id", "plant_id", "status", "total_value_usd", "risk_score", "risk_level")
+    return orders.where(is_high_or_critical("risk_level")).select(*shown, *ACTION_COLUMNS)
+
+
+def escalation_queue(scored: DataFrame, suppliers: DataFrame, products: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The buyers' action tracker: every High or Critical order with its action, deadline, supplier and stock state."""
+    return action_tracker(with_actions(scored.where(is_high_or_critical("risk_level")), suppliers, products, inventory))

@@ -23,7 +23,7 @@ from procurelens.functions.exact import (
 from procurelens.functions.predicates import has_status, is_late, is_yes
 from procurelens.functions.sorting import ascending, highest_first
 from procurelens.operators.joins import lookup, measured, union_all
-from procurelens.operators.ordering import over_trailing_rows, with_position, with_run
+from procurelens.operators.ordering import over_trailing_rows, with_running_sums
 from procurelens.operators.quantiles import exact_quantiles
 from procurelens.sources.scratch import materialize
 
@@ -97,11 +97,16 @@ def scorecard_ranking(scorecards: DataFrame, suppliers: DataFrame, year: int = 2
         )
     )
     rated = suppliers.select("supplier_id", "supplier_name", "continent", "tier", "category").join(marks, "supplier_id")
-    ranked = with_run(with_position(rated, highest_first("composite", "supplier_id")), ["composite"], "tie")
+    rated = materialize(rated)
+    ties = with_running_sums(rated.groupBy("composite").count(), highest_first("composite"), ["count"])
+    # In a struct, the null of suppliers without a composite score joins like any other mean.
+    same_mean = F.struct("composite").alias("same_mean")
+    ranks = ties.select(same_mean, (F.col("running_count") - F.col("count") + 1).alias("global_rank"))
+    ranked = lookup(rated.select("*", same_mean), ranks, "same_mean", "inner", max_salts=1)
     earned = [F.when(F.col("composite") >= floor, status) for status, floor in APPROVAL_STATUSES.items()]
     return ranked.select(
         *rated.drop("composite").columns,
-        (F.col("tie_start") + 1).alias("global_rank"),
+        "global_rank",
         F.coalesce(*earned, F.lit(UNAPPROVED_STATUS)).alias("supplier_status"),
     ).orderBy("global_rank", "supplier_id")
 

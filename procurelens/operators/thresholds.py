@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procurelens.functions.exact import Ties, percent
 from procurelens.operators.evaluation import positive_class_metrics
+from procurelens.operators.scoring import RISK_LEVELS, RiskLevel
 
-# What the alert policy tells buyers to do in each tier.
+# What the alert policy tells buyers to do at each risk level.
 TIER_ACTIONS = {
-    "CRITICAL": "risk>=75 -> escalate to procurement lead + activate backup supplier",
-    "HIGH": "risk 50-75 -> expedite review, contact supplier (SLA 24h)",
-    "MEDIUM": "risk 25-50 -> monitor weekly",
-    "LOW": "risk<25 -> standard processing",
+    "Critical": "escalate to procurement lead + activate backup supplier",
+    "High": "expedite review, contact supplier (SLA 24h)",
+    "Medium": "monitor weekly",
+    "Low": "standard processing",
 }
 
 # The thresholds tried, in hundredths.
@@ -73,6 +74,11 @@ def best_thresholds(sweep: DataFrame) -> DataFrame:
     ).select("cheapest.*", "max_f1_threshold")
 
 
+def _tier_rule(level: RiskLevel) -> Column:
+    above = "" if level is RISK_LEVELS[0] else f"{level.score_min}<"
+    return F.lit(f"{above}risk<={level.score_max} -> {TIER_ACTIONS[level.risk_level]}").alias(level.risk_level.upper())
+
+
 def alert_policy(sweep: DataFrame, costs: Costs = Costs()) -> DataFrame:
     """The policy as one nested row: cost assumptions, the cheapest threshold with its figures, and tier actions.
 
@@ -99,7 +105,7 @@ def alert_policy(sweep: DataFrame, costs: Costs = Costs()) -> DataFrame:
         F.col("max_f1_threshold").cast("double"),
         baseline.alias("baseline_cost_usd"),
         percent(divisor - F.col("expected_cost"), divisor, 1, Ties.EVEN).alias("saving_pct"),
-        F.struct(*[F.lit(action).alias(tier) for tier, action in TIER_ACTIONS.items()]).alias("tier_actions"),
+        F.struct(*map(_tier_rule, reversed(RISK_LEVELS))).alias("tier_actions"),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from procurelens.operators.joins import lookup
-from procurelens.schema import ORDER_UPDATES
+from procurelens.schema import ORDER_UPDATES, ORDERS
 from procurelens.sources.scratch import materialize
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
@@ -53,3 +53,18 @@ def pending_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
         .where(f"stored_version.update_id IS NULL OR {_RECENCY} > stored_version")
         .select(*ORDER_UPDATES.columns, F.when(F.col("original"), UPDATED).otherwise(INSERTED).alias("change_kind"))
     )
+
+
+def current_orders(stored: DataFrame, uploaded: DataFrame, updates: DataFrame) -> DataFrame:
+    """Stored and uploaded orders, each distinct row once, with every updated order replaced by its latest version.
+
+    `origin` is `update` for such a version, `stored` for any other row that `stored` holds, and else `upload`.
+    """
+    latest = materialize(latest_versions(updates).select(*ORDERS.columns, F.lit("update").alias("origin")))
+    known = (
+        stored.select(*ORDERS.columns, F.lit(True).alias("is_stored"))
+        .union(uploaded.select(*ORDERS.columns, F.lit(False)))
+        .groupBy(*ORDERS.columns)
+        .agg(F.when(F.bool_or("is_stored"), "stored").otherwise("upload").alias("origin"))
+    )
+    return latest.unionByName(lookup(known, latest.select("po_id"), "po_id", "left_anti"))

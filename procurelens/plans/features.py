@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from procurelens.ml.encoding import Encoder, Scaler
 from procurelens.ml.risk_model import enrich
 from procurelens.ml.split import stratified_split
-from procurelens.operators import features
+from procurelens.operators import features, history
 from procurelens.schema import ORDER_UPDATES, ORDERS
 from procurelens.session import concurrently
 from procurelens.sources.scratch import materialize
@@ -55,6 +55,12 @@ def order_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.transform(enriched).select(*features.FEATURE_TABLE_COLUMNS)
 
 
+def supplier_history_at_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order with its supplier's deliveries, scorecards and disruptions as known when it was placed."""
+    star = read_star(spark, data_dir)
+    return history.supplier_history_at_order(star.orders, star.scorecards, star.disruptions)
+
+
 def stratified_order_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders split reproducibly into 75% training and 25% test rows with the same share of late ones."""
     labelled = features.label_late(read_star(spark, data_dir).orders)

@@ -59,3 +59,18 @@ SELECT update_id, po_id, {_standardized("quantity_ordered")} AS quantity_z,
        {_standardized("unit_price_usd")} AS unit_price_z, {_standardized("total_value_usd")} AS total_value_z,
        {_standardized("defect_rate_pct")} AS defect_rate_z
 FROM (SELECT DISTINCT * FROM order_updates)"""
+
+SUPPLIER_HISTORY_AT_ORDER_SQL = f"""{CLEAN_TABLES}
+SELECT po_id, supplier_id, order_date, is_late, deliveries.*, marks.*, troubles.*
+FROM po AS placed,
+LATERAL (SELECT count(*) AS prior_deliveries, avg(po.is_late) AS prior_late_rate,
+                avg(po.actual_delivery - po.order_date) AS prior_lead_days
+         FROM po WHERE po.supplier_id = placed.supplier_id AND po.order_date < placed.order_date
+                       AND po.actual_delivery < placed.order_date) AS deliveries,
+LATERAL (SELECT avg(otd_score) AS prior_otd, avg(quality_score) AS prior_quality
+         FROM card WHERE card.supplier_id = placed.supplier_id AND card.quarter BETWEEN 1 AND 4
+             AND 4 * card.fiscal_year::BIGINT + card.quarter < 4 * year(placed.order_date) + quarter(placed.order_date)
+        ) AS marks,
+LATERAL (SELECT count(*) AS prior_disruptions,
+                {count_where("(end_date < placed.order_date) IS NOT TRUE")} AS running_disruptions
+         FROM dis WHERE dis.supplier_id = placed.supplier_id AND start_date < placed.order_date) AS troubles"""

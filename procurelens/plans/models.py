@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelens.functions.predicates import indicator
-from procurelens.ml.anomaly import anomaly_score
-from procurelens.ml.classifier import feature_importance, late_probability
-from procurelens.ml.risk_model import TrainingSettings, enrich, prepare, training_rows
+from procurelens.ml.anomaly import IsolationForest, anomaly_score
+from procurelens.ml.classifier import LateClassifier, feature_importance, late_probability
+from procurelens.ml.forest import Forest
+from procurelens.ml.risk_model import TrainingSettings, enrich, prepare
 from procurelens.operators import scoring
 from procurelens.sources.scratch import materialize
 from procurelens.sources.star import read_star
@@ -18,12 +19,20 @@ from procurelens.sources.star import read_star
 KNOWN_AFTER_DELIVERY = ("defect_rate_pct", "status")
 
 
+def _learn(
+    enriched: DataFrame, settings: TrainingSettings, learner: LateClassifier | IsolationForest
+) -> tuple[DataFrame, list[str], Forest]:
+    """The examples, the names of their features, and the one forest that a report needs."""
+    examples, preprocessing = prepare(enriched, settings)
+    return examples, preprocessing.encoder.names, learner.fit(preprocessing.sample(examples, learner.max_training_rows))
+
+
 def order_anomaly_scores(
     spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings()
 ) -> DataFrame:
     """How unusual each order is by an isolation forest, raw and scaled to 0..100. The label is not a feature."""
-    examples, _ = prepare(enrich(read_star(spark, data_dir)), settings)
-    score = anomaly_score(settings.detector.fit(training_rows(examples))).alias("anomaly_score")
+    examples, _, forest = _learn(enrich(read_star(spark, data_dir)), settings, settings.detector)
+    score = anomaly_score(forest).alias("anomaly_score")
     scores = materialize(examples.select("po_id", "supplier_id", "total_value_usd", score))
     extent = scoring.anomaly_extent(scores)
     return scores.withColumn("anomaly_score_norm", scoring.normalized_anomaly(F.col("anomaly_score"), extent))
@@ -33,8 +42,8 @@ def late_feature_importance(
     spark: SparkSession, data_dir: str, settings: TrainingSettings = TrainingSettings()
 ) -> DataFrame:
     """The features ranked by how much the late-delivery classifier relies on them."""
-    examples, preprocessing = prepare(enrich(read_star(spark, data_dir)), settings)
-    return feature_importance(settings.classifier.fit(training_rows(examples)), preprocessing.encoder.names)
+    _, names, forest = _learn(enrich(read_star(spark, data_dir)), settings, settings.classifier)
+    return feature_importance(forest, names)
 
 
 def open_order_late_forecast(
@@ -53,8 +62,9 @@ def open_order_late_forecast(
         categorical=[name for name in settings.categorical if name not in KNOWN_AFTER_DELIVERY],
     )
     outcome = F.when(~F.col("status").eqNullSafe("In Transit"), F.col("is_late"))
-    examples, _ = prepare(enrich(read_star(spark, data_dir)).withColumn("is_late", outcome), settings)
-    probability = late_probability(settings.classifier.fit(training_rows(examples)))
+    enriched = enrich(read_star(spark, data_dir)).withColumn("is_late", outcome)
+    examples, _, forest = _learn(enriched, settings, settings.classifier)
+    probability = late_probability(forest)
     return (
         examples.fillna("open", subset="split")
         .select("po_id", "supplier_id", "status", "is_late", "split", probability.alias("late_probability"))

@@ -74,6 +74,14 @@ def sliced_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.sliced_measures(star, _scored(star))
 
 
+def measures_by(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's supplier, plant and trend views: all measures by two attributes, under each view's slicers."""
+    star = read_star(spark, data_dir)
+    unused = ("po_id", "order_date", "status", "delay_days", "defect_rate_pct", "anomaly_score_norm", "predicted_late")
+    scored = materialize(_scored(star).drop(*unused))
+    return measures.dashboard_views(star, scored, thresholds.alert_policy(thresholds.threshold_sweep(scored)))
+
+
 def escalation_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every High or Critical order with its action, deadline, supplier and stock situation."""
     star = read_star(spark, data_dir)

@@ -123,6 +123,34 @@ SELECT slicing, member, count(is_late) AS orders, {count_where("is_late = 1")} A
            AS shortage_lines
 FROM members GROUP BY slicing, member"""
 
+MEASURES_BY_SQL = f"""{SCORED},
+described AS (
+    SELECT scored.*, category, sup.country_name, risk_band, criticality, product_category, plant_name
+    FROM scored LEFT JOIN sup USING (supplier_id) LEFT JOIN prod USING (product_id) LEFT JOIN plant USING (plant_id)),
+members AS (FROM (
+    SELECT 'suppliers' AS view_name, category AS member_1, country_name AS member_2,
+           is_late, risk_score, total_value_usd
+    FROM described WHERE risk_band IN ('Medium', 'High') AND criticality IN ('High', 'Critical')
+    UNION ALL
+    SELECT 'plants', plant_name, product_category, is_late, risk_score, total_value_usd
+    FROM described WHERE fiscal_year = 2024 AND criticality IN ('High', 'Critical')
+    UNION ALL
+    SELECT 'trend', fiscal_year::TEXT, risk_level, is_late, risk_score, total_value_usd FROM described
+    UNION ALL BY NAME
+    SELECT 'suppliers' AS view_name, category AS member_1, country_name AS member_2, financial_loss_usd
+    FROM dis JOIN sup USING (supplier_id) WHERE risk_band IN ('Medium', 'High')
+    UNION ALL BY NAME
+    SELECT 'plants' AS view_name, plant_name AS member_1, product_category AS member_2, is_shortage_risk
+    FROM inv JOIN prod USING (product_id) LEFT JOIN plant USING (plant_id) WHERE criticality IN ('High', 'Critical')))
+SELECT view_name, member_1, member_2, count(is_late) AS orders, {count_where("is_late = 1")} AS late_orders,
+       100 * avg(is_late) AS late_rate_pct, {count_where("risk_score >= 50")} AS score_50_orders,
+       {count_where("risk_score > 50")} AS high_critical_orders, {money("total_value_usd")} AS order_value_usd,
+       if(view_name = 'suppliers', {money("financial_loss_usd")}, NULL) AS disruption_loss_usd,
+       if(view_name = 'plants', {count_where("is_shortage_risk = 'Y'")}, NULL) AS shortage_lines,
+       avg(is_late) AS late_ratio,
+       (SELECT threshold::DOUBLE FROM sweep ORDER BY expected_cost, threshold LIMIT 1) AS recommended_threshold
+FROM members GROUP BY view_name, member_1, member_2"""
+
 ESCALATION_QUEUE_SQL = f"""{SCORED}
 SELECT po_id, supplier_id, product_id, plant_id, status, total_value_usd, risk_score, risk_level, action, sla_hours,
        supplier_name, is_sole_source, criticality,

@@ -34,9 +34,13 @@ def all_queries() -> dict[str, Query]:
     }
 
 
+def takes(query: Query, parameter: str) -> bool:
+    return parameter in inspect.signature(query).parameters
+
+
 def writes_output(query: Query) -> bool:
     """Whether a query is a job with an output folder of its own, rather than a report that only returns rows."""
-    return "output_dir" in inspect.signature(query).parameters
+    return takes(query, "output_dir")
 
 
 def summary(query: Query) -> str:

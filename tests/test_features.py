@@ -7,10 +7,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from procurelens.errors import TooManyValuesError
 from procurelens.jobs.training import order_feature_matrix
 from procurelens.ml.encoding import Encoder, Scaler
-from procurelens.ml.split import stratified_split
+from procurelens.ml.split import Split, stratified_split
 from procurelens.operators import features
 from procurelens.plans.features import stratified_order_split
 from procurelens.schema import DISRUPTIONS, NETWORK, ORDERS, SCORECARDS, SUPPLIERS
@@ -39,9 +38,15 @@ def test_null_and_unseen_levels_give_all_zeros(spark):
     encoder = Encoder.fit(seen, ["amount"], ["kind"])
     assert encoder.names == ["amount", "kind_", "kind_B", "kind_b"]
     new = literal_table(spark, [(7, "B"), (None, None), (1, "it's new")], seen.schema)
-    assert column_of(encoder.transform(new), "features") == [[7, 0, 1, 0], [0, 0, 0, 0], [1, 0, 0, 0]]
-    with pytest.raises(TooManyValuesError):
-        Encoder.fit(seen, ["amount"], ["kind"], max_indicators=2)
+    vectors = column_of(encoder.to_vectors(encoder.transform(new)), "features")
+    assert [vector.toArray().tolist() for vector in vectors] == [[7, 0, 1, 0], [0, 0, 0, 0], [1, 0, 0, 0]]
+
+
+def test_any_number_of_levels_takes_one_entry_per_row(spark):
+    seen = spark.range(10_001).selectExpr("id AS amount", "lpad(id, 5, '0') AS kind")
+    encoder = Encoder.fit(seen, ["amount"], ["kind"])
+    assert len(encoder.names) == 10_002
+    assert encoder.transform(seen).where("indicators = array(int(amount + 1))").count() == 10_001
 
 
 def test_scaling_uses_the_population_deviation_and_leaves_constants_unscaled(spark):
@@ -70,6 +75,11 @@ def test_the_split_depends_on_the_rows_and_the_seed_only(spark, awkward_dir, as_
     assert set(split(orders, 7)) != set(first)
 
 
+def test_the_split_is_exact_even_where_its_limit_is_far_from_the_expected_one(spark):
+    bunched = spark.range(4_000).selectExpr("id AS row_hash", "int(id % 2) AS is_late")
+    assert Split.fit(bunched, "is_late", 0.25) == Split("is_late", {0: 998, 1: 999}, training_size=3_000)
+
+
 def test_the_feature_matrix_is_written_as_labelled_vectors(spark, small_dir, tmp_path):
     summary = order_feature_matrix(spark, small_dir, str(tmp_path))
     vectors, names = (spark.read.parquet(str(tmp_path / name)) for name in ("feature_vectors", "feature_names"))

@@ -7,6 +7,7 @@ import json
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from procurelens.errors import MissingInputError
 from procurelens.jobs import training
@@ -109,6 +110,31 @@ def test_importances_cover_every_feature_and_nothing_known_later(spark, small_di
     assert not ranking.feature_name.str.match("delay_days|actual_delivery|on_time_delivery").any()
 
 
+def test_a_bound_below_the_training_rows_still_scores_every_order_well(spark, sample_dir):
+    settings = TrainingSettings(classifier=LateClassifier(max_training_rows=2_000))
+    scored = training.train_and_score_orders(spark, sample_dir, settings=settings)
+    assert scored.count() == read_star(spark, sample_dir).orders.count() > 5 * 2_000
+    check_against_on_time_scores(sample_dir, scored.where("split = 'test'").toPandas())
+
+
+def test_held_out_and_open_rows_do_not_shape_the_forests(spark, awkward_dir):
+    outcome = F.expr("if(status = 'In Transit', NULL, is_late)")
+    orders = enrich(read_star(spark, awkward_dir)).withColumn("is_late", outcome)
+    examples, preprocessing = prepare(orders, FEW_TREES)
+
+    def forests(altered_where):
+        changes = {
+            "features": F.expr(f"if({altered_where}, reverse(features), features)"),
+            "is_late": F.expr(f"if({altered_where}, 1 - coalesce(is_late, 0), is_late)"),
+        }
+        model = RiskModel.fit(examples.withColumns(changes), preprocessing, FEW_TREES)
+        return {model.classifier.checksum, model.detector.checksum}
+
+    assert set(column_of(examples, "split")) == {"train", "test", None}
+    assert (unaltered := forests("false")) == forests("NOT split <=> 'train'")
+    assert not unaltered & forests("split = 'train'")
+
+
 def test_a_loaded_model_equals_the_original_and_a_mixed_one_is_refused(spark, awkward_dir, tmp_path):
     orders = enrich(read_star(spark, awkward_dir))
     examples, preprocessing = prepare(orders, FEW_TREES)

@@ -18,6 +18,7 @@ from procurelens.plans.risk_sql import PORTFOLIO_METRICS_SQL
 from procurelens.registry import all_queries
 from procurelens.sources.catalog import register_views
 from procurelens.sources.star import read_star
+from tests.plain_reports import PlainReports
 from tests.support import rows_of, run_sql
 
 
@@ -107,9 +108,24 @@ def test_a_stage_without_its_input_says_so(spark, tmp_path, stage):
         getattr(Refresh(spark, str(tmp_path / "in"), str(tmp_path / "out")), stage)()
 
 
-def test_the_report_has_six_tables(spark, sample_dir):
-    sizes = dict(rows_of(publishing.export_report_tables(spark, sample_dir).groupBy("table_name").count()))
-    assert len(sizes) == 6 and (sizes["top_risk_suppliers"], sizes["top_risk_orders"]) == (40, 200)
+def test_a_restart_checks_every_dataset_that_a_run_writes(unbroken):
+    assert set(contents(unbroken[1])) == {name for names in Refresh.DATASETS.values() for name in names}
+
+
+def test_the_report_tables_hold_the_figures_of_the_written_scores(spark, sample_dir, tmp_path):
+    report = publishing.export_report_tables(spark, sample_dir, str(tmp_path)).toPandas()
+    tables = {name: rows.set_index("label").measure for name, rows in report.groupby("table_name")}
+    scores, plain = pq.read_table(tmp_path / training.SCORED_ORDERS).to_pandas(), PlainReports(sample_dir)
+    supplier_risk = scores.groupby("supplier_id").risk_score.mean()
+
+    assert set(tables) == set(publishing.REPORT_TABLES)
+    assert tables["late_by_category"].to_dict() == {row[0]: row[3] for row in plain.late_by_category()}
+    assert tables["loss_by_type"].to_dict() == {row[0]: row[2] for row in plain.loss_by_type()}
+    assert sorted(tables["top_risk_orders"]) == sorted(scores.risk_score)[-200:]
+    assert sorted(tables["top_risk_suppliers"]) == pytest.approx(sorted(supplier_risk)[-40:], abs=0.005001)
+    assert (tables["top_risk_suppliers"] - supplier_risk).abs().max() < 0.005001
+    assert list(tables["kpi_summary"][["total_orders", "late_orders"]]) == [len(scores), scores.is_late.sum()]
+    assert tables["feature_importance"].sum() == pytest.approx(1)
 
 
 def test_the_held_out_policy_ignores_training_rows(spark, small_dir, tmp_path):
@@ -140,3 +156,10 @@ def test_the_command_line_lists_runs_and_queries(spark, small_dir, tmp_path, cap
 def test_the_command_line_reports_a_missing_input(spark, tmp_path, capsys):
     assert cli.main(["run", "late_by_year", "--data", str(tmp_path)]) == 1
     assert "fact_purchase_orders.parquet" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("command", [["run", "date_dimension"], ["triage", "--model", "model"]])
+def test_the_command_line_refuses_a_job_without_an_output_folder(small_dir, capsys, command):
+    with pytest.raises(SystemExit):
+        cli.main([*command, "--data", small_dir])
+    assert "needs --output" in capsys.readouterr().err

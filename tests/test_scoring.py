@@ -4,20 +4,20 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from procurelens.errors import TooManyValuesError
 from procurelens.jobs.publishing import publish_dashboard_document
-from procurelens.operators import evaluation, measures, reporting, scoring, thresholds
+from procurelens.operators import evaluation, measures, scoring, thresholds
 from procurelens.operators.measures import Attribute
 from procurelens.plans.shared_sql import CLEAN_TABLES
-from procurelens.schema import ORDERS, PLANTS, SCORECARDS, SUPPLIERS
+from procurelens.schema import DISRUPTIONS, ORDERS, PLANTS, SCORECARDS, SUPPLIERS
 from procurelens.sources.literals import literal_table
 from procurelens.sources.star import read_star
-from tests.support import assert_same_rows, column_of, frame_of, rows_of, run_sql, tuples
+from tests.support import assert_same_rows, column_of, frame_of, rows_of, run_sql, tuples, write_tables
 
 SCORES = ["late_probability"]
 
@@ -123,7 +123,22 @@ def test_measures_by_several_attributes_under_a_slicer(spark, awkward_dir):
     assert_same_rows(shown, tuples(run_sql(awkward_dir, expected)))
 
 
-def test_a_series_too_long_for_the_dashboard_fails_instead_of_being_cut(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(reporting, "MAX_SERIES_POINTS", 45)
-    with pytest.raises(TooManyValuesError, match="series cost has more than 45 points"):
-        publish_dashboard_document(spark, awkward_dir)
+def test_a_slicer_leaves_unrelated_facts_alone(spark, awkward_dir):
+    star = read_star(spark, awkward_dir)
+    orders = scoring.baseline_scores(star.orders, star.scorecards)
+    one_year = {Attribute("fiscal_year"): [2024]}
+    whole, sliced = (measures.measures_by(star, orders, {}, slicers).first() for slicers in ({}, one_year))
+    assert sliced.orders < whole.orders and sliced[-2:] == whole[-2:]
+
+
+def test_no_dashboard_series_has_a_limit(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {DISRUPTIONS: [{"disruption_type": str(number)} for number in range(100_001)]})
+    assert publish_dashboard_document(spark, data_dir).where("section = 'loss'").count() == 100_001
+
+
+def test_the_policy_text_puts_each_limit_where_the_scores_do(spark, four_orders):
+    tiers = thresholds.alert_policy(thresholds.threshold_sweep(four_orders)).first().tier_actions.asDict()
+    for tier, text in tiers.items():
+        above, through = re.match(r"(?:(\d+)<)?risk<=(\d+) -> ", text).groups("0")
+        levels = spark.range(1).select(*[scoring.risk_level(F.lit(s)) for s in (int(above) + 0.01, int(through))])
+        assert set(levels.first()) == {tier.title()}

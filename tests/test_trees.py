@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from procurelens.ml import trees
 from procurelens.ml.anomaly import IsolationForest, anomaly_score
 from procurelens.ml.classifier import LateClassifier, feature_importance, late_probability
+from procurelens.ml.forest import TrainingSample
 from procurelens.sources.literals import literal_table
 from tests.support import column_of, roc_area, rows_of
 
@@ -25,7 +26,11 @@ def planted(size, seed):
 def examples(spark, features, labels):
     rows = zip(range(len(labels)), features.tolist(), labels.tolist())
     frame = literal_table(spark, rows, "id int, features array<double>, is_late int")
-    return frame.withColumn("row_hash", F.xxhash64("id"))
+    return frame.withColumns({"row_hash": F.xxhash64("id"), "indicators": F.array().cast("array<int>")})
+
+
+def fit(learner, training, width=len(NAMES)):
+    return learner.fit(TrainingSample.draw(training, training.count(), width, learner.max_training_rows))
 
 
 def predictions(frame, score):
@@ -43,8 +48,8 @@ def walk(tree, row):
 def test_every_split_is_the_best_cut_of_its_feature(seed):
     features, labels = planted(300, seed)
     class_weights = (0.7, 1.9)
-    ranks, distinct = trees.rank_values(features)
-    tree = trees.grow_classification_tree(ranks, distinct, labels, class_weights, 5, np.random.default_rng(seed))
+    ranked = trees.rank_values(features, np.empty((300, 0), np.int32), len(NAMES))
+    tree = trees.grow_classification_tree(ranked, labels, class_weights, 5, np.random.default_rng(seed))
     sample = np.random.default_rng(seed).integers(300, size=300)
 
     def weights(rows):
@@ -70,13 +75,9 @@ def test_expected_path_lengths():
     assert [trees.expected_path_length(size) for size in (1, 2, 256)] == pytest.approx([0, 1, 10.2448], abs=1e-4)
 
 
-@pytest.mark.parametrize(
-    "layout",
-    [{}, {"rows_per_shard": 600}, {"rows_per_shard": 10}, {"max_shard_values": 0}],
-    ids=["one shard", "four shards", "one shard per tree", "level by level"],
-)
-def test_the_classifier_learns_a_planted_signal(spark, layout):
-    forest = LateClassifier(trees=20, depth=5, **layout).fit(examples(spark, *planted(2_000, 1)))
+@pytest.mark.parametrize("bound", [50_000, 2_000, 600])
+def test_the_classifier_learns_a_planted_signal(spark, bound):
+    forest = fit(LateClassifier(trees=20, depth=5, max_training_rows=bound), examples(spark, *planted(2_000, 1)))
     features, labels = planted(1_100, 2)
     probability = predictions(examples(spark, features, labels).coalesce(1), late_probability(forest))
     grown = [row.asDict() for row in forest.table.collect()]
@@ -88,10 +89,36 @@ def test_the_classifier_learns_a_planted_signal(spark, layout):
     assert sum(importance.values()) == pytest.approx(1) and importance["signal"] > 0.6 and importance["constant"] == 0
 
 
+def test_above_the_bound_the_same_trainer_sees_exactly_the_drawn_rows(spark):
+    training, learner = examples(spark, *planted(3_000, 1)), LateClassifier(trees=6, max_training_rows=500)
+    sample = TrainingSample.draw(training, 3_000, len(NAMES), limit=500)
+    drawn = training.where(F.col("row_hash").isin(sample.rows["row_hash"].to_pylist()))
+    everything = TrainingSample.draw(training, 3_000, len(NAMES), limit=3_000)
+
+    assert len(sample.rows) == 500
+    below_the_bound = fit(LateClassifier(trees=6), drawn)
+    assert learner.fit(sample).checksum == learner.fit(everything).checksum == below_the_bound.checksum
+
+
+def test_sparse_indicators_give_the_forests_of_their_dense_form(spark):
+    numbers, _ = planted(600, 5)
+    rng = np.random.default_rng(5)
+    positions = np.column_stack([rng.choice([-1, 4, 5, 6], 600), rng.choice([8, 9], 600)])
+    labels = ((positions[:, 0] == 5) | (numbers[:, 0] > 1) & (positions[:, 1] == 9)).astype(np.int64)
+    dense = examples(spark, np.hstack([numbers, (positions[:, :, None] == np.arange(4, 11)).any(axis=1)]), labels)
+    indicators = literal_table(spark, enumerate(positions.tolist()), "id int, indicators array<int>")
+    sparse = examples(spark, numbers, labels).drop("indicators").join(indicators, "id")
+
+    for learner, score in [(LateClassifier(trees=6), late_probability), (IsolationForest(trees=6), anomaly_score)]:
+        forest = fit(learner, sparse, width=11)
+        assert forest.checksum == fit(learner, dense, width=11).checksum
+        assert predictions(sparse, score(forest)).tolist() == predictions(dense, score(forest)).tolist()
+
+
 def test_the_classifier_learns_nothing_from_shuffled_labels(spark):
     features, labels = planted(4_000, 1)
     labels = np.random.default_rng(0).permutation(labels)
-    forest = LateClassifier(trees=30).fit(examples(spark, features[:2_000], labels[:2_000]))
+    forest = fit(LateClassifier(trees=30), examples(spark, features[:2_000], labels[:2_000]))
     probability = predictions(examples(spark, features[2_000:], labels[2_000:]), late_probability(forest))
     assert roc_area(labels[2_000:], probability) == pytest.approx(0.5, abs=0.05)
 
@@ -100,25 +127,25 @@ def test_planted_outliers_score_highest(spark):
     features, labels = planted(3_000, 3)
     features[:5, :2] = [[9, 9], [-9, 9], [9, -9], [-9, -9], [12, 8]]
     frame = examples(spark, features, labels)
-    forest = IsolationForest().fit(frame)
+    forest = fit(IsolationForest(), frame)
     scores = predictions(frame, anomaly_score(forest))
     assert forest.table.count() == 200 and forest.depth == 8
     assert set(np.argsort(-scores)[:5]) == set(range(5))
     assert 0.4 < np.median(scores) < 0.55 and scores.max() < 1
 
 
-@pytest.mark.parametrize("estimator", [LateClassifier(trees=9, rows_per_shard=300), IsolationForest(5, sample_size=16)])
+@pytest.mark.parametrize("estimator", [LateClassifier(9, max_training_rows=300), IsolationForest(5, sample_size=16)])
 def test_forests_do_not_depend_on_row_order_or_partitioning(spark, estimator):
     frame = examples(spark, *planted(1_000, 4))
     scattered = frame.orderBy(F.desc("id")).repartition(7)
-    assert estimator.fit(frame.coalesce(1)).checksum == estimator.fit(scattered).checksum
+    assert fit(estimator, frame.coalesce(1)).checksum == fit(estimator, scattered).checksum
 
 
 @pytest.mark.parametrize(("labels", "probability"), [([], 0.5), ([1], 1.0), ([0, 0, 0], 0.0)])
 def test_training_sets_with_nothing_to_learn(spark, labels, probability):
     training = examples(spark, np.ones((len(labels), 4)), np.array(labels))
     others = examples(spark, *planted(3, 0))
-    forest = LateClassifier(trees=3).fit(training)
+    forest = fit(LateClassifier(trees=3), training)
     assert set(predictions(others, late_probability(forest))) == {probability}
     assert set(column_of(feature_importance(forest, NAMES), "importance")) == {0}
-    assert predictions(others, anomaly_score(IsolationForest(trees=3).fit(training))) == pytest.approx(0.5)
+    assert predictions(others, anomaly_score(fit(IsolationForest(trees=3), training))) == pytest.approx(0.5)

@@ -61,7 +61,8 @@ windows AS (
            unnest([words[start : start + size - 1] FOR start IN range(1, len(words) - size + 2)]) AS passage
     FROM texts, (SELECT DISTINCT size FROM passages)),
 hits AS (
-    SELECT doc_id, item, unnest(range(first_word, first_word + size)) AS word FROM windows JOIN passages USING (passage))
+    SELECT doc_id, item, unnest(range(first_word, first_word + size)) AS word
+    FROM windows JOIN passages USING (passage))
 SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
        sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
        n_hit > 0 AND 20 * n_hit >= n_words AS contaminated

@@ -126,13 +126,13 @@ def _trail(inputs: Column | str, first: Column, step: Callable[[Column, Column],
 
 
 def _entry_states(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """For each part, the state it is entered in, whether it is the first, and its conversation's last state."""
+    """For each part its `number` and the state it is entered in, and its conversation's parts and last state."""
     step = _next_state(template)
     exits = F.transform(F.lit(list(range(len(template.states)))), lambda state: F.aggregate("turns", state, step))
     trail = F.col("trail")
 
     def entry(part: Column, number: Column) -> Column:
-        return F.struct(part["part"].alias("part"), trail[number].alias("entry"), (number == 0).alias("is_first"))
+        return F.struct(part["part"].alias("part"), trail[number].alias("entry"), number.alias("number"))
 
     return (
         turns.groupBy("conversation", "part")
@@ -140,8 +140,9 @@ def _entry_states(turns: DataFrame, template: ChatTemplate) -> DataFrame:
         .groupBy("conversation")
         .agg(F.sort_array(F.collect_list(F.struct("part", exits.alias("exits")))).alias("parts"))
         .withColumn("trail", _trail("parts", F.lit(0), lambda state, part: part["exits"][state]))
-        .select("conversation", F.element_at(trail, -1).alias("last"), F.transform("parts", entry).alias("entries"))
-        .select("conversation", "last", F.inline_outer("entries"))
+        .withColumns({"n_parts": F.size("parts"), "last": F.element_at(trail, -1)})
+        .withColumn("entries", F.transform("parts", entry))
+        .select("conversation", "n_parts", "last", F.inline_outer("entries"))
     )
 
 
@@ -166,7 +167,7 @@ def _segment(text: Column, loss: bool, turn: Column, state: Column) -> Column:
 def format_chats(
     conversations: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE, turns_per_part: int = 256
 ) -> DataFrame:
-    """Format rows of `conv_id`, `turn`, `role` and `text` as one row per `conv_id` and `part`.
+    """Format rows of `conv_id`, `turn`, `role` and `text` as one row per `conv_id` and `part` of its `n_parts`.
 
     `segments` lists the part's `text` pieces in order, each with its `loss` flag, its `turn` and the machine's `state`
     after that turn. `status` is that of the whole conversation: `complete`, `open` if it is valid but ends in no
@@ -196,22 +197,24 @@ def format_chats(
         .withColumn("trail", _trail("turns", F.col("entry"), _next_state(template)))
         .select(
             "conversation.conv_id",
-            "part",
+            F.col("number").alias("part"),
+            "n_parts",
             status.alias("status"),
             (F.size("trail") - 1).alias("n_turns"),
-            F.concat(F.slice(begin, 1, F.col("is_first").cast("int")), body).alias("segments"),
+            F.concat(F.slice(begin, 1, (F.col("number") == 0).cast("int")), body).alias("segments"),
         )
     )
 
 
 def whole_conversations(parts: DataFrame) -> DataFrame:
-    """One row per conversation, with its `status`, all `segments` and their `text`. Each must fit into a row."""
+    """One row per conversation, with its `status`, all `segments` and their `text`. Each must fit into a row.
+
+    Only the conversations of several parts are shuffled for this.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("part", "segments")))
-    return (
-        parts.groupBy("conv_id", "status")
-        .agg(F.flatten(in_order["segments"]).alias("segments"))
-        .withColumn("text", F.concat_ws("", "segments.text"))
-    )
+    joined = parts.where("n_parts > 1").groupBy("conv_id", "status").agg(F.flatten(in_order["segments"]))
+    whole = parts.where("n_parts = 1").select("conv_id", "status", "segments").union(joined)
+    return whole.withColumn("text", F.concat_ws("", "segments.text"))
 
 
 def parse_turns(text: Column, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> Column:

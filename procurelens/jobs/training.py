@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,15 +66,17 @@ def _majority_vote(held_out: DataFrame) -> DataFrame:
     return evaluation.confusion_matrix(held_out.withColumn("verdict", verdict), "verdict")
 
 
-def _model_figures(confusion: DataFrame, cuts: DataFrame) -> DataFrame:
-    """One row: the confusion counts, and how well the classifier (rf) and the anomaly model (iso) do."""
-    ranking = evaluation.ranking_metrics(cuts, _SIGNALS).selectExpr(
+def _verdict_figures(confusion: DataFrame) -> DataFrame:
+    return confusion.withColumns({f"rf_{name}": ratio for name, ratio in evaluation.positive_class_metrics().items()})
+
+
+def _ranking_figures(cuts: DataFrame) -> DataFrame:
+    """One row on how well the classifier (rf) and the anomaly model (iso) rank late orders."""
+    return evaluation.ranking_metrics(cuts, _SIGNALS).selectExpr(
         "max(roc_auc) FILTER (WHERE score_name = 'late_probability') AS rf_auc",
         "max(average_precision) FILTER (WHERE score_name = 'late_probability') AS rf_ap",
         "max(roc_auc) FILTER (WHERE score_name = 'anomaly_score') AS iso_auc",
     )
-    verdicts = {f"rf_{name}": metric for name, metric in evaluation.positive_class_metrics().items()}
-    return attach(confusion.withColumns(verdicts), ranking)
 
 
 def _write_model(model: RiskModel, output_dir: str) -> None:
@@ -83,13 +86,15 @@ def _write_model(model: RiskModel, output_dir: str) -> None:
 
 
 def _write_metrics(star: Star, scored: DataFrame, output_dir: str) -> None:
-    held_out = _held_out(scored)
-    portfolio, cuts = concurrently(
-        scored.sparkSession,
-        lambda: materialize(reporting.portfolio_metrics(scored, star.suppliers, star.disruptions)),
-        lambda: evaluation.score_cuts(held_out, _SIGNALS),
+    """Write the metrics document. Its three parts are one row each, and are computed side by side."""
+    spark, held_out = scored.sparkSession, _held_out(scored)
+    parts = concurrently(
+        spark,
+        lambda: reporting.portfolio_metrics(scored, star.suppliers, star.disruptions).toArrow(),
+        lambda: _verdict_figures(_majority_vote(held_out)).toArrow(),
+        lambda: _ranking_figures(evaluation.score_cuts(held_out, _SIGNALS)).toArrow(),
     )
-    metrics = attach(portfolio, _model_figures(_majority_vote(held_out), cuts))
+    metrics = spark.createDataFrame(pa.table({name: part[name] for part in parts for name in part.column_names}))
     files.publish_json(metrics.withColumn("model_auc", F.col("rf_auc")), output_dir, METRICS)
 
 
@@ -159,7 +164,7 @@ def late_model_evaluation(
         lambda: files.write_csv(evaluation.classification_report(confusion), output_dir, "class_report"),
     )
     counts = examples.selectExpr("count(*) AS total_orders", "count_if(is_late = 1) AS late_orders")
-    return attach(counts, _model_figures(confusion, cuts))
+    return attach(counts, _verdict_figures(confusion), _ranking_figures(cuts))
 
 
 def train_and_save(

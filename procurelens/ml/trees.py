@@ -28,7 +28,8 @@ Tree = dict[str, np.ndarray]
 
 # A sort key packs three parts: the row's node, the rank of its value, and its tag: twice its draws plus its label.
 _RANK_BITS, _TAG_BITS = 32, 8
-_BLOCK_ROWS, _BLOCK_TREES = 512, 24
+# How much is handled at once, so that it stays in the processor's cache.
+_SORT_ROWS, _BLOCK_ROWS, _BLOCK_TREES = 16_000, 512, 24
 
 
 class Examples(NamedTuple):
@@ -84,7 +85,7 @@ def rank_values(numbers: np.ndarray, indicators: np.ndarray, width: int) -> Rank
 
 def _ranks(ranked: Ranked, first_cells: np.ndarray, features: np.ndarray, node: np.ndarray) -> np.ndarray:
     """For each row, the index in `ranked.values` of its value in the feature of its node."""
-    column, position = (_pick(per_node, node) for per_node in ranked.layout[:, features])
+    column, position = (per_node.take(node, axis=-1, mode="wrap") for per_node in ranked.layout[:, features])
     found = _pick(ranked.cells, first_cells + column)
     return found * (position < 0) + (found == position)
 
@@ -95,15 +96,17 @@ def _gini(on_time: np.ndarray, late: np.ndarray) -> np.ndarray:
 
 
 def _best_cuts(
-    ranks: np.ndarray, node_and_tag: np.ndarray, counts: np.ndarray, class_weights: Sequence[float]
+    ranks: np.ndarray, node: np.ndarray, tags: np.ndarray, counts: np.ndarray, class_weights: Sequence[float]
 ) -> np.ndarray:
-    """Search all nodes of one level for their best cut in one feature each, with a single sort.
+    """Search all nodes of one level for their best cut in each of some tried features, with a single sort.
 
-    `ranks` holds each row's rank in the feature tried at its node, and `counts` each node's draws per class.
-    Returns three rows with a column per node: the impurity after the cut, infinite if the feature is constant
-    there, and the ranks on both sides of the cut.
+    `ranks` holds, per try, each row's rank in the feature tried at its node, and `counts` each node's draws per
+    class. Returns per try three rows with a column per node: the impurity after the cut, infinite if the feature is
+    constant there, and the ranks on both sides of the cut.
     """
-    keys = np.left_shift(ranks, _TAG_BITS, dtype=np.int64) + node_and_tag
+    tries, breadth = len(ranks), counts.shape[1]
+    searches, counts = node + breadth * np.arange(tries)[:, None], np.tile(counts, tries)
+    keys = ((((searches << _RANK_BITS) + ranks) << _TAG_BITS) + tags).ravel()
     keys.sort()
     node, ranks, tags = keys >> (_RANK_BITS + _TAG_BITS), (keys >> _TAG_BITS).astype(np.uint32), keys.astype(np.uint8)
     cuts = np.flatnonzero((node[1:] == node[:-1]) & (ranks[1:] != ranks[:-1]))
@@ -122,7 +125,7 @@ def _best_cuts(
     winners = cuts[impurity == best[0][owner]]
     np.minimum.at(best[1], node[winners], ranks[winners].astype(np.float64))
     np.minimum.at(best[2], node[winners], ranks[winners + 1].astype(np.float64))
-    return best
+    return best.reshape(3, tries, breadth).swapaxes(0, 1)
 
 
 def _best_splits(cuts: np.ndarray, counts: np.ndarray, class_weights: Sequence[float]) -> tuple[np.ndarray, ...]:
@@ -173,10 +176,11 @@ def grow_classification_tree(
 
         rows, node = _rows_of(mixed, breadth, rows, node)
         tried = rng.random((len(mixed), width)).argsort(axis=1)[:, : max(1, int(width**0.5))]
-        node_and_tag = (node << (_RANK_BITS + _TAG_BITS)) + 2 * draws[rows] + labels[rows]
-        counts, cells = counts[:, mixed], rows * columns
-        cuts = [_best_cuts(_ranks(ranked, cells, each, node), node_and_tag, counts, class_weights) for each in tried.T]
-        split, best_try, low, high, gain = _best_splits(np.stack(cuts), counts, class_weights)
+        tags, counts, cells = 2 * draws[rows] + labels[rows], counts[:, mixed], rows * columns
+        step = max(1, _SORT_ROWS // len(rows))
+        ranks = (_ranks(ranked, cells, tried.T[start : start + step], node) for start in range(0, len(tried.T), step))
+        cuts = np.concatenate([_best_cuts(some, node, tags, counts, class_weights) for some in ranks])
+        split, best_try, low, high, gain = _best_splits(cuts, counts, class_weights)
 
         first, breadth = first + breadth, 2 * len(split)
         parents, feature, middle = mixed[split], tried[split, best_try], (values[low] + values[high]) / 2

@@ -7,7 +7,8 @@ from one region with the whole corpus, but from regions of related documents, wh
 1. Shingles are ranked by the number of documents that hold them. Two sets with a similarity of t share one of the
    rarest (1 - t) n + 1 shingles of each, its *anchors*. A document whose anchors are its own has no link.
 2. Equal sets become one point.
-3. For each anchor, one of the points that have it founds a region, and the others join that region.
+3. For each anchor, the most *typical* point that has it, the one with the commonest shingles, founds a region. The
+   others join it, unless too little of their set follows the anchor to link with a set of any size found there.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -32,7 +33,10 @@ from procurelens.sources.scratch import release
 
 NEAR_COPIES = JoinSettings(percent=80)
 
-_SETS = f"row {ROW_KEY_TYPE}, n_shingles long, digest binary, anchors array<long>, shingles binary"
+_SETS = (
+    f"row {ROW_KEY_TYPE}, n_shingles long, n_own long, typicality float, "
+    "digest binary, anchors array<long>, shingles binary"
+)
 
 # The answer only ranks shingles, so it may merge those with equal codes and need not tell the commonest apart.
 _DOCUMENT_COUNT = Question(
@@ -70,9 +74,10 @@ def _anchored_sets(block: pa.Table, shingle_words: int, percent: int) -> Inquiry
         own = np.diff(arrays.offsets_of(frequency == 1)[offsets])
         anchor_count = np.minimum(sizes, sizes * (100 - percent) // 100 + 1)
         has_id = np.asarray(block["row"].combine_chunks().field("doc_id").is_valid())
-        digests, anchors, packed = ([None] * len(sets) for _ in range(3))
+        typicality, digests, anchors, packed = ([None] * len(sets) for _ in range(4))
         for doc in np.flatnonzero(has_id & (own < anchor_count)):
-            rarest_first = np.argsort(frequency[offsets[doc] : offsets[doc + 1]], kind="stable")
+            holders = frequency[offsets[doc] : offsets[doc + 1]]
+            rarest_first, typicality[doc] = np.argsort(holders, kind="stable"), np.log(holders).mean()
             anchors[doc] = sets[doc][rarest_first[own[doc] : anchor_count[doc]]].view(np.int64)
             packed[doc] = sets[doc].tobytes()
             digests[doc] = hashlib.blake2b(packed[doc], digest_size=16).digest()
@@ -80,6 +85,8 @@ def _anchored_sets(block: pa.Table, shingle_words: int, percent: int) -> Inquiry
             {
                 "row": block["row"],
                 "n_shingles": sizes,
+                "n_own": own,
+                "typicality": pa.array(typicality, pa.float32()),
                 "digest": pa.array(digests, pa.binary()),
                 "anchors": pa.array(anchors, pa.list_(pa.int64())),
                 "shingles": pa.array(packed, pa.binary()),
@@ -89,16 +96,25 @@ def _anchored_sets(block: pa.Table, shingle_words: int, percent: int) -> Inquiry
     return Inquiry(keys, [keys, np.minimum(documents, 2**16 - 1)], conclude)
 
 
-def _starting_regions(points: DataFrame) -> DataFrame:
-    """Each point once for every `region` that it is in. Two points with a common anchor share a region."""
-    points = points.withColumn("point", F.xxhash64("digest"))
-    anchors = points.select("point", F.explode("anchors").alias("anchor"))
+def _starting_regions(points: DataFrame, percent: int) -> DataFrame:
+    """Each point once for every `region` that it is in. Linked points share that of their rarest common shingle."""
+    points, size = points.withColumn("point", F.xxhash64("digest")), F.col("n_shingles")
+    # If an anchor is the rarest common shingle, only those from there on can be common. That limits a partner's size.
+    largest_partner = F.expr(f"(n_shingles - n_own - place) * {100 + percent} div {percent}") - size
+    anchors = points.select("*", F.posexplode("anchors").alias("place", "anchor")).select(
+        "point", "anchor", size, "typicality", largest_partner.alias("largest_partner")
+    )
     founders = (
         anchors.groupBy("anchor")
-        .agg(F.min("point").alias("region"), F.count("*").alias("points"))
+        .agg(
+            F.max(F.struct("typicality", "point"))["point"].alias("region"),
+            F.min(size).alias("smallest"),
+            F.count("*").alias("points"),
+        )
         .where("points > 1")
     )
-    regions = join_back(anchors, founders, "anchor", "inner").select("point", "region").distinct()
+    regions = join_back(anchors, founders, "anchor", "inner").where("largest_partner >= smallest")
+    regions = regions.select("point", "region").distinct()
     return points.join(regions, "point")
 
 
@@ -118,17 +134,18 @@ def _join(docs: DataFrame, shingle_words: int, settings: JoinSettings, spanning:
     texts = keyed_texts(docs)
     inquire = partial(_anchored_sets, shingle_words=shingle_words, percent=settings.percent)
     sets = store(census(texts, text_volume(texts), inquire, _DOCUMENT_COUNT, _SETS))
+    same_in_class = [F.first(name).alias(name) for name in sets.drop("row", "digest").columns]
     points = store(
         sets.where("digest IS NOT NULL")
         .groupBy("digest")
-        .agg(F.min("row.doc_id").alias("node"), *[F.first(name).alias(name) for name in ("anchors", "shingles")])
+        .agg(F.min("row.doc_id").alias("node"), *same_in_class)
     )
     documents = sets.select("row.doc_id", "n_shingles", "row", "digest")
     in_classes = join_back(documents, points.selectExpr("digest", "node AS class_id"), "digest", "inner")
     alone = documents.where("digest IS NULL").withColumn("class_id", F.col("doc_id"))
     documents = store(in_classes.unionByName(alone).drop("digest"))
     release(sets)
-    links = join_regions(_starting_regions(points), settings, spanning)
+    links = join_regions(_starting_regions(points, settings.percent), settings, spanning)
     release(points)
     return JaccardJoin(documents, links)
 

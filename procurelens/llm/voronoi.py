@@ -6,8 +6,8 @@ copied into the lower-numbered cell, and every cell can be joined on its own. Re
 by Spark, round after round; tasks carry the same recursion on until a few sets are left to compare.
 
 A division is kept only if it saves work. A region that its windows swallow is cut into tiles of bounded size instead.
-Where only connectivity is wanted, the sets that link to their cell's pivot are not compared with each other, which
-makes a tight group of near copies cost in proportion to its size.
+Where only connectivity is wanted, the sets already known to connect to their cell's pivot, their *hub*, are not
+compared with each other. That makes a tight group of near copies cost in proportion to its size.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from procurelens.llm.frames import join_back, store
 from procurelens.operators.joins import union_all
 from procurelens.sources.scratch import release
 
-_MEMBERS = "region long, node long, shingles binary, hub long"
+_MEMBERS = "region long, node long, shingles binary, typicality float, hub long"
 _WORTHWHILE_SHARE = 0.75
 # A set weighs this much more than its elements, which bounds the number of small sets in a task as well.
 _WEIGHT_PER_SET = 512
@@ -66,7 +66,7 @@ def _compare(sets: Sequence[np.ndarray], probes: int, percent: int) -> tuple[np.
 class _Cell(NamedTuple):
     pivot: int
     members: np.ndarray
-    links_to_pivot: np.ndarray
+    reaches_pivot: np.ndarray
 
 
 def _cells(sets: Sequence[np.ndarray], candidates: Sequence[np.ndarray], percent: int) -> list[_Cell]:
@@ -82,7 +82,8 @@ def _cells(sets: Sequence[np.ndarray], candidates: Sequence[np.ndarray], percent
     cells = []
     for number, pivot in enumerate(pivots):
         members = np.flatnonzero((number <= home) & (distances[pivot] <= nearest + window))
-        cells.append(_Cell(pivot, members, links[pivot, len(candidates) + members]))
+        through_a_candidate = links[links[:, pivot]].any(axis=0)
+        cells.append(_Cell(pivot, members, through_a_candidate[len(candidates) + members]))
     return cells
 
 
@@ -136,7 +137,10 @@ def _share(parts: Column) -> Column:
 
 
 def _divide(members: DataFrame, large: DataFrame, settings: JoinSettings, spanning: bool) -> DataFrame:
-    """The members of the cells of all `large` regions, with their `parent`. Many tasks share one region's pivots."""
+    """The members of the cells of all `large` regions, with their `parent`. Many tasks share one region's pivots.
+
+    The candidates for pivots are random members, and the most typical one with a hub and without.
+    """
 
     def assign(share: pa.Table, candidates: pa.Table) -> pa.Table:
         if not len(share):
@@ -144,22 +148,25 @@ def _divide(members: DataFrame, large: DataFrame, settings: JoinSettings, spanni
         candidates, parts = candidates.sort_by("slot"), []
         for cell in _cells(_sets_of(share), _sets_of(candidates), settings.percent):
             pivot_node = np.full(len(cell.members), candidates["node"][cell.pivot].as_py())
-            rows = share.select(["region", "node", "shingles"]).take(cell.members)
-            rows = rows.append_column("hub", pa.array(pivot_node, mask=~(cell.links_to_pivot & spanning)))
+            rows = share.drop_columns(["hub", "share"]).take(cell.members)
+            rows = rows.append_column("hub", pa.array(pivot_node, mask=~(cell.reaches_pivot & spanning)))
             parts.append(rows.append_column("cell", pa.array(np.full(len(rows), cell.pivot))))
         return pa.concat_tables(parts)
 
     shares = F.ceil((F.col("loose") + F.col("tied")) / settings.task_weight)
     crowd = join_back(members, large.select("region", shares.alias("shares")), "region", "inner")
     draw = F.xxhash64("region", "shingles")
+    slots = F.array(F.pmod(draw, F.lit(settings.pivots)), F.when(F.col("hub").isNull(), -1).otherwise(-2))
+    merit = F.struct(F.when(F.col("slot") < 0, F.col("typicality")), draw)
     candidates = (
-        crowd.groupBy("region", "shares", F.pmod(draw, F.lit(settings.pivots)).alias("slot"))
-        .agg(F.min_by(F.struct("node", "shingles"), draw).alias("drawn"))
+        crowd.withColumn("slot", F.explode(slots))
+        .groupBy("region", "shares", "slot")
+        .agg(F.max_by(F.struct("node", "shingles"), merit).alias("drawn"))
         .select("region", "slot", "drawn.*", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
         .withColumnRenamed("region", "for_region")
     )
     return (
-        crowd.select("region", "node", "shingles", "hub", _share(F.col("shares")).alias("share"))
+        crowd.select("region", "node", "shingles", "typicality", "hub", _share(F.col("shares")).alias("share"))
         .groupBy("region", "share")
         .cogroup(candidates.groupBy("for_region", "share"))
         .applyInArrow(assign, f"{_MEMBERS}, cell long")
@@ -193,9 +200,10 @@ def _join_tiles(members: DataFrame, settings: JoinSettings, spanning: bool) -> D
 def join_regions(points: DataFrame, settings: JoinSettings, spanning: bool) -> DataFrame:
     """Links (`source`, `target`) between the `node`s of each `region`, whose `shingles` are packed 64-bit numbers.
 
-    Without `spanning` these are all links. With it they are fewer pairs that connect exactly the same nodes.
+    Without `spanning` these are all links. With it they are fewer pairs that connect exactly the same nodes. A high
+    `typicality` recommends a point as a pivot, and has no effect on the result.
     """
-    members = store(points.select("region", "node", "shingles", F.lit(None).cast("long").alias("hub")))
+    members = store(points.select("region", "node", "shingles", "typicality", F.lit(None).cast("long").alias("hub")))
     loads = store(_loads(members, "region"))
     settled, edges, stored = [], [], [members, loads]
     while not (large := loads.where(F.col("work") > float(settings.task_weight) ** 2)).isEmpty():

@@ -39,7 +39,7 @@ def drifting_sets(seed: int) -> list[frozenset]:
 
 def one_region(spark, sets: list[frozenset]):
     rows = [(0, node, np.array(sorted(elements), np.uint64).tobytes()) for node, elements in enumerate(sets)]
-    return literal_table(spark, rows, "region long, node long, shingles binary")
+    return literal_table(spark, rows, "region long, node long, shingles binary").selectExpr("*", "0F AS typicality")
 
 
 @pytest.mark.parametrize(("length", "percent"), [(3, 90), (5, 80)])
@@ -80,6 +80,24 @@ def test_one_document_of_each_group_stays_and_the_limit_itself_links(spark):
     corpora.assert_columns_survive(kept, docs)
 
 
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    dice, compared, join_tiles = random.Random(4), [], voronoi._join_tiles
+    original = corpora.prose(dice, 150)
+    rows = list(enumerate([original, *(corpora.edited(dice, original, dice.randint(1, 4)) for _ in range(500))]))
+    sets = [(doc_id, shingles(text, 3)) for doc_id, text in rows]
+
+    def count_compared(members, *settings):
+        compared.append(members.where("loose > 0").count())
+        return join_tiles(members, *settings)
+
+    monkeypatch.setattr(voronoi, "_join_tiles", count_compared)
+    groups = jaccard_join.similarity_groups(documents(spark, rows), 3, JoinSettings(90, task_weight=10_000))
+
+    lowest = corpora.lowest_reachable(range(len(rows)), all_links(sets, 90))
+    assert bag(groups, "doc_id", "component_id") == Counter(lowest.items())
+    assert compared[0] < len(rows) / 10
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert jaccard_join.similarity_groups(documents(spark, [])).collect() == []
 

@@ -58,25 +58,23 @@ def _reference(tag: Column) -> Column:
     return F.replace(reference, F.lit("&amp;"), F.lit("&"))
 
 
-def _without_dot_segments(path: Column) -> Column:
-    def follow(folders: Column, segment: Column) -> Column:
-        parent = F.slice(folders, 1, F.greatest(F.size(folders) - 1, F.lit(1)))
-        return F.when(segment == "..", parent).when(segment == ".", folders).otherwise(F.array_append(folders, segment))
-
-    segments = F.split(F.regexp_replace(path, r"/\.\.?\z", "$0/"), "/")
-    return F.array_join(F.aggregate(segments, F.array().cast("array<string>"), follow), "/")
+def _followed(path: Column, base_path: Column) -> Column:
+    """A relative path as seen from `base_path`. It may begin with any number of `./` and `../`."""
+    lead = F.regexp_extract(path, r"^(?:\.\.?(?:/|\z))*+", 0)
+    segments = F.split(base_path, "/")
+    folders = F.slice(segments, 1, F.greatest(F.size(segments) - 1 - F.regexp_count(lead, F.lit(r"\.\.")), F.lit(1)))
+    return F.concat_ws("/", folders, F.substr(path, F.length(lead) + 1))
 
 
 def _resolved(reference: Column, base: Column) -> Column:
     """A reference as an absolute URL, seen from the address `base`."""
     path, query = (F.regexp_extract(reference, r"^([^?#]*)([^#]*)", group) for group in (1, 2))
-    folder = F.regexp_extract(path_of(base), r"(?s)^(.*)/", 1)
     from_root = F.when(path == "", path_of(base)).when(path.startswith("/"), path)
-    from_root = from_root.otherwise(F.concat(folder, F.lit("/"), path))
+    from_root = from_root.otherwise(_followed(path, path_of(base)))
     return (
         F.when(reference.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), reference)
         .when(reference.startswith("//"), F.concat(F.lit(":"), reference))
-        .otherwise(F.concat(F.lit("://"), host_of(base), _without_dot_segments(from_root), query))
+        .otherwise(F.concat(F.lit("://"), host_of(base), from_root, query))
     )
 
 

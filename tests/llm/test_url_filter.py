@@ -51,6 +51,7 @@ def test_links_in_pages_carry_a_block_unless_a_rule_allows(spark):
         ("http://a.net/1", '<link href="https://BAD.net/x/1#top" rel="canonical">', "bad.net/x/1"),
         ("http://a.net/2", "<META HTTP-EQUIV=Refresh CONTENT=\"0; URL='/1'\">", "bad.net/x/1"),
         ("http://a.net/sub/3", "<link rel='canonical' href='./../2' />", "bad.net/x/1"),
+        ("http://a.net/" + "x/" * 100_000, f"<link rel=canonical href={'../' * 100_005}1>", "bad.net/x/1"),
         ("http://a.net/1?page=2", "<link rel=canonical href=1>", "bad.net/x/1"),
         ("http://a.net/5?p=1&q=2", "", "bad.net/x/2"),
         ("http://bad.net/x/2", '<link rel="canonical" href="//a.net/5?p=1&amp;q=2">', None),
@@ -62,7 +63,7 @@ def test_links_in_pages_carry_a_block_unless_a_rule_allows(spark):
     ]
     judged = judge(spark, [(number, url, html) for number, (url, html, _) in enumerate(cases)], rules)
     assert bag(judged, "page_id", "verdict", "blocked_alias") == Counter(
-        (number, "block" if number <= 5 else "allow", alias) for number, (*_, alias) in enumerate(cases)
+        (number, "block" if number <= 6 else "allow", alias) for number, (*_, alias) in enumerate(cases)
     )
 
 

@@ -23,7 +23,7 @@ from procurelens.llm.vocabulary import Vocabulary, WordCache, byte_pairs, pairs_
 
 # The word pattern of byte-level tokenizers, for text whose other characters are replaced by ASCII ones of their kind.
 _WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
-_BATCH_BYTES = 2 * 2**20
+_CACHE_BYTES = 24 * 2**20
 
 
 class _StandIns(dict):
@@ -124,8 +124,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, decode_again: bool = False)
     encoder, vocabulary = _Encoder(vocabulary), vocabulary._replace(source="")
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, tokens = WordCache(vocabulary, encoder), pa.array(vocabulary.tokens, pa.large_binary())
-        for batch in arrays.small_batches(batches, _BATCH_BYTES):
+        cache, tokens = WordCache(vocabulary, encoder, _CACHE_BYTES), pa.array(vocabulary.tokens, pa.large_binary())
+        for batch in arrays.small_batches(batches):
             ids = arrays.list_array(*cache.encode(batch["text"]))
             encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
             yield encoded.append_column("decoded", _decode(ids, tokens)) if decode_again else encoded

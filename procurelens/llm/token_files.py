@@ -40,6 +40,7 @@ _CODED_BLOCKS = (
     "interval int, crc32 long, first_token string"
 )
 _PIECES_PER_CALL = 200
+_CACHE_BYTES = 96 * 2**20
 
 
 def _one_row(schema: pa.Schema, *values: object) -> pa.RecordBatch:
@@ -65,7 +66,7 @@ def _plain_blocks(shards: DataFrame, vocabulary: Vocabulary, end_id: int, id_typ
         tokenizer = Tokenizer.from_str(vocabulary.source)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        cache = WordCache(vocabulary, lambda pieces: _library_ids(tokenizer, pieces))
+        cache = WordCache(vocabulary, lambda pieces: _library_ids(tokenizer, pieces), _CACHE_BYTES)
         shard, offset = TaskContext.get().partitionId(), 0
         for batch in arrays.small_batches(batches, block_bytes):
             ids, offsets = cache.encode(batch["text"])

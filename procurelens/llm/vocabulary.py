@@ -21,7 +21,6 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF_CHARACTER = {0x100 + number: byte for number, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 # The bytes with which a Unicode white-space character can begin.
 _SPACE_LEADS = [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-_CACHE_BYTES = 96 * 2**20
 _BYTES_PER_CACHE_ENTRY = 130
 
 
@@ -83,11 +82,14 @@ def pairs_inside(tokens: list[bytes]) -> np.ndarray:
 class WordCache:
     """Encodes texts by cutting them where the tokenizer is sure to, and passing on only pieces not seen before.
 
-    `encode_pieces` returns the ids of a list of pieces, one after the other. The cache is emptied when it is full.
+    `encode_pieces` returns the ids of a list of pieces, one after the other. The cache is emptied when it has
+    outgrown `max_bytes`.
     """
 
-    def __init__(self, vocabulary: Vocabulary, encode_pieces: Callable[[list[str]], np.ndarray]) -> None:
-        self._encode_pieces = encode_pieces
+    def __init__(
+        self, vocabulary: Vocabulary, encode_pieces: Callable[[list[str]], np.ndarray], max_bytes: int
+    ) -> None:
+        self._encode_pieces, self._max_bytes = encode_pieces, max_bytes
         self._token_sizes = np.array([len(token) for token in vocabulary.tokens])
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
@@ -119,7 +121,7 @@ class WordCache:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets at which each text's ids begin."""
-        if self._known_bytes > _CACHE_BYTES:
+        if self._known_bytes > self._max_bytes:
             self._known, self._known_bytes = {}, 0
         data, offsets = arrays.text_bytes(texts)
         cuts = self._cuts(data, offsets)

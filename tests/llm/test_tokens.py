@@ -60,9 +60,8 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(spark, gpt, library
     )
 
 
-def test_any_characters_encode_as_in_the_library_also_when_the_cache_overflows(gpt, library, monkeypatch):
-    monkeypatch.setattr(vocabulary, "_CACHE_BYTES", 2000)
-    cache = vocabulary.WordCache(gpt, bpe._Encoder(gpt))
+def test_any_characters_encode_as_in_the_library_also_when_the_cache_overflows(gpt, library):
+    cache = vocabulary.WordCache(gpt, bpe._Encoder(gpt), max_bytes=2000)
 
     @settings(max_examples=300, deadline=None, database=None)
     @given(st.lists(st.text(), max_size=4))

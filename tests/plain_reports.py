@@ -23,6 +23,9 @@ LEVELS = {
 }
 SEVERE = "High", "Critical"
 SUPPLIER_CARD = "supplier_id supplier_name continent tier risk_band"
+ORDER_CARD = (
+    "po_id supplier_id product_id plant_id order_date fiscal_year status total_value_usd delay_days defect_rate_pct"
+)
 
 
 class Row(dict):
@@ -388,9 +391,8 @@ class PlainReports:
                 yield from ((table.name, row[table.id_column], day, name) for name in broken)
 
     def top_risk_orders(self) -> list[tuple]:
-        facts = "po_id supplier_id product_id plant_id order_date fiscal_year status total_value_usd delay_days"
         rows = [
-            (*o.pick(facts), o.defect_rate_pct, *map(float, o.pick("chance anomaly risk")), o.risk_level)
+            (*o.pick(ORDER_CARD), *map(float, o.pick("chance anomaly risk")), o.risk_level)
             + (int(o.chance >= 0.5), o.is_late)
             for o in self._scored
         ]
@@ -461,6 +463,22 @@ class PlainReports:
                 any(map(understocked, self._stock_of(order))),
             )
 
+    def date_dimension(self) -> Iterator[tuple]:
+        first, last = (extreme(self._orders.values("order_date")).toordinal() for extreme in (min, max))
+        for day in map(date.fromordinal, range(first, last + 1)):
+            yield day, day.year, (day.month + 2) // 3, day.month, day.isocalendar().week, day.isocalendar().year
+
+    def disruption_type_dimension(self) -> list[tuple]:
+        types = self._events.values("disruption_type")
+        return [(number, name, types.count(name)) for number, name in enumerate(sorted(set(types)), start=1)]
+
+    def publish_bi_dataset(self) -> Iterator[tuple]:
+        figures = {row[0]: row[-2:] for row in self.supplier_dimension()}
+        for key, order in enumerate(sorted(self._scored, key=lambda row: nulls_last(row.pick(ORDER_CARD))), start=1):
+            rating = float(order.risk), order.risk_level, LEVELS[order.risk_level][-1]
+            supplier = figures.get(order.supplier_id, (None, None))
+            yield key, *order.pick("po_id supplier_id total_value_usd"), *rating, *supplier
+
     def stream_order_state(self) -> Iterator[tuple]:
         for _, versions in self._updates.by("po_id"):
             latest = max(versions, key=lambda version: version.pick("extracted_at update_id"))

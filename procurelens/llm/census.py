@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +23,7 @@ from procurelens.llm import arrays
 from procurelens.operators.joins import shuffle_partitions
 
 BLOCK_BYTES = 3 * 2**20
+GROUPS_PER_TASK = 32
 
 
 class Inquiry(NamedTuple):
@@ -41,6 +42,12 @@ class Question(NamedTuple):
     answer_type: type
 
 
+def _grouped(frame: DataFrame, key: str, groups: int) -> GroupedData:
+    """Group by `key`, in more tasks than the session's shuffles have if each would get over `GROUPS_PER_TASK`."""
+    tasks = math.ceil(groups / GROUPS_PER_TASK)
+    return (frame.repartition(tasks, key) if tasks > shuffle_partitions(frame) else frame).groupBy(key)
+
+
 def census(
     texts: DataFrame,
     total_bytes: int,
@@ -49,7 +56,7 @@ def census(
     schema: str,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Deal `texts` into blocks of about `block_bytes`, settle their inquiries and return their conclusions."""
+    """Deal distinct `texts` into blocks of about `block_bytes`, settle their inquiries and return their conclusions."""
     blocks = max(shuffle_partitions(texts), math.ceil(total_bytes / block_bytes))
     buckets = max(shuffle_partitions(texts), blocks // 2)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
@@ -82,14 +89,10 @@ def census(
         return texts.withColumn("block", F.pmod(F.xxhash64(*texts.columns), F.lit(blocks)))
 
     packed_facts = ", ".join(f"{name} binary" for name in question.facts)
-    replies = (
-        in_blocks()
-        .groupBy("block")
-        .applyInArrow(ask, f"block long, bucket long, {packed_facts}")
-        .groupBy("bucket")
-        .applyInArrow(reply, "block long, bucket long, answers binary")
-    )
-    return in_blocks().groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(conclude, schema)
+    inquiries = _grouped(in_blocks(), "block", blocks).applyInArrow(ask, f"block long, bucket long, {packed_facts}")
+    replies = _grouped(inquiries, "bucket", buckets).applyInArrow(reply, "block long, bucket long, answers binary")
+    both = _grouped(in_blocks(), "block", blocks).cogroup(_grouped(replies, "block", blocks))
+    return both.applyInArrow(conclude, schema)
 
 
 def per_key(combine: np.ufunc, values: np.ndarray, *keys: np.ndarray) -> np.ndarray:

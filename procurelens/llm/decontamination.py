@@ -81,7 +81,9 @@ def find_contamination(
     total_bytes, lengths = passages.agg(F.sum(size), F.collect_set(F.size("passage"))).first()
     passages = passages.hint("broadcast" if (total_bytes or 0) <= max_broadcast_bytes else "merge")
 
-    texts = docs.select(row_key(docs).alias("row"), normalised_words(docs["text"]).alias("words"))
+    # Repeats of one row are gathered only within the partition that they come from, which bounds their number.
+    origin = F.spark_partition_id().alias("origin")
+    texts = docs.select(row_key(docs).alias("row"), origin, normalised_words(docs["text"]).alias("words"))
     # The empty window stands for the document itself, so that one scan also reports the clean ones.
     is_document = F.col("length") == 0
     verified = F.col("window") == F.col("passage")
@@ -93,12 +95,13 @@ def find_contamination(
         .where(is_document | F.col("passage").isNotNull())
         .select(
             "row",
+            "origin",
             "n_words",
             is_document.alias("is_document"),
             F.when(verified, F.struct("start", "length")).alias("span"),
             F.when(verified, F.col("items")).alias("items"),
         )
-        .groupBy("row", "n_words")
+        .groupBy("row", "origin", "n_words")
         .agg(
             F.count_if("is_document").alias("repeats"),
             F.collect_set("span").alias("spans"),

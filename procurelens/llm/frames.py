@@ -85,6 +85,28 @@ def text_volume(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+class DistinctTexts:
+    """The `keyed_texts` of a table with each repeated row once, as `texts`, and their `total_bytes`.
+
+    No hash can deal equal rows to different tasks, so operators that deal rows by hash work on these. Only the stored
+    `keys` are shuffled to find the repeats, and each task thins out its own before they meet.
+    """
+
+    def __init__(self, docs: DataFrame) -> None:
+        self.texts = keyed_texts(docs)
+        self.keys = store(self.texts.select("row", F.octet_length("text").alias("bytes")))
+        tally, is_repeated = self.keys.groupBy("row", "bytes").count(), F.col("count") > 1
+        total_bytes, self._repeated = tally.agg(F.sum("bytes"), F.count_if(is_repeated)).first()
+        self.total_bytes = total_bytes or 0
+        if self._repeated:
+            suspects, others = set_apart(id_and_text(docs), tally.where(is_repeated))
+            self.texts = others.union(suspects.dropDuplicates(["row"])).select("row", "whole.text")
+
+    def for_every_row(self, results: DataFrame) -> DataFrame:
+        """Repeat the one result of each `row` key as often as the table holds that row."""
+        return join_back(self.keys.select("row"), results, "row", "inner") if self._repeated else results
+
+
 def single_spaced(text: Column | str) -> Column:
     """The text with each run of ASCII white space as one space. Lone spaces are not matched, which saves time."""
     return F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")

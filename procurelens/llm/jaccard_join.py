@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from procurelens.llm import arrays
 from procurelens.llm.census import Inquiry, Question, census, per_key
-from procurelens.llm.frames import ROW_KEY_TYPE, join_back, keyed_texts, only_kept, store, text_volume
+from procurelens.llm.frames import ROW_KEY_TYPE, DistinctTexts, join_back, only_kept, store
 from procurelens.llm.voronoi import JoinSettings, join_regions
 from procurelens.operators.graph import component_members
 from procurelens.sources.scratch import release
@@ -131,9 +131,9 @@ class JaccardJoin(NamedTuple):
 def _join(docs: DataFrame, shingle_words: int, settings: JoinSettings, spanning: bool) -> JaccardJoin:
     if shingle_words < 1 or not 0 < settings.percent <= 100:
         raise ValueError("shingles hold at least one word, and the similarity is a percentage above 0")
-    texts = keyed_texts(docs)
+    distinct = DistinctTexts(docs)
     inquire = partial(_anchored_sets, shingle_words=shingle_words, percent=settings.percent)
-    sets = store(census(texts, text_volume(texts), inquire, _DOCUMENT_COUNT, _SETS))
+    sets = store(census(distinct.texts, distinct.total_bytes, inquire, _DOCUMENT_COUNT, _SETS))
     same_in_class = [F.first(name).alias(name) for name in sets.drop("row", "digest").columns]
     points = store(
         sets.where("digest IS NOT NULL")
@@ -143,8 +143,8 @@ def _join(docs: DataFrame, shingle_words: int, settings: JoinSettings, spanning:
     documents = sets.select("row.doc_id", "n_shingles", "row", "digest")
     in_classes = join_back(documents, points.selectExpr("digest", "node AS class_id"), "digest", "inner")
     alone = documents.where("digest IS NULL").withColumn("class_id", F.col("doc_id"))
-    documents = store(in_classes.unionByName(alone).drop("digest"))
-    release(sets)
+    documents = store(distinct.for_every_row(in_classes.unionByName(alone).drop("digest")))
+    release(sets, distinct.keys)
     links = join_regions(_starting_regions(points, settings.percent), settings, spanning)
     release(points)
     return JaccardJoin(documents, links)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from procurelens.llm import arrays
 from procurelens.llm.census import BLOCK_BYTES, Inquiry, Question, census, per_key
-from procurelens.llm.frames import ROW_KEY_TYPE, id_and_text, keyed_texts, set_apart, store, text_volume
+from procurelens.llm.frames import ROW_KEY_TYPE, DistinctTexts, id_and_text, set_apart, store, text_volume
 from procurelens.sources.scratch import release
 
 _STRETCHES = f"row {ROW_KEY_TYPE}, first_word long, n_words long, text string"
@@ -109,9 +109,11 @@ def repeated_spans(
     """
     if min(window, first_level) < 1:
         raise ValueError("windows hold at least one word")
-    stretches = keyed_texts(docs).withColumns({name: F.lit(0).cast("long") for name in ("first_word", "n_words")})
-    length = first_level
-    while volume := text_volume(stretches):
+    distinct = DistinctTexts(docs)
+    release(distinct.keys)
+    stretches = distinct.texts.withColumns({name: F.lit(0).cast("long") for name in ("first_word", "n_words")})
+    length, volume = first_level, distinct.total_bytes
+    while volume:
         if length < window:
             level = partial(_shared_stretches, length=length, min_words=window), _IS_IN_ANOTHER_BLOCK
         else:
@@ -119,7 +121,7 @@ def repeated_spans(
         survivors = census(stretches, volume, *level, _STRETCHES, block_bytes)
         survivors = store(survivors if length < window else survivors.withColumn("text", F.lit("")))
         release(stretches)
-        stretches, length = survivors, 2 * length
+        stretches, length, volume = survivors, 2 * length, text_volume(survivors)
     spans = F.sort_array(F.collect_set(F.struct("first_word", "n_words")))
     return stretches.where("n_words > 0").groupBy("row").agg(spans.alias("spans"))
 

@@ -132,9 +132,11 @@ def write_token_files(
     spark, texts = docs.sparkSession, id_and_text(docs)
     id_count = max(len(vocabulary.tokens), end_id + 1)
     id_type = np.uint16 if id_count <= 2**16 else np.uint32
-    order = F.col("doc_id").asc_nulls_last(), F.xxhash64("text")
+    # Equal rows are told apart by the partition that they come from, so that shard borders can fall between them.
+    order = F.col("doc_id").asc_nulls_last(), F.xxhash64("text"), "origin"
     shard_count = max(spark.sparkContext.defaultParallelism, math.ceil(text_volume(texts) / shard_bytes))
-    shards = texts.repartitionByRange(shard_count, *order).sortWithinPartitions(*order)
+    shards = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(shard_count, *order)
+    shards = shards.sortWithinPartitions(*order).drop("origin")
     plain = store(_plain_blocks(shards, vocabulary, end_id, id_type, block_bytes), {**WIDE_ROWS, "compression": "zstd"})
     lengths = code_lengths(_count_ids(plain, id_count, id_type), max_bits)
     blocks = _coded_blocks(plain, HuffmanCode(lengths), id_type, checkpoint_interval)

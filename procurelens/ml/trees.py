@@ -28,6 +28,8 @@ Tree = dict[str, np.ndarray]
 
 # A sort key packs three parts: the row's node, the rank of its value, and its tag: twice its draws plus its label.
 _RANK_BITS, _TAG_BITS = 32, 8
+# Each tag's on-time and late draws as the halves of one number, so that one running sum counts both classes.
+_DRAWS_OF_TAG = np.kron(np.arange(2**_TAG_BITS // 2)[:, None], np.eye(2)).astype(np.int32).view(np.int64)
 # How much is handled at once, so that it stays in the processor's cache.
 _SORT_ROWS, _BLOCK_ROWS, _BLOCK_TREES = 16_000, 512, 24
 
@@ -108,23 +110,21 @@ def _best_cuts(
     searches, counts = node + breadth * np.arange(tries)[:, None], np.tile(counts, tries)
     keys = ((((searches << _RANK_BITS) + ranks) << _TAG_BITS) + tags).ravel()
     keys.sort()
-    node, ranks, tags = keys >> (_RANK_BITS + _TAG_BITS), (keys >> _TAG_BITS).astype(np.uint32), keys.astype(np.uint8)
-    cuts = np.flatnonzero((node[1:] == node[:-1]) & (ranks[1:] != ranks[:-1]))
-    owner = node[cuts]
-
-    left, right = [], []
-    for label, weight in enumerate(class_weights):
-        through_cut = np.cumsum((tags >> 1) * ((tags & 1) == label), dtype=np.int32)[cuts]
-        after_cut = np.cumsum(counts[label])[owner] - through_cut
-        left.append((counts[label][owner] - after_cut) * weight)
-        right.append(after_cut * weight)
-    impurity = _gini(*left) + _gini(*right)
+    running, keys = np.cumsum(_pick(_DRAWS_OF_TAG, keys & (2**_TAG_BITS - 1))), keys >> _TAG_BITS
+    cuts = np.flatnonzero(keys[1:] != keys[:-1])
+    # Impurity is concave along a stretch of one class, so a cut between two values without late rows is never best.
+    late = np.concatenate([[0], running[cuts], running[-1:]]).view(np.int32)[1::2]
+    cuts = cuts.compress(late[2:] != late[:-2])
+    cuts = cuts.compress((keys[cuts] ^ keys[cuts + 1]) < 2**_RANK_BITS)
+    owner, weights = keys[cuts] >> _RANK_BITS, np.array(class_weights)[:, None]
+    right = np.cumsum(counts, axis=1).take(owner, axis=1) - running[cuts].view(np.int32).reshape(-1, 2).T
+    impurity = _gini(*(counts.take(owner, axis=1) - right) * weights) + _gini(*right * weights)
 
     best = np.full((3, counts.shape[1]), np.inf)
     np.minimum.at(best[0], owner, impurity)
-    winners = cuts[impurity == best[0][owner]]
-    np.minimum.at(best[1], node[winners], ranks[winners].astype(np.float64))
-    np.minimum.at(best[2], node[winners], ranks[winners + 1].astype(np.float64))
+    winners = np.flatnonzero(impurity == best[0][owner])
+    for side in (0, 1):
+        np.minimum.at(best[1 + side], owner[winners], keys[cuts[winners] + side].astype(np.uint32).astype(np.float64))
     return best.reshape(3, tries, breadth).swapaxes(0, 1)
 
 

@@ -2,10 +2,11 @@
 
 A window of words can occur in two documents only if all its shorter windows do. The first level therefore looks at
 short windows of the whole corpus, and keeps the stretches of text in which every window is repeated. Each further
-level doubles the length and looks only at those stretches, until none survives or the wanted length is reached.
+level doubles the length and looks only at those stretches. `longest_repeats` goes on until none survives. Removal can
+stop at the wanted length, since every longer repeat is covered by its windows of that length.
 
-The early levels send 4 bytes per window; a chance match there only keeps a stretch for one more level. The last
-level decides, on 128-bit fingerprints. Every level is stored, so a lost executor repeats only part of one level.
+The early levels send 4 bytes per window; a chance match there only keeps a stretch for one more level. The levels that
+decide use 128-bit fingerprints. Every level is stored, so a lost executor repeats only part of one level.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from procurelens.llm import arrays
 from procurelens.llm.census import BLOCK_BYTES, Inquiry, Question, census, per_key
 from procurelens.llm.frames import ROW_KEY_TYPE, DistinctTexts, id_and_text, set_apart, store, text_volume
+from procurelens.operators.joins import union_all
 from procurelens.sources.scratch import release
 
 _STRETCHES = f"row {ROW_KEY_TYPE}, first_word long, n_words long, text string"
@@ -34,6 +36,11 @@ _HAS_SMALLER_ID_ELSEWHERE = Question(
     lambda high, low, doc_id: per_key(np.minimum, doc_id, high, low) < doc_id,
     np.bool_,
 )
+_HAS_SEVERAL_IDS = Question(
+    {"high": np.uint64, "low": np.uint64, "first": np.int64, "last": np.int64},
+    lambda high, low, first, last: per_key(np.minimum, first, high, low) < per_key(np.maximum, last, high, low),
+    np.bool_,
+)
 
 
 class _Windows:
@@ -51,6 +58,7 @@ class _Windows:
         doc_ids = stretches["row"].combine_chunks().field("doc_id").fill_null(_LAST_ID).to_numpy()
         self.doc_ids = doc_ids[self.stretch[self.order]]
         self.smallest_id = np.minimum.reduceat(self.doc_ids, self.firsts)
+        self.largest_id = np.maximum.reduceat(self.doc_ids, self.firsts)
 
     def per_occurrence(self, values: np.ndarray) -> np.ndarray:
         """Repeat the value of each distinct window for all its occurrences, which are in the order of `doc_ids`."""
@@ -83,7 +91,7 @@ def _shared_stretches(block: pa.Table, length: int, min_words: int) -> Inquiry:
     windows = _Windows(block, length, hash_count=1)
 
     def conclude(in_another_block: np.ndarray) -> pa.Table:
-        in_this_block = np.maximum.reduceat(windows.doc_ids, windows.firsts) > windows.smallest_id
+        in_this_block = windows.largest_id > windows.smallest_id
         return windows.covered_by(windows.per_occurrence(in_another_block | in_this_block), min_words)
 
     return Inquiry(windows.distinct[0], windows.distinct, conclude)
@@ -100,30 +108,67 @@ def _later_stretches(block: pa.Table, length: int) -> Inquiry:
     return Inquiry(windows.distinct[0], [*windows.distinct, windows.smallest_id], conclude)
 
 
-def repeated_spans(
-    docs: DataFrame, window: int = 13, first_level: int = 4, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
-    """The `row` key of each document with repeated passages, and their `spans` as (`first_word`, `n_words`).
+def _surely_shared_stretches(block: pa.Table, length: int) -> Inquiry:
+    """Keep the stretches in which every window also occurs under another id."""
+    windows = _Windows(block, length, hash_count=2)
 
-    Spans count words from 0 and may overlap. `first_level` and `block_bytes` change the cost, never the result.
-    """
+    def conclude(is_shared: np.ndarray) -> pa.Table:
+        return windows.covered_by(windows.per_occurrence(is_shared), length)
+
+    return Inquiry(windows.distinct[0], [*windows.distinct, windows.smallest_id, windows.largest_id], conclude)
+
+
+def _candidates(docs: DataFrame, window: int, first_level: int, block_bytes: int) -> tuple[DataFrame, int]:
+    """The stretches that survive all levels shorter than `window`, and their number of bytes."""
     if min(window, first_level) < 1:
         raise ValueError("windows hold at least one word")
     distinct = DistinctTexts(docs)
     release(distinct.keys)
     stretches = distinct.texts.withColumns({name: F.lit(0).cast("long") for name in ("first_word", "n_words")})
     length, volume = first_level, distinct.total_bytes
-    while volume:
-        if length < window:
-            level = partial(_shared_stretches, length=length, min_words=window), _IS_IN_ANOTHER_BLOCK
-        else:
-            level = partial(_later_stretches, length=window), _HAS_SMALLER_ID_ELSEWHERE
-        survivors = census(stretches, volume, *level, _STRETCHES, block_bytes)
-        survivors = store(survivors if length < window else survivors.withColumn("text", F.lit("")))
+    while volume and length < window:
+        inquire = partial(_shared_stretches, length=length, min_words=window)
+        survivors = store(census(stretches, volume, inquire, _IS_IN_ANOTHER_BLOCK, _STRETCHES, block_bytes))
         release(stretches)
         stretches, length, volume = survivors, 2 * length, text_volume(survivors)
-    spans = F.sort_array(F.collect_set(F.struct("first_word", "n_words")))
-    return stretches.where("n_words > 0").groupBy("row").agg(spans.alias("spans"))
+    return stretches, volume
+
+
+def repeated_spans(
+    docs: DataFrame, window: int = 13, first_level: int = 4, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The `row` key of each document with repeated passages, and their `spans` as (`first_word`, `n_words`).
+
+    Spans count words from 0 and may overlap. `first_level` and `block_bytes` change the cost, never the result.
+    """
+    candidates, volume = _candidates(docs, window, first_level, block_bytes)
+    inquire = partial(_later_stretches, length=window)
+    later = store(census(candidates, volume, inquire, _HAS_SMALLER_ID_ELSEWHERE, _STRETCHES, block_bytes).drop("text"))
+    release(candidates)
+    return later.groupBy("row").agg(F.sort_array(F.collect_set(F.struct("first_word", "n_words"))).alias("spans"))
+
+
+def longest_repeats(
+    docs: DataFrame, window: int = 13, first_level: int = 4, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """How long the passages are that documents share, which shows what a longer `window` would leave in place.
+
+    Returns each `doc_id` that shares `window` consecutive words with another id, and as `n_words` the longest of
+    `window`, twice that, four times that and so on that it shares. Null ids count as one id. Words and other odd rows
+    are treated as in `remove_repeats`.
+    """
+    candidates, volume = _candidates(docs, window, first_level, block_bytes)
+    earlier, length, levels = candidates, window, []
+    while volume or not levels:
+        inquire = partial(_surely_shared_stretches, length=length)
+        survivors = store(census(candidates, volume, inquire, _HAS_SEVERAL_IDS, _STRETCHES, block_bytes))
+        release(earlier)
+        levels.append(store(survivors.select("row.doc_id", F.lit(length).cast("long").alias("n_words"))))
+        earlier, length = survivors, 2 * length
+        candidates = survivors.where(F.col("n_words") >= length)
+        volume = text_volume(candidates)
+    release(earlier)
+    return union_all(levels).groupBy("doc_id").agg(F.max("n_words").alias("n_words"))
 
 
 def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

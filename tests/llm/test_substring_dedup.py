@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from procurelens.llm.substring_dedup import remove_repeats
+from procurelens.llm.substring_dedup import longest_repeats, remove_repeats
 from tests.llm.corpora import ODD_ROWS, Row, bag, documents, related_corpus, windows_of, words_of
 
 
@@ -27,6 +27,19 @@ def test_equals_checking_every_window(spark, as_if_large, window, first_level):
     assert found == by_brute_force(rows, window)
 
 
+@pytest.mark.parametrize("rows", [[], [*related_corpus(seed=5), *(row for row in ODD_ROWS if row[0] != 9010)]])
+def test_doubling_ends_at_each_documents_longest_shared_window(spark, rows):
+    longest = {}
+    for length in (13 * 2**level for level in range(6)):
+        holders = {}
+        for doc_id, text in rows:
+            for window in windows_of(words_of(text), length):
+                holders.setdefault(window, set()).add(doc_id)
+        longest |= {doc_id: length for ids in holders.values() if len(ids) > 1 for doc_id in ids}
+    found = longest_repeats(documents(spark, rows), block_bytes=30_000)
+    assert bag(found, "doc_id", "n_words") == Counter(longest.items())
+
+
 def test_the_first_holder_keeps_a_passage_and_the_rest_keeps_its_layout(spark):
     rows = [(1, "a b c, a b c"), (2, " x\n\na  b\tc y\nz"), (3, "b c y"), (4, "A b c")]
     assert bag(remove_repeats(documents(spark, rows), window=3, first_level=2), "doc_id", "text") == Counter(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from procurelens.functions.exact import MONEY_TOTAL, or_zero, total, total_or_zero
 from procurelens.functions.predicates import is_late
-from procurelens.operators.joins import lookup, union_all
+from procurelens.operators.joins import KeyParts, lookup, measured, union_all
 from procurelens.operators.ordering import with_running_sums
 from procurelens.sources.scratch import materialize
 
@@ -75,8 +75,8 @@ def weekly_report(orders: DataFrame, disruptions: DataFrame) -> DataFrame:
     )
 
 
-def _disruption_ledger(disruptions: DataFrame, asked: DataFrame) -> DataFrame:
-    """For each asked supplier and day: disruptions `begun` by that day and `ended` before it, with their losses.
+def _disruption_ledger(disruptions: DataFrame) -> DataFrame:
+    """Per supplier and day of a change: the `events` and `loss` `begun` by that day, and those `ended` before it.
 
     The window sees one row per calendar day, so its size is bounded however many rows a supplier has.
     """
@@ -90,14 +90,16 @@ def _disruption_ledger(disruptions: DataFrame, asked: DataFrame) -> DataFrame:
         )
         .dropna(subset=["supplier_id", "day"])
     )
-    figures = ("begun", "begun_loss", "ended", "ended_loss")
     so_far = Window.partitionBy("supplier_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def running(side: str) -> Column:
+        events, loss = (F.sum(figure).over(so_far) for figure in (side, f"{side}_loss"))
+        return F.struct(events.alias("events"), loss.alias("loss")).alias(side)
+
     return (
-        union_all([movements, asked.withColumn("asked", F.lit(True))])
-        .groupBy("supplier_id", "day")
-        .agg(F.bool_or("asked").alias("asked"), *[F.sum(figure).alias(figure) for figure in figures])
-        .select("supplier_id", "day", "asked", *[F.sum(figure).over(so_far).alias(figure) for figure in figures])
-        .where("asked AND begun > 0")
+        movements.groupBy("supplier_id", "day")
+        .agg(*[F.sum(figure).alias(figure) for figure in ("begun", "begun_loss", "ended", "ended_loss")])
+        .select("supplier_id", "day", running("begun"), running("ended"))
     )
 
 
@@ -105,31 +107,31 @@ def disruption_exposure(orders: DataFrame, disruptions: DataFrame, inventory: Da
     """Every order with its supplier's disruptions during its lead time and its plant's lowest stock cover.
 
     The overlapping disruptions are those begun by the scheduled delivery, less those over before the order date.
+    Orders meet their supplier's ledger in one shuffle, and take both figures from its last entry up to that day.
     """
-    order_runs = F.col("order_date") <= F.col("scheduled_delivery")
-    asked = orders.where(order_runs & F.col("supplier_id").isNotNull()).select(
-        "supplier_id", "order_date", "scheduled_delivery"
-    )
-    days = asked.distinct().select("supplier_id", F.explode(F.array("order_date", "scheduled_delivery")).alias("day"))
-    ledger = materialize(_disruption_ledger(disruptions, days))
+    shown = ["po_id", "supplier_id", "order_date", "scheduled_delivery"]
     stock_line = ["plant_id", "product_id", "fiscal_year"]
-
-    exposed = lookup(
-        orders, inventory.groupBy(*stock_line).agg(F.min("days_of_stock").alias("min_days_of_stock")), stock_line
+    orders = materialize(orders.select(*shown, *stock_line))
+    parts = KeyParts.count(orders, "supplier_id")
+    cover = measured(inventory.groupBy(*stock_line).agg(F.min("days_of_stock").alias("min_days_of_stock")))
+    covered = lookup(orders, cover, stock_line).select(*shown, "min_days_of_stock")
+    entries = _disruption_ledger(disruptions).selectExpr(
+        "supplier_id", "day AS order_date", "day AS scheduled_delivery", "begun", "ended", "true AS is_entry"
     )
-    for day, figure in (("scheduled_delivery", "begun"), ("order_date", "ended")):
-        on_day = ledger.select("supplier_id", F.col("day").alias(day), figure, f"{figure}_loss")
-        exposed = lookup(exposed, on_day, ["supplier_id", day])
-
-    def overlap(suffix: str) -> Column:
-        return or_zero(F.when(order_runs, or_zero(f"begun{suffix}") - or_zero(f"ended{suffix}")))
-
-    return exposed.select(
-        "po_id",
-        "supplier_id",
-        "order_date",
-        "scheduled_delivery",
-        overlap("").alias("overlapping_disruptions"),
-        overlap("_loss").cast(MONEY_TOTAL).alias("overlapping_loss_usd"),
+
+    timeline = union_all([parts.deal(covered), parts.copy(entries)])
+    for day, side in (("scheduled_delivery", "begun"), ("order_date", "ended")):
+        by_day = Window.partitionBy("supplier_id", "_part").orderBy(day, F.asc_nulls_last("is_entry"))
+        so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        timeline = timeline.withColumn(side, F.last(side, ignorenulls=True).over(so_far))
+
+    def overlap(figure: str) -> Column:
+        order_runs = F.col("order_date") <= F.col("scheduled_delivery")
+        return or_zero(F.when(order_runs, or_zero(f"begun.{figure}") - or_zero(f"ended.{figure}")))
+
+    return timeline.where(F.col("is_entry").isNull()).select(
+        *shown,
+        overlap("events").alias("overlapping_disruptions"),
+        overlap("loss").cast(MONEY_TOTAL).alias("overlapping_loss_usd"),
         "min_days_of_stock",
     )

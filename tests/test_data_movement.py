@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from procurelens.operators import joins
+from procurelens.jobs.triage import with_tracker_deadline
+from procurelens.ml.risk_model import enrich
+from procurelens.operators import joins, scoring
 from procurelens.plans import disruptions, disruptions_sql
 from procurelens.sources.scratch import materialize
-from tests.support import assert_matches_sql, column_of, final_plan, rows_of
+from procurelens.sources.star import read_star
+from tests.support import assert_matches_sql, assert_same_rows, column_of, final_plan, rows_of
 
 
 @pytest.fixture
@@ -20,6 +23,21 @@ def shuffles(frame, column):
     return [line for line in final_plan(frame).splitlines() if "- Exchange hash" in line and f"{column}#" in line]
 
 
+def shuffled_rows(frame):
+    """How many rows each shuffle moves when a frame is computed, most first."""
+    frame.collect()
+    nodes, moved = [frame._jdf.queryExecution().executedPlan()], []
+    for node in nodes:
+        if node.nodeName() == "Exchange":
+            moved.append(node.metrics().apply("shuffleRecordsWritten").value())
+        elif node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+    return sorted(moved, reverse=True)
+
+
 @pytest.mark.parametrize(("size", "is_copied"), [(2_000, False), (100_000, True)])
 def test_a_table_is_copied_only_for_rows_that_outweigh_the_copies(spark, as_if_large, size, is_copied):
     joined = joins.lookup(spark.range(size), spark.range(1_000), "id", "inner")
@@ -40,3 +58,52 @@ def test_exposure_needs_no_shuffle_per_date_of_an_order(spark, awkward_dir, as_i
     exposed = disruptions.order_disruption_exposure(spark, awkward_dir)
     assert not shuffles(exposed, "order_date") and not shuffles(exposed, "scheduled_delivery")
     assert_matches_sql(exposed, awkward_dir, disruptions_sql.ORDER_DISRUPTION_EXPOSURE_SQL)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_lookup_is_exact_and_leaves_most_rows_in_place(spark, as_if_large, monkeypatch, how):
+    rows = spark.range(5_000).selectExpr("nullif(id % 4000, 7) AS key", "id")
+    table = spark.range(0, 4_400, 20).selectExpr("nullif(id, 40) AS key", "-id AS other")
+    expected, joined = rows_of(rows.join(table, "key", how)), joins.sparse_lookup(rows, table, "key", how)
+    assert shuffled_rows(joined)[0] < 1_000
+    assert_same_rows(rows_of(joined), expected)
+    monkeypatch.setattr(joins, "_MAX_WORDS", 1)
+    assert_same_rows(rows_of(joins.sparse_lookup(rows, table, "key", how)), expected)
+
+
+def test_repeats_are_dropped_in_the_shuffle_of_a_lookup(spark, as_if_large, small_parts):
+    rows = materialize(spark.range(5_000).selectExpr("if(id < 1100, id % 1000, 0) AS key"))
+    joined = joins.KeyParts.count(rows, "key").lookup(rows, spark.range(10).selectExpr("id AS key", "id"), True)
+    most, *others = shuffled_rows(joined)
+    assert most <= 1_100 and sum(others) < 500
+    assert sorted(rows_of(joined)) == [(key, key if key < 10 else None) for key in range(1_000)]
+
+
+def test_orders_get_the_same_features_from_a_profile_of_any_size(request, spark, awkward_dir, small_parts):
+    star = read_star(spark, awkward_dir)
+    broadcast = enrich(star, star.orders)
+    expected = rows_of(broadcast)
+    request.getfixturevalue("as_if_large")
+    assert_same_rows(rows_of(enrich(star), *broadcast.columns), expected)
+
+
+def test_actions_use_the_attributes_that_came_with_the_features(spark, awkward_dir, as_if_large):
+    star = read_star(spark, awkward_dir)
+    rated = materialize(enrich(star, None, scoring.SUPPLIER_COLUMNS).selectExpr("*", "'High' AS risk_level"))
+    carried, looked_up = (
+        scoring.with_actions(orders, star.suppliers, star.products, star.inventory)
+        for orders in (rated, rated.drop(*scoring.ACTION_COLUMNS))
+    )
+    assert not shuffles(carried, "supplier_id")
+    assert_same_rows(rows_of(carried), rows_of(looked_up))
+
+
+@pytest.mark.parametrize("listed", [0, 30])
+def test_only_orders_of_a_listed_level_meet_the_tracker(spark, as_if_large, listed):
+    level = "CASE WHEN id < 50 THEN 'High' WHEN id < 990 THEN 'Low' END AS risk_level"
+    scored = spark.range(1_000).selectExpr("id AS po_id", level)
+    result = with_tracker_deadline(scored, scored.where(f"po_id < {listed}").selectExpr("*", "24 AS sla_hours"))
+    assert max(shuffled_rows(result), default=0) <= 50
+    assert sorted(rows_of(result, "po_id", "tracker_sla_hours")) == [
+        (number, 24 if number < listed else None) for number in range(1_000)
+    ]

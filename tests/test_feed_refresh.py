@@ -19,7 +19,7 @@ from procurelens.ml.risk_model import TrainingSettings
 from procurelens.schema import INVENTORY, ORDER_UPDATES, ORDERS, SUPPLIERS, UPLOAD_LINES
 from procurelens.sources import files
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, column_of, rows_of, tuples, write_tables
+from tests.support import assert_same_rows, column_of, final_plan, rows_of, tuples, write_tables
 
 FEW_TREES = TrainingSettings(classifier=LateClassifier(trees=8), detector=IsolationForest(trees=8))
 SCORES = ("late_probability", "anomaly_score_norm", "risk_score", "risk_level")
@@ -54,6 +54,13 @@ def test_every_route_into_the_order_table(refreshed):
     )
 
 
+def test_origins_are_read_with_the_scores_and_not_joined_to_them(spark, refreshed):
+    data_dir, output_dir, rows = refreshed
+    written = rows_of(training.read_scores(spark, output_dir), "po_id", "total_value_usd", "origin")
+    assert Counter(written) == Counter((row.po_id, row.total_value_usd, row.origin) for row in rows)
+    assert "unit_price_usd" not in final_plan(FeedRefresh(spark, data_dir, output_dir, FEW_TREES).rated_orders())
+
+
 def test_deadlines_and_the_threshold_follow_from_the_learnt_scores(refreshed):
     rows = refreshed[2]
 

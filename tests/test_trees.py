@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from procurelens.ml import trees
 from procurelens.ml.anomaly import IsolationForest, anomaly_score
 from procurelens.ml.classifier import LateClassifier, feature_importance, late_probability
-from procurelens.ml.forest import TrainingSample
+from procurelens.ml.forest import Forest, TrainingSample
 from procurelens.sources.literals import literal_table
 from tests.support import column_of, roc_area, rows_of
 
@@ -71,6 +73,21 @@ def test_every_split_is_the_best_cut_of_its_feature(seed):
     assert len(pending) == len(tree["value"]) > 7
 
 
+@pytest.mark.parametrize("depth", [0, 3, 8, 12])
+def test_rows_moved_as_bit_sets_reach_the_leaves_of_a_plain_walk(spark, depth):
+    features, labels = planted(1_100, 1)
+    ranked = trees.rank_values(features, np.empty((1_100, 0), np.int32), len(NAMES))
+    grown = [trees.grow_classification_tree(ranked, labels, (1, 1), depth, np.random.default_rng(n)) for n in range(50)]
+    forest = Forest(spark.createDataFrame(trees.to_table(dict(enumerate(grown)))))
+    features[:4] = np.array([np.nan, np.inf, -np.inf, grown[0]["threshold"][0]])[:, None]
+    nodes, crown = forest._shared_nodes.value
+
+    means = trees.mean_leaf_value(features, nodes, trees.Crown(*crown))
+
+    assert forest.depth == depth and b"procurelens" not in pickle.dumps((nodes, crown))
+    assert means.tolist() == [np.cumsum([walk(tree, row) for tree in grown])[-1] / 50 for row in features]
+
+
 def test_expected_path_lengths():
     assert [trees.expected_path_length(size) for size in (1, 2, 256)] == pytest.approx([0, 1, 10.2448], abs=1e-4)
 

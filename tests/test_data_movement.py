@@ -6,6 +6,7 @@ import pytest
 
 from procurelens.jobs.triage import with_tracker_deadline
 from procurelens.ml.risk_model import enrich
+from procurelens.ml.split import with_row_hash
 from procurelens.operators import joins, scoring
 from procurelens.plans import disruptions, disruptions_sql
 from procurelens.sources.scratch import materialize
@@ -107,3 +108,10 @@ def test_only_orders_of_a_listed_level_meet_the_tracker(spark, as_if_large, list
     assert sorted(rows_of(result, "po_id", "tracker_sla_hours")) == [
         (number, 24 if number < listed else None) for number in range(1_000)
     ]
+
+
+def test_the_examples_of_one_task_can_be_scored_by_several(spark):
+    stored = with_row_hash(spark.range(100_000, numPartitions=1), ["id"], seed=42)
+    per_task = column_of(stored.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
+    assert sum(per_task) == 100_000 and len(stored.inputFiles()) == 4
+    assert len(per_task) >= min(2, spark.sparkContext.defaultParallelism)

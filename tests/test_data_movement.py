@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
+from procurelens.jobs.orders import merge_order_updates
 from procurelens.jobs.triage import with_tracker_deadline
 from procurelens.ml.risk_model import enrich
 from procurelens.ml.split import with_row_hash
-from procurelens.operators import joins, scoring
+from procurelens.operators import joins, scoring, versions
 from procurelens.plans import disruptions, disruptions_sql
+from procurelens.schema import ORDER_UPDATES, ORDERS
 from procurelens.sources.scratch import materialize
-from procurelens.sources.star import read_star
-from tests.support import assert_matches_sql, assert_same_rows, column_of, final_plan, rows_of
+from procurelens.sources.star import read_raw, read_star
+from tests.support import assert_matches_sql, assert_same_rows, column_of, final_plan, rows_of, write_tables
 
 
 @pytest.fixture
@@ -115,3 +119,14 @@ def test_the_examples_of_one_task_can_be_scored_by_several(spark):
     per_task = column_of(stored.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
     assert sum(per_task) == 100_000 and len(stored.inputFiles()) == 4
     assert len(per_task) >= min(2, spark.sparkContext.defaultParallelism)
+
+
+def test_a_merge_shuffles_little_more_than_the_updated_orders(spark, tmp_path, as_if_large):
+    orders = [{"po_id": f"P{number}"} for number in range(3_000)]
+    updates = [{"po_id": f"P{number}", "extracted_at": datetime(2025, 1, 6)} for number in range(2_920, 3_020)]
+    data_dir = write_tables(tmp_path, {ORDERS: orders, ORDER_UPDATES: updates})
+    stored = versions.as_unchanged(read_raw(spark, data_dir, ORDERS))
+    merged = merge_order_updates(spark, data_dir)
+    assert shuffled_rows(versions.pending_changes(stored, read_raw(spark, data_dir, ORDER_UPDATES)))[0] < 500
+    assert shuffled_rows(merged)[0] < 500
+    assert dict(rows_of(merged.groupBy("change_kind").count())) == {"kept": 2_920, "updated": 80, "inserted": 20}

@@ -6,9 +6,13 @@ from datetime import datetime
 
 import pytest
 
+from procurelens.jobs import publishing
 from procurelens.jobs.orders import merge_order_updates
 from procurelens.jobs.triage import with_tracker_deadline
-from procurelens.ml.risk_model import enrich
+from procurelens.ml import split
+from procurelens.ml.anomaly import IsolationForest
+from procurelens.ml.classifier import LateClassifier
+from procurelens.ml.risk_model import TrainingSettings, enrich
 from procurelens.ml.split import with_row_hash
 from procurelens.operators import joins, scoring, versions
 from procurelens.plans import disruptions, disruptions_sql
@@ -17,12 +21,27 @@ from procurelens.sources.scratch import materialize
 from procurelens.sources.star import read_raw, read_star
 from tests.support import assert_matches_sql, assert_same_rows, column_of, final_plan, rows_of, write_tables
 
+FEW_TREES = TrainingSettings(classifier=LateClassifier(trees=8), detector=IsolationForest(trees=8))
+
 
 @pytest.fixture
 def small_parts(monkeypatch):
     monkeypatch.setattr(joins, "_ROWS_PER_PART", 20)
 
 
+@pytest.fixture
+def example_columns(monkeypatch):
+    """The columns that jobs store with their examples during a test."""
+    columns = set()
+
+    def store(frame, *options):
+        columns.update(frame.columns)
+        return materialize(frame, *options)
+
+    monkeypatch.setattr(split, "materialize", store)
+    return columns
+
+
 def shuffles(frame, column):
     """The shuffles that have `column` among their keys, in the plan that ran for a frame."""
     return [line for line in final_plan(frame).splitlines() if "- Exchange hash" in line and f"{column}#" in line]
@@ -130,3 +149,9 @@ def test_a_merge_shuffles_little_more_than_the_updated_orders(spark, tmp_path, a
     assert shuffled_rows(versions.pending_changes(stored, read_raw(spark, data_dir, ORDER_UPDATES)))[0] < 500
     assert shuffled_rows(merged)[0] < 500
     assert dict(rows_of(merged.groupBy("change_kind").count())) == {"kept": 2_920, "updated": 80, "inserted": 20}
+
+
+def test_the_report_stores_no_attribute_that_it_never_reads(spark, awkward_dir, example_columns):
+    report = publishing.export_report_tables(spark, awkward_dir, settings=FEW_TREES)
+    assert set(column_of(report, "table_name")) == set(publishing.REPORT_TABLES)
+    assert example_columns & {"po_id", "continent", "plant_continent"} == {"po_id"}

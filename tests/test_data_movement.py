@@ -155,3 +155,8 @@ def test_the_report_stores_no_attribute_that_it_never_reads(spark, awkward_dir,
     report = publishing.export_report_tables(spark, awkward_dir, settings=FEW_TREES)
     assert set(column_of(report, "table_name")) == set(publishing.REPORT_TABLES)
     assert example_columns & {"po_id", "continent", "plant_continent"} == {"po_id"}
+
+
+def test_the_held_out_policy_stores_no_attribute_that_it_never_reads(spark, awkward_dir, example_columns):
+    assert publishing.held_out_alert_policy(spark, awkward_dir, settings=FEW_TREES).count() == 1
+    assert example_columns & {"po_id", "continent", "plant_continent"} == {"po_id"}

@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from procurelens.jobs import publishing
+from procurelens.jobs import publishing, training
 from procurelens.jobs.orders import merge_order_updates
 from procurelens.jobs.triage import with_tracker_deadline
 from procurelens.ml import split
@@ -160,3 +160,10 @@ def test_the_report_stores_no_attribute_that_it_never_reads(spark, awkward_dir,
 def test_the_held_out_policy_stores_no_attribute_that_it_never_reads(spark, awkward_dir, example_columns):
     assert publishing.held_out_alert_policy(spark, awkward_dir, settings=FEW_TREES).count() == 1
     assert example_columns & {"po_id", "continent", "plant_continent"} == {"po_id"}
+
+
+def test_repeated_updates_are_scored_once_and_training_stores_no_ids(spark, awkward_dir, as_if_large, example_columns):
+    scored = training.score_with_saved_models(spark, awkward_dir, settings=FEW_TREES)
+    delivered = column_of(read_raw(spark, awkward_dir, ORDER_UPDATES), "update_id")
+    assert sorted(column_of(scored, "update_id")) == sorted(set(delivered)) != sorted(delivered)
+    assert example_columns & {"po_id", "supplier_id", "is_late"} == {"is_late"}

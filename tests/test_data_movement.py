@@ -167,3 +167,9 @@ def test_repeated_updates_are_scored_once_and_training_stores_no_ids(spark, awkw
     delivered = column_of(read_raw(spark, awkward_dir, ORDER_UPDATES), "update_id")
     assert sorted(column_of(scored, "update_id")) == sorted(set(delivered)) != sorted(delivered)
     assert example_columns & {"po_id", "supplier_id", "is_late"} == {"is_late"}
+
+
+def test_evaluation_stores_only_the_label_and_the_features(spark, awkward_dir, example_columns):
+    figures = training.late_model_evaluation(spark, awkward_dir, settings=FEW_TREES).first()
+    assert figures.total_orders == read_star(spark, awkward_dir).orders.count()
+    assert example_columns & {"po_id", "supplier_id", "order_date", "is_late"} == {"is_late"}

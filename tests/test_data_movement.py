@@ -15,7 +15,7 @@ from procurelens.ml.classifier import LateClassifier
 from procurelens.ml.risk_model import TrainingSettings, enrich
 from procurelens.ml.split import with_row_hash
 from procurelens.operators import joins, scoring, versions
-from procurelens.plans import disruptions, disruptions_sql
+from procurelens.plans import disruptions, disruptions_sql, models
 from procurelens.schema import ORDER_UPDATES, ORDERS
 from procurelens.sources.scratch import materialize
 from procurelens.sources.star import read_raw, read_star
@@ -173,3 +173,9 @@ def test_evaluation_stores_only_the_label_and_the_features(spark, awkward_dir, e
     figures = training.late_model_evaluation(spark, awkward_dir, settings=FEW_TREES).first()
     assert figures.total_orders == read_star(spark, awkward_dir).orders.count()
     assert example_columns & {"po_id", "supplier_id", "order_date", "is_late"} == {"is_late"}
+
+
+def test_anomaly_scoring_stores_only_the_ids_that_it_returns(spark, awkward_dir, example_columns):
+    scored = models.order_anomaly_scores(spark, awkward_dir, FEW_TREES)
+    assert_same_rows(rows_of(scored, "po_id"), rows_of(read_star(spark, awkward_dir).orders, "po_id"))
+    assert example_columns & {"po_id", "product_id", "order_date"} == {"po_id"}

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from procurelens.operators.joins import lookup, union_all
+from procurelens.operators.joins import lookup, measured, union_all
 from procurelens.schema import DISRUPTIONS, ORDERS, Field, Table
 from procurelens.sources.literals import literal_table
 
@@ -226,17 +226,24 @@ def with_outcome(frame: DataFrame, table: Table, accepted: Mapping[Table, DataFr
 
     All rows that share a key are rejected, since nothing says which is right. References must point to rows of the
     `accepted` dimensions, so the accepted rows keep every declared rule.
+
+    Shared keys and unknown ids are found from the key columns alone, and are usually few enough to be broadcast, so
+    that no whole row is shuffled. `frame` is read several times, so pass a stored table.
     """
-    shared, known = [], []
+    shared, orphaned = [], []
     judged = frame
     for key in table.keys:
         shared.append(f"_shared_{key[0]}")
-        repeated = frame.groupBy(*key).count().where("count > 1").select(F.struct(*key))
+        repeated = measured(frame.groupBy(*key).count().where("count > 1").select(F.struct(*key).alias("_key")))
         judged = lookup(judged.withColumn("_key", F.struct(*key)), _marked(repeated, "_key", shared[-1]), "_key")
     for column, parent in table.references.items():
-        known.append(f"_known_{column}")
-        judged = lookup(judged, _marked(accepted[parent].select(parent.id_column), column, known[-1]), column)
-    reasons = _row_faults(table) | {"duplicate_key": _any(shared), "orphan": _any(f"{mark} IS NULL" for mark in known)}
+        known = _marked(accepted[parent].select(parent.id_column), column, "_known")
+        # Spark would move an anti-join before the `distinct`, where it meets every row of a hot id.
+        used = frame.select(column).distinct().join(known, column, "left")
+        unknown = measured(used.where("_known IS NULL").select(column))
+        judged = lookup(judged, _marked(unknown, column, f"_unknown_{column}"), column)
+        orphaned.append(f"{column} IS NULL OR _unknown_{column}")
+    reasons = _row_faults(table) | {"duplicate_key": _any(shared), "orphan": _any(orphaned)}
     branches = " ".join(f"WHEN {condition} THEN '{outcome}'" for outcome, condition in reasons.items())
     return judged.selectExpr(*table.columns, f"CASE {branches} ELSE '{ACCEPTED}' END AS outcome")
 

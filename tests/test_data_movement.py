@@ -14,9 +14,9 @@ from procurelens.ml.anomaly import IsolationForest
 from procurelens.ml.classifier import LateClassifier
 from procurelens.ml.risk_model import TrainingSettings, enrich
 from procurelens.ml.split import with_row_hash
-from procurelens.operators import joins, scoring, versions
+from procurelens.operators import joins, quality, scoring, versions
 from procurelens.plans import disruptions, disruptions_sql, models
-from procurelens.schema import ORDER_UPDATES, ORDERS
+from procurelens.schema import DIMENSIONS, ORDER_UPDATES, ORDERS
 from procurelens.sources.scratch import materialize
 from procurelens.sources.star import read_raw, read_star
 from tests.support import assert_matches_sql, assert_same_rows, column_of, final_plan, rows_of, write_tables
@@ -179,3 +179,16 @@ def test_anomaly_scoring_stores_only_the_ids_that_it_returns(spark, awkward_dir,
     scored = models.order_anomaly_scores(spark, awkward_dir, FEW_TREES)
     assert_same_rows(rows_of(scored, "po_id"), rows_of(read_star(spark, awkward_dir).orders, "po_id"))
     assert example_columns & {"po_id", "product_id", "order_date"} == {"po_id"}
+
+
+def test_validation_shuffles_no_whole_row_where_faults_are_few(spark, awkward_dir, configure):
+    star = read_star(spark, awkward_dir)
+    further = star.orders.limit(1).drop("po_id").selectExpr("explode(sequence(1, 20000)) AS number", "*")
+    orders = materialize(star.orders.union(further.selectExpr("left(md5(string(number)), 12)", *ORDERS.columns[1:])))
+    accepted = {table: materialize(star[table]) for table in DIMENSIONS}
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    expected = rows_of(quality.with_outcome(orders, ORDERS, accepted), "po_id", "outcome")
+    configure({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    judged = quality.with_outcome(orders, ORDERS, accepted).select("po_id", "outcome")
+    assert not shuffled_rows(judged)
+    assert_same_rows(rows_of(judged), expected)

@@ -192,3 +192,10 @@ def test_validation_shuffles_no_whole_row_where_faults_are_few(spark, awkward_di
     judged = quality.with_outcome(orders, ORDERS, accepted).select("po_id", "outcome")
     assert not shuffled_rows(judged)
     assert_same_rows(rows_of(judged), expected)
+
+
+def test_the_forecast_stores_only_the_ids_that_it_returns(spark, awkward_dir, example_columns):
+    orders = read_star(spark, awkward_dir).orders
+    forecast = models.open_order_late_forecast(spark, awkward_dir, FEW_TREES)
+    assert_same_rows(rows_of(forecast, "po_id", "status"), rows_of(orders, "po_id", "status"))
+    assert example_columns & {"po_id", "product_id", "order_date", "defect_rate_pct"} == {"po_id"}

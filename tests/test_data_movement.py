@@ -16,7 +16,7 @@ from procurelens.ml.risk_model import TrainingSettings, enrich
 from procurelens.ml.split import with_row_hash
 from procurelens.operators import joins, quality, scoring, versions
 from procurelens.plans import disruptions, disruptions_sql, models
-from procurelens.schema import DIMENSIONS, ORDER_UPDATES, ORDERS
+from procurelens.schema import DIMENSIONS, ORDER_UPDATES, ORDERS, PLANTS, PRODUCTS, SUPPLIERS
 from procurelens.sources.scratch import materialize
 from procurelens.sources.star import read_raw, read_star
 from tests.support import assert_matches_sql, assert_same_rows, column_of, final_plan, rows_of, write_tables
@@ -111,6 +111,17 @@ def test_orders_get_the_same_features_from_a_profile_of_any_size(request, spark,
     assert_same_rows(rows_of(enrich(star), *broadcast.columns), expected)
 
 
+def test_orders_meet_products_too_large_to_broadcast_only_once(spark, tmp_path, as_if_large, small_parts):
+    orders = [
+        {"po_id": f"P{number}", "supplier_id": f"S{max(number, 100)}", "product_id": "A", "plant_id": "B"}
+        for number in [*range(1_000), 0, 999]
+    ]
+    tables = {ORDERS: orders, PRODUCTS: [{"product_id": "A"}], SUPPLIERS: [{"supplier_id": "S100"}]}
+    enriched = enrich(read_star(spark, write_tables(tmp_path, tables | {PLANTS: [{"plant_id": "B"}]})))
+    assert len([rows for rows in shuffled_rows(enriched) if rows >= 1_000]) == len(DIMENSIONS)
+    assert sorted(column_of(enriched, "po_id")) == sorted(f"P{number}" for number in range(1_000))
+
+
 def test_actions_use_the_attributes_that_came_with_the_features(spark, awkward_dir, as_if_large):
     star = read_star(spark, awkward_dir)
     rated = materialize(enrich(star, None, scoring.SUPPLIER_COLUMNS).selectExpr("*", "'High' AS risk_level"))

Shuffle orders only twice in supplier_history_at_order

Symptom: supplier_history_at_order wrote and read 697 MB of shuffle for 0.05 GB of input (2,002,000 orders).
Evidence: Three branches each dropped the orders' repeats in a shuffle of all 16 columns (132, 131 and 122 MB). A daily ledger nearly as long as the orders then took three more (69, 70 and 84 MB).
Fix: Store the needed columns once, and sort orders in among their supplier's entries in one shuffle. Suppliers with over 2,048 rows, and null ids, keep the daily ledger and its lookup, so no window grows with a hot key. Their list is broadcast only within the session's limit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1017 -> 659 s, shuffle 7.70 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.04 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 570 -> 470 MB; at 6 GB of input CPU 5681 -> 3277 s, shuffle 49.51 -> 16.34 GB, spill 22.43 -> 12.43 GB, read 7.22 -> 6.62 GB, longest task 32 -> 39 s, peak JVM execution memory of a task 986 -> 1007 MB; with hot keys, at 1 GB of input CPU 988 -> 700 s, shuffle 7.30 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.05 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -1,8 +1,10 @@
 """What was known about a supplier on the day of an order.
 
 Every delivery, scorecard and disruption is entered in a ledger on the first day that it is known, and running sums
-over the days give the record as of any of them. No order is ever paired with an earlier row, and a supplier's window
-holds one row per calendar day at most, however many rows the supplier has.
+over the days give the record as of any of them. No order is ever paired with an earlier row.
+
+Most orders are sorted in among their supplier's entries, which takes one shuffle. Those of a busy supplier would
+overfill a task. Its ledger is summed to one row per calendar day, and its orders look their day up.
 """
 
 from __future__ import annotations
@@ -12,10 +14,17 @@ from pyspark.sql import functions as F
 
 from procurelens.functions.exact import or_zero, quotient
 from procurelens.operators.features import label_late
-from procurelens.operators.joins import lookup, union_all
+from procurelens.operators.joins import lookup, shuffle_partitions, union_all
+from procurelens.sources.scratch import COMPACT, materialize
 
 # Years beyond this are before or after every order, and would not fit a date.
 _FARTHEST_YEAR = 1_000_000
+# A supplier with more rows is busy. Any other's window fits the 4,096 rows that Spark buffers without a sorter.
+_BUSY_ROWS = 2_048
+
+_KEY = ("supplier_id", "order_date")
+_SHOWN = ("po_id", *_KEY, "is_late")
+_FIGURES = ("deliveries", "late", "days", "otd", "quality", "otd_marks", "quality_marks", "begun", "ended")
 
 
 def _day_after(*dates: str) -> Column:
@@ -36,37 +45,74 @@ def _entries(rows: DataFrame, day: Column, **figures: Column) -> DataFrame:
     return rows.select("supplier_id", day.alias("order_date"), *named).dropna(subset=["supplier_id", "order_date"])
 
 
+def _reports(scorecards: DataFrame, disruptions: DataFrame) -> DataFrame:
+    """The entries of scorecards and disruptions, from one pass over each."""
+    marks = {name: F.col(f"{name}_score") for name in ("otd", "quality")}
+    marks |= {f"{name}_marks": mark.isNotNull().cast("int") for name, mark in marks.items()}
+    days = F.array(_day_after("start_date"), _day_after("start_date", "end_date"))
+    changes, is_end = disruptions.select("supplier_id", F.posexplode(days).alias("is_end", "day")), F.col("is_end")
+    entries = [
+        _entries(scorecards, _day_after_quarter(), **marks),
+        _entries(changes, F.col("day"), begun=1 - is_end, ended=is_end),
+    ]
+    return union_all(entries)
+
+
+def _is_order() -> Column:
+    """Tells orders, which all have a label, from `_reports`."""
+    return F.col("is_late").isNotNull()
+
+
+def _with_deliveries(rows: DataFrame) -> DataFrame:
+    """Mark the orders among orders and `_reports` as `placed`, and add an entry for the delivery of each."""
+    known_on = F.when(F.col("supplier_id").isNotNull(), _day_after("order_date", "actual_delivery"))
+    figures = {"deliveries": F.lit(1), "late": F.col("is_late"), "days": F.datediff("actual_delivery", "order_date")}
+    is_delivery = F.col("step") == 1
+    return (
+        rows.select("*", F.posexplode(F.array("order_date", known_on)).alias("step", "day"))
+        .where(~is_delivery | F.col("day").isNotNull())
+        .withColumns({name: F.when(is_delivery, figure) for name, figure in figures.items()})
+        .withColumns({"order_date": F.col("day"), "placed": (~is_delivery & _is_order()).cast("int")})
+        .select(*_SHOWN, "placed", *_FIGURES)
+    )
+
+
+def _as_known_when_placed(entries: DataFrame) -> DataFrame:
+    """The `placed` rows, each with the sums of its supplier's entries up to and including its day."""
+    in_order = Window.partitionBy("supplier_id").orderBy(F.asc_nulls_first("order_date"), "placed")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    return entries.withColumns({figure: F.sum(figure).over(so_far) for figure in _FIGURES}).where("placed > 0")
+
+
+def _sorted_in(rows: DataFrame) -> DataFrame:
+    """The orders among `rows` with their `_FIGURES`, from a window that holds all rows of a supplier."""
+    # An order is shuffled as one row and sorted as two, hence twice the tasks.
+    by_supplier = rows.repartition(2 * shuffle_partitions(rows), "supplier_id")
+    return _as_known_when_placed(_with_deliveries(by_supplier))
+
+
+def _looked_up(rows: DataFrame) -> DataFrame:
+    """The orders among `rows` with their `_FIGURES`, from a window that holds one row per day of a supplier."""
+    days = _with_deliveries(rows).groupBy(*_KEY).agg(*[F.sum(name).alias(name) for name in ("placed", *_FIGURES)])
+    return lookup(rows.where(_is_order()).select(*_SHOWN), _as_known_when_placed(days), _KEY, max_salts=1)
+
+
 def supplier_history_at_order(orders: DataFrame, scorecards: DataFrame, disruptions: DataFrame) -> DataFrame:
     """Every order with its supplier's record from strictly before its order date, so free of hindsight.
 
     A delivery counts once both its dates are past, a scorecard once its quarter is over, and a disruption runs from
     its start until its end is past. An order without a supplier or a date has no history.
     """
-    orders, one = label_late(orders), F.lit(1)
-    marks = {name: F.col(f"{name}_score") for name in ("otd", "quality")}
-    marks |= {f"{name}_marks": mark.isNotNull().cast("int") for name, mark in marks.items()}
-    deliveries = {"deliveries": one, "late": F.col("is_late"), "days": F.datediff("actual_delivery", "order_date")}
-    entries = union_all(
-        [
-            _entries(orders, F.col("order_date"), placed=one),
-            _entries(orders, _day_after("order_date", "actual_delivery"), **deliveries),
-            _entries(scorecards, _day_after_quarter(), **marks),
-            _entries(disruptions, _day_after("start_date"), begun=one),
-            _entries(disruptions, _day_after("start_date", "end_date"), ended=one),
-        ]
-    )
-    key, figures = ["supplier_id", "order_date"], [*deliveries, *marks, "begun", "ended"]
-    so_far = Window.partitionBy("supplier_id").orderBy("order_date").rowsBetween(Window.unboundedPreceding, 0)
-    ledger = (
-        entries.groupBy(*key)
-        .agg(*[F.sum(figure).alias(figure) for figure in ("placed", *figures)])
-        .select(*key, "placed", *[F.sum(figure).over(so_far).alias(figure) for figure in figures])
-        .where("placed > 0")
-    )
-    return lookup(orders.select("po_id", *key, "is_late"), ledger, key, max_salts=1).select(
-        "po_id",
-        *key,
-        "is_late",
+    orders = label_late(orders).select(*_SHOWN, "actual_delivery")
+    rows = materialize(union_all([orders, _reports(scorecards, disruptions)]), COMPACT)
+    busy = materialize(rows.groupBy("supplier_id").count().where(F.col("count") > _BUSY_ROWS))
+    counted = lookup(rows, busy, "supplier_id")
+    # Orders without a supplier would all share one window, too.
+    is_busy = F.col("count").isNotNull() | F.col("supplier_id").isNull()
+    of_quiet = _sorted_in(counted.where(~is_busy).drop("count"))
+    of_busy = _looked_up(materialize(counted.where(is_busy).drop("count"), COMPACT))
+    return union_all([of_quiet, of_busy]).select(
+        *_SHOWN,
         or_zero("deliveries").alias("prior_deliveries"),
         F.try_divide("late", "deliveries").alias("prior_late_rate"),
         F.try_divide("days", "deliveries").alias("prior_lead_days"),

@@ -12,7 +12,7 @@ from procurelens.operators import features, history
 from procurelens.schema import ORDER_UPDATES, ORDERS
 from procurelens.session import concurrently
 from procurelens.sources.scratch import materialize
-from procurelens.sources.star import read_star, read_table
+from procurelens.sources.star import Star, read_star, read_table
 
 # The order's own measures, and the names of their standardized forms.
 STANDARDIZED_MEASURES = {
@@ -45,12 +45,24 @@ def supplier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.select("supplier_id", *features.PROFILE_FIGURES)
 
 
-def order_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order with supplier history, product and plant attributes, derived features and the late label."""
-    star = read_star(spark, data_dir)
+def counted_orders(star: Star, *further_columns: str) -> features.CountedOrders:
+    """The star's orders, stored for the feature table and counted by supplier and by any further columns."""
     orders = materialize(star.orders.select(*features.ORDER_INPUTS))
+    return features.CountedOrders.count(orders, ["supplier_id", *further_columns])
+
+
+def order_feature_table(spark: SparkSession, data_dir: str, counted: features.CountedOrders | None = None) -> DataFrame:
+    """Every order with supplier history, product and plant attributes, derived features and the late label.
+
+    A caller that has the `counted_orders` already passes them as `counted`.
+    """
+    star = read_star(spark, data_dir)
+    counted = counted or counted_orders(star)
+    orders, per_supplier = counted.rows, counted.per("supplier_id")
     statistics, enriched = concurrently(
-        spark, lambda: features.OrderStatistics.fit(orders, star.suppliers), lambda: enrich(star, orders)
+        spark,
+        lambda: features.OrderStatistics.fit(orders, star.suppliers, per_supplier=per_supplier.hint("merge")),
+        lambda: enrich(star, orders, per_supplier=per_supplier),
     )
     return statistics.transform(enriched).select(*features.FEATURE_TABLE_COLUMNS)
 

@@ -8,14 +8,16 @@ import pytest
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql.types import StructType
 
+from procurelens.jobs import publishing
 from procurelens.jobs.training import order_feature_matrix
 from procurelens.jobs.training_sql import ORDER_FEATURE_MATRIX_SQL
 from procurelens.ml.encoding import NUMERIC_FEATURES, Encoder, summarize_features
-from procurelens.operators import features, joins
+from procurelens.operators import features, joins, reporting, scoring, thresholds
 from procurelens.operators.quantiles import values_at_ranks
-from procurelens.schema import ORDERS, PRODUCTS, SUPPLIERS
+from procurelens.schema import DISRUPTIONS, ORDERS, PRODUCTS, SUPPLIERS
 from procurelens.sources.literals import literal_table
-from tests.support import assert_matches_sql, column_of, frame_of, rows_of, write_tables
+from procurelens.sources.star import read_star
+from tests.support import assert_matches_sql, assert_same_rows, column_of, frame_of, rows_of, write_tables
 
 ORDER_COUNT = 5_000
 
@@ -90,3 +92,34 @@ def test_weighted_ranks_are_exact_among_close_values_of_any_magnitude(spark):
     expected = sorted(value for _, value, weight in rows for _ in range(weight))
     frame = literal_table(spark, rows, "series string, value bigint, weight int")
     assert values_at_ranks(frame, lambda _, size: range(size)) == {("a", at): x for at, x in enumerate(expected)}
+
+
+def test_the_full_star_takes_ten_passes(spark, orders_dir):
+    assert rows_read(spark, lambda: publishing.publish_full_star(spark, orders_dir).collect()) // ORDER_COUNT == 10
+
+
+@pytest.mark.parametrize("size", [0, 20_001])
+def test_the_tally_is_small_and_stands_for_orders_with_any_scores(spark, size):
+    scored = spark.range(size).selectExpr(
+        "nullif(id, 7) / 20000 AS late_probability",
+        "array('Low', 'Medium', 'High', 'Critical', NULL)[int(id % 5)] AS risk_level",
+        "nullif(int(id % 3), 2) AS is_late",
+        "date_from_unix_date(int(id)) AS order_date",
+    )
+    tally, others = reporting.order_tally(scored), [frame_of(spark, table) for table in (SUPPLIERS, DISRUPTIONS)]
+    assert tally.count() < scored.count() / 10 + 1
+    assert rows_of(thresholds.threshold_sweep(tally, weight="orders")) == rows_of(thresholds.threshold_sweep(scored))
+    metrics = reporting.portfolio_metrics(tally, *others, weight="orders")
+    assert rows_of(metrics) == rows_of(reporting.portfolio_metrics(scored, *others))
+
+
+def test_the_star_is_the_same_with_and_without_the_tally(spark, awkward_dir, tmp_path):
+    star = read_star(spark, awkward_dir)
+    scored = scoring.baseline_scores(star.orders, star.scorecards, "quantity_ordered")
+    metrics = reporting.baseline_metrics(scored, star.suppliers, star.disruptions)
+    policy = thresholds.alert_policy(thresholds.threshold_sweep(scored))
+    expected = publishing.write_bi_tables(star, scored, metrics, policy, str(tmp_path / "plain"), full=True)
+    written = publishing.write_baseline_star(spark, awkward_dir, str(tmp_path / "tallied"), full=True)
+    for name in publishing.FULL_STAR_TABLES:
+        assert written[name].dtypes == expected[name].dtypes
+        assert_same_rows(rows_of(written[name]), rows_of(expected[name]))
